@@ -1,0 +1,51 @@
+"""Checks on the data itself: the history, the topic, the changelog, and how they agree."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoptide.analytics import estimates, lanes, quality, topic_audit
+from shoptide.events.messages import message_events
+from shoptide.functions.times import Moment
+from shoptide.plans.inputs import changelog_lines, history, messages, raw_events
+
+
+def event_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing fields, unknown types, bad prices and repeats in the raw history, per day."""
+    return quality.daily_quality(raw_events(spark, data_dir))
+
+
+def changelog_count_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows whose count fell along the changelog."""
+    return quality.count_regressions(changelog_lines(spark, data_dir))
+
+
+def kpi_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of minutes for which the changelog has no count."""
+    return quality.coverage_gaps(changelog_lines(spark, data_dir))
+
+
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The field names and kinds of value that the topic's messages really carry, per day."""
+    return topic_audit.schema_drift(messages(spark, data_dir))
+
+
+def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset gaps and hot keys in each partition of the topic."""
+    return topic_audit.audit_partitions(messages(spark, data_dir))
+
+
+def watermark_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events each candidate watermark delay would put at risk."""
+    return topic_audit.lateness_profile(messages(spark, data_dir))
+
+
+def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hot values of each candidate message key, found in bounded memory."""
+    return estimates.heavy_keys(raw_events(spark, data_dir))
+
+
+def lane_reconciliation(
+    spark: SparkSession, data_dir: str, start: Moment = "2024-03-28", end: Moment = "2024-04-01"
+) -> DataFrame:
+    """The history and the topic compared minute by minute over the days that both cover."""
+    live = message_events(messages(spark, data_dir))
+    return lanes.reconcile(history(spark, data_dir), live, start, end)

@@ -1,0 +1,61 @@
+"""The batch lane: the curated table, the product table and the exports."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptide.events.cleaning import valid_events
+from shoptide.events.csv_records import read_csv_events
+from shoptide.events.messages import message_events
+from shoptide.functions.times import Moment
+from shoptide.jobs import curate, exports, products
+from shoptide.plans.inputs import csv_exports, history, messages
+from shoptide.schemas import DETAIL_FIELDS
+from shoptide.sources.versioned import VersionedTable
+from shoptide.sources.workspace import work_folder
+
+
+def curate_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the CSV exports into a date-partitioned table and a quarantine, and read the table."""
+    folder = work_folder(spark, "curated")
+    table = curate.curate_csv(spark, csv_exports(data_dir), f"{folder}/events", f"{folder}/quarantine")
+    return table.read().select("file_name", "line_no", *curate.CURATED_FIELDS)
+
+
+def curated_reload_dates(
+    spark: SparkSession, data_dir: str, from_date: Moment = "2024-03-30"
+) -> DataFrame:
+    """Curate the history, replace the recent dates that the CSV exports deliver, and read it all."""
+    table = curate.curated_table(spark, work_folder(spark, "curated"), origin="string")
+    curate.load_history(history(spark, data_dir), table)
+    curate.reload_dates(csv_exports(data_dir), table, from_date)
+    return table.read().select("origin", *curate.CURATED_FIELDS)
+
+
+def curated_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the distinct history, merge in what only the topic has, and read it all."""
+    table = curate.curated_table(spark, work_folder(spark, "curated"))
+    curate.merge_new_events(history(spark, data_dir), table)
+    merge = curate.merge_new_events(message_events(messages(spark, data_dir), *DETAIL_FIELDS), table)
+    inserted = (F.col("version") == merge).alias("inserted")
+    return table.read_with_version().select(*curate.CURATED_FIELDS, inserted)
+
+
+def product_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the product table from the history, upsert the CSV exports, and read it."""
+    table = VersionedTable(spark, work_folder(spark, "products"))
+    products.upsert_products(history(spark, data_dir), table)
+    exported = valid_events(read_csv_events(spark, csv_exports(data_dir)))
+    is_new = F.col("added_in") == products.upsert_products(exported, table)
+    return products.current_attributes(table.read()).withColumn("is_new", is_new).drop("added_in")
+
+
+def bi_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the star schema for a reporting tool, and read its fact table."""
+    folder = work_folder(spark, "model")
+    exports.export_model(history(spark, data_dir), folder)
+    return exports.read_model(spark, folder).daily_product_fact
+
+
+def user_sample_extract(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
+    """Export all events of a repeatable sample of users, and tell what was written per user."""
+    return exports.export_user_sample(history(spark, data_dir), work_folder(spark, "sample"), fraction)

@@ -1,0 +1,88 @@
+"""From CSV files and typed rows to topic messages, and back."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptide.events.cleaning import collapse_copies, null_missing_values
+from shoptide.events.csv_records import read_csv_events
+from shoptide.events.messages import to_messages, with_event_fields
+from shoptide.jobs.ingest import ingest_csv, ingest_table
+from shoptide.operators.ordered import numbered_rows
+from shoptide.plans.inputs import csv_exports, history, messages, raw_events
+from shoptide.schemas import EVENT_FIELDS
+from shoptide.sources.topic import FolderTopic
+from shoptide.sources.workspace import work_folder
+
+
+def _as_text(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumns({name: F.col(name).cast("string") for name in ("msg_key", "msg_value")})
+
+
+def csv_event_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of the CSV exports as a typed row, marked if it has too many cells."""
+    return read_csv_events(spark, csv_exports(data_dir)).drop("line_text")
+
+
+def normalize_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event history with NaN and the usual missing-value tokens turned into nulls."""
+    return null_missing_values(raw_events(spark, data_dir))
+
+
+def resumable_slice(spark: SparkSession, data_dir: str, skip: int = 2000, limit: int = 0) -> DataFrame:
+    """The rows that an ingest run resuming at row ``skip`` would send, with their offsets."""
+    return numbered_rows(raw_events(spark, data_dir), ["seq"], skip, limit)
+
+
+def encode_messages(spark: SparkSession, data_dir: str, key_field: str = "user_session") -> DataFrame:
+    """The event history as JSON messages keyed by session."""
+    return _as_text(to_messages(raw_events(spark, data_dir), key_field))
+
+
+def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event fields of every topic message, null where they cannot be read."""
+    decoded = with_event_fields(messages(spark, data_dir))
+    return decoded.select("partition_id", "msg_offset", *EVENT_FIELDS)
+
+
+def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of the history that have a type and a readable time."""
+    return history(spark, data_dir)
+
+
+def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event history without the copies that retries and reruns left in it."""
+    return collapse_copies(raw_events(spark, data_dir))
+
+
+def ingest_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the CSV exports to a new topic, keyed by user, and read the messages back."""
+    topic = FolderTopic(spark, work_folder(spark, "topic"))
+    ingest_csv(csv_exports(data_dir), topic)
+    published = _as_text(topic.read())
+    return published.select("file_name", "line_no", "msg_key", "msg_value", "partition_id", "msg_offset")
+
+
+def ingest_resume_after_stop(
+    spark: SparkSession, data_dir: str, limits: tuple[int, ...] = (1000, 3000, 0)
+) -> DataFrame:
+    """Publish the history in runs that resume each other, and tell what the topic holds of each."""
+    topic = FolderTopic(spark, work_folder(spark, "topic"))
+    events, skips = raw_events(spark, data_dir), [0]
+    for run_no, limit in enumerate(limits, start=1):
+        tagged = events.withColumn("run_no", F.lit(run_no))
+        skips.append(ingest_table(tagged, topic, skip=skips[-1], limit=limit).next_offset)
+
+    held = topic.read().groupBy("run_no").agg(
+        F.count("*").alias("sent"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.count_if(F.col("msg_key").isNull()).alias("null_keys"),
+    )
+    runs = spark.range(1, len(limits) + 1, numPartitions=1).select(F.col("id").cast("int").alias("run_no"))
+    return (
+        runs.withColumn("skip_rows", F.element_at(F.lit(skips).cast("array<bigint>"), F.col("run_no")))
+        .join(held, "run_no", "left")
+        .fillna(0, ["sent", "null_keys"])
+        .withColumn("next_offset", F.col("skip_rows") + F.col("sent"))
+        .select("run_no", "skip_rows", "sent", "next_offset", "first_seq", "last_seq", "null_keys")
+    )

@@ -1,0 +1,34 @@
+"""The inputs that many queries start from."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoptide.events.cleaning import valid_events
+from shoptide.sources.changelog import snapshot, typed_lines
+from shoptide.sources.tables import read_table, table_path
+
+
+def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "shop_events")
+
+
+def history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid events of the event history."""
+    return valid_events(raw_events(spark, data_dir))
+
+
+def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "topic_messages")
+
+
+def changelog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changelog, typed."""
+    return typed_lines(read_table(spark, data_dir, "kpi_changelog"))
+
+
+def current_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshot(changelog_lines(spark, data_dir))
+
+
+def csv_exports(data_dir: str) -> str:
+    """The path of the archived CSV exports."""
+    return table_path(data_dir, "event_csv_lines")

@@ -1,0 +1,56 @@
+"""Models trained on the event history. Those with a cutoff are scored on the week after it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoptide.functions.times import Moment
+from shoptide.models.departments import predict_departments
+from shoptide.models.embeddings import embed_products
+from shoptide.models.forecast import forecast_traffic
+from shoptide.models.propensity import score_sessions
+from shoptide.models.recommender import recommend
+from shoptide.models.returning import score_users
+from shoptide.models.segments import segment_users
+from shoptide.plans.inputs import history
+
+CUTOFF = "2024-03-25"
+
+
+def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: Moment = CUTOFF) -> DataFrame:
+    """The chance, at its first event, that each new session will hold a purchase."""
+    return score_sessions(history(spark, data_dir), cutoff)
+
+
+def user_return_prediction(
+    spark: SparkSession, data_dir: str, cutoff: Moment = CUTOFF
+) -> DataFrame:
+    """The chance that each known user comes back within a week."""
+    return score_users(history(spark, data_dir), cutoff)
+
+
+def product_recommendations(
+    spark: SparkSession, data_dir: str, cutoff: Moment = CUTOFF
+) -> DataFrame:
+    """Ten new products for every user."""
+    return recommend(history(spark, data_dir), cutoff)
+
+
+def hourly_traffic_forecast(
+    spark: SparkSession, data_dir: str, cutoff: Moment = CUTOFF
+) -> DataFrame:
+    """A week of hourly views, carts and purchases, forecast from the four weeks before."""
+    return forecast_traffic(history(spark, data_dir), cutoff)
+
+
+def shopper_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users clustered into five segments by how much they browse, cart, buy and return."""
+    return segment_users(history(spark, data_dir))
+
+
+def missing_department_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A department for every product, predicted from its brand, price and sessions."""
+    return predict_departments(history(spark, data_dir))
+
+
+def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A vector for each product, such that products viewed in like sessions lie close together."""
+    return embed_products(history(spark, data_dir))

@@ -1,0 +1,238 @@
+"""The real-time lane: each query runs a streaming job over the recorded topic and reads its output."""
+
+import time
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptide.functions.times import Moment, instant, utc_date
+from shoptide.jobs.dashboard import with_share
+from shoptide.jobs.ingest import ingest_csv
+from shoptide.plans.inputs import csv_exports, history, messages
+from shoptide.schemas import KPI_FIELDS
+from shoptide.sources.changelog import Changelog, as_kpi_lines, read_changelog, snapshot
+from shoptide.sources.endpoint import DryRunEndpoint, Endpoint
+from shoptide.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from shoptide.sources.topic import FolderTopic, stream_parquet
+from shoptide.sources.workspace import work_folder
+from shoptide.streaming import kpi_job, landing, live_views, upserts
+from shoptide.streaming.carts import CartOutcomes
+from shoptide.streaming.replay import Replay, StartJob
+from shoptide.streaming.runtime import TRIGGER_INTERVAL, StreamRun, rows_read, run_until
+from shoptide.streaming.visits import UserVisits
+
+
+def _recorded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = table_path(data_dir, "topic_messages")
+    return stream_parquet(spark, path, TABLE_SCHEMAS["topic_messages"])
+
+
+def _single_pass(spark: SparkSession) -> StreamRun:
+    return StreamRun(spark, work_folder(spark, "checkpoint"), every=None)
+
+
+def _count_backlog(topic: FolderTopic) -> DataFrame:
+    """Run the counting job over all that the topic holds, and give the changelog's counts."""
+    spark, log = topic.spark, work_folder(topic.spark, "changelog")
+    kpi_job.start_kpi_stream(topic, log, _single_pass(spark), starting="earliest").awaitTermination()
+    return snapshot(read_changelog(spark, log))
+
+
+def _split_at(spark: SparkSession, data_dir: str, moment: Moment) -> Replay:
+    """The recorded topic as batch 0, which arrived before ``moment``, and batch 1."""
+    return Replay(messages(spark, data_dir), (F.col("appended_at") >= instant(moment)).cast("int"))
+
+
+def _shuffled(recording: DataFrame, *identity: str) -> Replay:
+    """A recording dealt into three batches regardless of time, so that rows come out of order."""
+    return Replay(recording, F.pmod(F.hash(*identity), F.lit(3)))
+
+
+def _play_with_restart(replay: Replay, start: StartJob) -> None:
+    replay.play(start, replay.batches[:-1])
+    replay.play(start, replay.batches[-1:])
+
+
+def _count_by_arrival_date(
+    spark: SparkSession, data_dir: str, endpoint: Endpoint | None = None
+) -> tuple[str, Column]:
+    """Run the counting job with a batch per arrival date. Gives the log and each version's date."""
+    replay = Replay(messages(spark, data_dir), F.unix_date(utc_date("appended_at")))
+    log = f"{replay.folder}/changelog"
+    start = partial(kpi_job.start_kpi_stream, replay.topic, log, starting="earliest", endpoint=endpoint)
+    replay.play(start)
+    day = F.get(F.lit(replay.batches).cast("array<int>"), F.col("version").cast("int"))
+    return log, F.date_from_unix_date(day).alias("batch_date")
+
+
+def stream_kpis_to_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into per-minute counts by type, and give the changelog's last lines."""
+    return as_kpi_lines(_count_backlog(FolderTopic(spark, table_path(data_dir, "topic_messages"))))
+
+
+def stream_restart_after_stop(
+    spark: SparkSession, data_dir: str, stop_at: Moment = "2024-03-29 18:05:30"
+) -> DataFrame:
+    """Stop the counting job inside an open window, restart it, and give the changelog's last lines."""
+    replay = _split_at(spark, data_dir, stop_at)
+    log = f"{replay.folder}/changelog"
+    for batch in replay.batches:
+        replay.release(batch)
+        replay.catch_up(partial(kpi_job.start_kpi_stream, replay.topic, log, starting="earliest"))
+    return as_kpi_lines(snapshot(read_changelog(spark, log)))
+
+
+def stream_from_latest(
+    spark: SparkSession, data_dir: str, start_at: Moment = "2024-03-31"
+) -> DataFrame:
+    """Start the counting job at the latest offsets, so that it skips the topic's backlog."""
+    replay = _split_at(spark, data_dir, start_at)
+    log = f"{replay.folder}/changelog"
+    replay.release(0)
+    replay.play(partial(kpi_job.start_kpi_stream, replay.topic, log), [1])
+    return as_kpi_lines(snapshot(read_changelog(spark, log)))
+
+
+def stream_update_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every changelog line that the counting job writes when each arrival date is one batch."""
+    log, batch_date = _count_by_arrival_date(spark, data_dir)
+    return Changelog(spark, log).table.read_with_version().select(batch_date, *KPI_FIELDS)
+
+
+def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events counted and those dropped as late when each arrival date is one batch."""
+    log, _ = _count_by_arrival_date(spark, data_dir)
+    return kpi_job.late_event_report(messages(spark, data_dir), snapshot(read_changelog(spark, log)))
+
+
+def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each daily batch delivers to the changelog, and to an endpoint that fails a request."""
+    log, batch_date = _count_by_arrival_date(spark, data_dir, DryRunEndpoint(refused={2}))
+    return kpi_job.delivery_report(spark, log).select(batch_date, "*").drop("version")
+
+
+def stream_live_run(
+    spark: SparkSession,
+    data_dir: str,
+    every: timedelta = TRIGGER_INTERVAL,
+    seconds_per_day: float = 0.5,
+) -> DataFrame:
+    """Run the counting job always-on while days of messages arrive, and stop it once it is level.
+
+    Gives the lines of each ``batch_no``. Where batches end depends on the wall clock.
+    """
+    recording = messages(spark, data_dir)
+    total = recording.count()
+    replay = Replay(recording, F.unix_date(utc_date("appended_at")))
+    log, run = f"{replay.folder}/changelog", replay.stream_run(every)
+    arrivals = iter(replay.batches)
+    replay.release(next(arrivals, 0))
+    query = kpi_job.start_kpi_stream(replay.topic, log, run, starting="earliest")
+
+    def feed_until_level() -> bool:
+        for batch in arrivals:
+            time.sleep(seconds_per_day)
+            replay.release(batch)
+        return rows_read(query) >= total
+
+    run_until(query, feed_until_level)
+    return Changelog(spark, log).lines().select(F.col("line_no").alias("batch_no"), *KPI_FIELDS)
+
+
+def realtime_lane_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV exports to topic, topic to changelog, and the changelog to a summary per event type."""
+    topic = FolderTopic(spark, work_folder(spark, "topic"))
+    ingest_csv(csv_exports(data_dir), topic)
+    by_type = _count_backlog(topic).groupBy("event_type")
+    return with_share(
+        by_type.agg(
+            F.sum("event_count").alias("total"),
+            F.count("*").alias("window_count"),
+            F.min("window_start").alias("first_window"),
+            F.max("window_start").alias("last_window"),
+            F.max("event_count").alias("peak_count"),
+        )
+    )
+
+
+def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the changelog, out of order and across a restart, into a table of current counts."""
+    replay = _shuffled(read_table(spark, data_dir, "kpi_changelog"), "line_no")
+    lines = stream_parquet(spark, f"{replay.topic.path}/*", TABLE_SCHEMAS["kpi_changelog"])
+    table = upserts.serving_table(spark, f"{replay.folder}/serving")
+    _play_with_restart(replay, partial(upserts.start_snapshot_upsert, lines, table))
+    return table.read().select(*KPI_FIELDS, "line_no")
+
+
+def stream_curate_to_parquet(
+    spark: SparkSession, data_dir: str, stop_at: Moment = "2024-03-30 12:00"
+) -> DataFrame:
+    """Land the topic's valid events in a date-partitioned table, with a restart on the way."""
+    replay = _split_at(spark, data_dir, stop_at)
+    path = f"{replay.folder}/events"
+    for batch in replay.batches:
+        replay.release(batch)
+        replay.catch_up(partial(landing.start_event_landing, replay.messages(), path))
+    return landing.landed_events(spark, path)
+
+
+def message_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that the counting job drops as invalid, with the reason."""
+    path = work_folder(spark, "dead-letters")
+    stream = _recorded_stream(spark, data_dir)
+    landing.start_dead_letters(stream, path, _single_pass(spark)).awaitTermination()
+    return landing.landed_dead_letters(spark, path).drop("msg_key", "msg_value")
+
+
+def _caught_up(view: live_views.LiveView | CartOutcomes, data_dir: str) -> DataFrame:
+    view.start(_recorded_stream(view.spark, data_dir), _single_pass(view.spark)).awaitTermination()
+    return view.read()
+
+
+def stream_deduped_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute counts by type on the stream, without the copies that retries send."""
+    return _caught_up(live_views.DedupedCounts(spark, work_folder(spark, "view")), data_dir)
+
+
+def stream_sliding_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, purchases and revenue over five minutes, for every minute of the stream."""
+    return _caught_up(live_views.SlidingRevenue(spark, work_folder(spark, "view")), data_dir)
+
+
+def stream_approx_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users and sessions per hour of the stream."""
+    return _caught_up(live_views.HourlyVisitors(spark, work_folder(spark, "view")), data_dir)
+
+
+def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most viewed products of each hour of the stream, with their views an hour earlier."""
+    return _caught_up(live_views.TrendingProducts(spark, work_folder(spark, "view")), data_dir)
+
+
+def stream_enriched_brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly activity per brand on the stream, missing brands being filled in from the history."""
+    brands = live_views.known_brands(history(spark, data_dir))
+    view = live_views.BrandActivity(spark, work_folder(spark, "view"), brands=brands)
+    return _caught_up(view, data_dir)
+
+
+def stream_cart_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which carts of the stream turn into a purchase within thirty minutes."""
+    return _caught_up(CartOutcomes(spark, work_folder(spark, "view")), data_dir)
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream cut into visits that end after thirty idle minutes, open ones included."""
+    visits, run = UserVisits(spark, work_folder(spark, "view")), _single_pass(spark)
+    visits.start(_recorded_stream(spark, data_dir), run).awaitTermination()
+    return visits.read(run)
+
+
+def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A live profile per user, from messages that come out of order and across a restart."""
+    replay = _shuffled(messages(spark, data_dir), "partition_id", "msg_offset")
+    profiles = live_views.UserProfiles(spark, f"{replay.folder}/profiles")
+    _play_with_restart(replay, partial(profiles.start, replay.messages()))
+    return profiles.read()

@@ -1,0 +1,140 @@
+"""Reports on sales, shoppers, products and traffic, from the event history."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoptide.analytics import affinity, customers, estimates, journeys, lanes, sales, traffic
+from shoptide.events.messages import message_events
+from shoptide.functions.times import Moment
+from shoptide.plans.inputs import history, messages
+from shoptide.sources.versioned import VersionedTable
+from shoptide.sources.workspace import work_folder
+
+HISTORY_END = "2024-04-01"
+
+
+def daily_shop_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic, users, sessions, buyers, revenue and conversion per day."""
+    return sales.daily_kpis(history(spark, data_dir))
+
+
+def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic and revenue at every level of the category tree."""
+    return sales.category_tree(history(spark, data_dir))
+
+
+def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best-selling products of every category."""
+    return sales.best_sellers(history(spark, data_dir))
+
+
+def weekly_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's weekly revenue, its share of the shop and its revenue a week earlier."""
+    return sales.weekly_brand_revenue(history(spark, data_dir))
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's prices as intervals of validity."""
+    return sales.price_history(history(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who each session belongs to, how long it lasted, and what it touched and bought."""
+    return journeys.summarise_sessions(history(spark, data_dir))
+
+
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily funnel from view to cart to purchase, following each product within a session."""
+    return journeys.daily_funnel(history(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str, as_of: Moment = HISTORY_END) -> DataFrame:
+    """Products carted at least a day ago and neither bought nor removed."""
+    return journeys.find_abandoned_carts(history(spark, data_dir), as_of)
+
+
+def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What shoppers do next after each type of event, and how quickly."""
+    return journeys.next_steps(history(spark, data_dir))
+
+
+def view_to_purchase_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views of the week that led to each purchase, and the time it took to buy."""
+    return journeys.views_before_purchase(history(spark, data_dir))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention by the week in which users were first seen."""
+    return customers.weekly_retention(history(spark, data_dir))
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact daily, weekly and four-weekly active users, and new users, for each day."""
+    return customers.active_users(history(spark, data_dir))
+
+
+def customer_rfm(spark: SparkSession, data_dir: str, as_of: Moment = HISTORY_END) -> DataFrame:
+    """Every buyer's scores for recency, frequency and spend."""
+    return customers.rfm_scores(history(spark, data_dir), as_of)
+
+
+def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of user ids that are linked through shared sessions."""
+    return customers.linked_users(history(spark, data_dir))
+
+
+def traffic_anomalies(
+    spark: SparkSession, data_dir: str, start: Moment = "2024-03-04", end: Moment = HISTORY_END
+) -> DataFrame:
+    """Each hour's views, carts and purchases, judged against the same hour of the week before."""
+    return traffic.hourly_anomalies(history(spark, data_dir), start, end)
+
+
+def burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robot-like users: those with twenty events or more within a minute."""
+    return traffic.bursting_users(history(spark, data_dir))
+
+
+def unified_lane_counts(
+    spark: SparkSession, data_dir: str, cutover: Moment = HISTORY_END
+) -> DataFrame:
+    """One hourly series: from the history up to the cutover, and from the topic after it."""
+    live = message_events(messages(spark, data_dir))
+    return lanes.unified_series(history(spark, data_dir), live, cutover)
+
+
+def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the five others most often viewed in the same session."""
+    return affinity.viewed_together(history(spark, data_dir))
+
+
+def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of two to four products that are repeatedly bought in one session."""
+    return affinity.bundles(history(spark, data_dir))
+
+
+def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each product is in the moves from one product page to the next."""
+    return affinity.navigation_rank(history(spark, data_dir))
+
+
+def product_conversion_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a visit going on from each product page ends in a purchase."""
+    return affinity.conversion_chance(history(spark, data_dir))
+
+
+def approx_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily audience sketches, and estimate users per day, week and month from them."""
+    daily = estimates.daily_audience(history(spark, data_dir))
+    summaries = VersionedTable(spark, work_folder(spark, "audience"), daily.schema)
+    summaries.append(daily)
+    return estimates.unique_users(summaries.read())
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated quantiles of the prices viewed, carted and bought in each category."""
+    return estimates.price_quantiles(history(spark, data_dir))
+
+
+def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of users that every two departments share."""
+    return estimates.audience_overlap(history(spark, data_dir))

@@ -1,0 +1,91 @@
+"""From counts to what people see: the backfill, the dashboard, the push and the health check."""
+
+import sys
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shoptide.analytics.traffic import roll_up
+from shoptide.events.counts import count_by_window
+from shoptide.functions.shop import CART, PURCHASE, VIEW
+from shoptide.functions.times import Moment
+from shoptide.jobs import dashboard, health
+from shoptide.plans.inputs import current_counts, history
+from shoptide.sources.changelog import Changelog, as_kpi_lines, compacted, read_changelog
+from shoptide.sources.endpoint import DryRunEndpoint, push_counts
+from shoptide.sources.tables import read_table, table_path
+from shoptide.sources.workspace import materialize, work_folder
+
+
+def windowed_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the per-minute counts by type over the whole history, as changelog lines."""
+    return as_kpi_lines(count_by_window(history(spark, data_dir)))
+
+
+def changelog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intact lines of the raw JSON-lines changelog, typed."""
+    return read_changelog(spark, table_path(data_dir, "kpi_log_lines"))
+
+
+def changelog_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the changelog as a folded base and its newest tenth, and read it back."""
+    log = Changelog(spark, work_folder(spark, "changelog"))
+    log.table.replace(compacted(read_table(spark, data_dir, "kpi_changelog")))
+    return log.lines()
+
+
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current count of each window and type, in time order."""
+    return dashboard.chronological(current_counts(spark, data_dir))
+
+
+def totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event type's total over all history, with the label of its tile."""
+    return dashboard.tiles(dashboard.type_totals(current_counts(spark, data_dir)))
+
+
+def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event type's share of all events, with the labels of the pie."""
+    return dashboard.pie(dashboard.type_totals(current_counts(spark, data_dir)))
+
+
+def counts_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current counts as one row per minute, with a column per funnel step."""
+    return dashboard.trend(current_counts(spark, data_dir), [CART, PURCHASE, VIEW])
+
+
+def cumulative_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event type's running total at every observed minute."""
+    return dashboard.growth(materialize(current_counts(spark, data_dir)))
+
+
+def recent_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty most recent rows of the current counts."""
+    return dashboard.most_recent(current_counts(spark, data_dir))
+
+
+def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current counts per hour, day and month, with each period's busiest minute."""
+    return roll_up(current_counts(spark, data_dir))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All the dashboard's figures, from the raw JSON-lines changelog."""
+    return dashboard.Dashboard.refresh(spark, table_path(data_dir, "kpi_log_lines")).as_one_table()
+
+
+def push_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse pushing the current counts while every tenth request fails, and give the receipts."""
+    endpoint = DryRunEndpoint(refused=range(2, sys.maxsize, 10))
+    return push_counts(current_counts(spark, data_dir), endpoint)
+
+
+def sink_freshness(spark: SparkSession, data_dir: str, as_of: Moment = "2024-04-02") -> DataFrame:
+    """Whether each streaming job's output is missing, stale or healthy."""
+    jobs, listing = (read_table(spark, data_dir, name) for name in ("monitored_jobs", "sink_files"))
+    return health.output_freshness(jobs, listing, as_of)
+
+
+def health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health of every streaming job at every poll of the cluster."""
+    names = ("master_polls", "monitored_jobs", "sink_files")
+    return health.check_health(*(read_table(spark, data_dir, name) for name in names))

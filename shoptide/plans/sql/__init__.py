@@ -1,0 +1,32 @@
+"""What each query must return, stated independently in DuckDB's SQL over the same tables.
+
+``<query>.sql`` may use the derived tables in ``inputs/`` by their file names.
+"""
+
+import re
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent
+
+
+def sql_statements() -> dict[str, str]:
+    """One self-contained statement per query name."""
+    return {path.stem: with_inputs(_text(path)) for path in sorted(_FOLDER.glob("*.sql"))}
+
+
+def with_inputs(statement: str) -> str:
+    """The statement, preceded by the derived tables that it uses, directly or not."""
+    inputs = {path.stem: _text(path) for path in sorted(_FOLDER.glob("inputs/*.sql"))}
+
+    def used_by(sql: str) -> list[str]:
+        names = [name for name in inputs if re.search(rf"\b{name}\b", sql)]
+        return [needed for name in names for needed in (*used_by(inputs[name]), name)]
+
+    tables = [f"{name} AS (\n{inputs[name]})" for name in dict.fromkeys(used_by(statement))]
+    if not tables:
+        return statement
+    return "WITH " + ",\n".join(tables) + f"\nSELECT * FROM (\n{statement}\n)"
+
+
+def _text(path: Path) -> str:
+    return path.read_text(encoding="utf-8")
