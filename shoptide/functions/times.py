@@ -1,6 +1,7 @@
 """Time parsing, bucketing and formatting, always in UTC whatever the session's time zone is."""
 
 from datetime import UTC, date, datetime, timedelta
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,13 +24,14 @@ _START_OF_YEAR = "yyyy-01-01T00:00:00"
 _WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def parse_time(text: ColumnOrName) -> Column:
-    """The instant that ISO-8601 text names, or null. Text without a zone is UTC.
+@cache
+def parse_time(column: str) -> Column:
+    """The instant that a column of ISO-8601 text names, or null. Text without a zone is UTC.
 
     A year, month or date stands for its start. Words, epoch digits and impossible dates are null.
     The shop's two usual spellings skip the pattern match, which is most of the cost.
     """
-    text = as_column(text)
+    text = F.col(column)
     size = F.octet_length(text)
     in_utc = ((size == 23) & text.endswith(" UTC")) | ((size == 20) & text.endswith("Z"))
     usual = in_utc & (F.instr(text, "-") == 5) & (text >= "0001")

@@ -94,7 +94,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = _distinct_edges(around.where(neighbour > node).select(neighbour, "lowest"))
         below = _with_lowest(edges)
         edges = _distinct_edges(below.select(F.explode(F.array(node, neighbour)), "lowest"))
-    return edges.toDF("node", "component")
+    centres = edges.select(neighbour, neighbour).distinct()
+    return edges.union(centres).toDF("node", "component")
 
 
 def _distinct_edges(pairs: DataFrame) -> DataFrame:

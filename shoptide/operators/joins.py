@@ -15,13 +15,19 @@ BROADCAST_BYTES_SETTING = "spark.shoptide.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _WORD_BYTES = 8
+_COMPRESSION_ALLOWANCE = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured uncompressed, are small enough to send to every executor."""
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    """Whether the rows are small enough to send to every executor.
+
+    They are measured uncompressed, unless their files are tiny even next to the limit.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if skew.estimated_bytes(rows) * _COMPRESSION_ALLOWANCE <= limit:
+        return True
     size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0]
-    return (size or 0) <= int(limit)
+    return (size or 0) <= limit
 
 
 def _bytes_of(value: Column, kind: T.DataType) -> Column:

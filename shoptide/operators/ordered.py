@@ -142,6 +142,8 @@ def _add(left: Column, right: Column) -> Column:
 
 def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Add the slice number, which is null in small groups. None if all groups are small."""
+    if skew.fits_one_slice(rows):
+        return None
     group, position = skew.group_hash(keys), F.struct(*order)
     identity = [*keys, *order]
     sampled = skew.sample(rows.select(*identity), identity).persist()

@@ -21,12 +21,24 @@ MAX_SLICES = 2**15
 
 GROUP = "_group"
 
+_STORED_BYTES_PER_ROW = 8
+
 
 def slice_rows(spark: SparkSession) -> int:
     """About how many rows of one group a task is given before the group is split."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for the rows, which comes from file sizes and costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_one_slice(rows: DataFrame) -> bool:
+    """Whether the whole input is so small that sampling it would cost more than it could save."""
+    return estimated_bytes(rows) <= _STORED_BYTES_PER_ROW * slice_rows(rows.sparkSession)
+
+
 def group_hash(keys: Sequence[str]) -> Column:
     """A fixed-width stand-in for the keys. A collision only splits a small group needlessly."""
     return F.xxhash64(F.lit(0), *keys).alias(GROUP)

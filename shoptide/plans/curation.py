@@ -28,7 +28,7 @@ def curated_reload_dates(
     table = curate.curated_table(spark, work_folder(spark, "curated"), origin="string")
     curate.load_history(history(spark, data_dir), table)
     curate.reload_dates(csv_exports(data_dir), table, from_date)
-    return table.read().select("origin", *curate.CURATED_FIELDS)
+    return table.read().select("origin", "event_date", "event_ts", *DETAIL_FIELDS)
 
 
 def curated_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:

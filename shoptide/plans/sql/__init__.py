@@ -1,6 +1,7 @@
 """What each query must return, stated independently in DuckDB's SQL over the same tables.
 
-``<query>.sql`` may use the derived tables in ``inputs/`` by their file names.
+``<query>.sql`` may use the derived tables in ``inputs/`` by their file names, and
+``readable_time(column)`` for the UTC instant that a text names.
 """
 
 import re
@@ -8,6 +9,15 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).parent
 
+_READABLE_TIME = r"""[
+  make_timestamp(epoch_us(try_cast(
+    part.clock || substr('yyyy-01-01 00:00:00', length(part.clock) + 1)
+      || coalesce(nullif(part.zone, ''), '+00:00') AS TIMESTAMPTZ)))
+  FOR part IN [regexp_extract($text,
+    '^ *(\d{4}(?:-\d\d(?:-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)?)?)'
+      || '(?: UTC|Z|([+-]\d\d:\d\d))? *$', ['clock', 'zone'])]
+][1]"""
+
 
 def sql_statements() -> dict[str, str]:
     """One self-contained statement per query name."""
@@ -29,4 +39,5 @@ def with_inputs(statement: str) -> str:
 
 
 def _text(path: Path) -> str:
-    return path.read_text(encoding="utf-8")
+    sql = path.read_text(encoding="utf-8")
+    return re.sub(r"readable_time\((\w+)\)", lambda call: _READABLE_TIME.replace("$text", call[1]), sql)

@@ -27,6 +27,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether the path is on a mounted file system, as opposed to HDFS or an object store."""
+    return _resolve(spark, path)[0].getUri().getScheme() == "file"
+
+
 def folder_numbers(spark: SparkSession, parent: str, name: str) -> list[int]:
     """The numbers N of the sub-folders called ``name=N``, ascending."""
     return sorted(int(path.rpartition("=")[2]) for path in matching(spark, f"{parent}/{name}=*"))

@@ -35,7 +35,7 @@ from shoptide.operators.ranking import top_per_group
 from shoptide.schemas import DETAIL_FIELDS
 from shoptide.sources.versioned import VersionedTable
 from shoptide.sources.workspace import materialize
-from shoptide.streaming.runtime import SMALL_STATE, StreamRun, large_state
+from shoptide.streaming.runtime import NO_EMPTY_BATCHES, SMALL_STATE, StreamRun, large_state
 from shoptide.streaming.upserts import KeyedTable
 
 
@@ -62,7 +62,7 @@ class LiveView(ABC):
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         settings = large_state(self.spark) if self.STATE_GROWS else SMALL_STATE
         rows = self.aggregate(messages).drop("window")
-        return run.start_versioned(rows, self.table.stored, self.store, settings)
+        return run.start_versioned(rows, self.table.stored, self.store, settings | NO_EMPTY_BATCHES)
 
     def store(self, changed: DataFrame, version: int) -> None:
         self.table.upsert(changed, version)

@@ -14,7 +14,7 @@ from shoptide.session import temporary_settings
 from shoptide.sources import files
 from shoptide.sources.topic import FolderTopic
 from shoptide.sources.workspace import work_folder
-from shoptide.streaming.runtime import StreamRun
+from shoptide.streaming.runtime import NO_EMPTY_BATCHES, StreamRun
 
 StartJob = Callable[[StreamRun], StreamingQuery]
 
@@ -54,8 +54,8 @@ class Replay:
 
     def play(self, start: StartJob, batches: Iterable[int] | None = None) -> None:
         """Start the job, release each batch once the one before is done, and stop the job."""
-        # Spark would otherwise slip in empty batches, which move the watermark on.
-        with temporary_settings(self._spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}):
+        # An empty batch in between would let the watermark catch up, and so change what is late.
+        with temporary_settings(self._spark, NO_EMPTY_BATCHES):
             query = start(self.stream_run(every=timedelta(0)))
         try:
             _wait_until_idle(query)

@@ -23,6 +23,16 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _ROCKSDB_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _POLL_SECONDS = 0.1
 
+# On a mounted file system, the default manager starts several processes for each file it writes.
+_MOUNTED_CHECKPOINT = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
+# Spark runs an empty batch whenever the watermark has moved. In update mode that emits nothing.
+NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+
 # Tasks pre-aggregate, so state that is keyed by window and type stays tiny at any traffic.
 SMALL_STATE = {SHUFFLE_PARTITIONS: 2}
 
@@ -37,7 +47,11 @@ def large_state(spark: SparkSession) -> dict[str, object]:
         _STATE_STORE: _ROCKSDB,
         _ROCKSDB_CHANGELOG: True,
     }
-    return {name: value for name, value in preferred.items() if spark.conf.get(name, None) is None}
+    return _unless_set(spark, preferred)
+
+
+def _unless_set(spark: SparkSession, settings: dict[str, object]) -> dict[str, object]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 @dataclass(frozen=True)
@@ -59,7 +73,8 @@ class StreamRun:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.every))
-        with temporary_settings(self.spark, settings or {}):
+        defaults = _MOUNTED_CHECKPOINT if files.is_local(self.spark, self.checkpoint) else {}
+        with temporary_settings(self.spark, _unless_set(self.spark, defaults) | (settings or {})):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def start_versioned(
