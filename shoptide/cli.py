@@ -1,0 +1,225 @@
+"""The command line: one sub-command per job.
+
+Spark's own settings, the master among them, come from ``spark-submit`` or ``--conf``.
+"""
+
+import argparse
+import logging
+import signal
+import sys
+import threading
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from shoptide.events.cleaning import MISSING_TOKENS, valid_events
+from shoptide.events.counts import ALLOWED_LATENESS, WINDOW_SIZE
+from shoptide.events.csv_records import read_csv_events
+from shoptide.events.messages import DEFAULT_KEY_FIELD
+from shoptide.jobs import curate, exports, health
+from shoptide.jobs.dashboard import Dashboard
+from shoptide.jobs.ingest import ingest_csv
+from shoptide.plans.catalog import all_queries
+from shoptide.session import build_session
+from shoptide.sources.changelog import Changelog
+from shoptide.sources.endpoint import Endpoint
+from shoptide.sources.tables import TABLE_SCHEMAS
+from shoptide.sources.topic import open_topic
+from shoptide.sources.versioned import VersionedTable
+from shoptide.sources.workspace import materialize
+from shoptide.streaming import landing
+from shoptide.streaming.kpi_job import start_kpi_stream
+from shoptide.streaming.runtime import TRIGGER_INTERVAL, StreamRun, run_until
+
+Arguments = argparse.Namespace
+
+_TOPIC_HELP = "kafka://host:port/name, or a folder that stands in for a topic"
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Publish headed CSV files to the topic, as keyed JSON messages."""
+    report = ingest_csv(
+        args.source,
+        open_topic(spark, args.topic),
+        key_field=args.key_field,
+        skip=args.skip,
+        limit=args.limit,
+        missing_tokens=MISSING_TOKENS if args.null_tokens else (),
+    )
+    print(report)
+
+
+def _count(spark: SparkSession, args: Arguments) -> None:
+    """Count the topic's events per window and type into a changelog, until stopped."""
+    query = start_kpi_stream(
+        open_topic(spark, args.topic),
+        args.changelog,
+        _stream_run(spark, args),
+        starting=args.starting,
+        endpoint=Endpoint(args.push_url) if args.push_url else None,
+        window=args.window,
+        lateness=args.lateness,
+    )
+    _run_until_signalled(query)
+
+
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """Keep the topic's valid events, or all its other messages, in Parquet, until stopped."""
+    messages = open_topic(spark, args.topic).stream(args.starting, args.checkpoint)
+    start = landing.start_dead_letters if args.dead_letters else landing.start_event_landing
+    _run_until_signalled(start(messages, args.output, _stream_run(spark, args)))
+
+
+def _dashboard(spark: SparkSession, args: Arguments) -> None:
+    """Compute every panel of the dashboard from the changelog."""
+    for name, view in Dashboard.refresh(spark, args.changelog).views().items():
+        _deliver(name, view, args)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Fold the changelog's older lines into one line per window and type."""
+    Changelog(spark, args.changelog).compact()
+
+
+def _health(spark: SparkSession, args: Arguments) -> int:
+    """Check that streaming jobs are running and writing. Exits with 1 if one is not."""
+    jobs = spark.createDataFrame(args.job, TABLE_SCHEMAS["monitored_jobs"])
+    listing = materialize(health.list_output_files(spark, [folder for _, folder in args.job]))
+    poll = health.poll_cluster(spark, args.status_url)
+    checks = health.check_health(poll, jobs, listing, args.stale_after).sort("app_name").collect()
+    for check in checks:
+        print(f"{check.severity}: {check.app_name} is {check.status}")
+    return int(any(check.severity == "error" for check in checks))
+
+
+def _curate(spark: SparkSession, args: Arguments) -> None:
+    """Curate raw CSV files into a date-partitioned Parquet table, and quarantine what is unusable."""
+    quarantine = args.quarantine or f"{args.curated.rstrip('/')}-quarantine"
+    curate.curate_csv(spark, args.raw, args.curated, quarantine)
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write the star schema that a reporting tool imports, from raw CSV files."""
+    exports.export_model(valid_events(read_csv_events(spark, args.raw)), args.model)
+
+
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query over a folder of the shop's Parquet tables."""
+    _deliver(args.name, all_queries()[args.name](spark, args.data_dir), args)
+
+
+def _stream_run(spark: SparkSession, args: Arguments) -> StreamRun:
+    return StreamRun(spark, args.checkpoint, every=None if args.once else args.every)
+
+
+def _run_until_signalled(query: StreamingQuery) -> None:
+    """An interrupt or a termination request lets the batch in hand finish."""
+    stop = threading.Event()
+    earlier = {
+        number: signal.signal(number, lambda *_: stop.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        run_until(query, stop.is_set)
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
+
+
+def _deliver(name: str, rows: DataFrame, args: Arguments) -> None:
+    if args.output:
+        VersionedTable(rows.sparkSession, f"{args.output}/{name}").replace(rows)
+    else:
+        print(name)
+        rows.show(args.show)
+
+
+def _span(unit: str, text: str) -> timedelta:
+    return timedelta(**{unit: float(text)})
+
+
+def _add_span(command: argparse.ArgumentParser, flag: str, unit: str, default: timedelta) -> None:
+    command.add_argument(
+        flag,
+        type=partial(_span, unit),
+        default=default,
+        metavar=unit.upper(),
+        help=f"default: {default / _span(unit, '1'):g}",
+    )
+
+
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--checkpoint", required=True, help="where progress is saved")
+    command.add_argument(
+        "--starting",
+        choices=["latest", "earliest"],
+        default="latest",
+        help="where a new checkpoint starts reading; default: latest",
+    )
+    _add_span(command, "--every", "seconds", TRIGGER_INTERVAL)
+    command.add_argument("--once", action="store_true", help="take what is waiting, then stop")
+
+
+def _add_output_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="write whole tables in this folder instead of printing")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shoptide", description=__doc__)
+    parser.add_argument("--app-name", default="shoptide", help="the name that the cluster lists")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(run: Callable, **paths: str) -> argparse.ArgumentParser:
+        name = run.__name__.removeprefix("_")
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for path, meaning in paths.items():
+            command.add_argument(path, help=meaning)
+        return command
+
+    ingest = add(_ingest, source="a CSV file, a folder of them or a pattern", topic=_TOPIC_HELP)
+    ingest.add_argument("--key-field", default=DEFAULT_KEY_FIELD)
+    ingest.add_argument("--skip", type=int, default=0, help="the next_offset of an earlier run")
+    ingest.add_argument("--limit", type=int, default=0, help="rows to take; default: all")
+    ingest.add_argument("--null-tokens", action="store_true", help="send NA and the like as null")
+
+    count = add(_count, topic=_TOPIC_HELP, changelog="the folder to append counts to")
+    _add_stream_options(count)
+    count.add_argument("--push-url", help="also post each batch's counts to this address")
+    _add_span(count, "--window", "seconds", WINDOW_SIZE)
+    _add_span(count, "--lateness", "seconds", ALLOWED_LATENESS)
+
+    land = add(_land, topic=_TOPIC_HELP, output="the table to append to")
+    _add_stream_options(land)
+    land.add_argument("--dead-letters", action="store_true", help="keep the invalid messages")
+
+    _add_output_options(add(_dashboard, changelog="a changelog folder or JSON-lines file"))
+    add(_compact, changelog="a changelog folder")
+
+    check = add(_health, status_url="the JSON status page of the Spark master")
+    check.add_argument("--job", nargs=2, action="append", required=True, metavar=("NAME", "FOLDER"))
+    _add_span(check, "--stale-after", "minutes", health.STALE_AFTER)
+
+    curation = add(_curate, raw="the raw CSV files", curated="the table to rebuild")
+    curation.add_argument("--quarantine", help="default: beside the curated table")
+    add(_export, raw="the raw CSV files", model="the folder of the model's three tables")
+
+    query = add(_query)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query.add_argument("data_dir", help="the folder of the tables")
+    _add_output_options(query)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, and return its exit status."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", stream=sys.stderr)
+    logging.getLogger("shoptide").setLevel(logging.INFO)
+    spark = build_session(args.app_name, dict(setting.split("=", 1) for setting in args.conf))
+    return args.run(spark, args) or 0

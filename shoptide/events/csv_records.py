@@ -1,6 +1,6 @@
 """Events from the lines of headed CSV exports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.columns import evaluated_once, finite
@@ -20,16 +20,19 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where((F.col("line_no") != 0) & (F.col("line_text") != ""))
 
 
+def has_too_many_cells() -> Column:
+    return F.col("line_text").rlike(_TOO_MANY_CELLS)
+
+
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
     """Add ``rejected`` and the event fields to data lines.
 
     A line with too many cells is rejected and its fields are null, since its cells cannot be
     matched to fields. Otherwise a missing, empty or wrongly typed cell nulls only its own field.
     """
-    text = F.col("line_text")
-    record = F.when(~text.rlike(_TOO_MANY_CELLS), F.from_csv(text, ddl(EVENT_FIELDS), _CSV_OPTIONS))
+    cells = F.from_csv("line_text", ddl(EVENT_FIELDS), _CSV_OPTIONS)
     return (
-        lines.withColumn("record", evaluated_once(record))
+        lines.withColumn("record", evaluated_once(F.when(~has_too_many_cells(), cells)))
         .select(*lines.columns, F.col("record").isNull().alias("rejected"), "record.*")
         .withColumn("price", finite("price"))
     )

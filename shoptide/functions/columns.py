@@ -34,13 +34,3 @@ def sum_or_zero(value: ColumnOrName, where: Column | None = None) -> Column:
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``, null if that is 0."""
     return F.try_divide(as_column(part) * 100.0, as_column(whole))
-
-
-def count_at_most(ascending: Column, value: Column, max_length: int) -> Column:
-    """How many elements of a sorted array are at most ``value``, found by binary search."""
-    steps = F.lit([2**bit for bit in reversed(range(max_length.bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)

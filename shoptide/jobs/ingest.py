@@ -2,17 +2,17 @@
 
 import logging
 import time
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.events.cleaning import null_missing_values
-from shoptide.events.csv_records import data_lines, parse_csv_lines
+from shoptide.events.csv_records import data_lines, has_too_many_cells, parse_csv_lines
 from shoptide.events.messages import DEFAULT_KEY_FIELD, to_messages
-from shoptide.operators.ordered import numbered_rows
-from shoptide.sources.text_lines import read_lines
+from shoptide.operators.ordered import take_range
+from shoptide.sources.text_lines import read_lines, with_position
 from shoptide.sources.topic import Topic
 
 log = logging.getLogger(__name__)
@@ -57,36 +57,47 @@ def ingest_csv(
     ``skip`` and ``limit`` (0 for none) count data lines, rejected ones included. Empty cells and
     NaN are sent as null, as is any text in ``missing_tokens``.
     """
-    started = time.perf_counter()
-    lines = data_lines(read_lines(topic.spark, source))
-    records = parse_csv_lines(numbered_rows(lines, ["file_name", "line_no"], skip, limit))
-    events = null_missing_values(records, missing_tokens).drop("line_text", "cells_nulled")
-    return _publish(events, F.col("rejected"), topic, key_field, skip, started)
+    run = _Run(topic, key_field, skip, time.perf_counter())
+    all_lines = data_lines(with_position(read_lines(topic.spark, source)))
+    lines = take_range(all_lines, "position", skip, limit)
+    records = parse_csv_lines(lines).where(~F.col("rejected")).drop("line_text", "rejected")
+    events = null_missing_values(records, missing_tokens).drop("cells_nulled")
+    return run.publish(events, covered=lines, rejected=has_too_many_cells())
 
 
 def ingest_table(
     events: DataFrame,
     topic: Topic,
     *,
-    order: Sequence[str] = ("seq",),
+    order: str = "seq",
     key_field: str = DEFAULT_KEY_FIELD,
     skip: int = 0,
     limit: int = 0,
 ) -> IngestReport:
-    """Publish typed events in ``order``: at most ``limit`` (0 for all) after the first ``skip``."""
-    started = time.perf_counter()
-    numbered = numbered_rows(events, order, skip, limit)
-    return _publish(numbered, F.lit(False), topic, key_field, skip, started)
+    """Publish ``limit`` typed events (0 for all) after the first ``skip``.
 
+    ``order`` names an integer column that is unique, and may have gaps.
+    """
+    run = _Run(topic, key_field, skip, time.perf_counter())
+    chosen = take_range(events, order, skip, limit).withColumn("position", F.col(order))
+    return run.publish(chosen, covered=chosen, rejected=F.lit(False))
 
-def _publish(
-    events: DataFrame, rejected: Column, topic: Topic, key_field: str, skip: int, started: float
-) -> IngestReport:
-    tally = Observation()
-    counted = events.observe(
-        tally, F.count_if(~rejected).alias("sent"), F.count_if(rejected).alias("rejected")
-    )
-    topic.publish(to_messages(counted.where(~rejected).drop("rejected"), key_field))
-    report = IngestReport(skip, seconds=time.perf_counter() - started, **tally.get)
-    log.info("Ingest finished: %s", report)
-    return report
+
+@dataclass(frozen=True)
+class _Run:
+    topic: Topic
+    key_field: str
+    skip: int
+    started: float
+
+    def publish(self, events: DataFrame, covered: DataFrame, rejected: Column) -> IngestReport:
+        """Send the ``events``, which are the ``covered`` rows that are not ``rejected``."""
+        # A query of its own, since metrics taken while sending could count a retried task twice.
+        tally = covered.agg(F.min("position"), F.count_if(~rejected), F.count_if(rejected))
+        first, sent, left_out = tally.first()
+        if sent:
+            from_zero = events.withColumn("position", F.col("position") - first)
+            self.topic.publish(to_messages(from_zero, self.key_field))
+        report = IngestReport(self.skip, sent, left_out, time.perf_counter() - self.started)
+        log.info("Ingest finished: %s", report)
+        return report

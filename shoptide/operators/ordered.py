@@ -12,16 +12,17 @@ costly. Order columns must not be null, and rows that tie on all of them are nev
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from shoptide.functions.columns import ColumnOrName, as_column, count_at_most
+from shoptide.functions.columns import ColumnOrName, as_column, evaluated_once
 from shoptide.operators import skew
 from shoptide.sources.workspace import materialize
 
-_SLICE, _SLICE_KEY, _CARRIED = "_slice", "_slice_key", "_carried"
+_SLICE, _SLICE_KEY, _CARRIED, _POINTS = "_slice", "_slice_key", "_carried", "_points"
 _nearest = partial(F.last, ignorenulls=True)
 
 
@@ -82,8 +83,8 @@ def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add running aggregates per group of ``keys``. Without keys, the table is one group."""
-    sliced = _with_slice(rows, keys, order)
-    if sliced is None:
+    cuts = _Cuts.find(rows, keys, order)
+    if cuts is None:
         return rows.withColumns(
             {name: run.merge(run.over(keys, order), F.lit(None)) for name, run in columns.items()}
         )
@@ -91,13 +92,14 @@ def with_running(
     slice_key = F.struct(*keys, _SLICE).alias(_SLICE_KEY)
     received = (run.carried(F.col(name), keys).alias(name) for name, run in columns.items())
     carried = (
-        sliced.where(F.col(_SLICE).isNotNull())
+        cuts.with_slice(rows, "inner")
         .groupBy(*keys, _SLICE)
         .agg(*(run.slice_summary(order).alias(name) for name, run in columns.items()))
         .select(slice_key, F.struct(*received).alias(_CARRIED))
     )
     return (
-        sliced.withColumns({name: run.over([*keys, _SLICE], order) for name, run in columns.items()})
+        cuts.with_slice(rows)
+        .withColumns({name: run.over([*keys, _SLICE], order) for name, run in columns.items()})
         .select("*", slice_key)
         .join(F.broadcast(carried), _SLICE_KEY, "left")
         .withColumns(
@@ -107,22 +109,61 @@ def with_running(
     )
 
 
-def numbered_rows(rows: DataFrame, order: Sequence[str], skip: int = 0, limit: int = 0) -> DataFrame:
-    """Add ``row_offset``, the position from 0, and keep ``limit`` rows after the first ``skip``.
+def numbered_rows(
+    rows: DataFrame, order: Sequence[str], skip: int = 0, limit: int = 0
+) -> DataFrame:
+    """Add ``row_offset``, the place from 0, and keep ``limit`` rows after the first ``skip``.
 
-    A limit of 0 means no limit. Slices wholly outside the range are dropped before the shuffle.
+    A limit of 0 means no limit.
     """
-    if skip < 0 or limit < 0:
-        raise ValueError(f"skip and limit must not be negative, got {skip} and {limit}")
+    _check_range(skip, limit)
 
     def wanted(first: Column, last: Column) -> Column:
         return (last >= skip) & (first < skip + limit) if limit else last >= skip
 
-    sliced = _with_slice(rows, [], order)
-    if sliced is None:
+    return _numbered(rows, order, wanted)
+
+
+def rows_at(rows: DataFrame, order: Sequence[str], offsets: Sequence[int]) -> list[Row | None]:
+    """The order columns of the rows at a few offsets, and None for an offset past the end."""
+
+    def wanted(first: Column, last: Column) -> Column:
+        return reduce(or_, (F.lit(offset).between(first, last) for offset in offsets))
+
+    found = {row.row_offset: row for row in _numbered(rows.select(*order), order, wanted).collect()}
+    return [found.get(offset) for offset in offsets]
+
+
+def take_range(rows: DataFrame, position: str, skip: int = 0, limit: int = 0) -> DataFrame:
+    """Keep ``limit`` rows (0 for all) after the first ``skip``, by a unique integer ``position``.
+
+    Only the positions at both ends are looked up. The rows between them are picked by a filter that
+    reaches the scan, and are not shuffled.
+    """
+    _check_range(skip, limit)
+    if not skip and not limit:
+        return rows
+    first, end = rows_at(rows, [position], [skip, skip + limit])
+    if first is None:
+        return rows.limit(0)
+    rows = rows.where(F.col(position) >= first[position])
+    return rows.where(F.col(position) < end[position]) if limit and end else rows
+
+
+def _check_range(skip: int, limit: int) -> None:
+    if skip < 0 or limit < 0:
+        raise ValueError(f"skip and limit must not be negative, got {skip} and {limit}")
+
+
+def _numbered(
+    rows: DataFrame, order: Sequence[str], wanted: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Number the rows. Slices whose offsets are not ``wanted`` are dropped before the shuffle."""
+    cuts = _Cuts.find(rows, [], order)
+    if cuts is None:
         offset = F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1
     else:
-        start, size = F.col(_CARRIED), F.col("count")
+        sliced, start, size = cuts.with_slice(rows), F.col(_CARRIED), F.col("count")
         starts = (
             sliced.groupBy(_SLICE)
             .count()
@@ -140,37 +181,54 @@ def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 
 
-def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Add the slice number, which is null in small groups. None if all groups are small."""
-    if skew.fits_one_slice(rows):
-        return None
-    group, position = skew.group_hash(keys), F.struct(*order)
-    identity = [*keys, *order]
-    sampled = skew.sample(rows.select(*identity), identity).persist()
-    try:
-        needed = skew.large_groups(sampled.select(group)).agg(F.sum("slices")).first()[0]
-        if not needed:
+@dataclass(frozen=True)
+class _Cuts:
+    """Per large group, the ascending ``points`` in its order at which a new slice starts."""
+
+    points: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    most_slices: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Cuts | None":
+        """The cuts that the rows need, and None if all groups are small."""
+        if skew.fits_one_slice(rows):
             return None
-        thinned = skew.sample(sampled, identity, thinning=math.ceil(needed / skew.MAX_SLICES))
-        cuts = materialize(_cut_points(thinned.select(group, position.alias("position"))))
-    finally:
-        sampled.unpersist()
-
-    if keys:
-        rows = rows.select("*", group).join(F.broadcast(cuts), skew.GROUP, "left")
-    else:
-        rows = rows.withColumn("_cuts", cuts.select("_cuts").scalar())
-    points = F.col("_cuts")
-    number = count_at_most(points, position, max_length=min(needed, skew.MAX_SLICES))
-    return rows.withColumn(_SLICE, F.when(points.isNotNull(), number)).drop("_cuts", skew.GROUP)
-
-
-def _cut_points(sampled: DataFrame) -> DataFrame:
-    """Per large group, the ascending positions at which a new slice starts."""
-    rank = F.row_number().over(Window.partitionBy(skew.GROUP).orderBy("position")) - 1
-    return (
-        sampled.withColumn("rank", rank)
-        .where((F.col("rank") > 0) & (F.col("rank") % skew.SAMPLES_PER_SLICE == 0))
-        .groupBy(skew.GROUP)
-        .agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
-    )
+        group, identity = skew.group_hash(keys), [*keys, *order]
+        sampled = skew.sample(rows.select(*identity), identity).persist()
+        try:
+            sizes = skew.large_groups(sampled.select(group))
+            total, most = sizes.agg(F.sum("slices"), F.max("slices")).first()
+            if not total:
+                return None
+            thinned = skew.sample(sampled, identity, thinning=math.ceil(total / skew.MAX_SLICES))
+            rank = F.row_number().over(Window.partitionBy(skew.GROUP).orderBy(*order)) - 1
+            points = materialize(
+                thinned.select(group, *order)
+                .withColumn("_rank", rank)
+                .where((F.col("_rank") > 0) & (F.col("_rank") % skew.SAMPLES_PER_SLICE == 0))
+                .groupBy(skew.GROUP)
+                .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(_POINTS))
+            )
+        finally:
+            sampled.unpersist()
+        return cls(points, keys, order, min(most, skew.MAX_SLICES))
+
+    def with_slice(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Add the slice number. It is 0 in small groups, which an ``inner`` join leaves out.
+
+        The binary search is written as one projection per step. That keeps it in generated code,
+        where the points are read in place instead of being copied into every row.
+        """
+        columns, found = rows.columns, F.col(_SLICE)
+        if self.keys:
+            grouped = rows.select("*", skew.group_hash(self.keys))
+            rows = grouped.join(F.broadcast(self.points), skew.GROUP, how)
+        else:
+            rows = rows.withColumn(_POINTS, self.points.select(_POINTS).scalar())
+        rows = rows.withColumns({_SLICE: F.lit(0), "_position": F.struct(*self.order)})
+        for bit in reversed(range(self.most_slices.bit_length())):
+            passed = F.get(_POINTS, found + (2**bit - 1)) <= F.col("_position")
+            rows = rows.withColumn(_SLICE, found + F.when(passed, 2**bit).otherwise(0))
+        return rows.select(*columns, evaluated_once(found).alias(_SLICE))

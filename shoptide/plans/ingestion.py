@@ -58,8 +58,9 @@ def ingest_csv_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the CSV exports to a new topic, keyed by user, and read the messages back."""
     topic = FolderTopic(spark, work_folder(spark, "topic"))
     ingest_csv(csv_exports(data_dir), topic)
-    published = _as_text(topic.read())
-    return published.select("file_name", "line_no", "msg_key", "msg_value", "partition_id", "msg_offset")
+    published = _as_text(topic.read(file_name="string", line_no="bigint"))
+    place = ("partition_id", "msg_offset")
+    return published.select("file_name", "line_no", "msg_key", "msg_value", *place)
 
 
 def ingest_resume_after_stop(
@@ -72,16 +73,19 @@ def ingest_resume_after_stop(
         tagged = events.withColumn("run_no", F.lit(run_no))
         skips.append(ingest_table(tagged, topic, skip=skips[-1], limit=limit).next_offset)
 
-    held = topic.read().groupBy("run_no").agg(
+    held = topic.read(run_no="int", seq="bigint").groupBy("run_no")
+    contents = held.agg(
         F.count("*").alias("sent"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
         F.count_if(F.col("msg_key").isNull()).alias("null_keys"),
     )
-    runs = spark.range(1, len(limits) + 1, numPartitions=1).select(F.col("id").cast("int").alias("run_no"))
+    runs = spark.range(0, 1, numPartitions=1).select(
+        F.posexplode(F.lit(skips[:-1]).cast("array<bigint>")).alias("index", "skip_rows")
+    )
     return (
-        runs.withColumn("skip_rows", F.element_at(F.lit(skips).cast("array<bigint>"), F.col("run_no")))
-        .join(held, "run_no", "left")
+        runs.withColumn("run_no", F.col("index") + 1)
+        .join(contents, "run_no", "left")
         .fillna(0, ["sent", "null_keys"])
         .withColumn("next_offset", F.col("skip_rows") + F.col("sent"))
         .select("run_no", "skip_rows", "sent", "next_offset", "first_seq", "last_seq", "null_keys")

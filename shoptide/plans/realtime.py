@@ -166,11 +166,12 @@ def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*KPI_FIELDS, "line_no")
 
 
-def stream_curate_to_parquet(
-    spark: SparkSession, data_dir: str, stop_at: Moment = "2024-03-30 12:00"
-) -> DataFrame:
-    """Land the topic's valid events in a date-partitioned table, with a restart on the way."""
-    replay = _split_at(spark, data_dir, stop_at)
+def stream_curate_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic's valid events in a date-partitioned table, with a restart halfway."""
+    recording = messages(spark, data_dir)
+    arrival = F.unix_micros("appended_at")
+    halfway = recording.agg((F.min(arrival) + F.max(arrival)) / 2).scalar()
+    replay = Replay(recording, (arrival > halfway).cast("int"))
     path = f"{replay.folder}/events"
     for batch in replay.batches:
         replay.release(batch)
@@ -225,9 +226,7 @@ def stream_cart_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream cut into visits that end after thirty idle minutes, open ones included."""
-    visits, run = UserVisits(spark, work_folder(spark, "view")), _single_pass(spark)
-    visits.start(_recorded_stream(spark, data_dir), run).awaitTermination()
-    return visits.read(run)
+    return _caught_up(UserVisits(spark, work_folder(spark, "view")), data_dir)
 
 
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

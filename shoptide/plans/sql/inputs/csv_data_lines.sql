@@ -15,11 +15,14 @@ WITH split AS (
 SELECT file_name, line_no, rejected,
        cells[1] AS event_time,
        cells[2] AS event_type,
-       CASE WHEN cells[3] ~ '[+-]?\d+' THEN try_cast(cells[3] AS BIGINT) END AS product_id,
-       CASE WHEN cells[4] ~ '[+-]?\d+' THEN try_cast(cells[4] AS BIGINT) END AS category_id,
+       CASE WHEN regexp_full_match(cells[3], '[+-]?\d+')
+            THEN try_cast(cells[3] AS BIGINT) END AS product_id,
+       CASE WHEN regexp_full_match(cells[4], '[+-]?\d+')
+            THEN try_cast(cells[4] AS BIGINT) END AS category_id,
        cells[5] AS category_code,
        cells[6] AS brand,
        CASE WHEN isfinite(try_cast(cells[7] AS DOUBLE)) THEN cells[7]::DOUBLE END AS price,
-       CASE WHEN cells[8] ~ '[+-]?\d+' THEN try_cast(cells[8] AS BIGINT) END AS user_id,
+       CASE WHEN regexp_full_match(cells[8], '[+-]?\d+')
+            THEN try_cast(cells[8] AS BIGINT) END AS user_id,
        cells[9] AS user_session
 FROM unquoted

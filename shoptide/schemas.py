@@ -1,8 +1,6 @@
 """Record layouts, as mappings from field name to Spark type."""
 
-from collections.abc import Mapping
-
-Fields = Mapping[str, str]
+Fields = dict[str, str]
 
 # A shop event, in the order of the CSV header and of a message's JSON object.
 EVENT_FIELDS: Fields = {

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from shoptide.functions.columns import evaluated_once
 from shoptide.functions.json_text import with_json_object
 from shoptide.functions.times import iso_text, parse_time
-from shoptide.operators.ordered import numbered_rows
+from shoptide.operators.ordered import rows_at
 from shoptide.operators.ranking import latest_per_key
 from shoptide.schemas import KPI_FIELDS, ddl
 from shoptide.sources import files
-from shoptide.sources.text_lines import read_lines
+from shoptide.sources.text_lines import read_lines, with_position
 from shoptide.sources.versioned import VersionedTable
 
 KPI_KEY = ("window_start", "event_type")
@@ -60,7 +60,7 @@ def compacted(lines: DataFrame, tail_one_in: int = 10) -> DataFrame:
     tail_size = total // tail_one_in
     in_tail = F.lit(False)
     if tail_size:
-        first = numbered_rows(lines.select(*order), order, skip=total - tail_size, limit=1).first()
+        (first,) = rows_at(lines, order, [total - tail_size])
         in_tail = F.struct(*order) >= F.struct(*(F.lit(first[name]).alias(name) for name in order))
     base = latest_per_key(lines.where(~in_tail), KPI_KEY, "line_no")
     tail = lines.where(in_tail)
@@ -98,8 +98,7 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame:
         return typed_lines(Changelog(spark, path).lines())
     lines = read_lines(spark, path)
     if "file_name" in lines.columns:
-        numbered = numbered_rows(lines, ["file_name", "line_no"])
-        lines = numbered.withColumn("line_no", F.col("row_offset"))
+        lines = with_position(lines).withColumn("line_no", F.col("position"))
     return parse_log_lines(lines)
 
 

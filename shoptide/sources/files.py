@@ -1,20 +1,34 @@
 """Folder operations on any file system that Spark can reach."""
 
 from collections.abc import Callable
+from functools import cache, partial
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@cache
+def _java_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    context = spark.sparkContext
+    location = _java_class(context, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern. A plain path matches itself if it exists."""
     system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+    found = system.globStatus(location)
+    if not found:
+        return []
+    # Joined in the JVM, because fetching thousands of paths one by one takes seconds.
+    java = partial(_java_class, spark.sparkContext)
+    paths = java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return sorted(java("scala.Predef").genericWrapArray(paths).mkString("\n").split("\n"))
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
@@ -42,13 +56,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a uniquely named folder in ``parent`` that lasts until the application ends."""
-    path = f"{parent}/{label}-{uuid4().hex}"
-    system, location = _resolve(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``. It lasts at most until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptide.schemas import EVENT_FIELDS, KPI_FIELDS, MESSAGE_FIELDS, ddl
+from shoptide.schemas import EVENT_FIELDS, KPI_FIELDS, MESSAGE_FIELDS, Fields, ddl
+from shoptide.sources import files
 
 TABLE_SCHEMAS = {
     "shop_events": f"seq bigint, {ddl(EVENT_FIELDS)}",
@@ -26,6 +27,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_parquet(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
+    """The given columns of the Parquet files at ``path``, and no rows if it does not exist yet."""
+    if not files.exists(spark, path):
+        return empty_table(spark, ddl(fields))
+    return spark.read.schema(ddl(fields)).parquet(path).select(*fields)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table with the given columns and no rows."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.operators.joins import lookup
+from shoptide.operators.ordered import running_sum, with_running
 from shoptide.sources.workspace import materialize
 
 
@@ -35,3 +36,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     line_no = (F.col("scan_id") + F.col("shift")).alias("line_no")
     return lookup(lines, shifts, split).select("file_name", line_no, "line_text")
+
+
+def with_position(lines: DataFrame) -> DataFrame:
+    """Add ``position``, a number from 0 that rises with the file name and then the line number.
+
+    Only one row per file is sorted. The lines themselves stay where they are.
+    """
+    first = F.min("line_no")
+    spans = lines.groupBy("file_name").agg(
+        first.alias("first"), (F.max("line_no") - first + 1).alias("span")
+    )
+    start = running_sum("span", inclusive=False)
+    starts = with_running(materialize(spans), [], ["file_name"], start=start)
+    position = F.col("start") + (F.col("line_no") - F.col("first"))
+    return lookup(lines, starts, ["file_name"]).select(*lines.columns, position.alias("position"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptide.schemas import MESSAGE_FIELDS, ddl
 from shoptide.sources import files
-from shoptide.sources.tables import empty_table
+from shoptide.sources.tables import read_parquet
 
 Starting = Literal["latest", "earliest"]
 
@@ -22,7 +22,10 @@ class Topic(Protocol):
     spark: SparkSession
 
     def publish(self, messages: DataFrame) -> None:
-        """Append ``msg_key`` and ``msg_value``. Equal keys keep the order of ``row_offset``."""
+        """Append ``msg_key`` and ``msg_value``.
+
+        Equal keys keep the order of ``position``, a unique number from 0 that may have gaps.
+        """
 
     def read(self) -> DataFrame:
         """All messages that the topic holds now."""
@@ -58,22 +61,22 @@ class FolderTopic:
     partitions: int = 6
 
     def publish(self, messages: DataFrame) -> None:
-        """Offsets rise with ``row_offset`` and have gaps, so a hot key needs no shuffle.
+        """Offsets rise with ``position`` and have gaps, so a hot key needs no shuffle.
 
         Further columns are stored with the messages, like headers.
         """
-        spread = F.when(F.col("msg_key").isNull(), F.col("row_offset"))
+        spread = F.when(F.col("msg_key").isNull(), F.col("position"))
         partition = F.pmod(F.coalesce(spread, F.xxhash64("msg_key")), F.lit(self.partitions))
         placed = messages.withColumns(
             {
                 "partition_id": partition,
-                "msg_offset": F.col("row_offset") + self._end_offset(),
+                "msg_offset": F.col("position") + self._end_offset(),
                 "appended_at": F.current_timestamp(),
             }
         )
         # Readers skip folders whose name starts with an underscore.
         incoming = f"{self.path}/_incoming-{uuid4().hex}"
-        placed.drop("row_offset").write.parquet(incoming)
+        placed.drop("position").write.parquet(incoming)
         self.append_folder(incoming)
 
     def append_folder(self, folder: str) -> None:
@@ -81,10 +84,9 @@ class FolderTopic:
         files.make_folder(self.spark, self.path)
         files.rename(self.spark, folder, f"{self.path}/append={self._next_append()}")
 
-    def read(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return empty_table(self.spark, ddl(MESSAGE_FIELDS))
-        return self.spark.read.parquet(self.path).drop("append")
+    def read(self, **headers: str) -> DataFrame:
+        """``headers`` gives the names and types of further columns that were published."""
+        return read_parquet(self.spark, self.path, MESSAGE_FIELDS | headers)
 
     def stream(self, starting: Starting, checkpoint: str) -> DataFrame:
         _check_starting(starting)
@@ -105,10 +107,9 @@ class FolderTopic:
         return max(self._appends(), default=-1) + 1
 
     def _end_offset(self) -> int:
-        reader = self.spark.read.schema(ddl(MESSAGE_FIELDS))
         for number in reversed(self._appends()):
-            last = reader.parquet(f"{self.path}/append={number}").agg(F.max("msg_offset")).first()[0]
-            if last is not None:
+            messages = read_parquet(self.spark, f"{self.path}/append={number}", MESSAGE_FIELDS)
+            if (last := messages.agg(F.max("msg_offset")).first()[0]) is not None:
                 return last + 1
         return 0
 
@@ -155,8 +156,8 @@ class KafkaTopic:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Kafka orders a key's messages only within one producer, so each key gets one task."""
-    sender = F.coalesce("msg_key", F.col("row_offset").cast("string").cast("binary"))
-    ordered = messages.repartition(sender).sortWithinPartitions("row_offset")
+    sender = F.coalesce("msg_key", F.col("position").cast("string").cast("binary"))
+    ordered = messages.repartition(sender).sortWithinPartitions("position")
     return ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 

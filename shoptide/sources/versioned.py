@@ -7,6 +7,7 @@ atomic rename, so it holds on object stores too. A table has one writer at a tim
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
@@ -20,7 +21,7 @@ from shoptide.sources.tables import empty_table
 
 # Within one version, a later mode takes effect after an earlier one.
 _MODES = _APPEND, _REPLACE_PARTITIONS, _REPLACE = "append", "partitions", "whole"
-_MARKER = re.compile(r"(?P<folder>.*/version=(?P<version>\d+)/write=(?P<mode>\w+)-\w+)/_SUCCESS")
+_MARKER = re.compile(r"(?P<folder>.*/write=(?P<mode>\w+)-\w+)/_SUCCESS")
 
 
 class _Write(NamedTuple):
@@ -73,7 +74,7 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """The version after the last complete one."""
-        return max((write.version for write in self._complete_writes()), default=-1) + 1
+        return next((write.version + 1 for write in self._newest_first()), 0)
 
     def has_version(self, version: int) -> bool:
         return bool(self._complete_writes(version))
@@ -82,9 +83,7 @@ class VersionedTable:
         """The folders that hold the current rows. All others may be expired."""
         current: list[str] = []
         replaced: set[str] = set()
-        for write in reversed(self._complete_writes()):
-            if before is not None and write.version >= before:
-                continue
+        for write in self._newest_first(before):
             leaves = {path.rpartition("/")[2]: path for path in self._leaf_folders(write)}
             current += [path for name, path in leaves.items() if name not in replaced]
             if write.mode == _REPLACE:
@@ -93,16 +92,22 @@ class VersionedTable:
                 replaced |= leaves.keys()
         return sorted(current)
 
+    def _newest_first(self, before: int | None = None) -> Iterator[_Write]:
+        """The complete writes. A version's folder is only opened when its turn comes."""
+        for version in reversed(files.folder_numbers(self.spark, self.root, "version")):
+            if before is None or version < before:
+                yield from reversed(self._complete_writes(version))
+
     def _leaf_folders(self, write: _Write) -> list[str]:
         if not self.partition_by:
             return [write.folder]
         return files.matching(self.spark, f"{write.folder}/{self.partition_by}=*")
 
-    def _complete_writes(self, version: int | str = "*", mode: str = "*") -> list[_Write]:
-        markers = files.matching(self.spark, f"{self.root}/version={version}/write={mode}-*/_SUCCESS")
-        found = (_MARKER.fullmatch(marker) for marker in markers)
-        writes = (_Write(int(parts["version"]), parts["mode"], parts["folder"]) for parts in found)
-        return sorted(writes, key=lambda write: (write.version, _MODES.index(write.mode)))
+    def _complete_writes(self, version: int, mode: str = "*") -> list[_Write]:
+        pattern = f"{self.root}/version={version}/write={mode}-*/_SUCCESS"
+        found = map(_MARKER.fullmatch, files.matching(self.spark, pattern))
+        writes = (_Write(version, parts["mode"], parts["folder"]) for parts in found)
+        return sorted(writes, key=lambda write: _MODES.index(write.mode))
 
     def _write(self, rows: DataFrame, mode: str, version: int | None) -> None:
         if version is None:

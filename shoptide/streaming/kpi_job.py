@@ -12,7 +12,7 @@ from shoptide.sources.changelog import KPI_KEY, Changelog
 from shoptide.sources.endpoint import RECEIPT_SCHEMA, Endpoint, push_counts
 from shoptide.sources.topic import Starting, Topic
 from shoptide.sources.versioned import VersionedTable
-from shoptide.streaming.runtime import SMALL_STATE, StreamRun
+from shoptide.streaming.runtime import StreamRun, small_state
 
 
 def start_kpi_stream(
@@ -41,7 +41,7 @@ def start_kpi_stream(
 
     events = message_events(topic.stream(starting, run.checkpoint))
     counts = count_by_window(events, window, lateness)
-    return run.start_versioned(counts, changelog.table, deliver, SMALL_STATE)
+    return run.start_versioned(counts, changelog.table, deliver, small_state(run.spark))
 
 
 def push_receipts(spark: SparkSession, changelog_path: str) -> VersionedTable:

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.events.messages import dead_letters, message_events
 from shoptide.jobs.curate import CURATED_FIELDS, curated_rows
-from shoptide.schemas import DETAIL_FIELDS, MESSAGE_FIELDS, Fields, ddl
+from shoptide.schemas import DETAIL_FIELDS, MESSAGE_FIELDS
+from shoptide.sources.tables import read_parquet
 from shoptide.streaming.runtime import StreamRun
 
 _PLACE = {name: MESSAGE_FIELDS[name] for name in ("partition_id", "msg_offset", "appended_at")}
@@ -22,7 +23,7 @@ def start_event_landing(messages: DataFrame, path: str, run: StreamRun) -> Strea
 
 
 def landed_events(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, _PLACE | CURATED_FIELDS)
+    return read_parquet(spark, path, _PLACE | CURATED_FIELDS)
 
 
 def start_dead_letters(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
@@ -31,8 +32,4 @@ def start_dead_letters(messages: DataFrame, path: str, run: StreamRun) -> Stream
 
 
 def landed_dead_letters(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, {**MESSAGE_FIELDS, "reason": "string", "value_bytes": "int"})
-
-
-def _read(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
-    return spark.read.schema(ddl(fields)).parquet(path).select(*fields)
+    return read_parquet(spark, path, MESSAGE_FIELDS | {"reason": "string", "value_bytes": "int"})

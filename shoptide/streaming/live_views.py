@@ -35,7 +35,7 @@ from shoptide.operators.ranking import top_per_group
 from shoptide.schemas import DETAIL_FIELDS
 from shoptide.sources.versioned import VersionedTable
 from shoptide.sources.workspace import materialize
-from shoptide.streaming.runtime import NO_EMPTY_BATCHES, SMALL_STATE, StreamRun, large_state
+from shoptide.streaming.runtime import NO_EMPTY_BATCHES, StreamRun, large_state, small_state
 from shoptide.streaming.upserts import KeyedTable
 
 
@@ -60,7 +60,7 @@ class LiveView(ABC):
         return KeyedTable(VersionedTable(self.spark, self.path, self.SCHEMA), self.KEYS)
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        settings = large_state(self.spark) if self.STATE_GROWS else SMALL_STATE
+        settings = large_state(self.spark) if self.STATE_GROWS else small_state(self.spark)
         rows = self.aggregate(messages).drop("window")
         return run.start_versioned(rows, self.table.stored, self.store, settings | NO_EMPTY_BATCHES)
 

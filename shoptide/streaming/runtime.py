@@ -13,28 +13,41 @@ from shoptide.functions.times import interval_text
 from shoptide.session import SHUFFLE_PARTITIONS, task_count, temporary_settings
 from shoptide.sources import files
 from shoptide.sources.versioned import VersionedTable
+from shoptide.sources.workspace import work_scope
 
 log = logging.getLogger(__name__)
 
 TRIGGER_INTERVAL = timedelta(seconds=10)
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_ROCKSDB_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 _POLL_SECONDS = 0.1
+_STREAMING = "spark.sql.streaming"
+_IMPLEMENTATIONS = "org.apache.spark.sql.execution.streaming"
+
+_STATE_ON_DISK = {
+    f"{_STREAMING}.stateStore.providerClass": f"{_IMPLEMENTATIONS}.state.RocksDBStateStoreProvider",
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    # Keeping count of the keys costs a lookup before every write.
+    f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": False,
+}
 
 # On a mounted file system, the default manager starts several processes for each file it writes.
 _MOUNTED_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    f"{_STREAMING}.checkpointFileManagerClass": (
+        f"{_IMPLEMENTATIONS}.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
 
 # Spark runs an empty batch whenever the watermark has moved. In update mode that emits nothing.
-NO_EMPTY_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
+NO_EMPTY_BATCHES = {f"{_STREAMING}.noDataMicroBatches.enabled": False}
+
 
-# Tasks pre-aggregate, so state that is keyed by window and type stays tiny at any traffic.
-SMALL_STATE = {SHUFFLE_PARTITIONS: 2}
+def small_state(spark: SparkSession) -> dict[str, object]:
+    """Settings for state that is keyed by window and type, and so stays small at any traffic.
+
+    All tasks still parse and pre-aggregate. Fewer of them hold state, since each of those writes a
+    file in every batch.
+    """
+    return {SHUFFLE_PARTITIONS: min(max(task_count(spark) // 4, 2), 64)}
 
 
 def large_state(spark: SparkSession) -> dict[str, object]:
@@ -42,12 +55,7 @@ def large_state(spark: SparkSession) -> dict[str, object]:
 
     Whatever the session sets itself is kept.
     """
-    preferred = {
-        SHUFFLE_PARTITIONS: task_count(spark),
-        _STATE_STORE: _ROCKSDB,
-        _ROCKSDB_CHANGELOG: True,
-    }
-    return _unless_set(spark, preferred)
+    return _unless_set(spark, {SHUFFLE_PARTITIONS: task_count(spark), **_STATE_ON_DISK})
 
 
 def _unless_set(spark: SparkSession, settings: dict[str, object]) -> dict[str, object]:
@@ -97,7 +105,8 @@ class StreamRun:
             try:
                 size = batch.count()
                 if size:
-                    write(batch, first + batch_id)
+                    with work_scope():
+                        write(batch, first + batch_id)
                 log.info("Batch %d: %d rows for %s", batch_id, size, table.root)
             finally:
                 batch.unpersist()
@@ -109,11 +118,6 @@ class StreamRun:
         path = f"{self.checkpoint}/first_version"
         return files.remembered_number(self.spark, path, table.next_version)
 
-    def last_batch(self) -> int | None:
-        """The last batch that the checkpoint records as complete."""
-        commits = files.matching(self.spark, f"{self.checkpoint}/commits/[0-9]*")
-        return max((int(path.rpartition("/")[2]) for path in commits), default=None)
-
 
 def run_until(query: StreamingQuery, should_stop: Callable[[], bool]) -> None:
     """Keep a stream running until told to stop, then let its batch finish. A failure is raised."""

@@ -32,7 +32,10 @@ class KeyedTable:
             self.stored.replace(self.read(), version)
 
     def read(self) -> DataFrame:
-        return latest_per_key(self.stored.read_with_version(), self.keys, "version").drop("version")
+        rows = self.stored.read_with_version()
+        if len(self.stored.current_folders()) > 1:
+            rows = latest_per_key(rows, self.keys, "version")
+        return rows.drop("version")
 
 
 def serving_table(spark: SparkSession, path: str) -> VersionedTable:

@@ -1,74 +1,58 @@
 """Cutting each user's events into visits that end after a spell of inactivity."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.events.counts import ALLOWED_LATENESS
+from shoptide.events.counts import group_by_window
 from shoptide.events.messages import message_events
 from shoptide.functions.shop import PURCHASE, event_count, revenue, type_counts
-from shoptide.functions.times import MINUTE, interval_text, shifted
-from shoptide.sources.versioned import VersionedTable
-from shoptide.streaming.runtime import StreamRun, large_state
-
-_SCHEMA = (
-    "user_id bigint, started_at timestamp, ended_at timestamp, event_count bigint, "
-    "purchases bigint, revenue double"
-)
-
-# Tasks merge their own events into visits before the shuffle, which absorbs a robot account.
-_MERGE_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
-
-# Spark holds every time before 1970 to be late, so the watermark runs on a clock set ahead.
-_CLOCK_LEAD = date(2001, 1, 1) - date.min
+from shoptide.functions.times import MINUTE, shifted
+from shoptide.streaming.live_views import LiveView
 
 
 @dataclass(frozen=True)
-class UserVisits:
-    """Visits per user. A pause of exactly ``gap`` still continues a visit.
+class UserVisits(LiveView):
+    """Visits per user, open ones included. A pause of exactly ``gap`` still continues a visit.
 
-    A visit is appended at ``path`` once the watermark has closed it, and is in the stream's state
-    until then.
+    Events in one window as long as the gap always belong to one visit. The stream sums them into
+    such pieces before the shuffle, so a robot yields one row per window like anyone else, and
+    reading joins up neighbouring pieces. Spark's session window would withhold a visit until it
+    has ended, which a robot's never does.
     """
 
-    spark: SparkSession
-    path: str
     gap: timedelta = 30 * MINUTE
-    lateness: timedelta = ALLOWED_LATENESS
 
-    @property
-    def closed(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path, _SCHEMA)
+    SCHEMA = (
+        "window_start timestamp, user_id bigint, started_at timestamp, ended_at timestamp, "
+        "event_count bigint, purchases bigint, revenue double"
+    )
+    KEYS = ("window_start", "user_id")
+
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        events = message_events(messages, "user_id", "price").dropna(subset=["user_id"])
+        return group_by_window(events, self.gap, "user_id", lateness=self.lateness).agg(
+            F.min("event_ts").alias("started_at"),
+            F.max("event_ts").alias("ended_at"),
+            event_count(),
+            *type_counts(PURCHASE),
+            revenue(),
+        )
 
-    def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        visits = (
-            message_events(messages, "user_id", "price")
-            .dropna(subset=["user_id"])
-            .withColumn("clock", shifted("event_ts", _CLOCK_LEAD))
-            .withWatermark("clock", interval_text(self.lateness))
-            .groupBy("user_id", F.session_window("clock", interval_text(self.gap)))
+    def read(self) -> DataFrame:
+        pieces = Window.partitionBy("user_id").orderBy("window_start")
+        after_pause = F.col("started_at") > shifted(F.lag("ended_at").over(pieces), self.gap)
+        return (
+            self.table.read()
+            .withColumn("after_pause", after_pause)
+            .withColumn("visit_no", F.count_if("after_pause").over(pieces))
+            .groupBy("user_id", "visit_no")
             .agg(
-                F.min("event_ts").alias("started_at"),
-                F.max("event_ts").alias("ended_at"),
-                event_count(),
-                *type_counts(PURCHASE),
-                revenue(),
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                *(F.sum(name).alias(name) for name in ("event_count", "purchases", "revenue")),
             )
-            .drop("session_window")
+            .drop("visit_no")
         )
-        settings = large_state(self.spark) | _MERGE_LOCALLY
-        return run.start_versioned(visits, self.closed, self.closed.append, settings, "append")
-
-    def read(self, run: StreamRun) -> DataFrame:
-        """The closed and the open visits, both as of the run's last complete batch."""
-        batch = run.last_batch()
-        if batch is None:
-            return self.closed.read()
-        closed = self.closed.read(before=run.first_version(self.closed) + batch + 1)
-        state = self.spark.read.load(run.checkpoint, "statestore", batchId=batch)
-        # The state holds the aggregates in the order in which ``start`` names them.
-        still_open = state.select("value.*").drop("session_window").toDF(*closed.columns)
-        return closed.union(still_open.fillna(0.0, "revenue"))
