@@ -15,7 +15,7 @@ from shoptide.sources.workspace import materialize
 
 
 def session_products(events: DataFrame, event_type: str) -> DataFrame:
-    """The distinct sessions (``group``) and products (``item``) of one type's events, written out."""
+    """The distinct sessions (``group``) and products (``item``) of one type's events."""
     pairs = events.where(is_type(event_type)).select("user_session", "product_id")
     return materialize(pairs.toDF("group", "item").dropna().distinct())
 
@@ -58,7 +58,9 @@ def bundles(events: DataFrame, min_baskets: int = 3, max_size: int = 4) -> DataF
     )
 
 
-def navigation_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+def navigation_rank(
+    events: DataFrame, damping: float = 0.85, tolerance: float = 0.001
+) -> DataFrame:
     """PageRank of the viewed products, over the moves from one product page to another."""
     views = events.where(is_type(VIEW)).select(
         "user_session", *EVENT_ORDER, F.col("product_id").alias("source")
@@ -117,9 +119,8 @@ def conversion_chance(events: DataFrame, max_steps: int = 10) -> DataFrame:
         F.col("product_id").alias("target"),
         (F.col("count") / F.col("step_count")).alias("share"),
     )
-    direct = pages.select(
-        F.col("product_id").alias("node"), (F.col("direct_buys") / F.col("step_count")).alias("value")
-    )
+    at_once = F.col("direct_buys") / F.col("step_count")
+    direct = pages.select("product_id", at_once).toDF("node", "value")
     chances = Flow(links, direct).advance(direct, max_steps - 1)
     capped = chances.select("node", F.least("value", F.lit(1.0)))
     return pages.join(capped.toDF("product_id", "buy_chance"), "product_id")

@@ -127,7 +127,8 @@ def linked_users(events: DataFrame) -> DataFrame:
     Each user of a session is linked to its lowest user only, which connects the same users as
     linking all of them to each other.
     """
-    seen = materialize(events.dropna(subset=["user_id"]).select("user_id", "user_session").distinct())
+    known = events.dropna(subset=["user_id"])
+    seen = materialize(known.select("user_id", "user_session").distinct())
     in_session = seen.where(F.col("user_session") != "")
     shared = materialize(
         in_session.groupBy("user_session")

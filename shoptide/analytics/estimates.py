@@ -20,7 +20,7 @@ _FREQUENT_ITEMS_ERROR = 3.5
 
 
 def daily_audience(events: DataFrame) -> DataFrame:
-    """Per date and type of the valid events that have a user: a count, and a sketch of the users."""
+    """Per date and type of the valid events that have a user: a count and a sketch of the users."""
     return (
         events.dropna(subset=["user_id"])
         .groupBy(utc_date("event_ts").alias("event_date"), "event_type")
@@ -48,7 +48,8 @@ def unique_users(daily: DataFrame) -> DataFrame:
 
 def price_quantiles(events: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Price quantiles per category and funnel step, each within ``rank_error`` of its true rank."""
-    estimates = F.percentile_approx("price", list(PRICE_QUANTILES.values()), math.ceil(1 / rank_error))
+    accuracy = math.ceil(1 / rank_error)
+    estimates = F.percentile_approx("price", list(PRICE_QUANTILES.values()), accuracy)
     return (
         events.where(is_type(*FUNNEL_TYPES) & usable_price().isNotNull())
         .dropna(subset=["category_id"])

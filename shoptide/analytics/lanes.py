@@ -14,7 +14,7 @@ def _both_lanes(history: DataFrame, live: DataFrame) -> DataFrame:
 
 
 def unified_series(history: DataFrame, live: DataFrame, cutover: Moment) -> DataFrame:
-    """Hourly counts and running totals: from the history before ``cutover``, then from the topic."""
+    """Hourly counts and running totals: from the history before ``cutover``, then the topic."""
     if to_utc(cutover).timestamp() % HOUR.total_seconds():
         raise ValueError(f"The cutover must be on the hour, so that no hour is split: {cutover}")
     is_history = F.col("event_ts") < instant(cutover)

@@ -42,7 +42,7 @@ def daily_quality(raw_events: DataFrame) -> DataFrame:
 
 
 def count_regressions(lines: DataFrame) -> DataFrame:
-    """The keys whose count fell along the typed changelog lines, as after a restart without state."""
+    """The keys whose count fell along the typed changelog lines, as when a restart lost state."""
     compared = with_running(lines, KPI_KEY, ["line_no"], earlier=previous("event_count"))
     fell = F.col("event_count") < F.col("earlier")
     return (

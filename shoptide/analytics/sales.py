@@ -83,7 +83,8 @@ def weekly_brand_revenue(events: DataFrame) -> DataFrame:
         .agg(*type_counts(PURCHASE), revenue())
     )
     shop = weekly.groupBy("week_start").agg(F.sum("revenue").alias("shop_revenue"))
-    week_before = Window.partitionBy("brand").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_day = Window.partitionBy("brand").orderBy(F.unix_date("week_start"))
+    week_before = by_day.rangeBetween(-7, -7)
     return lookup(weekly, shop, ["week_start"]).select(
         *weekly.columns,
         percent("revenue", "shop_revenue").alias("share_pct"),

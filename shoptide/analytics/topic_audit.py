@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.events.counts import WINDOW_SIZE, group_by_window
-from shoptide.events.messages import message_events, message_text
+from shoptide.events.messages import message_events, message_text, without_wrong_clocks
 from shoptide.functions.columns import percent, sum_or_zero
 from shoptide.functions.json_text import with_json_object
 from shoptide.functions.shop import event_count
@@ -134,9 +134,7 @@ def lateness_profile(
     An event is at risk if its window had closed by the greatest event time that arrived before it.
     Events stamped over ``max_clock_lead`` after their arrival are left out as wrong clocks.
     """
-    events = message_events(messages).where(
-        F.col("event_ts") <= shifted("appended_at", max_clock_lead)
-    )
+    events = without_wrong_clocks(message_events(messages), max_clock_lead)
     arrivals = materialize(
         group_by_window(events, WINDOW_SIZE, "appended_at").agg(
             event_count(), F.max("event_ts").alias("newest")

@@ -55,7 +55,7 @@ def hourly_anomalies(
 ) -> DataFrame:
     """Judge each hour's count against the median of the same hour on the seven days before.
 
-    Beyond ``factor`` either way it is a spike or a drop. Under ``min_baseline`` it is too thin to say.
+    Beyond ``factor`` either way it is a spike or a drop. Under ``min_baseline`` it is too thin.
     """
     series = hourly_series(events, to_utc(start) - BASELINE_DAYS * DAY, end)
     same_hour = Window.partitionBy("event_type", utc_hour("hour_start")).orderBy("hour_start")

@@ -13,6 +13,7 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.events.cleaning import MISSING_TOKENS, valid_events
@@ -62,6 +63,7 @@ def _count(spark: SparkSession, args: Arguments) -> None:
         endpoint=Endpoint(args.push_url) if args.push_url else None,
         window=args.window,
         lateness=args.lateness,
+        max_clock_lead=args.max_clock_lead,
     )
     _run_until_signalled(query)
 
@@ -96,9 +98,11 @@ def _health(spark: SparkSession, args: Arguments) -> int:
 
 
 def _curate(spark: SparkSession, args: Arguments) -> None:
-    """Curate raw CSV files into a date-partitioned Parquet table, and quarantine what is unusable."""
+    """Curate raw CSV files into a date-partitioned Parquet table and a quarantine."""
     quarantine = args.quarantine or f"{args.curated.rstrip('/')}-quarantine"
     curate.curate_csv(spark, args.raw, args.curated, quarantine)
+    report = curate.load_report(spark, args.curated, quarantine)
+    report.groupBy("outcome").agg(F.sum("line_count").alias("lines")).sort("outcome").show()
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
@@ -193,6 +197,12 @@ def build_parser() -> argparse.ArgumentParser:
     count.add_argument("--push-url", help="also post each batch's counts to this address")
     _add_span(count, "--window", "seconds", WINDOW_SIZE)
     _add_span(count, "--lateness", "seconds", ALLOWED_LATENESS)
+    count.add_argument(
+        "--max-clock-lead",
+        type=partial(_span, "seconds"),
+        metavar="SECONDS",
+        help="ignore events dated over this long after their arrival; default: keep all",
+    )
 
     land = add(_land, topic=_TOPIC_HELP, output="the table to append to")
     _add_stream_options(land)

@@ -1,6 +1,7 @@
 """Events as keyed JSON messages and back. Everything here works on tables and streams alike."""
 
 from collections.abc import Collection
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptide.events.cleaning import valid_events, with_event_ts
 from shoptide.functions.columns import finite
 from shoptide.functions.json_text import with_json_object
+from shoptide.functions.times import shifted
 from shoptide.schemas import EVENT_FIELDS, ddl
 
 DEFAULT_KEY_FIELD = "user_id"
@@ -56,6 +58,11 @@ def message_events(messages: DataFrame, *details: str) -> DataFrame:
     return valid_events(with_event_fields(messages, fields)).drop("is_object")
 
 
+def without_wrong_clocks(events: DataFrame, max_lead: timedelta) -> DataFrame:
+    """Leave out the message events that claim to happen over ``max_lead`` after they arrived."""
+    return events.where(F.col("event_ts") <= shifted("appended_at", max_lead))
+
+
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The messages that ``message_events`` leaves out, unchanged, with the ``reason``."""
     size = F.zeroifnull(F.octet_length("msg_value"))

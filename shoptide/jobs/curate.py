@@ -1,15 +1,22 @@
 """The batch lane's curated table: valid events as Parquet, partitioned by UTC date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.events.cleaning import valid_events, with_event_ts
 from shoptide.events.csv_records import read_csv_events
+from shoptide.functions.columns import percent
 from shoptide.functions.times import Moment, to_utc, utc_date
 from shoptide.schemas import DETAIL_FIELDS, ddl
 from shoptide.sources.versioned import VersionedTable
 
 CURATED_FIELDS = {"event_ts": "timestamp", "event_date": "date", **DETAIL_FIELDS}
+_QUARANTINE_FIELDS = {
+    "file_name": "string",
+    "line_no": "bigint",
+    "line_text": "string",
+    "reason": "string",
+}
 
 
 def curated_table(spark: SparkSession, path: str, **lineage: str) -> VersionedTable:
@@ -23,10 +30,17 @@ def curated_rows(events: DataFrame, *lineage: str) -> DataFrame:
     return events.withColumns(derived).select(*lineage, *CURATED_FIELDS)
 
 
-def curate_csv(
-    spark: SparkSession, raw_path: str, curated_path: str, quarantine_path: str
-) -> VersionedTable:
-    """Rebuild the curated table from all raw CSV files, and return it.
+def csv_curated_table(spark: SparkSession, path: str) -> VersionedTable:
+    """A curated table whose rows name the CSV line that they came from."""
+    return curated_table(spark, path, file_name="string", line_no="bigint")
+
+
+def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, ddl(_QUARANTINE_FIELDS))
+
+
+def curate_csv(spark: SparkSession, raw_path: str, curated_path: str, quarantine_path: str) -> None:
+    """Rebuild the curated table from all raw CSV files.
 
     Every data line ends up either there or, with its text and a ``reason``, in the quarantine.
     """
@@ -38,11 +52,25 @@ def curate_csv(
     records = with_event_ts(read_csv_events(spark, raw_path)).withColumn("reason", reason)
     usable = F.col("reason").isNull()
 
-    unusable = records.where(~usable).select("file_name", "line_no", "line_text", "reason")
-    VersionedTable(spark, quarantine_path).replace(unusable)
-    table = curated_table(spark, curated_path, file_name="string", line_no="bigint")
-    table.replace(curated_rows(records.where(usable), "file_name", "line_no"))
-    return table
+    unusable = records.where(~usable).select(*_QUARANTINE_FIELDS)
+    quarantine_table(spark, quarantine_path).replace(unusable)
+    curated = curated_rows(records.where(usable), "file_name", "line_no")
+    csv_curated_table(spark, curated_path).replace(curated)
+
+
+def load_report(spark: SparkSession, curated_path: str, quarantine_path: str) -> DataFrame:
+    """What became of each raw file's lines: ``curated``, or the reason for their quarantine."""
+    curated = csv_curated_table(spark, curated_path).read().withColumn("reason", F.lit("curated"))
+    quarantined = quarantine_table(spark, quarantine_path).read()
+    place = ("file_name", "line_no", F.col("reason").alias("outcome"))
+    in_file = F.sum("line_count").over(Window.partitionBy("file_name"))
+    return (
+        curated.select(*place)
+        .union(quarantined.select(*place))
+        .groupBy("file_name", "outcome")
+        .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line"))
+        .withColumn("share_pct", percent("line_count", in_file))
+    )
 
 
 def load_history(events: DataFrame, table: VersionedTable) -> None:

@@ -1,6 +1,7 @@
 """The figures behind the live dashboard, all derived from the changelog's current counts."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -57,19 +58,33 @@ def trend(counts: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     Given ``types``, all others are summed in ``other_count``. Otherwise every type found gets a
     column, in the order of their names.
     """
-    others = [] if types is None else [("other", ~is_type(*types))]
     if types is None:
-        found = counts.select("event_type").distinct().take(MAX_TREND_COLUMNS + 1)
-        if len(found) > MAX_TREND_COLUMNS:
-            raise ValueError(f"Over {MAX_TREND_COLUMNS} event types: name those that get a column")
-        types = sorted(row.event_type for row in found)
+        columns = [(name, is_type(name)) for name in _types_found(counts)]
+    else:
+        columns = [*((name, is_type(name)) for name in types), ("other", ~is_type(*types))]
+    names = _count_column_names(name for name, _ in columns)
     cells = [
-        sum_or_zero("event_count", where=test).alias(f"{name}_count")
-        for name, test in [(name, is_type(name)) for name in types] + others
+        sum_or_zero("event_count", where=test).alias(name)
+        for name, (_, test) in zip(names, columns, strict=True)
     ]
     return counts.groupBy("window_start").agg(*cells) if cells else counts.select("window_start")
 
 
+def _types_found(counts: DataFrame) -> list[str]:
+    found = counts.select("event_type").distinct().take(MAX_TREND_COLUMNS + 1)
+    if len(found) > MAX_TREND_COLUMNS:
+        raise ValueError(f"Over {MAX_TREND_COLUMNS} event types: name those that get a column")
+    return sorted(row.event_type for row in found)
+
+
+def _count_column_names(types: Iterable[str]) -> Iterator[str]:
+    """Spark ignores case in column names, so ``view`` after ``View`` gives ``view_count_2``."""
+    used: Counter[str] = Counter()
+    for name in types:
+        used[name.lower()] += 1
+        yield f"{name}_count" if used[name.lower()] == 1 else f"{name}_count_{used[name.lower()]}"
+
+
 def growth(counts: DataFrame, types: DataFrame | None = None) -> DataFrame:
     """Each type's ``running_total`` at every observed window, counting 0 where it had no events.
 

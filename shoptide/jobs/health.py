@@ -10,7 +10,7 @@ from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.json_text import with_json_object
@@ -61,7 +61,9 @@ def check_health(
     )
 
     now, status = F.col("polled_at"), F.col("status")
-    severity = F.when(status == "healthy", "ok").when(status == "stale", "warning").otherwise("error")
+    severity = (
+        F.when(status == "healthy", "ok").when(status == "stale", "warning").otherwise("error")
+    )
     return (
         with_nearest_time(materialize(checks), listing, ["output_dir"], "polled_at", "modified_at")
         .select(
@@ -74,6 +76,29 @@ def check_health(
     )
 
 
+def incidents(checks: DataFrame) -> DataFrame:
+    """Fold health checks into spells of one bad status, so that each is reported once.
+
+    A spell runs from its first poll to the next one with another status. While it lasts,
+    ``ended_at`` and ``minutes`` are null. A job has one row per poll, which bounds the window.
+    """
+    by_job = Window.partitionBy("app_name").orderBy("polled_at")
+    changed = ~F.col("status").eqNullSafe(F.lag("status").over(by_job))
+    return (
+        checks.withColumn("changed", changed)
+        .where(F.col("changed"))
+        .select(
+            "app_name",
+            F.col("polled_at").alias("started_at"),
+            F.lead("polled_at").over(by_job).alias("ended_at"),
+            "status",
+            "severity",
+        )
+        .where(F.col("severity") != "ok")
+        .withColumn("minutes", seconds_between("started_at", "ended_at") / 60)
+    )
+
+
 def _age_minutes(now: Column) -> Column:
     return seconds_between("modified_at", now) / 60
 
@@ -106,4 +131,5 @@ def poll_cluster(spark: SparkSession, status_url: str, open_url: Callable = urlo
         status, reply = error.code, None
     except (OSError, HTTPException):
         status, reply = None, None
-    return spark.createDataFrame([(datetime.now(UTC), status, reply)], TABLE_SCHEMAS["master_polls"])
+    poll = (datetime.now(UTC), status, reply)
+    return spark.createDataFrame([poll], TABLE_SCHEMAS["master_polls"])

@@ -18,10 +18,8 @@ def learn_chance(training: DataFrame, features: Sequence[str], label: str) -> Co
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
 
-    examples = training.select(
-        array_to_vector(F.array(*(F.col(name).cast("double") for name in features))).alias("features"),
-        F.col(label).cast("double").alias("label"),
-    )
+    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
+    examples = training.select(vector, F.col(label).cast("double")).toDF("features", "label")
     # The penalty weighs as much as a fixed number of rows, so it fades as the data grows.
     model = LogisticRegression(regParam=20 / rows, maxIter=30, tol=1e-4).fit(examples)
     terms = (F.col(name) * float(w) for name, w in zip(features, model.coefficients, strict=True))

@@ -15,7 +15,7 @@ _OUTCOMES = ("bought", "carted")
 
 
 def score_sessions(events: DataFrame, cutoff: Moment) -> DataFrame:
-    """Learn from the valid events before ``cutoff``, and score the sessions that start from then on.
+    """Learn from the valid events before ``cutoff``, and score the sessions starting from then.
 
     A session is described by its first event's price and type, and by how earlier sessions of the
     same user, product and department ended. ``purchased`` is the real outcome, for evaluation.
@@ -69,7 +69,7 @@ def _records(training: DataFrame, trait: str) -> DataFrame:
 
 
 def _uplift(trait: str, outcome: str, overall_rate: float) -> Column:
-    """How far the trait's other sessions beat the overall rate, shrunk towards 0 if they are few."""
+    """How far the trait's other sessions beat the overall rate, shrunk towards 0 if few."""
     record = F.col(f"{trait}_record")
     others = record["sessions"] - F.col("in_training").cast("int")
     surplus = record[outcome] - F.col(outcome) - others * overall_rate

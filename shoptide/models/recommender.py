@@ -3,8 +3,8 @@
 The model is a mixture: a user picks a category by their own recent interest, or browses like
 everyone else, and then picks a product by its popularity there. Within one shelf (a category, or
 the whole shop) all users therefore rank products alike. A user who has seen ``n`` products of a
-shelf finds their best ``k`` new ones among its first ``n + k``, so the exact top ``k`` takes work in
-proportion to the events, without scoring every user against every product.
+shelf finds their best ``k`` new ones among its first ``n + k``, so the exact top ``k`` takes work
+in proportion to the events, without scoring every user against every product.
 """
 
 from datetime import timedelta
@@ -65,7 +65,10 @@ def recommend(
 def _shelf_places(products: DataFrame) -> DataFrame:
     """Each shelf's products by ``place``, with their ``popularity`` there and ``general`` score."""
     shelved = products.select(
-        F.explode("shelves").alias("shelf"), (-F.col("users")).alias("rarity"), "product_id", "users"
+        F.explode("shelves").alias("shelf"),
+        (-F.col("users")).alias("rarity"),
+        "product_id",
+        "users",
     )
     placed = with_running(
         shelved,
@@ -88,6 +91,7 @@ def _places_to_try(seen: DataFrame, products: DataFrame, count: int) -> DataFram
     """Per user and shelf they have touched: their own ``interest``, and the places that may win."""
     own_interest = F.when(F.col("shelf") == _WHOLE_SHOP, 0.0).otherwise(F.sum("interest"))
     first, depth = F.col("first_place"), F.col("depth")
+    last = F.least(first + _PLACES_PER_PIECE - 1, depth)
     return (
         lookup(seen, products, ["product_id"])
         .withColumn("shelf", F.explode("shelves"))
@@ -95,6 +99,6 @@ def _places_to_try(seen: DataFrame, products: DataFrame, count: int) -> DataFram
         .agg(own_interest.alias("interest"), (F.count("*") + count).alias("depth"))
         .withColumn("first_place", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_PIECE))))
         .repartition(task_count(seen.sparkSession), "user_id", first)
-        .withColumn("place", F.explode(F.sequence(first, F.least(first + _PLACES_PER_PIECE - 1, depth))))
+        .withColumn("place", F.explode(F.sequence(first, last)))
         .select("user_id", "shelf", "place", "interest")
     )

@@ -17,10 +17,11 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 0) -> DataFr
 
     Most users have the same few counts, so the model is fitted on the distinct points, weighted.
     """
+    active_days = F.count_distinct(utc_date("event_ts")).alias("active_days")
     users = materialize(
         events.dropna(subset=["user_id"])
         .groupBy("user_id")
-        .agg(*type_counts(*FUNNEL_TYPES), F.count_distinct(utc_date("event_ts")).alias("active_days"))
+        .agg(*type_counts(*FUNNEL_TYPES), active_days)
     )
     point = array_to_vector(F.array(*map(F.log1p, _MEASURES))).alias("features")
     points = materialize(users.groupBy(*_MEASURES).count())

@@ -26,6 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHORT_GROUP_SETTING = "spark.shoptide.shortGroupItems"
 DEFAULT_SHORT_GROUP_ITEMS = 200
 
+# Ids are packed in arrays, so a task takes many more of them than it would take rows.
+_SLICES_PER_TILE = 20
+
 _PAIR_SCHEMA = "item bigint, other bigint, shared bigint"
 
 
@@ -45,7 +48,8 @@ class Groups:
         if long_groups.isEmpty():
             return cls(members, None)
         by_group = Lookup(members, ["group"], long_groups)
-        return cls(by_group.join(long_groups, "anti"), materialize(by_group.join(long_groups, "semi")))
+        in_long = materialize(by_group.join(long_groups, "semi"))
+        return cls(by_group.join(long_groups, "anti"), in_long)
 
     def short_pairs(self) -> DataFrame:
         """``(group, item, other)`` with ``item < other``, for the short groups."""
@@ -62,7 +66,7 @@ class Groups:
 
 
 def shared_counts(groups: Groups, min_shared: int, top: int | None = None) -> DataFrame:
-    """``(item, other, shared)`` in both directions, for items sharing ``min_shared`` groups or more.
+    """``(item, other, shared)`` both ways round, for items sharing at least ``min_shared`` groups.
 
     Given ``top``, a pair may be left out unless it is among its item's first ``top`` by ``shared``
     descending and ``other`` ascending.
@@ -97,7 +101,7 @@ def _add_long_groups(
 ) -> DataFrame:
     """Complete the ``unfinished`` counts, and add the pairs that only long groups bring about."""
     spark = members.sparkSession
-    per_task = skew.slice_rows(spark)
+    per_task = _SLICES_PER_TILE * skew.slice_rows(spark)
     tiles = max(spark.sparkContext.defaultParallelism, unfinished.count() / per_task)
     blocks = math.ceil(max(members.count() / per_task, math.sqrt(tiles)))
 
@@ -120,10 +124,9 @@ def _add_long_groups(
     tiled_pairs = unfinished.withColumn(
         "tile", block_of("item").cast("bigint") * blocks + block_of("other")
     )
-    return (
-        tiled_lists.groupBy("tile")
-        .cogroup(tiled_pairs.groupBy("tile"))
-        .applyInPandas(lambda lists, pairs: _count_tile(lists, pairs, min_shared, top), _PAIR_SCHEMA)
+    by_tile = tiled_lists.groupBy("tile").cogroup(tiled_pairs.groupBy("tile"))
+    return by_tile.applyInPandas(
+        lambda lists, pairs: _count_tile(lists, pairs, min_shared, top), _PAIR_SCHEMA
     )
 
 

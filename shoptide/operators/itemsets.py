@@ -23,7 +23,7 @@ def frequent_itemsets(members: DataFrame, min_groups: int, max_size: int) -> Dat
         raise ValueError(f"max_size must be at least 2, not {max_size}")
     groups = Groups.of(members)
     pairs = _led_by_rarer_item(materialize(shared_counts(groups, min_groups)))
-    levels = [pairs.select(F.array("item", "other").alias("items"), F.col("shared").alias("groups"))]
+    levels = [pairs.select(F.array("item", "other"), "shared").toDF("items", "groups")]
 
     occurrences = _pair_occurrences(groups, pairs)
     for size in range(3, max_size + 1):

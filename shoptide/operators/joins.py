@@ -15,17 +15,11 @@ BROADCAST_BYTES_SETTING = "spark.shoptide.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _WORD_BYTES = 8
-_COMPRESSION_ALLOWANCE = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are small enough to send to every executor.
-
-    They are measured uncompressed, unless their files are tiny even next to the limit.
-    """
+    """Whether the rows, measured uncompressed, are small enough to send to every executor."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if skew.estimated_bytes(rows) * _COMPRESSION_ALLOWANCE <= limit:
-        return True
     size = rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0]
     return (size or 0) <= limit
 
@@ -77,7 +71,9 @@ class Lookup:
         )
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """A single ``Lookup``. The table is read twice, so materialize it if it is costly."""
     return Lookup(facts, keys, table).join(table, how)
 

@@ -193,7 +193,7 @@ class _Cuts:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Cuts | None":
         """The cuts that the rows need, and None if all groups are small."""
-        if skew.fits_one_slice(rows):
+        if skew.is_small_input(rows):
             return None
         group, identity = skew.group_hash(keys), [*keys, *order]
         sampled = skew.sample(rows.select(*identity), identity).persist()

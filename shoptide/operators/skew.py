@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from shoptide.functions.columns import ColumnOrName
 
 SLICE_ROWS_SETTING = "spark.shoptide.sliceRows"
-DEFAULT_SLICE_ROWS = 400_000
+DEFAULT_SLICE_ROWS = 50_000
+
+SMALL_INPUT_SETTING = "spark.shoptide.smallInputBytes"
+DEFAULT_SMALL_INPUT_BYTES = 3 * 2**20
 
 # With this many sampled rows to a slice, slice sizes vary by about a quarter.
 SAMPLES_PER_SLICE = 16
@@ -21,22 +24,19 @@ MAX_SLICES = 2**15
 
 GROUP = "_group"
 
-_STORED_BYTES_PER_ROW = 8
-
 
 def slice_rows(spark: SparkSession) -> int:
-    """About how many rows of one group a task is given before the group is split."""
+    """About how many rows a group may have before it is split."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size for the rows, which comes from file sizes and costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
+def is_small_input(rows: DataFrame) -> bool:
+    """Whether sampling the rows would cost more than it could save.
 
-def fits_one_slice(rows: DataFrame) -> bool:
-    """Whether the whole input is so small that sampling it would cost more than it could save."""
-    return estimated_bytes(rows) <= _STORED_BYTES_PER_ROW * slice_rows(rows.sparkSession)
+    This goes by the optimizer's size, which comes from file sizes and costs no job.
+    """
+    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= int(limit)
 
 
 def group_hash(keys: Sequence[str]) -> Column:

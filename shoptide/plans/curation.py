@@ -14,17 +14,28 @@ from shoptide.sources.versioned import VersionedTable
 from shoptide.sources.workspace import work_folder
 
 
+def _curate_exports(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    curated, quarantine = work_folder(spark, "curated"), work_folder(spark, "quarantine")
+    curate.curate_csv(spark, csv_exports(data_dir), curated, quarantine)
+    return curated, quarantine
+
+
 def curate_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the CSV exports into a date-partitioned table and a quarantine, and read the table."""
-    folder = work_folder(spark, "curated")
-    table = curate.curate_csv(spark, csv_exports(data_dir), f"{folder}/events", f"{folder}/quarantine")
-    return table.read().select("file_name", "line_no", *curate.CURATED_FIELDS)
+    curated, _ = _curate_exports(spark, data_dir)
+    rows = curate.csv_curated_table(spark, curated).read()
+    return rows.select("file_name", "line_no", *curate.CURATED_FIELDS)
+
+
+def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the CSV exports, and tell per file how many lines were kept and why others weren't."""
+    return curate.load_report(spark, *_curate_exports(spark, data_dir))
 
 
 def curated_reload_dates(
     spark: SparkSession, data_dir: str, from_date: Moment = "2024-03-30"
 ) -> DataFrame:
-    """Curate the history, replace the recent dates that the CSV exports deliver, and read it all."""
+    """Curate the history, replace the recent dates that the CSV exports hold, and read it all."""
     table = curate.curated_table(spark, work_folder(spark, "curated"), origin="string")
     curate.load_history(history(spark, data_dir), table)
     curate.reload_dates(csv_exports(data_dir), table, from_date)
@@ -35,7 +46,8 @@ def curated_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the distinct history, merge in what only the topic has, and read it all."""
     table = curate.curated_table(spark, work_folder(spark, "curated"))
     curate.merge_new_events(history(spark, data_dir), table)
-    merge = curate.merge_new_events(message_events(messages(spark, data_dir), *DETAIL_FIELDS), table)
+    live = message_events(messages(spark, data_dir), *DETAIL_FIELDS)
+    merge = curate.merge_new_events(live, table)
     inserted = (F.col("version") == merge).alias("inserted")
     return table.read_with_version().select(*curate.CURATED_FIELDS, inserted)
 
@@ -58,4 +70,5 @@ def bi_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_sample_extract(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """Export all events of a repeatable sample of users, and tell what was written per user."""
-    return exports.export_user_sample(history(spark, data_dir), work_folder(spark, "sample"), fraction)
+    folder = work_folder(spark, "sample")
+    return exports.export_user_sample(history(spark, data_dir), folder, fraction)

@@ -15,7 +15,8 @@ from shoptide.sources.workspace import work_folder
 
 
 def _as_text(encoded: DataFrame) -> DataFrame:
-    return encoded.withColumns({name: F.col(name).cast("string") for name in ("msg_key", "msg_value")})
+    names = ("msg_key", "msg_value")
+    return encoded.withColumns({name: F.col(name).cast("string") for name in names})
 
 
 def csv_event_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,12 +29,16 @@ def normalize_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_missing_values(raw_events(spark, data_dir))
 
 
-def resumable_slice(spark: SparkSession, data_dir: str, skip: int = 2000, limit: int = 0) -> DataFrame:
+def resumable_slice(
+    spark: SparkSession, data_dir: str, skip: int = 2000, limit: int = 0
+) -> DataFrame:
     """The rows that an ingest run resuming at row ``skip`` would send, with their offsets."""
     return numbered_rows(raw_events(spark, data_dir), ["seq"], skip, limit)
 
 
-def encode_messages(spark: SparkSession, data_dir: str, key_field: str = "user_session") -> DataFrame:
+def encode_messages(
+    spark: SparkSession, data_dir: str, key_field: str = "user_session"
+) -> DataFrame:
     """The event history as JSON messages keyed by session."""
     return _as_text(to_messages(raw_events(spark, data_dir), key_field))
 

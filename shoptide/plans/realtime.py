@@ -1,4 +1,4 @@
-"""The real-time lane: each query runs a streaming job over the recorded topic and reads its output."""
+"""The real-time lane: each query streams the recorded topic through a job and reads its output."""
 
 import time
 from datetime import timedelta
@@ -7,13 +7,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import Moment, instant, utc_date
+from shoptide.functions.times import HOUR, Moment, instant, utc_date
 from shoptide.jobs.dashboard import with_share
 from shoptide.jobs.ingest import ingest_csv
 from shoptide.plans.inputs import csv_exports, history, messages
 from shoptide.schemas import KPI_FIELDS
 from shoptide.sources.changelog import Changelog, as_kpi_lines, read_changelog, snapshot
-from shoptide.sources.endpoint import DryRunEndpoint, Endpoint
+from shoptide.sources.endpoint import DryRunEndpoint
 from shoptide.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from shoptide.sources.topic import FolderTopic, stream_parquet
 from shoptide.sources.workspace import work_folder
@@ -33,11 +33,19 @@ def _single_pass(spark: SparkSession) -> StreamRun:
     return StreamRun(spark, work_folder(spark, "checkpoint"), every=None)
 
 
+def _counting_job(topic: FolderTopic, log: str, **options) -> StartJob:
+    return partial(kpi_job.start_kpi_stream, topic, log, starting="earliest", **options)
+
+
+def _logged_counts(spark: SparkSession, log: str) -> DataFrame:
+    return snapshot(read_changelog(spark, log))
+
+
 def _count_backlog(topic: FolderTopic) -> DataFrame:
     """Run the counting job over all that the topic holds, and give the changelog's counts."""
     spark, log = topic.spark, work_folder(topic.spark, "changelog")
-    kpi_job.start_kpi_stream(topic, log, _single_pass(spark), starting="earliest").awaitTermination()
-    return snapshot(read_changelog(spark, log))
+    _counting_job(topic, log)(_single_pass(spark)).awaitTermination()
+    return _logged_counts(spark, log)
 
 
 def _split_at(spark: SparkSession, data_dir: str, moment: Moment) -> Replay:
@@ -55,14 +63,15 @@ def _play_with_restart(replay: Replay, start: StartJob) -> None:
     replay.play(start, replay.batches[-1:])
 
 
-def _count_by_arrival_date(
-    spark: SparkSession, data_dir: str, endpoint: Endpoint | None = None
-) -> tuple[str, Column]:
+def _by_arrival_date(recording: DataFrame) -> Replay:
+    return Replay(recording, F.unix_date(utc_date("appended_at")))
+
+
+def _count_by_arrival_date(spark: SparkSession, data_dir: str, **options) -> tuple[str, Column]:
     """Run the counting job with a batch per arrival date. Gives the log and each version's date."""
-    replay = Replay(messages(spark, data_dir), F.unix_date(utc_date("appended_at")))
+    replay = _by_arrival_date(messages(spark, data_dir))
     log = f"{replay.folder}/changelog"
-    start = partial(kpi_job.start_kpi_stream, replay.topic, log, starting="earliest", endpoint=endpoint)
-    replay.play(start)
+    replay.play(_counting_job(replay.topic, log, **options))
     day = F.get(F.lit(replay.batches).cast("array<int>"), F.col("version").cast("int"))
     return log, F.date_from_unix_date(day).alias("batch_date")
 
@@ -75,13 +84,13 @@ def stream_kpis_to_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restart_after_stop(
     spark: SparkSession, data_dir: str, stop_at: Moment = "2024-03-29 18:05:30"
 ) -> DataFrame:
-    """Stop the counting job inside an open window, restart it, and give the changelog's last lines."""
+    """Stop the counting job inside an open window, restart it, and give the final counts."""
     replay = _split_at(spark, data_dir, stop_at)
     log = f"{replay.folder}/changelog"
     for batch in replay.batches:
         replay.release(batch)
-        replay.catch_up(partial(kpi_job.start_kpi_stream, replay.topic, log, starting="earliest"))
-    return as_kpi_lines(snapshot(read_changelog(spark, log)))
+        replay.catch_up(_counting_job(replay.topic, log))
+    return as_kpi_lines(_logged_counts(spark, log))
 
 
 def stream_from_latest(
@@ -92,7 +101,7 @@ def stream_from_latest(
     log = f"{replay.folder}/changelog"
     replay.release(0)
     replay.play(partial(kpi_job.start_kpi_stream, replay.topic, log), [1])
-    return as_kpi_lines(snapshot(read_changelog(spark, log)))
+    return as_kpi_lines(_logged_counts(spark, log))
 
 
 def stream_update_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +113,20 @@ def stream_update_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events counted and those dropped as late when each arrival date is one batch."""
     log, _ = _count_by_arrival_date(spark, data_dir)
-    return kpi_job.late_event_report(messages(spark, data_dir), snapshot(read_changelog(spark, log)))
+    return kpi_job.late_event_report(messages(spark, data_dir), _logged_counts(spark, log))
+
+
+def stream_wrong_clock_guard(
+    spark: SparkSession, data_dir: str, max_clock_lead: timedelta = HOUR
+) -> DataFrame:
+    """The final counts of daily batches if events dated well after their arrival are ignored."""
+    log, _ = _count_by_arrival_date(spark, data_dir, max_clock_lead=max_clock_lead)
+    return _logged_counts(spark, log)
 
 
 def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each daily batch delivers to the changelog, and to an endpoint that fails a request."""
-    log, batch_date = _count_by_arrival_date(spark, data_dir, DryRunEndpoint(refused={2}))
+    log, batch_date = _count_by_arrival_date(spark, data_dir, endpoint=DryRunEndpoint(refused={2}))
     return kpi_job.delivery_report(spark, log).select(batch_date, "*").drop("version")
 
 
@@ -125,11 +142,11 @@ def stream_live_run(
     """
     recording = messages(spark, data_dir)
     total = recording.count()
-    replay = Replay(recording, F.unix_date(utc_date("appended_at")))
-    log, run = f"{replay.folder}/changelog", replay.stream_run(every)
+    replay = _by_arrival_date(recording)
+    log = f"{replay.folder}/changelog"
     arrivals = iter(replay.batches)
     replay.release(next(arrivals, 0))
-    query = kpi_job.start_kpi_stream(replay.topic, log, run, starting="earliest")
+    query = _counting_job(replay.topic, log)(replay.stream_run(every))
 
     def feed_until_level() -> bool:
         for batch in arrivals:

@@ -74,7 +74,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def push_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse pushing the current counts while every tenth request fails, and give the receipts."""
+    """The receipts of a rehearsed push of the current counts, every tenth request failing."""
     endpoint = DryRunEndpoint(refused=range(2, sys.maxsize, 10))
     return push_counts(current_counts(spark, data_dir), endpoint)
 
@@ -89,3 +89,8 @@ def health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of every streaming job at every poll of the cluster."""
     names = ("master_polls", "monitored_jobs", "sink_files")
     return health.check_health(*(read_table(spark, data_dir, name) for name in names))
+
+
+def job_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spell in which a streaming job was down, stale, without output or out of reach."""
+    return health.incidents(health_monitor(spark, data_dir))

@@ -9,6 +9,7 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).parent
 
+_TIME_CALL = re.compile(r"readable_time\((\w+)\)")
 _READABLE_TIME = r"""[
   make_timestamp(epoch_us(try_cast(
     part.clock || substr('yyyy-01-01 00:00:00', length(part.clock) + 1)
@@ -40,4 +41,4 @@ def with_inputs(statement: str) -> str:
 
 def _text(path: Path) -> str:
     sql = path.read_text(encoding="utf-8")
-    return re.sub(r"readable_time\((\w+)\)", lambda call: _READABLE_TIME.replace("$text", call[1]), sql)
+    return _TIME_CALL.sub(lambda call: _READABLE_TIME.replace("$text", call[1]), sql)

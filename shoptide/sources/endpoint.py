@@ -41,6 +41,17 @@ class Endpoint:
     timeout_seconds: float = 10.0
     requests_per_task: int = 300
 
+    def attempt(self, request_no: int, body: bytes) -> bool:
+        """Wait for the request's turn and send it. A failure is logged and not retried."""
+        if request_no > 1:
+            time.sleep(self.pause_seconds)
+        try:
+            self.send(request_no, body)
+        except Exception as error:
+            log.warning("Request %d was not delivered: %r", request_no, error)
+            return False
+        return True
+
     def send(self, request_no: int, body: bytes) -> None:
         """Deliver one request, or raise."""
         request = Request(self.url, body, {"Content-Type": "application/json"})
@@ -107,16 +118,5 @@ def _turns(requests: DataFrame, endpoint: Endpoint) -> Iterator[DataFrame]:
 def _send_all(endpoint: Endpoint, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         requests = zip(batch["request_no"].to_pylist(), batch["body"].to_pylist(), strict=True)
-        delivered = [_attempt(endpoint, number, body) for number, body in requests]
+        delivered = [endpoint.attempt(number, body) for number, body in requests]
         yield batch.drop_columns("body").append_column("delivered", pa.array(delivered, pa.bool_()))
-
-
-def _attempt(endpoint: Endpoint, request_no: int, body: bytes) -> bool:
-    if request_no > 1:
-        time.sleep(endpoint.pause_seconds)
-    try:
-        endpoint.send(request_no, body)
-    except Exception as error:
-        log.warning("Request %d was not delivered: %r", request_no, error)
-        return False
-    return True

@@ -39,7 +39,8 @@ class CartOutcomes:
 
     @property
     def _outcomes(self) -> KeyedTable:
-        return KeyedTable(VersionedTable(self.spark, f"{self.path}/outcomes", ddl(_OUTCOME)), _PLACE)
+        stored = VersionedTable(self.spark, f"{self.path}/outcomes", ddl(_OUTCOME))
+        return KeyedTable(stored, _PLACE)
 
     @property
     def _held(self) -> VersionedTable:
@@ -58,7 +59,8 @@ class CartOutcomes:
         carts = events.where(is_type(CART)).select(*_IDS, F.col("event_ts").alias("carted_at"))
         purchases = events.where(is_type(PURCHASE))
         matched = with_nearest_time(carts, purchases, _PAIR, "carted_at", "event_ts", forward=True)
-        purchased_at = F.when(F.col("event_ts") <= shifted("carted_at", self.wait), F.col("event_ts"))
+        next_purchase = F.col("event_ts")
+        purchased_at = F.when(next_purchase <= shifted("carted_at", self.wait), next_purchase)
         outcome = {"purchased_at": purchased_at, "converted": purchased_at.isNotNull()}
         self._outcomes.upsert(matched.withColumns(outcome).select(*_OUTCOME), version)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.events.counts import ALLOWED_LATENESS, WINDOW_SIZE, count_by_window
-from shoptide.events.messages import message_events
+from shoptide.events.messages import message_events, without_wrong_clocks
 from shoptide.sources.changelog import KPI_KEY, Changelog
 from shoptide.sources.endpoint import RECEIPT_SCHEMA, Endpoint, push_counts
 from shoptide.sources.topic import Starting, Topic
@@ -24,12 +24,16 @@ def start_kpi_stream(
     endpoint: Endpoint | None = None,
     window: timedelta = WINDOW_SIZE,
     lateness: timedelta = ALLOWED_LATENESS,
+    max_clock_lead: timedelta | None = None,
 ) -> StreamingQuery:
     """Count the topic's valid events per window and type.
 
     Each batch appends the whole new count of every key that it changed to the changelog, and then
     pushes the same rows to the ``endpoint``, if there is one. A failed write stops the job, and a
     failed request does not. A restart from the same checkpoint keeps offsets, counts and watermark.
+
+    One event dated years ahead moves the watermark there, and makes all later ones late. Setting
+    ``max_clock_lead`` guards against that, by ignoring events dated so far after their arrival.
     """
     changelog = Changelog(run.spark, changelog_path)
     receipts = push_receipts(run.spark, changelog_path)
@@ -40,6 +44,8 @@ def start_kpi_stream(
             receipts.append(push_counts(counts, endpoint), version)
 
     events = message_events(topic.stream(starting, run.checkpoint))
+    if max_clock_lead is not None:
+        events = without_wrong_clocks(events, max_clock_lead)
     counts = count_by_window(events, window, lateness)
     return run.start_versioned(counts, changelog.table, deliver, small_state(run.spark))
 
@@ -66,7 +72,7 @@ def delivery_report(spark: SparkSession, changelog_path: str) -> DataFrame:
 
 
 def late_event_report(messages: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per window and type, the events in the job's current ``counts`` and those it dropped as late.
+    """Per window and type, the events in the job's ``counts`` and those that it dropped as late.
 
     Spark discards late events without a trace, so they are found as the difference to a recount of
     the ``messages`` that the job has read.

@@ -127,7 +127,8 @@ class SlidingRevenue(LiveView):
             raise ValueError(f"A window of {self.length} is not made of whole steps of {self.step}")
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        steps = group_by_window(message_events(messages, "price"), self.step, lateness=self.lateness)
+        events = message_events(messages, "price")
+        steps = group_by_window(events, self.step, lateness=self.lateness)
         return steps.agg(event_count(), *type_counts(VIEW, PURCHASE), revenue())
 
     def read(self) -> DataFrame:
@@ -175,7 +176,7 @@ class TrendingProducts(LiveView):
         events = message_events(messages, "product_id")
         views = events.where(is_type(VIEW)).dropna(subset=["product_id"])
         hours = group_by_window(views, HOUR, "product_id", lateness=self.lateness)
-        return hours.agg(F.count("*").alias("views")).withColumnRenamed("window_start", "hour_start")
+        return hours.agg(*type_counts(VIEW)).withColumnRenamed("window_start", "hour_start")
 
     def read(self) -> DataFrame:
         hours = self.table.read()
@@ -217,7 +218,8 @@ class BrandActivity(LiveView):
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
         if_unbranded = F.when(F.col("brand").isNull(), F.col("product_id"))
-        events = message_events(messages, "brand", "product_id").withColumn("product_id", if_unbranded)
+        events = message_events(messages, "brand", "product_id")
+        events = events.withColumn("product_id", if_unbranded)
         hours = group_by_window(events, HOUR, "brand", "product_id", lateness=self.lateness)
         return hours.agg(event_count(), *type_counts(PURCHASE))
 

@@ -47,7 +47,9 @@ def serving_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, schema, partition_by="window_month")
 
 
-def start_snapshot_upsert(lines: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
+def start_snapshot_upsert(
+    lines: DataFrame, table: VersionedTable, run: StreamRun
+) -> StreamingQuery:
     """Upsert a stream of changelog lines into a serving table, rewriting only the months touched.
 
     A line replaces the stored one only if its ``line_no`` is higher, so batches may come in any
