@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.events.cleaning import MISSING_TOKENS, valid_events
+from shoptide.events.cleaning import MISSING_TOKENS
 from shoptide.events.counts import ALLOWED_LATENESS, WINDOW_SIZE
-from shoptide.events.csv_records import read_csv_events
 from shoptide.events.messages import DEFAULT_KEY_FIELD
 from shoptide.jobs import curate, exports, health
 from shoptide.jobs.dashboard import Dashboard
@@ -106,8 +105,8 @@ def _curate(spark: SparkSession, args: Arguments) -> None:
 
 
 def _export(spark: SparkSession, args: Arguments) -> None:
-    """Write the star schema that a reporting tool imports, from raw CSV files."""
-    exports.export_model(valid_events(read_csv_events(spark, args.raw)), args.model)
+    """Write the star schema that a reporting tool imports, from the curated table."""
+    exports.export_model(curate.curated_table(spark, args.curated).read(), args.model)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -217,7 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     curation = add(_curate, raw="the raw CSV files", curated="the table to rebuild")
     curation.add_argument("--quarantine", help="default: beside the curated table")
-    add(_export, raw="the raw CSV files", model="the folder of the model's three tables")
+    add(_export, curated="the curated table", model="the folder of the model's three tables")
 
     query = add(_query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")

@@ -70,7 +70,8 @@ class VersionedTable:
             nothing = empty_table(self.spark, self.schema)
             return nothing.withColumn("version", F.lit(None).cast("bigint"))
         rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.root)
-        return rows.drop("write").withColumn("version", F.col("version").cast("bigint"))
+        numbered = rows.withColumn("_version", F.col("version").cast("bigint"))
+        return numbered.drop("version", "write").withColumnRenamed("_version", "version")
 
     def next_version(self) -> int:
         """The version after the last complete one."""

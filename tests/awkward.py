@@ -33,7 +33,8 @@ _ODD_TIMES = [
     "1970-01-01T00:10:00+02:00",
     "1969-12-31 20:00:30 UTC",
 ]
-_TYPES = ["view"] * 12 + ["cart"] * 5 + ["purchase"] * 6 + ["remove_from_cart", "View", "", "éA", None]
+_TYPES = ["view"] * 12 + ["cart"] * 5 + ["purchase"] * 6
+_TYPES += ["remove_from_cart", "View", "", "éA", None]
 _CODES = [None, "", ".", "a", "a.b", "a.b.c", "a.b.c.d", "a..c", "A.b", "b.c", "c.", "NA"]
 _BRANDS = [None, None, "", " ", "NA", "Null", "acme", " Acme ", "É", 'a "b", c', "back\\", "🛒"]
 _PRICES = [None, math.nan, -1.0, 0.0, 0.285, 1.005, 2.5, 2.5, 19.99, 1e9, 2e9]
@@ -102,23 +103,27 @@ def _messages(draw: random.Random, events: list[dict]) -> list[tuple]:
     for event in events:
         partition = draw.choice(list(offsets))
         offsets[partition] += draw.choice([1, 1, 1, 1, 1, 2, 64, 200])
-        fields = event | draw.choices([{}, {"user_id": "7"}, {"tags": [1], "x": 1.0}], [20, 1, 1])[0]
+        drift = draw.choices([{}, {"user_id": "7"}, {"tags": [1], "x": 1.0}], [20, 1, 1])[0]
+        fields = event | drift
         value = draw.choice(_BROKEN) if draw.random() < 0.08 else json.dumps(fields).encode()
         key = None if partition == 5 or event["user_id"] is None else b"%d" % event["user_id"]
         appended_at = _moment(draw, ["03-28", "03-29", "03-30", "03-31", "04-01"])
         # The first days hold only old events, so that later ones are not all late.
-        if appended_at < datetime(2024, 3, 30) and (event["event_time"] or "").strip() > "2024-03-28":
+        is_recent = (event["event_time"] or "").strip() > "2024-03-28"
+        if is_recent and appended_at < datetime(2024, 3, 30):
             appended_at += timedelta(days=2)
         messages.append((partition, offsets[partition], appended_at, key, value))
     return messages
 
 
 def _kpi_line(draw: random.Random) -> dict:
-    start = datetime(2024, 3, 10, 2, 30) if draw.random() < 0.33 else _moment(draw).replace(second=0)
+    is_hot = draw.random() < 0.33
+    start = datetime(2024, 3, 10, 2, 30) if is_hot else _moment(draw).replace(second=0)
+    end = start + timedelta(minutes=1)
     spellings = [f"{start.isoformat()}Z", f"{start} UTC", "pending"]
     return {
         "window_start": draw.choices(spellings, [20, 3, 1])[0],
-        "window_end": draw.choices([f"{(start + timedelta(minutes=1)).isoformat()}Z", ""], [9, 1])[0],
+        "window_end": draw.choices([f"{end.isoformat()}Z", ""], [9, 1])[0],
         "event_type": draw.choice(_TYPES) or "",
         "event_count": draw.choice([0, 1, 2, 3, 50, 2**33]),
     }
@@ -131,7 +136,7 @@ def _log_text(draw: random.Random, line: dict) -> str:
 
 
 def _monitoring(draw: random.Random) -> dict[str, list]:
-    jobs = [("north", "/out/north"), ("North", "/out/north"), ("south", "/out/south"), ("new", "/no")]
+    jobs = [("north", "/out/north"), ("North", "/out/north"), ("south", "/out/south"), ("new", "/")]
     start, polls = datetime(2024, 4, 1, 20), []
     for n in range(50):
         names = [{"name": name} for name, _ in jobs if draw.random() < 0.8] + [{}]

@@ -3,22 +3,20 @@ from pathlib import Path
 
 import pytest
 
-from shoptide.operators.cooccurrence import SHORT_GROUP_SETTING
-from shoptide.operators.joins import BROADCAST_BYTES_SETTING
-from shoptide.operators.skew import SLICE_ROWS_SETTING
 from shoptide.session import build_session, temporary_settings
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "shoptide-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A half-hour offset and a clock change within the data expose any reliance on the zone.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
@@ -44,14 +42,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Lower every size limit, so that small inputs take the paths meant for huge, skewed ones."""
-    limits = {
-        SLICE_ROWS_SETTING: 32,
-        BROADCAST_BYTES_SETTING: 0,
-        SHORT_GROUP_SETTING: 4,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with temporary_settings(spark, limits):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 

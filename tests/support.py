@@ -12,9 +12,22 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.events.cleaning import valid_events
+from shoptide.operators.cooccurrence import SHORT_GROUP_SETTING
+from shoptide.operators.joins import BROADCAST_BYTES_SETTING
+from shoptide.operators.skew import SLICE_ROWS_SETTING, SMALL_INPUT_SETTING
 from shoptide.plans.sql import with_inputs
+from shoptide.schemas import EVENT_FIELDS
 from shoptide.sources.tables import TABLE_SCHEMAS, table_path
 
+# Every size limit lowered, so that small inputs take the paths meant for huge, skewed ones.
+AS_IF_LARGE = {
+    SLICE_ROWS_SETTING: 32,
+    SMALL_INPUT_SETTING: 0,
+    BROADCAST_BYTES_SETTING: 0,
+    SHORT_GROUP_SETTING: 4,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -49,6 +62,13 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def write_csv(path: Path, *lines: str) -> str:
+    """A CSV export with the usual header."""
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join([",".join(EVENT_FIELDS), *lines]))
+    return str(path)
+
+
 def event(time: str, event_type: str | None = "view", **fields) -> dict:
     return {"event_time": f"{at(time)} UTC", "event_type": event_type, **fields}
 
