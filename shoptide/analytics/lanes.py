@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptide.events.counts import WINDOW_SIZE, group_by_window
 from shoptide.functions.shop import event_count
-from shoptide.functions.times import HOUR, Moment, instant, to_utc, within
+from shoptide.functions.times import HOUR, Moment, window_boundary, within
 
 
 def _both_lanes(history: DataFrame, live: DataFrame) -> DataFrame:
@@ -15,10 +15,9 @@ def _both_lanes(history: DataFrame, live: DataFrame) -> DataFrame:
 
 def unified_series(history: DataFrame, live: DataFrame, cutover: Moment) -> DataFrame:
     """Hourly counts and running totals: from the history before ``cutover``, then the topic."""
-    if to_utc(cutover).timestamp() % HOUR.total_seconds():
-        raise ValueError(f"The cutover must be on the hour, so that no hour is split: {cutover}")
-    is_history = F.col("event_ts") < instant(cutover)
+    is_history = F.col("event_ts") < window_boundary(cutover, HOUR)
     taken = _both_lanes(history.where(is_history), live.where(~is_history))
+    # A type has one row per hour here, so the calendar bounds this window.
     so_far = Window.partitionBy("event_type").orderBy("hour_start")
     return (
         group_by_window(taken, HOUR, "event_type", "lane")

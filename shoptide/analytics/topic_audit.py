@@ -1,4 +1,4 @@
-"""Audits of the topic: its partitions, the shape of its messages, and how late they come."""
+"""Audits of the topic: its partitions, the shape of its messages, their copies and their delays."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -6,14 +6,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptide.events.cleaning import event_digest
 from shoptide.events.counts import WINDOW_SIZE, group_by_window
 from shoptide.events.messages import message_events, message_text, without_wrong_clocks
 from shoptide.functions.columns import percent, sum_or_zero
 from shoptide.functions.json_text import with_json_object
 from shoptide.functions.shop import event_count
-from shoptide.functions.times import DAY, MINUTE, shifted, utc_date
+from shoptide.functions.times import DAY, HOUR, MINUTE, floor_time, shifted, utc_date
 from shoptide.operators.ordered import previous, running_max, with_running
-from shoptide.schemas import EVENT_FIELDS
+from shoptide.schemas import DETAIL_FIELDS, EVENT_FIELDS
 from shoptide.sources.workspace import materialize
 
 CANDIDATE_DELAYS = (0, 1, 2, 5, 10, 60, 1440)
@@ -126,6 +127,29 @@ def _value_kind(text: Column) -> Column:
     )
 
 
+def resent_events(messages: DataFrame) -> DataFrame:
+    """Per arrival hour, how many of the valid events the topic had been sent before.
+
+    Retries give a thin, even share. A high one marks an ingest run that did not resume where the
+    last one stopped, and whose events are either counted twice or dropped as late.
+    """
+    hour = floor_time("appended_at", HOUR).alias("arrival_hour")
+    # An event has one row per hour here, so the calendar bounds this window.
+    first_hour = F.min("arrival_hour").over(Window.partitionBy("digest"))
+    return (
+        message_events(messages, *DETAIL_FIELDS)
+        .groupBy(event_digest().alias("digest"), hour)
+        .count()
+        .withColumn("is_new", F.col("arrival_hour") == first_hour)
+        .groupBy("arrival_hour")
+        .agg(
+            F.sum("count").alias("event_count"),
+            (F.sum("count") - F.count_if("is_new")).alias("resent_count"),
+        )
+        .withColumn("resent_pct", percent("resent_count", "event_count"))
+    )
+
+
 def lateness_profile(
     messages: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS, max_clock_lead: timedelta = DAY
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.events.counts import count_by_window
-from shoptide.functions.columns import percent
+from shoptide.functions.columns import percent, sum_or_zero
 from shoptide.functions.shop import EVENT_ORDER, FUNNEL_TYPES, event_count, is_type
 from shoptide.functions.times import (
     DAY,
@@ -111,6 +111,21 @@ def bursting_users(events: DataFrame, threshold: int = 20, span: timedelta = MIN
     return peaks.join(suspects.drop("busiest"), "user_id").withColumn("share_pct", share)
 
 
+def robot_share(events: DataFrame, robots: DataFrame) -> DataFrame:
+    """Per date and type, how many of the events come from ``robots``, a table of distinct users."""
+    marks = materialize(robots.select("user_id", F.lit(True).alias("is_robot")))
+    by_user = events.groupBy(utc_date("event_ts").alias("event_date"), "event_type", "user_id")
+    return (
+        lookup(by_user.count(), marks, ["user_id"], "left")
+        .groupBy("event_date", "event_type")
+        .agg(
+            F.sum("count").alias("event_count"),
+            sum_or_zero("count", where=F.col("is_robot")).alias("robot_count"),
+        )
+        .withColumn("robot_pct", percent("robot_count", "event_count"))
+    )
+
+
 def roll_up(counts: DataFrame) -> DataFrame:
     """Sum current minute counts to hours, days and months, with each period's busiest minute."""
     hour = F.col("hour")

@@ -1,4 +1,4 @@
-"""Making typed events fit for use. The first three functions work on streams too."""
+"""Making typed events fit for use. All but ``collapse_copies`` work on streams too."""
 
 from collections.abc import Collection
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.columns import evaluated_once
 from shoptide.functions.times import parse_time
-from shoptide.schemas import EVENT_FIELDS
+from shoptide.schemas import DETAIL_FIELDS, EVENT_FIELDS
 
 # What spreadsheets and data frame libraries write in a cell that has no value.
 MISSING_TOKENS = (
@@ -59,6 +59,13 @@ def null_missing_values(events: DataFrame, tokens: Collection[str] = MISSING_TOK
     return events.withColumns({**kept, "cells_nulled": nulled})
 
 
+def event_digest() -> Column:
+    """32 bytes that two valid events share if their instant and all other fields are equal."""
+    # Adding 0.0 turns -0.0, which is equal to it but spelled differently, into 0.0.
+    details = (F.col(name) + 0.0 if name == "price" else F.col(name) for name in DETAIL_FIELDS)
+    return F.unhex(F.sha2(F.to_json(F.struct(F.unix_micros("event_ts"), *details)), 256))
+
+
 def collapse_copies(events: DataFrame) -> DataFrame:
     """One row per set of events equal in all fields, with the lowest ``seq`` and its ``copies``."""
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shoptide.functions.shop import event_count
-from shoptide.functions.times import MINUTE, floor_time, instant, interval_text, shifted
+from shoptide.functions.times import EPOCH, MINUTE, floor_time, instant, interval_text, shifted
 
 # The width of a KPI window, and how long it waits for stragglers in event time.
 WINDOW_SIZE = MINUTE
@@ -20,7 +20,7 @@ def with_watermarked_window(events: DataFrame, size: timedelta, lateness: timede
     Such an event keeps its own ``window_start`` and closes together with the first window of 1970.
     """
     return (
-        events.withColumn("clock", F.greatest("event_ts", instant("1970-01-01")))
+        events.withColumn("clock", F.greatest("event_ts", instant(EPOCH)))
         .withWatermark("clock", interval_text(lateness))
         .withColumn("window", F.window("clock", interval_text(size)))
         .withColumn("window_start", floor_time("event_ts", size))

@@ -10,6 +10,7 @@ from shoptide.functions.columns import ColumnOrName, as_column
 
 Moment = datetime | date | str
 
+EPOCH = date(1970, 1, 1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -62,6 +63,13 @@ def instant(moment: Moment) -> Column:
     return F.lit(to_utc(moment).isoformat()).cast("timestamp")
 
 
+def window_boundary(moment: Moment, size: timedelta) -> Column:
+    """Like ``instant``, for a parameter that must not split a window of ``size``."""
+    if (to_utc(moment) - to_utc(EPOCH)) % size:
+        raise ValueError(f"{moment} lies inside a window of {size}")
+    return instant(moment)
+
+
 def within(time: ColumnOrName, start: Moment, end: Moment) -> Column:
     """Whether the instant lies in ``[start, end)``."""
     time = as_column(time)

@@ -1,4 +1,9 @@
-"""The batch lane's curated table: valid events as Parquet, partitioned by UTC date."""
+"""The batch lane's curated table: valid events as Parquet, partitioned by UTC date.
+
+It is filled from raw CSV files or a typed history, and then kept up to date by reloading recent
+dates and by merging in what reached only the topic. Each row tells its ``origin`` and, if that is
+a CSV file, its line.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,32 +16,30 @@ from shoptide.schemas import DETAIL_FIELDS, ddl
 from shoptide.sources.versioned import VersionedTable
 
 CURATED_FIELDS = {"event_ts": "timestamp", "event_date": "date", **DETAIL_FIELDS}
-_QUARANTINE_FIELDS = {
-    "file_name": "string",
-    "line_no": "bigint",
-    "line_text": "string",
-    "reason": "string",
-}
+FROM_CSV, FROM_HISTORY, FROM_TOPIC = "csv", "history", "topic"
 
+_LINE_FIELDS = {"file_name": "string", "line_no": "bigint"}
+_QUARANTINE_FIELDS = _LINE_FIELDS | {"line_text": "string", "reason": "string"}
 
-def curated_table(spark: SparkSession, path: str, **lineage: str) -> VersionedTable:
-    """The curated table at ``path``. ``lineage`` gives the names and types of further columns."""
-    return VersionedTable(spark, path, ddl(lineage | CURATED_FIELDS), partition_by="event_date")
 
+def curated_table(spark: SparkSession, path: str) -> VersionedTable:
+    fields = {"origin": "string"} | _LINE_FIELDS | CURATED_FIELDS
+    return VersionedTable(spark, path, ddl(fields), partition_by="event_date")
 
-def curated_rows(events: DataFrame, *lineage: str) -> DataFrame:
-    """Valid events in the curated layout, where a NaN price is null."""
-    derived = {"event_date": utc_date("event_ts"), "price": F.nanvl("price", F.lit(None))}
-    return events.withColumns(derived).select(*lineage, *CURATED_FIELDS)
+
+def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, ddl(_QUARANTINE_FIELDS))
 
 
-def csv_curated_table(spark: SparkSession, path: str) -> VersionedTable:
-    """A curated table whose rows name the CSV line that they came from."""
-    return curated_table(spark, path, file_name="string", line_no="bigint")
+def curated_rows(events: DataFrame, *further: str) -> DataFrame:
+    """Valid events in the curated layout, where a NaN price is null, after ``further`` columns."""
+    derived = {"event_date": utc_date("event_ts"), "price": F.nanvl("price", F.lit(None))}
+    return events.withColumns(derived).select(*further, *CURATED_FIELDS)
 
 
-def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, ddl(_QUARANTINE_FIELDS))
+def from_date_on(curated: DataFrame, from_date: Moment) -> DataFrame:
+    """The curated rows of a date and all later ones. A scan skips the folders of the others."""
+    return curated.where(F.col("event_date") >= to_utc(from_date).date())
 
 
 def curate_csv(spark: SparkSession, raw_path: str, curated_path: str, quarantine_path: str) -> None:
@@ -54,19 +57,17 @@ def curate_csv(spark: SparkSession, raw_path: str, curated_path: str, quarantine
 
     unusable = records.where(~usable).select(*_QUARANTINE_FIELDS)
     quarantine_table(spark, quarantine_path).replace(unusable)
-    curated = curated_rows(records.where(usable), "file_name", "line_no")
-    csv_curated_table(spark, curated_path).replace(curated)
+    curated_table(spark, curated_path).replace(_table_rows(records.where(usable), FROM_CSV))
 
 
 def load_report(spark: SparkSession, curated_path: str, quarantine_path: str) -> DataFrame:
     """What became of each raw file's lines: ``curated``, or the reason for their quarantine."""
-    curated = csv_curated_table(spark, curated_path).read().withColumn("reason", F.lit("curated"))
+    curated = curated_table(spark, curated_path).read().where(F.col("origin") == FROM_CSV)
     quarantined = quarantine_table(spark, quarantine_path).read()
-    place = ("file_name", "line_no", F.col("reason").alias("outcome"))
     in_file = F.sum("line_count").over(Window.partitionBy("file_name"))
     return (
-        curated.select(*place)
-        .union(quarantined.select(*place))
+        curated.select(*_LINE_FIELDS, F.lit("curated").alias("outcome"))
+        .union(quarantined.select(*_LINE_FIELDS, "reason"))
         .groupBy("file_name", "outcome")
         .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line"))
         .withColumn("share_pct", percent("line_count", in_file))
@@ -74,34 +75,36 @@ def load_report(spark: SparkSession, curated_path: str, quarantine_path: str) ->
 
 
 def load_history(events: DataFrame, table: VersionedTable) -> None:
-    """Fill the table with valid events, under ``origin`` history."""
-    table.replace(curated_rows(events).withColumn("origin", F.lit("history")))
+    """Fill the table with the valid events of a typed history."""
+    table.replace(_table_rows(events, FROM_HISTORY))
 
 
 def reload_dates(export_path: str, table: VersionedTable, from_date: Moment) -> None:
-    """Replace each date from ``from_date`` on that a CSV export delivers, under ``origin`` csv.
+    """Replace each date from ``from_date`` on that a CSV export delivers.
 
     Exports also hold a few stragglers of older dates, which must not displace those whole days.
     """
-    delivered = curated_rows(valid_events(read_csv_events(table.spark, export_path)))
-    recent = delivered.where(F.col("event_date") >= to_utc(from_date).date())
-    table.replace_partitions(recent.withColumn("origin", F.lit("csv")))
+    delivered = _table_rows(valid_events(read_csv_events(table.spark, export_path)), FROM_CSV)
+    table.replace_partitions(from_date_on(delivered, from_date))
 
 
-def merge_new_events(events: DataFrame, table: VersionedTable) -> int:
-    """Insert, once each, the valid events that the table lacks, and return the version written.
+def merge_new_events(events: DataFrame, table: VersionedTable, origin: str = FROM_TOPIC) -> None:
+    """Insert, once each, the valid events that the table lacks.
 
     Only the dates that the events fall on are read, and nothing stored is rewritten.
     """
     offered = curated_rows(events)
-    new = offered.distinct()
-    if table.current_folders():
-        dates = [row.event_date for row in offered.select("event_date").distinct().collect()]
-        stored = table.read().where(F.col("event_date").isin(dates))
-        # Structs compare nulls as equal. Both sides are distinct, so copies cannot skew the join.
-        whole = F.struct(*CURATED_FIELDS).alias("event")
-        known = stored.select(whole).distinct()
-        new = offered.select(whole).distinct().join(known, "event", "anti").select("event.*")
-    version = table.next_version()
-    table.append(new, version)
-    return version
+    # Structs compare nulls as equal. Both sides are distinct, so copies cannot skew the join.
+    whole = F.struct(*CURATED_FIELDS).alias("event")
+    new = offered.select(whole).distinct()
+    if table.next_version():
+        stored = table.read().where(table.in_partitions_of(offered))
+        new = new.join(stored.select(whole).distinct(), "event", "anti")
+    table.append(_table_rows(new.select("event.*"), origin))
+
+
+def _table_rows(events: DataFrame, origin: str) -> DataFrame:
+    lineage = {"origin": F.lit(origin)}
+    if origin != FROM_CSV:
+        lineage |= {name: F.lit(None).cast(kind) for name, kind in _LINE_FIELDS.items()}
+    return curated_rows(events.withColumns(lineage), "origin", *_LINE_FIELDS)

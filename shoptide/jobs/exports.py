@@ -1,18 +1,32 @@
-"""Extracts for a reporting tool to import: a star schema, and a sample of users."""
+"""The star schema that a reporting tool imports: a daily product fact with its two dimensions.
+
+The fact table is written last and decides which version is current, so an export that fails midway,
+or fails its check, leaves the previous one in place.
+"""
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.shop import FUNNEL_TYPES, event_count, revenue, type_counts
-from shoptide.functions.times import utc_date
-from shoptide.jobs.curate import curated_rows
-from shoptide.jobs.products import current_attributes, product_facts
+from shoptide.functions.times import Moment, utc_date
+from shoptide.jobs.curate import from_date_on
+from shoptide.jobs.products import current_attributes, merged_facts, product_facts, undated_facts
+from shoptide.schemas import ddl
 from shoptide.sources.versioned import VersionedTable
 from shoptide.sources.workspace import materialize
 
-_HASH_RANGE = 2**32
+FACT_FIELDS = {
+    "event_date": "date",
+    "product_id": "bigint",
+    "event_count": "bigint",
+    "views": "bigint",
+    "carts": "bigint",
+    "purchases": "bigint",
+    "revenue": "double",
+    "users": "bigint",
+}
 
 
 class ModelIntegrityError(ValueError):
@@ -25,6 +39,37 @@ class ReportingModel(NamedTuple):
     product_dimension: DataFrame
 
 
+def export_model(events: DataFrame, path: str) -> None:
+    """Build the model from valid events, check it, and replace the previous export."""
+    fact = materialize(daily_product_fact(events))
+    products = materialize(current_attributes(product_facts(events)))
+    version = _write_dimensions(ReportingModel(fact, date_dimension(fact), products), path)
+    _fact_table(events.sparkSession, path).replace(fact, version)
+
+
+def refresh_model(curated: DataFrame, path: str, from_date: Moment) -> None:
+    """Update the last export after a reload, reading only the curated dates from ``from_date`` on.
+
+    Products stay in their dimension, and keep each attribute that the new dates do not tell.
+    """
+    spark, events = curated.sparkSession, from_date_on(curated, from_date)
+    earlier = read_model(spark, path)
+    fact = materialize(daily_product_fact(events))
+    dates = date_dimension(fact).union(earlier.date_dimension).distinct()
+    known = merged_facts(undated_facts(earlier.product_dimension), product_facts(events))
+    products = materialize(current_attributes(known))
+    version = _write_dimensions(ReportingModel(fact, dates, products), path)
+    _fact_table(spark, path).replace_partitions(fact, version)
+
+
+def read_model(spark: SparkSession, path: str) -> ReportingModel:
+    """The three tables of the last complete export."""
+    fact = _fact_table(spark, path)
+    end = fact.next_version()
+    dimensions = (table.read(before=end) for table in _dimension_tables(spark, path))
+    return ReportingModel(fact.read(before=end).select(*FACT_FIELDS), *dimensions)
+
+
 def daily_product_fact(events: DataFrame) -> DataFrame:
     """Activity per UTC date and product. Events without a product form one group per date."""
     return events.groupBy(utc_date("event_ts").alias("event_date"), "product_id").agg(
@@ -37,7 +82,8 @@ def daily_product_fact(events: DataFrame) -> DataFrame:
 
 def date_dimension(fact: DataFrame) -> DataFrame:
     day = F.col("event_date")
-    return fact.select(day).distinct().select(
+    days = fact.select(day).distinct()
+    return days.select(
         day,
         F.year(day).alias("year"),
         F.quarter(day).alias("quarter"),
@@ -57,60 +103,21 @@ def check_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> None:
         raise ModelIntegrityError(f"{key} {broken[key]} has {broken.entries} dimension rows")
 
 
-def export_model(events: DataFrame, path: str) -> None:
-    """Build the star schema from valid events, check it, and replace the previous export.
-
-    The fact table is written last and decides which version is current, so an export that fails
-    midway, or fails its check, leaves the previous one in place.
-    """
-    spark = events.sparkSession
-    fact = materialize(daily_product_fact(events))
-    products = materialize(current_attributes(product_facts(events)))
-    model = ReportingModel(fact, date_dimension(fact), products)
+def _write_dimensions(model: ReportingModel, path: str) -> int:
+    """Check the dimensions, write them, and return the version that the fact table must take."""
+    fact, *dimensions = model
     check_dimension(fact, model.date_dimension, "event_date")
     check_dimension(fact, model.product_dimension, "product_id")
-
-    tables = _model_tables(spark, path)
+    tables = _dimension_tables(fact.sparkSession, path)
     version = max(table.next_version() for table in tables)
-    for table, rows in reversed(list(zip(tables, model, strict=True))):
+    for table, rows in zip(tables, dimensions, strict=True):
         table.replace(rows, version)
+    return version
 
 
-def read_model(spark: SparkSession, path: str) -> ReportingModel:
-    """The three tables of the last complete export."""
-    tables = _model_tables(spark, path)
-    end = tables[0].next_version()
-    return ReportingModel(*(table.read(before=end) for table in tables))
-
-
-def _model_tables(spark: SparkSession, path: str) -> list[VersionedTable]:
-    return [VersionedTable(spark, f"{path}/{name}") for name in ReportingModel._fields]
-
-
-def in_user_sample(fraction: float, seed: int = 0) -> Column:
-    """Whether the row's user is chosen. Only the id and the seed decide, so reruns agree."""
-    if not 0 <= fraction <= 1:
-        raise ValueError(f"fraction must lie between 0 and 1, not {fraction}")
-    draw = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(_HASH_RANGE))
-    return F.col("user_id").isNotNull() & (draw < fraction * _HASH_RANGE)
-
-
-def export_user_sample(
-    events: DataFrame, path: str, fraction: float = 0.1, seed: int = 0
-) -> DataFrame:
-    """Write all valid events of a sample of users, and return what was written for every user."""
-    sampled = in_user_sample(fraction, seed)
-    extract = VersionedTable(events.sparkSession, path)
-    extract.replace(curated_rows(events.where(sampled)))
-
-    seen = events.select("user_id", F.lit(False).alias("written")).dropna()
-    written = extract.read().select("user_id", F.lit(True).alias("written"))
-    return (
-        seen.union(written)
-        .groupBy("user_id")
-        .agg(
-            F.count_if(~F.col("written")).alias("event_count"),
-            sampled.alias("sampled"),
-            F.count_if("written").alias("written_events"),
-        )
-    )
+def _fact_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, f"{path}/daily_product_fact", ddl(FACT_FIELDS), "event_date")
+
+
+def _dimension_tables(spark: SparkSession, path: str) -> list[VersionedTable]:
+    return [VersionedTable(spark, f"{path}/{name}_dimension") for name in ("date", "product")]

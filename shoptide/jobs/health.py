@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.json_text import with_json_object
 from shoptide.functions.times import Moment, instant, seconds_between, shifted
 from shoptide.operators.joins import repeat_for_each, with_nearest_time
+from shoptide.operators.ordered import following, with_running
 from shoptide.sources import files
 from shoptide.sources.tables import TABLE_SCHEMAS, empty_table
 from shoptide.sources.workspace import materialize
@@ -99,6 +100,26 @@ def incidents(checks: DataFrame) -> DataFrame:
     )
 
 
+def silent_spells(
+    jobs: DataFrame, listing: DataFrame, as_of: Moment, stale_after: timedelta = STALE_AFTER
+) -> DataFrame:
+    """Each pause of over ``stale_after`` in a job's writes, also those that fell between polls.
+
+    A pause that lasts until ``as_of`` has no ``next_write``.
+    """
+    now = instant(as_of)
+    writes = listing.select("output_dir", F.col("modified_at").alias("last_write"))
+    times = writes.where(F.col("last_write") <= now).distinct()
+    until = F.coalesce("next_write", now)
+    return (
+        with_running(times, ["output_dir"], ["last_write"], next_write=following("last_write"))
+        .where(shifted("last_write", stale_after) < until)
+        .join(jobs, "output_dir")
+        .select("app_name", "last_write", "next_write")
+        .withColumn("minutes", seconds_between("last_write", until) / 60)
+    )
+
+
 def _age_minutes(now: Column) -> Column:
     return seconds_between("modified_at", now) / 60
 

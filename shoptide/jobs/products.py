@@ -1,6 +1,6 @@
 """The product table: what the events last said about each product."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.shop import usable_price
@@ -16,10 +16,7 @@ def product_facts(events: DataFrame) -> DataFrame:
     tables: a null or an older event never overwrites, and a tie goes to the greater value.
     """
     values = {name: F.col(name) for name in ATTRIBUTES} | {"price": usable_price()}
-    dated = (
-        F.max(F.when(value.isNotNull(), F.struct("event_ts", value.alias("value")))).alias(name)
-        for name, value in values.items()
-    )
+    dated = (F.max(_dated(value, F.col("event_ts"))).alias(name) for name, value in values.items())
     return (
         events.dropna(subset=["product_id"])
         .groupBy("product_id")
@@ -32,6 +29,26 @@ def current_attributes(facts: DataFrame) -> DataFrame:
     return facts.withColumns({name: F.col(name)["value"] for name in ATTRIBUTES})
 
 
+def undated_facts(products: DataFrame) -> DataFrame:
+    """Products with plain attribute values as facts, which any dated value supersedes."""
+    never = F.lit(None).cast("timestamp")
+    return products.withColumns({name: _dated(F.col(name), never) for name in ATTRIBUTES})
+
+
+def merged_facts(facts: DataFrame, others: DataFrame, *further: Column) -> DataFrame:
+    """What two tables of product facts say together, with ``further`` aggregates."""
+    return (
+        facts.unionByName(others)
+        .groupBy("product_id")
+        .agg(
+            *(F.max(name).alias(name) for name in ATTRIBUTES),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            *further,
+        )
+    )
+
+
 def upsert_products(events: DataFrame, table: VersionedTable) -> int:
     """Merge valid events into the stored product facts, and return the version written.
 
@@ -40,9 +57,10 @@ def upsert_products(events: DataFrame, table: VersionedTable) -> int:
     version = table.next_version()
     facts = product_facts(events).withColumn("added_in", F.lit(version).cast("bigint"))
     if version:
-        earliest = (F.min(name).alias(name) for name in ("first_seen", "added_in"))
-        latest = (F.max(name).alias(name) for name in (*ATTRIBUTES, "last_seen"))
-        merged = table.read().unionByName(facts).groupBy("product_id").agg(*earliest, *latest)
-        facts = merged.select(*facts.columns)
+        facts = merged_facts(table.read(), facts, F.min("added_in").alias("added_in"))
     table.replace(facts, version)
     return version
+
+
+def _dated(value: Column, time: Column) -> Column:
+    return F.when(value.isNotNull(), F.struct(time.alias("event_ts"), value.alias("value")))

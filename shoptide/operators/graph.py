@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.joins import Lookup
-from shoptide.sources.workspace import materialize
+from shoptide.sources.workspace import materialize, materialize_sorted
 
 _STEPS_PER_WRITE = 5
 
@@ -16,17 +16,19 @@ class Flow:
     """
 
     def __init__(self, links: DataFrame, base: DataFrame):
-        self._base = base
-        self._links = Lookup(materialize(links), ["source"], like=base)
+        # A node's base comes to it over a link of its own, so that a step scans only one table.
+        terms = links.select("source", "target", "share", F.lit(0.0).alias("base")).union(
+            base.select("node", "node", F.lit(0.0), "value")
+        )
+        self._terms = Lookup(materialize_sorted(terms, "target", "source"), ["source"], like=base)
 
     def advance(self, values: DataFrame, steps: int) -> DataFrame:
         """The ``(node, value)`` rows after some steps."""
         for step in range(1, steps + 1):
-            passed = self._links.join(values.withColumnRenamed("node", "source"))
             values = (
-                self._base.union(passed.select("target", F.col("share") * F.col("value")))
-                .groupBy("node")
-                .agg(F.sum("value").alias("value"))
+                self._terms.join(values.withColumnRenamed("node", "source"))
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("base") + F.col("share") * F.col("value")).alias("value"))
             )
             if step == steps or step % _STEPS_PER_WRITE == 0:
                 values = materialize(values)

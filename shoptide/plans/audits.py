@@ -33,6 +33,11 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_audit.audit_partitions(messages(spark, data_dir))
 
 
+def topic_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each arrival hour's events that retries and reruns had sent before."""
+    return topic_audit.resent_events(messages(spark, data_dir))
+
+
 def watermark_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events each candidate watermark delay would put at risk."""
     return topic_audit.lateness_profile(messages(spark, data_dir))

@@ -8,11 +8,14 @@ from shoptide.events.csv_records import read_csv_events
 from shoptide.events.messages import message_events
 from shoptide.functions.times import Moment
 from shoptide.jobs import curate, exports, products
+from shoptide.jobs.user_sample import export_user_sample
 from shoptide.plans.inputs import csv_exports, history, messages
 from shoptide.schemas import DETAIL_FIELDS
 from shoptide.sources.versioned import VersionedTable
 from shoptide.sources.workspace import work_folder
 
+FIRST_EXPORTED_DATE = "2024-03-30"
+
 
 def _curate_exports(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     curated, quarantine = work_folder(spark, "curated"), work_folder(spark, "quarantine")
@@ -23,7 +26,7 @@ def _curate_exports(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 def curate_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the CSV exports into a date-partitioned table and a quarantine, and read the table."""
     curated, _ = _curate_exports(spark, data_dir)
-    rows = curate.csv_curated_table(spark, curated).read()
+    rows = curate.curated_table(spark, curated).read()
     return rows.select("file_name", "line_no", *curate.CURATED_FIELDS)
 
 
@@ -33,10 +36,10 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curated_reload_dates(
-    spark: SparkSession, data_dir: str, from_date: Moment = "2024-03-30"
+    spark: SparkSession, data_dir: str, from_date: Moment = FIRST_EXPORTED_DATE
 ) -> DataFrame:
     """Curate the history, replace the recent dates that the CSV exports hold, and read it all."""
-    table = curate.curated_table(spark, work_folder(spark, "curated"), origin="string")
+    table = curate.curated_table(spark, work_folder(spark, "curated"))
     curate.load_history(history(spark, data_dir), table)
     curate.reload_dates(csv_exports(data_dir), table, from_date)
     return table.read().select("origin", "event_date", "event_ts", *DETAIL_FIELDS)
@@ -45,11 +48,10 @@ def curated_reload_dates(
 def curated_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the distinct history, merge in what only the topic has, and read it all."""
     table = curate.curated_table(spark, work_folder(spark, "curated"))
-    curate.merge_new_events(history(spark, data_dir), table)
-    live = message_events(messages(spark, data_dir), *DETAIL_FIELDS)
-    merge = curate.merge_new_events(live, table)
-    inserted = (F.col("version") == merge).alias("inserted")
-    return table.read_with_version().select(*curate.CURATED_FIELDS, inserted)
+    curate.merge_new_events(history(spark, data_dir), table, curate.FROM_HISTORY)
+    curate.merge_new_events(message_events(messages(spark, data_dir), *DETAIL_FIELDS), table)
+    inserted = (F.col("origin") == curate.FROM_TOPIC).alias("inserted")
+    return table.read().select(*curate.CURATED_FIELDS, inserted)
 
 
 def product_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,21 @@ def bi_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_model(spark, folder).daily_product_fact
 
 
+def batch_lane_end_to_end(
+    spark: SparkSession, data_dir: str, from_date: Moment = FIRST_EXPORTED_DATE
+) -> DataFrame:
+    """Curate and export the history, carry the CSV exports through both, and read the fact."""
+    table = curate.curated_table(spark, work_folder(spark, "curated"))
+    model = work_folder(spark, "model")
+    curate.load_history(history(spark, data_dir), table)
+    exports.export_model(table.read(), model)
+
+    curate.reload_dates(csv_exports(data_dir), table, from_date)
+    exports.refresh_model(table.read(), model, from_date)
+    return exports.read_model(spark, model).daily_product_fact
+
+
 def user_sample_extract(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """Export all events of a repeatable sample of users, and tell what was written per user."""
     folder = work_folder(spark, "sample")
-    return exports.export_user_sample(history(spark, data_dir), folder, fraction)
+    return export_user_sample(history(spark, data_dir), folder, fraction)

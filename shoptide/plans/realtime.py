@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.times import HOUR, Moment, instant, utc_date
+from shoptide.jobs.backfill import backfill_changelog
 from shoptide.jobs.dashboard import with_share
 from shoptide.jobs.ingest import ingest_csv
 from shoptide.plans.inputs import csv_exports, history, messages
 from shoptide.schemas import KPI_FIELDS
 from shoptide.sources.changelog import Changelog, as_kpi_lines, read_changelog, snapshot
 from shoptide.sources.endpoint import DryRunEndpoint
-from shoptide.sources.tables import TABLE_SCHEMAS, read_table, table_path
-from shoptide.sources.topic import FolderTopic, stream_parquet
+from shoptide.sources.tables import TABLE_SCHEMAS, read_table, stream_files, table_path
+from shoptide.sources.topic import FolderTopic
 from shoptide.sources.workspace import work_folder
 from shoptide.streaming import kpi_job, landing, live_views, upserts
 from shoptide.streaming.carts import CartOutcomes
@@ -26,7 +27,7 @@ from shoptide.streaming.visits import UserVisits
 
 def _recorded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "topic_messages")
-    return stream_parquet(spark, path, TABLE_SCHEMAS["topic_messages"])
+    return stream_files(spark, path, TABLE_SCHEMAS["topic_messages"])
 
 
 def _single_pass(spark: SparkSession) -> StreamRun:
@@ -104,6 +105,17 @@ def stream_from_latest(
     return as_kpi_lines(_logged_counts(spark, log))
 
 
+def stream_after_backfill(
+    spark: SparkSession, data_dir: str, cutover: Moment = "2024-03-29"
+) -> DataFrame:
+    """Backfill a changelog from the history, let the stream take over, and give its counts."""
+    topic = FolderTopic(spark, table_path(data_dir, "topic_messages"))
+    log = work_folder(spark, "changelog")
+    backfill_changelog(history(spark, data_dir), log, cutover)
+    _counting_job(topic, log, cutover=cutover)(_single_pass(spark)).awaitTermination()
+    return _logged_counts(spark, log)
+
+
 def stream_update_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every changelog line that the counting job writes when each arrival date is one batch."""
     log, batch_date = _count_by_arrival_date(spark, data_dir)
@@ -177,9 +189,8 @@ def realtime_lane_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changelog, out of order and across a restart, into a table of current counts."""
     replay = _shuffled(read_table(spark, data_dir, "kpi_changelog"), "line_no")
-    lines = stream_parquet(spark, f"{replay.topic.path}/*", TABLE_SCHEMAS["kpi_changelog"])
     table = upserts.serving_table(spark, f"{replay.folder}/serving")
-    _play_with_restart(replay, partial(upserts.start_snapshot_upsert, lines, table))
+    _play_with_restart(replay, partial(upserts.start_snapshot_upsert, replay.stream(), table))
     return table.read().select(*KPI_FIELDS, "line_no")
 
 
@@ -192,7 +203,7 @@ def stream_curate_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{replay.folder}/events"
     for batch in replay.batches:
         replay.release(batch)
-        replay.catch_up(partial(landing.start_event_landing, replay.messages(), path))
+        replay.catch_up(partial(landing.start_event_landing, replay.stream(), path))
     return landing.landed_events(spark, path)
 
 
@@ -250,5 +261,5 @@ def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live profile per user, from messages that come out of order and across a restart."""
     replay = _shuffled(messages(spark, data_dir), "partition_id", "msg_offset")
     profiles = live_views.UserProfiles(spark, f"{replay.folder}/profiles")
-    _play_with_restart(replay, partial(profiles.start, replay.messages()))
+    _play_with_restart(replay, partial(profiles.start, replay.stream()))
     return profiles.read()

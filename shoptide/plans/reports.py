@@ -94,6 +94,12 @@ def burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.bursting_users(history(spark, data_dir))
 
 
+def robot_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's count per event type comes from robot-like users."""
+    events = history(spark, data_dir)
+    return traffic.robot_share(events, traffic.bursting_users(events))
+
+
 def unified_lane_counts(
     spark: SparkSession, data_dir: str, cutover: Moment = HISTORY_END
 ) -> DataFrame:

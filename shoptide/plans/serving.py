@@ -15,6 +15,8 @@ from shoptide.sources.endpoint import DryRunEndpoint, push_counts
 from shoptide.sources.tables import read_table, table_path
 from shoptide.sources.workspace import materialize, work_folder
 
+LISTED_AT = "2024-04-02"
+
 
 def windowed_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the per-minute counts by type over the whole history, as changelog lines."""
@@ -79,12 +81,18 @@ def push_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return push_counts(current_counts(spark, data_dir), endpoint)
 
 
-def sink_freshness(spark: SparkSession, data_dir: str, as_of: Moment = "2024-04-02") -> DataFrame:
+def sink_freshness(spark: SparkSession, data_dir: str, as_of: Moment = LISTED_AT) -> DataFrame:
     """Whether each streaming job's output is missing, stale or healthy."""
     jobs, listing = (read_table(spark, data_dir, name) for name in ("monitored_jobs", "sink_files"))
     return health.output_freshness(jobs, listing, as_of)
 
 
+def sink_silent_spells(spark: SparkSession, data_dir: str, as_of: Moment = LISTED_AT) -> DataFrame:
+    """Every pause of over ten minutes in each streaming job's writes."""
+    jobs, listing = (read_table(spark, data_dir, name) for name in ("monitored_jobs", "sink_files"))
+    return health.silent_spells(jobs, listing, as_of)
+
+
 def health_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of every streaming job at every poll of the cluster."""
     names = ("master_polls", "monitored_jobs", "sink_files")

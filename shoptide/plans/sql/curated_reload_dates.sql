@@ -1,8 +1,3 @@
-WITH reloaded AS (
-  SELECT 'csv' AS origin, * FROM valid_csv_records WHERE event_date >= DATE '2024-03-30'
-), kept AS (
-  SELECT 'history' AS origin, * FROM valid_history ANTI JOIN reloaded USING (event_date)
-)
 SELECT origin, event_date, event_ts, event_type, product_id, category_id, category_code, brand,
        if(isnan(price), NULL, price) AS price, user_id, user_session
-FROM (SELECT * FROM reloaded UNION ALL BY NAME SELECT * FROM kept)
+FROM reloaded_history

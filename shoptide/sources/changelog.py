@@ -14,6 +14,7 @@ from shoptide.operators.ordered import rows_at
 from shoptide.operators.ranking import latest_per_key
 from shoptide.schemas import KPI_FIELDS, ddl
 from shoptide.sources import files
+from shoptide.sources.tables import stream_files
 from shoptide.sources.text_lines import read_lines, with_position
 from shoptide.sources.versioned import VersionedTable
 
@@ -42,6 +43,17 @@ class Changelog:
             F.coalesce("in_base", F.lit(False)).alias("in_base"),
         )
 
+    def stream(self) -> DataFrame:
+        """``line_no`` and the four fields, as they are appended.
+
+        A redone batch or a compaction delivers lines again, unchanged.
+        """
+        table = self.table
+        files.make_folder(table.spark, table.root)
+        schema = f"{table.schema}, version bigint, write string"
+        lines = stream_files(table.spark, table.root, schema, table.file_format)
+        return lines.select(F.coalesce("line_no", "version").alias("line_no"), *KPI_FIELDS)
+
     def compact(self, tail_one_in: int = 10) -> None:
         """Fold the older lines, so that readers stop scanning every revision.
 

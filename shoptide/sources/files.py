@@ -1,6 +1,7 @@
 """Folder operations on any file system that Spark can reach."""
 
 from collections.abc import Callable
+from contextlib import closing
 from functools import cache, partial
 from uuid import uuid4
 
@@ -52,8 +53,10 @@ def folder_numbers(spark: SparkSession, parent: str, name: str) -> list[int]:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Make the folder, unless something is at that path already."""
     system, location = _resolve(spark, path)
-    system.mkdirs(location)
+    if not system.exists(location):
+        system.mkdirs(location)
 
 
 class TemporaryFolder:
@@ -78,21 +81,26 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-def remembered_number(spark: SparkSession, path: str, decide: Callable[[], int]) -> int:
-    """The number saved at ``path``. The first call takes it from ``decide`` and saves it."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     system, location = _resolve(spark, path)
-    if system.exists(location):
-        saved = system.open(location)
-        try:
-            return int(bytes(saved.readAllBytes()))
-        finally:
-            saved.close()
-
-    number, draft = decide(), f"{path}.{uuid4().hex}"
-    output = system.create(_resolve(spark, draft)[1], False)
-    try:
-        output.writeBytes(str(number))
-    finally:
-        output.close()
+    with closing(system.open(location)) as saved:
+        return bytes(saved.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    draft = f"{path}.{uuid4().hex}"
+    system, location = _resolve(spark, draft)
+    with closing(system.create(location, False)) as output:
+        output.write(text.encode())
     rename(spark, draft, path)
+
+
+def remembered_number(spark: SparkSession, path: str, decide: Callable[[], int]) -> int:
+    """The number saved at ``path``. The first call takes it from ``decide`` and saves it."""
+    if exists(spark, path):
+        return int(read_text(spark, path))
+    number = decide()
+    write_text(spark, path, str(number))
     return number

@@ -34,6 +34,16 @@ def read_parquet(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
     return spark.read.schema(ddl(fields)).parquet(path).select(*fields)
 
 
+def stream_files(
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+) -> DataFrame:
+    """A stream over a file or a folder. The schema must end with the folder's partition columns."""
+    if files.is_file(spark, path):
+        # Spark streams a single file only if it is given as a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.load(path, file_format, schema, maxFileAge="36500d")
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table with the given columns and no rows."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

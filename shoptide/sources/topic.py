@@ -1,19 +1,26 @@
 """The event topic: a Kafka topic, or a folder of Parquet files that behaves like one."""
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Literal, Protocol, get_args
+from urllib.parse import parse_qsl, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.schemas import MESSAGE_FIELDS, ddl
+from shoptide.session import task_count
 from shoptide.sources import files
-from shoptide.sources.tables import read_parquet
+from shoptide.sources.tables import read_parquet, stream_files
+from shoptide.sources.workspace import materialize
 
 Starting = Literal["latest", "earliest"]
 
 _KAFKA_SCHEME = "kafka://"
+_LAST_POSITION = 2**63 - 1
 
 
 class Topic(Protocol):
@@ -35,13 +42,14 @@ class Topic(Protocol):
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or the folder at any other path."""
+    """The topic at ``kafka://host:port[,host:port]/name[?option=value&...]``, or else a folder."""
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    _, servers, path, options, _ = urlsplit(address)
+    name = path.removeprefix("/")
     if not servers or not name:
-        raise ValueError(f"Expected {_KAFKA_SCHEME}host:port/name, got {address}")
-    return KafkaTopic(spark, servers, name)
+        raise ValueError(f"Expected {_KAFKA_SCHEME}host:port/name, got {servers}{path}")
+    return KafkaTopic(spark, servers, name, dict(parse_qsl(options)))
 
 
 def _check_starting(starting: str) -> None:
@@ -90,14 +98,13 @@ class FolderTopic:
 
     def stream(self, starting: Starting, checkpoint: str) -> DataFrame:
         _check_starting(starting)
-        if not files.exists(self.spark, self.path):
-            files.make_folder(self.spark, self.path)
+        files.make_folder(self.spark, self.path)
         first_append = files.remembered_number(
             self.spark,
             f"{checkpoint}/first_append",
             self._next_append if starting == "latest" else lambda: -1,
         )
-        messages = stream_parquet(self.spark, self.path, f"{ddl(MESSAGE_FIELDS)}, append bigint")
+        messages = stream_files(self.spark, self.path, f"{ddl(MESSAGE_FIELDS)}, append bigint")
         return messages.where(F.coalesce("append", F.lit(-1)) >= first_append).drop("append")
 
     def _appends(self) -> list[int]:
@@ -114,26 +121,25 @@ class FolderTopic:
         return 0
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stream over a Parquet folder, or over a single file, which Spark only takes as a glob."""
-    if files.is_file(spark, path):
-        path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(path)
-
-
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Spark's Kafka connector must be on the class path."""
+    """A Kafka topic. Spark's Kafka connector must be on the class path.
+
+    ``options`` go to the connector as they are, such as ``maxOffsetsPerTrigger`` or
+    ``kafka.security.protocol``.
+    """
 
     spark: SparkSession
     servers: str
     name: str
-    linger_ms: int = 5
-    max_offsets_per_trigger: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+    rows_per_wave: int = 50_000_000
 
     def publish(self, messages: DataFrame) -> None:
-        options = {"topic": self.name, "kafka.linger.ms": self.linger_ms, **self._connection()}
-        to_kafka_records(messages).write.format("kafka").options(**options).save()
+        """Delivery is at least once: a task that is lost midway sends its messages again."""
+        options = {"topic": self.name, "kafka.linger.ms": "5", **self._connection()}
+        for wave in in_waves(messages, self.rows_per_wave):
+            to_kafka_records(wave).write.format("kafka").options(**options).save()
 
     def read(self) -> DataFrame:
         reader = self.spark.read.format("kafka").options(**self.source_options("earliest"))
@@ -145,13 +151,31 @@ class KafkaTopic:
 
     def source_options(self, starting: Starting) -> dict[str, str]:
         _check_starting(starting)
-        options = {"subscribe": self.name, "startingOffsets": starting, **self._connection()}
-        if self.max_offsets_per_trigger:
-            options["maxOffsetsPerTrigger"] = str(self.max_offsets_per_trigger)
-        return options
+        return {
+            "subscribe": self.name,
+            "startingOffsets": starting,
+            # Tasks get even ranges of offsets. By default, a hot partition would be one task.
+            "minPartitions": str(task_count(self.spark)),
+            **self._connection(),
+        }
 
     def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers}
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
+
+
+def in_waves(messages: DataFrame, size: int) -> Iterator[DataFrame]:
+    """The messages in consecutive ranges of ``position``, each of about ``size`` rows.
+
+    A key cannot be split over tasks that send at the same time, so it is split over time instead.
+    That bounds what one task holds of a hot key, and what it sends again if it is lost.
+    """
+    messages, position = materialize(messages), F.col("position")
+    waves = math.ceil(messages.count() / size)
+    if waves:
+        shares = [(wave + 1) / waves for wave in range(waves)]
+        (ends,) = messages.agg(F.percentile_approx(position, shares, 100 * waves)).first()
+        for after, last in pairwise([-1, *ends[:-1], _LAST_POSITION]):
+            yield messages.where((position > after) & (position <= last))
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

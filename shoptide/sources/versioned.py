@@ -1,18 +1,20 @@
 """Output folders that change all at once and are never overwritten.
 
-Every write goes to a new folder, ``<root>/version=<n>/write=<mode>-<id>/``, and counts only once
-Spark has put its ``_SUCCESS`` marker there. Readers therefore never see half of a write, a failed
-job leaves the table as it was, and a job may read the table that it is replacing. This needs no
-atomic rename, so it holds on object stores too. A table has one writer at a time.
+Spark's overwrite mode deletes the old files first, so a reader can find the table empty or half
+written, and a failed job loses it. Here every write is a plain Spark write to a new folder,
+``<root>/version=<n>/write=<mode>-<id>/``, and counts only once Spark has put its ``_SUCCESS``
+marker there. A job may therefore also read the table that it is replacing. No folder is renamed, so
+this holds on object stores too. A table has one writer at a time.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from posixpath import basename, dirname
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,10 @@ from shoptide.sources.tables import empty_table
 _MODES = _APPEND, _REPLACE_PARTITIONS, _REPLACE = "append", "partitions", "whole"
 _MARKER = re.compile(r"(?P<folder>.*/write=(?P<mode>\w+)-\w+)/_SUCCESS")
 
+# A write that replaces partitions lists the folders that were current before it, so that a reader
+# need not go through all earlier versions.
+_EARLIER_FOLDERS = "_earlier_folders"
+
 
 class _Write(NamedTuple):
     version: int
@@ -73,6 +79,14 @@ class VersionedTable:
         numbered = rows.withColumn("_version", F.col("version").cast("bigint"))
         return numbered.drop("version", "write").withColumnRenamed("_version", "version")
 
+    def in_partitions_of(self, rows: DataFrame) -> Column:
+        """A filter for the partitions that ``rows`` has rows for, so that a scan skips all others.
+
+        Their names are fetched now. There is one per folder, as in any listing of the table.
+        """
+        names = [name for (name,) in rows.select(self.partition_by).distinct().collect()]
+        return F.col(self.partition_by).isin(names)
+
     def next_version(self) -> int:
         """The version after the last complete one."""
         return next((write.version + 1 for write in self._newest_first()), 0)
@@ -81,29 +95,50 @@ class VersionedTable:
         return bool(self._complete_writes(version))
 
     def current_folders(self, before: int | None = None) -> list[str]:
-        """The folders that hold the current rows. All others may be expired."""
+        """The folders that hold the current rows, for tools that read the files themselves."""
         current: list[str] = []
-        replaced: set[str] = set()
-        for write in self._newest_first(before):
-            leaves = {path.rpartition("/")[2]: path for path in self._leaf_folders(write)}
-            current += [path for name, path in leaves.items() if name not in replaced]
-            if write.mode == _REPLACE:
-                break
+        for write in self._back_to_last_replacement(before):
+            own = self._leaf_folders(write)
+            current += own
             if write.mode == _REPLACE_PARTITIONS:
-                replaced |= leaves.keys()
+                replaced = set(map(basename, own))
+                current += [f for f in self._earlier_folders(write) if basename(f) not in replaced]
         return sorted(current)
 
+    def superseded_folders(self) -> list[str]:
+        """The complete writes that a reader starting now does not need, for a retention policy."""
+        # Listed first, so that a write that completes meanwhile is not taken for an old one.
+        complete = {write.folder for write in self._newest_first()}
+        needed = {write.folder for write in self._back_to_last_replacement()}
+        return sorted(complete - needed - set(map(dirname, self.current_folders())))
+
     def _newest_first(self, before: int | None = None) -> Iterator[_Write]:
         """The complete writes. A version's folder is only opened when its turn comes."""
         for version in reversed(files.folder_numbers(self.spark, self.root, "version")):
             if before is None or version < before:
                 yield from reversed(self._complete_writes(version))
 
+    def _back_to_last_replacement(self, before: int | None = None) -> Iterator[_Write]:
+        for write in self._newest_first(before):
+            yield write
+            if write.mode != _APPEND:
+                return
+
     def _leaf_folders(self, write: _Write) -> list[str]:
         if not self.partition_by:
             return [write.folder]
         return files.matching(self.spark, f"{write.folder}/{self.partition_by}=*")
 
+    def _list_earlier_folders(self, write: _Write) -> None:
+        """Names are relative to the root (version, write, partition), so the table can be moved."""
+        earlier = self.current_folders(before=write.version + 1)
+        names = ("/".join(folder.split("/")[-3:]) for folder in earlier)
+        files.write_text(self.spark, f"{write.folder}/{_EARLIER_FOLDERS}", "\n".join(names))
+
+    def _earlier_folders(self, write: _Write) -> list[str]:
+        listed = files.read_text(self.spark, f"{write.folder}/{_EARLIER_FOLDERS}")
+        return [f"{dirname(dirname(write.folder))}/{name}" for name in listed.splitlines()]
+
     def _complete_writes(self, version: int, mode: str = "*") -> list[_Write]:
         pattern = f"{self.root}/version={version}/write={mode}-*/_SUCCESS"
         found = map(_MARKER.fullmatch, files.matching(self.spark, pattern))
@@ -115,9 +150,11 @@ class VersionedTable:
             version = self.next_version()
         elif self._complete_writes(version, mode):
             return
+        folder = f"{self.root}/version={version}/write={mode}-{uuid4().hex}"
+        if mode == _REPLACE_PARTITIONS:
+            self._list_earlier_folders(_Write(version, mode, folder))
         if self.partition_by:
             # Rebalancing merges small partitions into one task and splits large ones over many.
             rows = rows.hint("rebalance", self.partition_by)
-        folder = f"{self.root}/version={version}/write={mode}-{uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, self.file_format, partitionBy=self.partition_by)
+        writer.save(folder, self.file_format, "append", self.partition_by)

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptide.session import task_count
 from shoptide.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -53,3 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{work_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_sorted(rows: DataFrame, *order: str) -> DataFrame:
+    """Like ``materialize``, in even sorted ranges, for rows that a loop groups again and again.
+
+    Grouping by the first column is then nearly finished before each shuffle. Further columns let a
+    large group span several ranges.
+    """
+    ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
+    return materialize(ranges.sortWithinPartitions(*order))

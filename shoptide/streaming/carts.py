@@ -39,8 +39,7 @@ class CartOutcomes:
 
     @property
     def _outcomes(self) -> KeyedTable:
-        stored = VersionedTable(self.spark, f"{self.path}/outcomes", ddl(_OUTCOME))
-        return KeyedTable(stored, _PLACE)
+        return KeyedTable(self.spark, f"{self.path}/outcomes", ddl(_OUTCOME), _PLACE, "carted_at")
 
     @property
     def _held(self) -> VersionedTable:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.events.counts import ALLOWED_LATENESS, WINDOW_SIZE, count_by_window
 from shoptide.events.messages import message_events, without_wrong_clocks
+from shoptide.functions.times import Moment, window_boundary
 from shoptide.sources.changelog import KPI_KEY, Changelog
 from shoptide.sources.endpoint import RECEIPT_SCHEMA, Endpoint, push_counts
 from shoptide.sources.topic import Starting, Topic
@@ -25,6 +26,7 @@ def start_kpi_stream(
     window: timedelta = WINDOW_SIZE,
     lateness: timedelta = ALLOWED_LATENESS,
     max_clock_lead: timedelta | None = None,
+    cutover: Moment | None = None,
 ) -> StreamingQuery:
     """Count the topic's valid events per window and type.
 
@@ -34,6 +36,7 @@ def start_kpi_stream(
 
     One event dated years ahead moves the watermark there, and makes all later ones late. Setting
     ``max_clock_lead`` guards against that, by ignoring events dated so far after their arrival.
+    Given a ``cutover``, earlier events are left to the backfill that the changelog starts with.
     """
     changelog = Changelog(run.spark, changelog_path)
     receipts = push_receipts(run.spark, changelog_path)
@@ -46,6 +49,8 @@ def start_kpi_stream(
     events = message_events(topic.stream(starting, run.checkpoint))
     if max_clock_lead is not None:
         events = without_wrong_clocks(events, max_clock_lead)
+    if cutover is not None:
+        events = events.where(F.col("event_ts") >= window_boundary(cutover, window))
     counts = count_by_window(events, window, lateness)
     return run.start_versioned(counts, changelog.table, deliver, small_state(run.spark))
 

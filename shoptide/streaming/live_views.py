@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptide.events.cleaning import event_digest
 from shoptide.events.counts import (
     ALLOWED_LATENESS,
     WINDOW_SIZE,
@@ -33,7 +34,6 @@ from shoptide.functions.times import HOUR, MINUTE, interval_text, shifted
 from shoptide.operators.joins import lookup
 from shoptide.operators.ranking import top_per_group
 from shoptide.schemas import DETAIL_FIELDS
-from shoptide.sources.versioned import VersionedTable
 from shoptide.sources.workspace import materialize
 from shoptide.streaming.runtime import NO_EMPTY_BATCHES, StreamRun, large_state, small_state
 from shoptide.streaming.upserts import KeyedTable
@@ -41,7 +41,11 @@ from shoptide.streaming.upserts import KeyedTable
 
 @dataclass(frozen=True)
 class LiveView(ABC):
-    """A streaming aggregate whose changed rows are upserted at ``path`` after each batch."""
+    """A streaming aggregate whose changed rows are upserted at ``path`` after each batch.
+
+    A view names the ``SCHEMA`` and ``KEYS`` of its stored rows, the key that holds their ``TIME``,
+    and whether its state grows with the audience.
+    """
 
     spark: SparkSession
     path: str
@@ -49,6 +53,7 @@ class LiveView(ABC):
 
     SCHEMA: ClassVar[str]
     KEYS: ClassVar[tuple[str, ...]]
+    TIME: ClassVar[str | None] = "window_start"
     STATE_GROWS: ClassVar[bool] = True
 
     @abstractmethod
@@ -57,12 +62,12 @@ class LiveView(ABC):
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(VersionedTable(self.spark, self.path, self.SCHEMA), self.KEYS)
+        return KeyedTable(self.spark, self.path, self.SCHEMA, self.KEYS, self.TIME)
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         settings = large_state(self.spark) if self.STATE_GROWS else small_state(self.spark)
         rows = self.aggregate(messages).drop("window")
-        return run.start_versioned(rows, self.table.stored, self.store, settings | NO_EMPTY_BATCHES)
+        return run.start_versioned(rows, self.table.recent, self.store, settings | NO_EMPTY_BATCHES)
 
     def store(self, changed: DataFrame, version: int) -> None:
         self.table.upsert(changed, version)
@@ -92,7 +97,7 @@ class DedupedCounts(LiveView):
         salt = F.pmod(F.hash("partition_id", "msg_offset"), F.lit(self.salts))
         distinct = (
             with_watermarked_window(events, WINDOW_SIZE, self.lateness)
-            .select(*keys, _event_digest().alias("digest"), salt.alias("salt"))
+            .select(*keys, event_digest().alias("digest"), salt.alias("salt"))
             .distinct()
             .drop("salt")
             .distinct()
@@ -100,12 +105,6 @@ class DedupedCounts(LiveView):
         return window_counts(distinct.groupBy(*keys), WINDOW_SIZE)
 
 
-def _event_digest() -> Column:
-    # Adding 0.0 turns -0.0, which is equal to it but spelled differently, into 0.0.
-    details = (F.col(name) + 0.0 if name == "price" else F.col(name) for name in DETAIL_FIELDS)
-    return F.unhex(F.sha2(F.to_json(F.struct(F.unix_micros("event_ts"), *details)), 256))
-
-
 @dataclass(frozen=True)
 class SlidingRevenue(LiveView):
     """Views, purchases and revenue in windows of ``length`` that start at every ``step``.
@@ -151,6 +150,7 @@ class HourlyVisitors(LiveView):
 
     SCHEMA = "hour_start timestamp, event_count bigint, approx_users bigint, approx_sessions bigint"
     KEYS = ("hour_start",)
+    TIME = "hour_start"
     STATE_GROWS = False
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
@@ -171,6 +171,7 @@ class TrendingProducts(LiveView):
 
     SCHEMA = "hour_start timestamp, product_id bigint, views bigint"
     KEYS = ("hour_start", "product_id")
+    TIME = "hour_start"
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
         events = message_events(messages, "product_id")
@@ -248,6 +249,7 @@ class UserProfiles(LiveView):
         "purchases bigint, revenue double, last_viewed_product bigint"
     )
     KEYS = ("user_id",)
+    TIME = None
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
         events = message_events(messages, "user_id", "product_id", "price")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.session import temporary_settings
 from shoptide.sources import files
+from shoptide.sources.tables import stream_files
 from shoptide.sources.topic import FolderTopic
 from shoptide.sources.workspace import work_folder
 from shoptide.streaming.runtime import NO_EMPTY_BATCHES, StreamRun
@@ -27,7 +28,7 @@ class Replay:
     """
 
     def __init__(self, recording: DataFrame, batch: Column):
-        self._spark = recording.sparkSession
+        self._spark, self._schema = recording.sparkSession, recording.schema.toDDL()
         self.folder = work_folder(self._spark, "replay")
         self.topic = FolderTopic(self._spark, f"{self.folder}/topic")
         self._waiting, self._checkpoint = f"{self.folder}/waiting", f"{self.folder}/checkpoint"
@@ -40,9 +41,10 @@ class Replay:
         if batch in self.batches:
             self.topic.append_folder(f"{self._waiting}/batch={batch}")
 
-    def messages(self) -> DataFrame:
-        """All released messages, as a stream."""
-        return self.topic.stream("earliest", self._checkpoint)
+    def stream(self) -> DataFrame:
+        """All released rows, as a stream with the recording's columns."""
+        schema = f"{self._schema}, append bigint"
+        return stream_files(self._spark, self.topic.path, schema).drop("append")
 
     def stream_run(self, every: timedelta | None) -> StreamRun:
         """A run on the replay's own checkpoint, which continues any earlier run."""

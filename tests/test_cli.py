@@ -13,6 +13,7 @@ from shoptide import cli
 from shoptide.jobs import exports, health
 from shoptide.sources.versioned import VersionedTable
 from shoptide.streaming import landing
+from shoptide.streaming.upserts import serving_table
 from tests.support import frame, rows, write_csv
 
 LINES = (
@@ -40,6 +41,10 @@ def raw(tmp_path):
     return write_csv(tmp_path / "raw" / "events.csv", *LINES)
 
 
+def from_the_start(folder):
+    return "--checkpoint", folder / "progress", "--starting", "earliest"
+
+
 def test_the_real_time_lane(spark, run, raw, tmp_path):
     topic, log, panels = tmp_path / "topic", tmp_path / "log", tmp_path / "panels"
     count = ("count", topic, log, "--checkpoint", tmp_path / "progress", "--once")
@@ -54,6 +59,33 @@ def test_the_real_time_lane(spark, run, raw, tmp_path):
     assert rows(tiles) == [("cart", "Cart", 1), ("view", "View", 2)]
 
 
+def test_a_stream_takes_over_from_a_backfill_and_is_served(spark, run, raw, tmp_path):
+    topic, log, served = tmp_path / "topic", tmp_path / "log", tmp_path / "served"
+    upsert = ("upsert", log, served, "--checkpoint", tmp_path / "upserted", "--once")
+    cutover = ("--cutover", "2024-03-01T10:01")
+
+    run(*upsert)
+    run("curate", raw, tmp_path / "curated")
+    run("backfill", tmp_path / "curated", log, *cutover)
+    run(*upsert)
+    run("ingest", write_csv(tmp_path / "live.csv", LINES[0], LINES[2], LINES[2]), topic)
+    run("count", topic, log, *from_the_start(tmp_path), "--once", *cutover)
+    run("compact", log)
+    run(*upsert)
+
+    counts = serving_table(spark, str(served)).read().select("event_type", "event_count")
+    assert rows(counts) == [("cart", 2), ("view", 2)]
+    assert run("push", log, "https://reports.invalid", "--dry-run") == "requests=1 failed=0\n"
+    assert run("superseded", log).count("write=append") == 2
+
+
+def test_a_live_view_is_tracked_and_read(run, raw, tmp_path):
+    topic, table, view = tmp_path / "topic", tmp_path / "table", ("--view", "user-visits")
+    run("ingest", raw, topic)
+    run("track", topic, table, *view, *from_the_start(tmp_path), "--once")
+    assert run("read", table, *view).count("2024-03-01") == 4
+
+
 def test_an_always_on_stream_stops_when_asked_to_terminate(spark, run, raw, tmp_path):
     topic, letters, progress = tmp_path / "topic", tmp_path / "letters", tmp_path / "progress"
     run("ingest", raw, topic)
@@ -65,16 +97,39 @@ def test_an_always_on_stream_stops_when_asked_to_terminate(spark, run, raw, tmp_
         os.kill(os.getpid(), signal.SIGTERM)
 
     threading.Thread(target=terminate_after_first_batch, daemon=True).start()
-    run("land", topic, letters, "--checkpoint", progress, "--starting", "earliest", "--dead-letters")
+    run("land", topic, letters, *from_the_start(tmp_path), "--dead-letters")
     assert spark.streams.active == []
-    assert rows(landing.landed_dead_letters(spark, str(letters)).select("reason")) == [("bad_time",)]
+    kept = landing.landed_dead_letters(spark, str(letters))
+    assert rows(kept.select("reason")) == [("bad_time",)]
 
 
 def test_the_batch_lane(spark, run, raw, tmp_path):
-    assert "bad_time" in run("curate", raw, tmp_path / "curated")
-    run("export", tmp_path / "curated", tmp_path / "model")
-    fact = exports.read_model(spark, str(tmp_path / "model")).daily_product_fact
-    assert rows(fact.select("product_id", "views", "users")) == [(11, 2, 2), (12, 0, 1)]
+    curated, model = tmp_path / "curated", tmp_path / "model"
+
+    def fact():
+        read = exports.read_model(spark, str(model)).daily_product_fact
+        return rows(read.select("product_id", "views", "users"))
+
+    assert "bad_time" in run("curate", raw, curated)
+    run("export", curated, model)
+    assert fact() == [(11, 2, 2), (12, 0, 1)]
+
+    next_day = ("--from-date", "2024-03-02")
+    run("reload", write_csv(tmp_path / "next.csv", "2024-03-02,view,13,,,,,9"), curated, *next_day)
+    run("ingest", write_csv(tmp_path / "live.csv", LINES[0], "2024-03-02,view,14"), tmp_path / "t")
+    run("merge", tmp_path / "t", curated)
+    run("export", curated, model, *next_day)
+    assert fact() == [(11, 2, 2), (12, 0, 1), (13, 1, 1), (14, 1, 0)]
+
+    run("products", curated, tmp_path / "products", *next_day)
+    assert VersionedTable(spark, str(tmp_path / "products")).read().count() == 2
+    run("sample", curated, tmp_path / "sample", "--fraction", 1)
+    assert VersionedTable(spark, str(tmp_path / "sample")).read().count() == 4
+
+
+def test_nothing_is_exported_from_a_mistyped_path(run, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        run("export", tmp_path / "nowhere", tmp_path / "model")
 
 
 def test_stale_output_is_a_warning_and_a_stopped_job_an_error(run, raw, tmp_path, monkeypatch):

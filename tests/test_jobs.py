@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptide.jobs import curate, dashboard, exports, health, products
+from shoptide.jobs.backfill import backfill_changelog
 from shoptide.jobs.ingest import ingest_csv
+from shoptide.jobs.user_sample import in_user_sample
 from shoptide.plans import curation, ingestion, serving
 from shoptide.schemas import EVENT_FIELDS
 from shoptide.sources.topic import FolderTopic
@@ -67,7 +69,7 @@ class TestCuration:
         curated, quarantine = str(tmp_path / "curated"), str(tmp_path / "quarantine")
         for _ in range(2):
             curate.curate_csv(spark, raw, curated, quarantine)
-            table = curate.csv_curated_table(spark, curated)
+            table = curate.curated_table(spark, curated)
             assert rows(table.read().select("line_no", "event_ts")) == [(1, at("2024-03-02 00:30"))]
             assert rows(curate.quarantine_table(spark, quarantine).read().drop("file_name")) == [
                 (2, lines[1], "no_type"),
@@ -77,7 +79,7 @@ class TestCuration:
         assert [os.path.basename(f) for f in table.current_folders()] == ["event_date=2024-03-02"]
 
     def test_a_reload_leaves_the_files_of_other_dates_alone(self, spark, tmp_path):
-        table = curate.curated_table(spark, str(tmp_path / "curated"), origin="string")
+        table = curate.curated_table(spark, str(tmp_path / "curated"))
         days = ["2024-03-01", "2024-03-02", "2024-03-03"]
         curate.load_history(history_of(spark, [event(day) for day in days]), table)
         before = table.current_folders()
@@ -119,6 +121,35 @@ class TestExports:
         assert rows(dates.select("month", "iso_weekday", "is_weekend")) == [(3, 5, False)]
         assert product_rows.isEmpty()
 
+    def test_a_refresh_reads_and_replaces_only_the_recent_dates(self, spark, tmp_path):
+        def curated(*events):
+            return curate.curated_rows(history_of(spark, list(events)))
+
+        first, second = "2024-03-01", "2024-03-02"
+        known = event(first, product_id=1, brand="acme"), event(second, product_id=1, price=9.0)
+        exports.export_model(curated(*known), str(tmp_path))
+        reloaded = event(second, "cart", product_id=1, price=5.0), event(second, product_id=2)
+        unread = event(first, product_id=3)
+        exports.refresh_model(curated(unread, *reloaded), str(tmp_path), from_date=second)
+
+        fact, dates, product_rows = exports.read_model(spark, str(tmp_path))
+        assert rows(fact.select(F.day("event_date"), "product_id", "views", "carts")) == [
+            (1, 1, 1, 0),
+            (2, 1, 0, 1),
+            (2, 2, 1, 0),
+        ]
+        assert dates.count() == 2
+        attributes = product_rows.select("product_id", "brand", "price")
+        assert rows(attributes) == [(1, "acme", 5.0), (2, None, None)]
+
+    def test_an_export_that_stops_before_its_fact_is_not_read(self, spark, tmp_path):
+        for product in (1, 2):
+            events = history_of(spark, [event("10:00", product_id=product)])
+            exports.export_model(events, str(tmp_path))
+        next(tmp_path.glob("daily_product_fact/version=1/*/_SUCCESS")).unlink()
+        fact, _, product_rows = exports.read_model(spark, str(tmp_path))
+        assert rows(fact.select("product_id")) == rows(product_rows.select("product_id")) == [(1,)]
+
     @pytest.mark.parametrize("listed", [[1], [1, 2, 2]])
     def test_a_dimension_must_hold_each_key_once(self, spark, listed):
         fact = frame(spark, "id int", [(1,), (2,), (None,)])
@@ -135,7 +166,19 @@ class TestExports:
         assert abs(len(chosen) - 0.1 * len(users)) <= 1.5 * math.sqrt(len(users)) + 1
 
         ids_alone = frame(spark, "user_id bigint", [row[:1] for row in reversed(users)])
-        assert {user for (user,) in rows(ids_alone.where(exports.in_user_sample(0.1)))} == chosen
+        assert {user for (user,) in rows(ids_alone.where(in_user_sample(0.1)))} == chosen
+
+
+class TestBackfill:
+    def test_it_must_come_before_any_other_line(self, spark, tmp_path):
+        events = history_of(spark, [event("09:00")])
+        backfill_changelog(events, str(tmp_path), at("10:00"))
+        with pytest.raises(ValueError, match="must come first"):
+            backfill_changelog(events, str(tmp_path), at("10:00"))
+
+    def test_its_cutover_must_not_split_a_window(self, spark, tmp_path):
+        with pytest.raises(ValueError, match="inside a window"):
+            backfill_changelog(history_of(spark, []), str(tmp_path), at("10:00:30"))
 
 
 class TestDashboard:

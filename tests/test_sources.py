@@ -1,7 +1,8 @@
 """Files, tables, topics and endpoints. The addresses and torn lines here are made up."""
 
 import json
-from dataclasses import dataclass
+import shutil
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -84,8 +85,12 @@ class TestVersionedTable:
         next(Path(table.root).glob("version=1/*/_SUCCESS")).unlink()
         assert rows(table.read()) == [(0,)]
 
-    def test_only_the_delivered_partitions_are_replaced(self, spark, tmp_path):
-        table = VersionedTable(spark, str(tmp_path), "id int, day date", partition_by="day")
+
+class TestPartitionedTable:
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        """Four versions, of which the second is wholly superseded."""
+        table = VersionedTable(spark, str(tmp_path / "table"), "id int, day date", "day")
 
         def days(*records):
             written = frame(spark, "id int, day string", list(records))
@@ -93,7 +98,23 @@ class TestVersionedTable:
 
         table.replace(days((1, "2024-03-01"), (2, "2024-03-02")))
         table.replace_partitions(days((3, "2024-03-02")))
-        assert rows(table.read_with_version()) == [(1, date(2024, 3, 1), 0), (3, date(2024, 3, 2), 1)]
+        table.replace_partitions(days((4, "2024-03-02")))
+        table.append(days((5, "2024-03-01")))
+        return table
+
+    def test_only_the_delivered_partitions_are_replaced(self, table):
+        first, second = date(2024, 3, 1), date(2024, 3, 2)
+        assert rows(table.read_with_version(before=2)) == [(1, first, 0), (3, second, 1)]
+        assert rows(table.read_with_version()) == [(1, first, 0), (4, second, 2), (5, first, 3)]
+
+    def test_a_copy_without_the_superseded_folders_reads_the_same(self, spark, table, tmp_path):
+        (superseded,) = table.superseded_folders()
+        assert Path(superseded).parent.name == "version=1"
+        ignored = shutil.ignore_patterns(Path(superseded).name)
+        copy = shutil.copytree(table.root, tmp_path / "copy", ignore=ignored)
+        copied = replace(table, root=str(copy)).read()
+        assert rows(copied) == rows(table.read())
+        assert all("/copy/" in file for file in copied.inputFiles())
 
 
 class TestChangelog:
@@ -144,11 +165,14 @@ class TestTopic:
         assert [value for *_, value in placed] == [b"a", b"b", b"c", b"d"]
 
     def test_an_address_names_a_kafka_topic_or_a_folder(self, spark):
-        kafka = topic.open_topic(spark, "kafka://a.invalid:1,b.invalid:2/events")
+        address = "kafka://a.invalid:1,b.invalid:2/events?maxOffsetsPerTrigger=500"
+        kafka = topic.open_topic(spark, address)
         assert kafka.source_options("latest") == {
             "kafka.bootstrap.servers": "a.invalid:1,b.invalid:2",
             "subscribe": "events",
             "startingOffsets": "latest",
+            "minPartitions": spark.conf.get("spark.sql.shuffle.partitions"),
+            "maxOffsetsPerTrigger": "500",
         }
         assert topic.open_topic(spark, "/topics/events").path == "/topics/events"
         with pytest.raises(ValueError, match="host:port/name"):
@@ -161,6 +185,14 @@ class TestTopic:
         records = topic.to_kafka_records(frame(spark, self.SCHEMA, messages))
         assert rows_in_order(records) == [(b"key", b"%d" % n) for n in (1, 3, 5, 9)]
 
+    @pytest.mark.parametrize(("count", "sizes"), [(0, []), (5, [5]), (30, [10, 10, 10])])
+    def test_waves_are_even_and_in_order_whatever_the_gaps(self, spark, count, sizes):
+        positions = [n**9 for n in range(count)]
+        messages = frame(spark, self.SCHEMA, [(n, b"key", b"") for n in reversed(positions)])
+        waves = [rows(wave.select("position")) for wave in topic.in_waves(messages, 10)]
+        assert [len(wave) for wave in waves] == sizes
+        assert [position for wave in waves for (position,) in wave] == positions
+
 
 class TestEndpoint:
     @pytest.fixture

@@ -14,7 +14,6 @@ from shoptide.functions.times import HOUR
 from shoptide.plans import realtime
 from shoptide.sources.changelog import Changelog, read_changelog, snapshot
 from shoptide.sources.endpoint import DryRunEndpoint
-from shoptide.sources.versioned import VersionedTable
 from shoptide.streaming import kpi_job, landing, live_views
 from shoptide.streaming.carts import CartOutcomes
 from shoptide.streaming.replay import Replay
@@ -159,7 +158,7 @@ class TestLiveViews:
     @staticmethod
     def across_restarts(spark, view, *batches):
         replay = replay_of(spark, *batches)
-        run_each_batch(replay, partial(view.start, replay.messages()))
+        run_each_batch(replay, partial(view.start, replay.stream()))
         return replay
 
     def test_copies_are_known_across_batches_until_their_window_closes(self, spark, tmp_path):
@@ -214,26 +213,54 @@ class TestLiveViews:
         batches = [event("11:00", user_id=1, product_id=5)], [event("09:00", user_id=1, product_id=6)]
         replay = self.across_restarts(spark, view, *batches)
         forget_last_commit(replay)
-        replay.catch_up(partial(view.start, replay.messages()))
+        replay.catch_up(partial(view.start, replay.stream()))
         assert rows(view.read()) == [(1, at("09:00"), at("11:00"), 2, 0, 0.0, 5)]
 
     def test_a_sliding_window_is_made_of_whole_steps(self, spark, tmp_path):
         with pytest.raises(ValueError, match="whole steps"):
             replace(live_views.SlidingRevenue(spark, str(tmp_path)), step=timedelta(minutes=2))
 
-    def test_a_keyed_table_is_folded_so_that_reading_stays_cheap(self, spark, tmp_path):
-        stored = VersionedTable(spark, str(tmp_path), "key int, value int")
-        table = KeyedTable(stored, ["key"], fold_after=2)
-        for version, record in enumerate([(1, 1), (2, 2), (1, 3), (2, 4)]):
-            table.upsert(frame(spark, "key int, value int", [record]), version)
-        assert rows(table.read()) == [(1, 3), (2, 4)]
-        assert len(stored.current_folders()) == 2
+
+class TestKeyedTable:
+    SCHEMA = "key timestamp, value int"
+    FIRST, SECOND = at("2024-03-01 23:59"), at("2024-03-02 00:00")
+
+    def upsert(self, table, version, *records):
+        table.upsert(frame(table.spark, self.SCHEMA, list(records)), version)
+
+    @pytest.mark.parametrize("time", ["key", None])
+    def test_it_is_folded_so_that_reading_stays_cheap(self, spark, tmp_path, time):
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], time, fold_after=2)
+        for version, key in enumerate([self.FIRST, self.SECOND, self.FIRST, self.SECOND]):
+            self.upsert(table, version, (key, version + 1))
+        assert rows(table.read()) == [(self.FIRST, 3), (self.SECOND, 4)]
+        assert len(table.recent.current_folders()) == 2
+
+    def test_a_fold_rewrites_only_the_dates_that_changed(self, spark, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], "key", fold_after=0)
+        later = self.SECOND + HOUR
+        self.upsert(table, 0, (self.FIRST, 1), (self.SECOND, 2), (later, 3))
+        self.upsert(table, 1, (self.SECOND, None))
+        assert rows(table.settled.read_with_version().drop("key_date")) == [
+            (self.FIRST, 1, 0),
+            (self.SECOND, None, 1),
+            (later, 3, 1),
+        ]
+
+    def test_a_fold_that_was_cut_short_loses_and_doubles_nothing(self, spark, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], "key", fold_after=0)
+        self.upsert(table, 0, (self.FIRST, 1))
+        next(tmp_path.glob("recent/version=0/write=whole-*/_SUCCESS")).unlink()
+        assert rows(table.read()) == [(self.FIRST, 1)]
+        self.upsert(table, 0, (self.FIRST, 1))
+        assert rows(table.read()) == [(self.FIRST, 1)]
+        assert table.recent.read().isEmpty()
 
 
 class TestLanding:
     def test_a_redone_batch_lands_once_under_the_date_of_each_event(self, spark, tmp_path):
         replay = replay_of(spark, [event("23:59:59"), b"{"], [event("2023-01-01")])
-        job = partial(landing.start_event_landing, replay.messages(), str(tmp_path))
+        job = partial(landing.start_event_landing, replay.stream(), str(tmp_path))
         run_each_batch(replay, job)
         forget_last_commit(replay)
         replay.catch_up(job)
@@ -244,6 +271,6 @@ class TestLanding:
     def test_dead_letters_keep_their_bytes(self, spark, tmp_path):
         # A made-up value that is not UTF-8.
         replay = replay_of(spark, [b"\xff\x00", event("10:00")])
-        run_each_batch(replay, partial(landing.start_dead_letters, replay.messages(), str(tmp_path)))
+        run_each_batch(replay, partial(landing.start_dead_letters, replay.stream(), str(tmp_path)))
         kept = landing.landed_dead_letters(spark, str(tmp_path))
         assert rows(kept.select("msg_value", "reason")) == [(b"\xff\x00", "not_json_object")]
