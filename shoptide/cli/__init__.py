@@ -8,8 +8,11 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from shoptide.cli import batch, realtime, serving
 from shoptide.session import build_session
+from shoptide.streaming.progress import ProgressLogger
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -22,12 +25,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def run_command(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a parsed command, and return its exit status."""
+    return args.run(spark, args) or 0
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and return its exit status."""
+    """Run one command in a session of its own, and return its exit status."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", stream=sys.stderr)
     logging.getLogger("shoptide").setLevel(logging.INFO)
-    return args.run(build_session(args.app_name, dict(args.conf)), args) or 0
+    # Stopping the session delivers the listener's last events while Python can still take them.
+    with build_session(args.app_name, dict(args.conf)) as spark:
+        spark.streams.addListener(ProgressLogger())
+        return run_command(spark, args)
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -1,6 +1,6 @@
 """Commands of the batch lane: the curated table, what is derived from it, and the reports."""
 
-from argparse import Namespace
+from argparse import Namespace, RawDescriptionHelpFormatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from shoptide.jobs import curate, exports
 from shoptide.jobs.backfill import backfill_changelog
 from shoptide.jobs.products import upsert_products
 from shoptide.jobs.user_sample import export_user_sample
-from shoptide.plans.catalog import all_queries
+from shoptide.plans.catalog import all_queries, describe_queries
 from shoptide.schemas import DETAIL_FIELDS
 from shoptide.sources.topic import open_topic
 from shoptide.sources.versioned import VersionedTable
@@ -104,6 +104,7 @@ def add_commands(add: AddParser) -> None:
     add_span(backfill, "--window", "seconds", WINDOW_SIZE, "the width of a window")
 
     query = add_command(add, "query", _query)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    query.formatter_class, query.epilog = RawDescriptionHelpFormatter, describe_queries()
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
     query.add_argument("data_dir", help="the folder of the tables")
     options.add_output_options(query)

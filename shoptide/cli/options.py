@@ -3,15 +3,15 @@
 import signal
 import threading
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.sources.topic import open_topic
 from shoptide.sources.versioned import VersionedTable
-from shoptide.streaming.runtime import TRIGGER_INTERVAL, StreamRun, run_until
+from shoptide.streaming.runtime import TRIGGER_INTERVAL, StartJob, StreamRun, run_until
 
 AddParser = Callable[..., ArgumentParser]
 Command = Callable[[SparkSession, Namespace], int | None]
@@ -57,23 +57,27 @@ def add_topic_stream_options(command: ArgumentParser) -> None:
     )
 
 
-def stream_run(spark: SparkSession, args: Namespace) -> StreamRun:
-    return StreamRun(spark, args.checkpoint, every=None if args.once else args.every)
-
-
 def topic_stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_topic(spark, args.topic).stream(args.starting, args.checkpoint)
 
 
-def run_until_signalled(query: StreamingQuery) -> None:
-    """An interrupt or a termination request lets the batch in hand finish."""
+def run_stream(spark: SparkSession, args: Namespace, start: StartJob) -> None:
+    """Run a job as the stream options say. Asked to stop, it finishes the batch in hand."""
+    run = StreamRun(spark, args.checkpoint, every=None if args.once else args.every)
+    with _stop_requests() as stop:
+        run_until(start(run), stop.is_set)
+
+
+@contextmanager
+def _stop_requests() -> Iterator[threading.Event]:
+    """Inside the block, an interrupt or a termination request only sets the event."""
     stop = threading.Event()
     earlier = {
         number: signal.signal(number, lambda *_: stop.set())
         for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:
-        run_until(query, stop.is_set)
+        yield stop
     finally:
         for number, handler in earlier.items():
             signal.signal(number, handler)

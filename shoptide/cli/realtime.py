@@ -1,6 +1,7 @@
 """Commands of the real-time lane: publishing to the topic, and the streams that read it."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -44,10 +45,10 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _count(spark: SparkSession, args: Namespace) -> None:
     """Count the topic's events per window and type into a changelog, until stopped."""
-    query = start_kpi_stream(
+    job = partial(
+        start_kpi_stream,
         open_topic(spark, args.topic),
         args.changelog,
-        options.stream_run(spark, args),
         starting=args.starting,
         endpoint=Endpoint(args.push_url) if args.push_url else None,
         window=args.window,
@@ -55,21 +56,19 @@ def _count(spark: SparkSession, args: Namespace) -> None:
         max_clock_lead=args.max_clock_lead,
         cutover=args.cutover,
     )
-    options.run_until_signalled(query)
+    options.run_stream(spark, args, job)
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Keep the topic's valid events, or all its other messages, in Parquet, until stopped."""
     start = landing.start_dead_letters if args.dead_letters else landing.start_event_landing
-    query = start(options.topic_stream(spark, args), args.output, options.stream_run(spark, args))
-    options.run_until_signalled(query)
+    options.run_stream(spark, args, partial(start, options.topic_stream(spark, args), args.output))
 
 
 def _track(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view of the topic up to date, until stopped."""
     view = LIVE_VIEWS[args.view](spark, args.table, lateness=args.lateness)
-    query = view.start(options.topic_stream(spark, args), options.stream_run(spark, args))
-    options.run_until_signalled(query)
+    options.run_stream(spark, args, partial(view.start, options.topic_stream(spark, args)))
 
 
 def _read(spark: SparkSession, args: Namespace) -> None:

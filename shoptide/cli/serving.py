@@ -1,6 +1,7 @@
 """Commands that serve the changelog's counts, and look after the jobs and their tables."""
 
 from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +30,13 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Follow the changelog and keep a table of its current counts, until stopped."""
     lines, table = Changelog(spark, args.changelog).stream(), serving_table(spark, args.table)
-    query = start_snapshot_upsert(lines, table, options.stream_run(spark, args))
-    options.run_until_signalled(query)
+    options.run_stream(spark, args, partial(start_snapshot_upsert, lines, table))
 
 
 def _push(spark: SparkSession, args: Namespace) -> int:
     """Post the changelog's current counts to an endpoint. Exits with 1 if a request failed."""
     endpoint = DryRunEndpoint(args.url) if args.dry_run else Endpoint(args.url)
-    receipts = push_counts(snapshot(read_changelog(spark, args.changelog)), endpoint)
+    receipts = push_counts(materialize(snapshot(read_changelog(spark, args.changelog))), endpoint)
     requests, failed = receipts.agg(F.count("*"), F.count_if(~F.col("delivered"))).first()
     print(f"requests={requests} failed={failed}")
     return int(failed > 0)

@@ -14,6 +14,7 @@ from shoptide.functions.columns import percent
 from shoptide.functions.times import Moment, to_utc, utc_date
 from shoptide.schemas import DETAIL_FIELDS, ddl
 from shoptide.sources.versioned import VersionedTable
+from shoptide.sources.workspace import materialize
 
 CURATED_FIELDS = {"event_ts": "timestamp", "event_date": "date", **DETAIL_FIELDS}
 FROM_CSV, FROM_HISTORY, FROM_TOPIC = "csv", "history", "topic"
@@ -52,9 +53,14 @@ def curate_csv(spark: SparkSession, raw_path: str, curated_path: str, quarantine
         .when(F.col("event_type").isNull(), "no_type")
         .when(F.col("event_ts").isNull(), "bad_time")
     )
-    records = with_event_ts(read_csv_events(spark, raw_path)).withColumn("reason", reason)
     usable = F.col("reason").isNull()
-
+    # Parsed once for both outputs. Only the quarantine needs the text.
+    records = materialize(
+        with_event_ts(read_csv_events(spark, raw_path))
+        .withColumn("reason", reason)
+        .withColumn("line_text", F.when(~usable, F.col("line_text")))
+        .drop("event_time")
+    )
     unusable = records.where(~usable).select(*_QUARANTINE_FIELDS)
     quarantine_table(spark, quarantine_path).replace(unusable)
     curated_table(spark, curated_path).replace(_table_rows(records.where(usable), FROM_CSV))
@@ -93,14 +99,14 @@ def merge_new_events(events: DataFrame, table: VersionedTable, origin: str = FRO
 
     Only the dates that the events fall on are read, and nothing stored is rewritten.
     """
-    offered = curated_rows(events)
-    # Structs compare nulls as equal. Both sides are distinct, so copies cannot skew the join.
-    whole = F.struct(*CURATED_FIELDS).alias("event")
-    new = offered.select(whole).distinct()
+    new = curated_rows(events).distinct()
     if table.next_version():
-        stored = table.read().where(table.in_partitions_of(offered))
-        new = new.join(stored.select(whole).distinct(), "event", "anti")
-    table.append(_table_rows(new.select("event.*"), origin))
+        offered = materialize(new)
+        # Structs compare nulls as equal. Both sides are distinct, so copies cannot skew the join.
+        whole = F.struct(*CURATED_FIELDS).alias("event")
+        stored = table.read().where(table.in_partitions_of(offered)).select(whole).distinct()
+        new = offered.select(whole).join(stored, "event", "anti").select("event.*")
+    table.append(_table_rows(new, origin))
 
 
 def _table_rows(events: DataFrame, origin: str) -> DataFrame:

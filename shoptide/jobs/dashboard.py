@@ -1,7 +1,7 @@
 """The figures behind the live dashboard, all derived from the changelog's current counts."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -62,7 +62,7 @@ def trend(counts: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
         columns = [(name, is_type(name)) for name in _types_found(counts)]
     else:
         columns = [*((name, is_type(name)) for name in types), ("other", ~is_type(*types))]
-    names = _count_column_names(name for name, _ in columns)
+    names = _count_column_names([name for name, _ in columns])
     cells = [
         sum_or_zero("event_count", where=test).alias(name)
         for name, (_, test) in zip(names, columns, strict=True)
@@ -77,12 +77,18 @@ def _types_found(counts: DataFrame) -> list[str]:
     return sorted(row.event_type for row in found)
 
 
-def _count_column_names(types: Iterable[str]) -> Iterator[str]:
-    """Spark ignores case in column names, so ``view`` after ``View`` gives ``view_count_2``."""
+def _count_column_names(types: Sequence[str]) -> list[str]:
+    """Spark ignores case in column names, so ``View`` beside ``view`` gives ``View_count_2``.
+
+    The last spelling keeps the plain name. Among sorted types, that is the one in lower case.
+    """
     used: Counter[str] = Counter()
-    for name in types:
+    names = []
+    for name in reversed(types):
         used[name.lower()] += 1
-        yield f"{name}_count" if used[name.lower()] == 1 else f"{name}_count_{used[name.lower()]}"
+        number = used[name.lower()]
+        names.append(f"{name}_count" if number == 1 else f"{name}_count_{number}")
+    return names[::-1]
 
 
 def growth(counts: DataFrame, types: DataFrame | None = None) -> DataFrame:
@@ -117,13 +123,13 @@ class Dashboard:
         return cls(materialize(snapshot(read_changelog(spark, log_path))))
 
     def views(self) -> dict[str, DataFrame]:
-        """One table per panel."""
+        """One table per panel, the series in time order."""
         totals = type_totals(self.counts)
         return {
             "tiles": tiles(totals),
             "pie": pie(totals),
-            "trend": trend(self.counts),
-            "growth": growth(self.counts),
+            "trend": trend(self.counts).orderBy("window_start"),
+            "growth": chronological(growth(self.counts)),
             "recent": most_recent(self.counts),
         }
 

@@ -56,8 +56,8 @@ def refresh_model(curated: DataFrame, path: str, from_date: Moment) -> None:
     earlier = read_model(spark, path)
     fact = materialize(daily_product_fact(events))
     dates = date_dimension(fact).union(earlier.date_dimension).distinct()
-    known = merged_facts(undated_facts(earlier.product_dimension), product_facts(events))
-    products = materialize(current_attributes(known))
+    known = undated_facts(earlier.product_dimension).unionByName(product_facts(events))
+    products = materialize(current_attributes(merged_facts(known)))
     version = _write_dimensions(ReportingModel(fact, dates, products), path)
     _fact_table(spark, path).replace_partitions(fact, version)
 

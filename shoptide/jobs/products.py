@@ -15,13 +15,14 @@ def product_facts(events: DataFrame) -> DataFrame:
     An attribute is kept as ``(event_ts, value)``, so that taking the greatest merges any two such
     tables: a null or an older event never overwrites, and a tie goes to the greater value.
     """
-    values = {name: F.col(name) for name in ATTRIBUTES} | {"price": usable_price()}
-    dated = (F.max(_dated(value, F.col("event_ts"))).alias(name) for name, value in values.items())
-    return (
+    # A product has few variants. Finding them first spares the events a sort for the structs.
+    variants = (
         events.dropna(subset=["product_id"])
-        .groupBy("product_id")
-        .agg(*dated, F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen"))
+        .withColumn("price", usable_price())
+        .groupBy("product_id", *ATTRIBUTES)
+        .agg(F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen"))
     )
+    return merged_facts(_dated_at(variants, F.col("last_seen")))
 
 
 def current_attributes(facts: DataFrame) -> DataFrame:
@@ -31,21 +32,16 @@ def current_attributes(facts: DataFrame) -> DataFrame:
 
 def undated_facts(products: DataFrame) -> DataFrame:
     """Products with plain attribute values as facts, which any dated value supersedes."""
-    never = F.lit(None).cast("timestamp")
-    return products.withColumns({name: _dated(F.col(name), never) for name in ATTRIBUTES})
-
-
-def merged_facts(facts: DataFrame, others: DataFrame, *further: Column) -> DataFrame:
-    """What two tables of product facts say together, with ``further`` aggregates."""
-    return (
-        facts.unionByName(others)
-        .groupBy("product_id")
-        .agg(
-            *(F.max(name).alias(name) for name in ATTRIBUTES),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            *further,
-        )
+    return _dated_at(products, F.lit(None).cast("timestamp"))
+
+
+def merged_facts(facts: DataFrame, *further: Column) -> DataFrame:
+    """Fold each product's rows of facts into one, with ``further`` aggregates."""
+    return facts.groupBy("product_id").agg(
+        *(F.max(name).alias(name) for name in ATTRIBUTES),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        *further,
     )
 
 
@@ -57,10 +53,13 @@ def upsert_products(events: DataFrame, table: VersionedTable) -> int:
     version = table.next_version()
     facts = product_facts(events).withColumn("added_in", F.lit(version).cast("bigint"))
     if version:
-        facts = merged_facts(table.read(), facts, F.min("added_in").alias("added_in"))
+        facts = merged_facts(table.read().unionByName(facts), F.min("added_in").alias("added_in"))
     table.replace(facts, version)
     return version
 
 
-def _dated(value: Column, time: Column) -> Column:
-    return F.when(value.isNotNull(), F.struct(time.alias("event_ts"), value.alias("value")))
+def _dated_at(products: DataFrame, time: Column) -> DataFrame:
+    def dated(value: Column) -> Column:
+        return F.when(value.isNotNull(), F.struct(time.alias("event_ts"), value.alias("value")))
+
+    return products.withColumns({name: dated(F.col(name)) for name in ATTRIBUTES})

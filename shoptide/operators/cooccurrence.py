@@ -66,7 +66,7 @@ class Groups:
 
 
 def shared_counts(groups: Groups, min_shared: int, top: int | None = None) -> DataFrame:
-    """``(item, other, shared)`` both ways round, for items sharing at least ``min_shared`` groups.
+    """``(item, other, shared)`` in both directions, for items in ``min_shared`` groups or more.
 
     Given ``top``, a pair may be left out unless it is among its item's first ``top`` by ``shared``
     descending and ``other`` ascending.

@@ -2,21 +2,38 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from shoptide.plans import audits, curation, ingestion, predictions, realtime, reports, serving
 
+Queries = dict[str, Callable[..., DataFrame]]
+
 _MODULES = (ingestion, realtime, serving, curation, audits, reports, predictions)
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
+def all_queries() -> Queries:
     """Every public function of the query modules."""
+    return {name: query for module in _MODULES for name, query in _queries_of(module).items()}
+
+
+def describe_queries() -> str:
+    """Each query's name and purpose, by subject."""
+    lines = []
+    for module in _MODULES:
+        lines.append(f"\n{_summary(module)}")
+        lines += [f"  {name}: {_summary(query)}" for name, query in _queries_of(module).items()]
+    return "\n".join(lines)
+
+
+def _queries_of(module: ModuleType) -> Queries:
     return {
         name: query
-        for module in _MODULES
-        for name, query in vars(module).items()
-        if inspect.isfunction(query)
-        and query.__module__ == module.__name__
-        and not name.startswith("_")
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def _summary(documented: object) -> str:
+    return (documented.__doc__ or "").partition("\n")[0]

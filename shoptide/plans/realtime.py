@@ -20,8 +20,8 @@ from shoptide.sources.topic import FolderTopic
 from shoptide.sources.workspace import work_folder
 from shoptide.streaming import kpi_job, landing, live_views, upserts
 from shoptide.streaming.carts import CartOutcomes
-from shoptide.streaming.replay import Replay, StartJob
-from shoptide.streaming.runtime import TRIGGER_INTERVAL, StreamRun, rows_read, run_until
+from shoptide.streaming.replay import Replay
+from shoptide.streaming.runtime import TRIGGER_INTERVAL, StartJob, StreamRun, rows_read, run_until
 from shoptide.streaming.visits import UserVisits
 
 

@@ -78,7 +78,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def push_in_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts of a rehearsed push of the current counts, every tenth request failing."""
     endpoint = DryRunEndpoint(refused=range(2, sys.maxsize, 10))
-    return push_counts(current_counts(spark, data_dir), endpoint)
+    return push_counts(materialize(current_counts(spark, data_dir)), endpoint)
 
 
 def sink_freshness(spark: SparkSession, data_dir: str, as_of: Moment = LISTED_AT) -> DataFrame:

@@ -1,7 +1,8 @@
 WITH buyers AS (
   SELECT user_id, (DATE '2024-04-01' - max(event_date))::INT AS recency_days,
          count(DISTINCT event_ts) AS frequency,
-         coalesce(sum(round(usable_price::VARCHAR::DECIMAL(30, 15) * 100)), 0)::BIGINT AS spend_cents
+         coalesce(sum(round(usable_price::VARCHAR::DECIMAL(30, 15) * 100)), 0)::BIGINT
+           AS spend_cents
   FROM valid_history
   WHERE event_type = 'purchase' AND user_id IS NOT NULL AND event_ts < TIMESTAMP '2024-04-01'
   GROUP BY user_id

@@ -4,7 +4,8 @@ WITH dates AS (
   SELECT DISTINCT make_timestamp(epoch_us(appended_at))::DATE AS batch_date FROM topic_messages
 ), marks AS (
   SELECT batch_date,
-         max(max(event_ts)) OVER (ORDER BY batch_date ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
+         max(max(event_ts)) OVER (ORDER BY batch_date
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
            - INTERVAL 2 MINUTE AS watermark
   FROM dates LEFT JOIN valid_messages ON appended_at::DATE = batch_date
   GROUP BY batch_date

@@ -13,7 +13,8 @@ WITH checks AS (
               WHEN age > 10 THEN 'stale'
               ELSE 'healthy' END AS status
   FROM checks
-  ASOF LEFT JOIN sink_files ON checks.output_dir = sink_files.output_dir AND polled_at >= modified_at
+  ASOF LEFT JOIN sink_files ON checks.output_dir = sink_files.output_dir
+    AND polled_at >= modified_at
 )
 SELECT make_timestamp(epoch_us(polled_at)) AS polled_at, app_name, status,
        CASE WHEN status IN ('stale', 'healthy') THEN age END AS age_minutes,

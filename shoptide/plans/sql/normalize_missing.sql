@@ -9,5 +9,6 @@ WITH cleaned AS (
 SELECT seq, kept[1] AS event_time, kept[2] AS event_type, product_id, category_id,
        kept[3] AS category_code, kept[4] AS brand, if(isnan(price), NULL, price) AS price, user_id,
        kept[5] AS user_session,
-       (list_count(cells) - list_count(kept) + coalesce(isnan(price), false)::INT)::INT AS cells_nulled
+       (list_count(cells) - list_count(kept) + coalesce(isnan(price), false)::INT)::INT
+         AS cells_nulled
 FROM cleaned

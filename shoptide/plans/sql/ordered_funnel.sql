@@ -9,7 +9,8 @@ WITH viewed AS (
   FROM viewed
   WHERE first_view IS NOT NULL
 ), journeys AS (
-  SELECT first_view, first_cart, bool_or(event_type = 'purchase' AND event_ts >= first_cart) AS bought
+  SELECT first_view, first_cart, bool_or(event_type = 'purchase' AND event_ts >= first_cart)
+           AS bought
   FROM carted
   GROUP BY user_session, product_id, first_view, first_cart
 )

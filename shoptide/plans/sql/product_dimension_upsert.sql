@@ -4,7 +4,8 @@ SELECT product_id,
        last(category_code ORDER BY event_ts, category_code) FILTER (category_code IS NOT NULL)
          AS category_code,
        last(brand ORDER BY event_ts, brand) FILTER (brand IS NOT NULL) AS brand,
-       last(usable_price ORDER BY event_ts, usable_price) FILTER (usable_price IS NOT NULL) AS price,
+       last(usable_price ORDER BY event_ts, usable_price) FILTER (usable_price IS NOT NULL)
+         AS price,
        min(event_ts) AS first_seen, max(event_ts) AS last_seen, bool_and(exported) AS is_new
 FROM (SELECT *, false AS exported FROM valid_history
       UNION ALL BY NAME

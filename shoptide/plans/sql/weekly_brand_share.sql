@@ -11,4 +11,5 @@ SELECT this.*,
          AS share_pct,
        coalesce(earlier.revenue, 0) AS previous_revenue
 FROM weekly AS this
-LEFT JOIN weekly AS earlier ON earlier.brand = this.brand AND earlier.week_start = this.week_start - 7
+LEFT JOIN weekly AS earlier ON earlier.brand = this.brand
+  AND earlier.week_start = this.week_start - 7

@@ -77,6 +77,8 @@ def push_counts(counts: DataFrame, endpoint: Endpoint | None) -> DataFrame:
     A failed request is logged and not retried. Without an endpoint, nothing is sent. Receipts are
     written as the requests go out, so reading them never sends again. A lost executor makes Spark
     repeat one task's requests, which is harmless because rows state whole counts.
+
+    The counts are scanned more than once, so materialize them if they are costly.
     """
     spark = counts.sparkSession
     if endpoint is None or not endpoint.url:

@@ -84,8 +84,9 @@ class VersionedTable:
 
         Their names are fetched now. There is one per folder, as in any listing of the table.
         """
-        names = [name for (name,) in rows.select(self.partition_by).distinct().collect()]
-        return F.col(self.partition_by).isin(names)
+        # As text, because PySpark cannot pass a date before the year 1000 back to Spark.
+        name = F.col(self.partition_by).cast("string")
+        return name.isin([found for (found,) in rows.select(name).distinct().collect()])
 
     def next_version(self) -> int:
         """The version after the last complete one."""
@@ -154,7 +155,16 @@ class VersionedTable:
         if mode == _REPLACE_PARTITIONS:
             self._list_earlier_folders(_Write(version, mode, folder))
         if self.partition_by:
-            # Rebalancing merges small partitions into one task and splits large ones over many.
-            rows = rows.hint("rebalance", self.partition_by)
+            rows = _gathered(rows, self.partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.file_format, "append", self.partition_by)
+
+
+def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Merge small partitions into one task and split large ones over many, for well-sized files.
+
+    Only adaptive execution splits, and stateful streams turn it off. The rows then stay where they
+    are, since a large partition would otherwise go through a single task.
+    """
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", partition_by) if adaptive else rows

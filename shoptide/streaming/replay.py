@@ -4,7 +4,7 @@ What a watermark drops depends on where batches end, so a backfill or an inciden
 fix those boundaries. The rows themselves are passed on unchanged.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +15,7 @@ from shoptide.sources import files
 from shoptide.sources.tables import stream_files
 from shoptide.sources.topic import FolderTopic
 from shoptide.sources.workspace import work_folder
-from shoptide.streaming.runtime import NO_EMPTY_BATCHES, StreamRun
-
-StartJob = Callable[[StreamRun], StreamingQuery]
+from shoptide.streaming.runtime import NO_EMPTY_BATCHES, StartJob, StreamRun
 
 
 class Replay:

@@ -3,9 +3,12 @@
 import json
 import os
 import signal
+import subprocess
+import sys
 import threading
 import time
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
@@ -25,12 +28,12 @@ LINES = (
 
 
 @pytest.fixture
-def run(spark, monkeypatch, capsys):
+def run(spark, capsys):
     """Run a command in the tests' session, and return what it printed."""
-    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
 
     def command(*arguments, status=0):
-        assert cli.main([str(argument) for argument in arguments]) == status
+        parsed = cli.build_parser().parse_args([str(argument) for argument in arguments])
+        assert cli.run_command(spark, parsed) == status
         return capsys.readouterr().out
 
     return command
@@ -86,6 +89,21 @@ def test_a_live_view_is_tracked_and_read(run, raw, tmp_path):
     assert run("read", table, *view).count("2024-03-01") == 4
 
 
+def test_a_process_of_its_own_warns_of_late_events_and_ends_cleanly(run, tmp_path):
+    topic = tmp_path / "topic"
+    count = ("count", topic, tmp_path / "log", *from_the_start(tmp_path), "--once")
+    run("ingest", write_csv(tmp_path / "first.csv", "2024-03-01 10:09,view"), topic)
+    run(*count)
+    run("ingest", write_csv(tmp_path / "late.csv", "2024-03-01 10:00,view"), topic)
+
+    command = [sys.executable, "-m", "shoptide", "--conf", "spark.master=local[2]", *count]
+    project = Path(__file__).parents[1]
+    ended = subprocess.run(command, cwd=project, capture_output=True, text=True, timeout=180)
+    assert ended.returncode == 0
+    assert "Batch 2 dropped late events (watermark 2024-03-01T10:07:00.000Z)" in ended.stderr
+    assert "Exception" not in ended.stderr
+
+
 def test_an_always_on_stream_stops_when_asked_to_terminate(spark, run, raw, tmp_path):
     topic, letters, progress = tmp_path / "topic", tmp_path / "letters", tmp_path / "progress"
     run("ingest", raw, topic)

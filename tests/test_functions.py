@@ -74,7 +74,8 @@ def test_windows_and_dates_round_down_before_1970_too(spark):
 
 
 def test_a_day_is_24_hours_across_a_clock_change(spark):
-    later = evaluate(spark, "timestamp", [at("2024-03-09 12:00")], times.shifted("value", times.DAY))
+    next_day = times.shifted("value", times.DAY)
+    later = evaluate(spark, "timestamp", [at("2024-03-09 12:00")], next_day)
     assert later == [at("2024-03-10 12:00")]
 
 

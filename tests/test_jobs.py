@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 from collections import defaultdict
 from datetime import UTC, datetime
 from io import BytesIO
@@ -19,7 +20,7 @@ from shoptide.plans import curation, ingestion, serving
 from shoptide.schemas import EVENT_FIELDS
 from shoptide.sources.topic import FolderTopic
 from shoptide.sources.versioned import VersionedTable
-from tests.support import ask, at, event, frame, history_of, rows, rows_in_order, write_csv
+from tests.support import ask, at, event, frame, history_of, plan_of, rows, rows_in_order, write_csv
 
 
 class TestIngest:
@@ -100,10 +101,23 @@ class TestCuration:
         stored = table.read_with_version().select("event_ts", "version")
         assert rows(stored) == [(at("2023-01-01"), 1), (at("10:00"), 0)]
 
+    def test_a_merge_reads_only_its_own_dates_even_that_of_an_unset_clock(self, spark, tmp_path):
+        table = curate.curated_table(spark, str(tmp_path))
+        curate.load_history(history_of(spark, [event("0001-01-01"), event("10:00")]), table)
+        offered = history_of(spark, [event("0001-01-01")])
+        curate.merge_new_events(offered, table)
+        assert table.read().count() == 2
+
+        read = table.read().where(table.in_partitions_of(curate.curated_rows(offered)))
+        assert re.search(r"PartitionFilters: \[[^]]*0001-01-01", plan_of(read))
+
     def test_a_null_or_older_value_never_overwrites_a_product(self, spark, tmp_path):
         table = VersionedTable(spark, str(tmp_path))
         known = [event("10:00", product_id=1, brand="new", price=5.0)]
-        export = [event("09:00", product_id=1, brand="old"), event("11:00", product_id=1, price=6.0)]
+        export = [
+            event("09:00", product_id=1, brand="old"),
+            event("11:00", product_id=1, price=6.0),
+        ]
         for events in (known, export, export):
             products.upsert_products(history_of(spark, events), table)
         current = products.current_attributes(table.read())
@@ -202,11 +216,12 @@ class TestDashboard:
         records = [(at("10:00"), "view", 4), (at("10:00"), "cart", 1), (at("10:05"), "View", 2)]
         counts = frame(spark, "window_start timestamp, event_type string, event_count int", records)
         trend = dashboard.trend(counts)
-        assert trend.columns == ["window_start", "View_count", "cart_count", "view_count_2"]
+        assert trend.columns == ["window_start", "View_count_2", "cart_count", "view_count"]
         assert rows(trend) == [(at("10:00"), 0, 1, 4), (at("10:05"), 2, 0, 0)]
 
     def test_the_snapshot_comes_in_time_order(self, spark, awkward_dir):
-        keys = [(row[0], row[2]) for row in rows_in_order(serving.latest_snapshot(spark, awkward_dir))]
+        snapshot = rows_in_order(serving.latest_snapshot(spark, awkward_dir))
+        keys = [(row[0], row[2]) for row in snapshot]
         assert keys == sorted(keys)
 
     def test_views_stay_on_their_snapshot_while_the_log_grows(self, spark, tmp_path):

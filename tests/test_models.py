@@ -225,7 +225,8 @@ def test_navigation_rank_against_the_solved_equations(spark, request, tables):
     folder = request.getfixturevalue(tables)
     steps = ask(
         folder,
-        """SELECT product_id, lead(product_id) OVER (PARTITION BY user_session ORDER BY event_ts, seq)
+        """SELECT product_id,
+                  lead(product_id) OVER (PARTITION BY user_session ORDER BY event_ts, seq)
            FROM valid_history
            WHERE event_type = 'view' AND user_session IS NOT NULL AND product_id IS NOT NULL""",
     )
@@ -240,5 +241,6 @@ def test_navigation_rank_against_the_solved_equations(spark, request, tables):
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
 
     found = rows(reports.product_navigation_rank(spark, folder))
-    assert [row[:3] for row in found] == list(zip(index, weights.sum(0), weights.sum(1), strict=True))
+    totals = zip(index, weights.sum(0), weights.sum(1), strict=True)
+    assert [row[:3] for row in found] == list(totals)
     assert [row[3] for row in found] == pytest.approx(exact, rel=0.001)

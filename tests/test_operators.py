@@ -1,9 +1,9 @@
-"""The general operators against brute force, on inputs in which one key holds a third of the rows."""
+"""The general operators against brute force, with one key holding a third of the rows."""
 
 import random
 import statistics
 from collections import Counter, defaultdict
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -215,7 +215,7 @@ def test_frequent_itemsets(spark):
 @pytest.mark.usefixtures("any_size")
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(4).sample(range(100, 400), 40)
-    links = [*zip(chain, chain[1:], strict=False), *((90, leaf) for leaf in range(-5, 60)), (99, 99)]
+    links = [*pairwise(chain), *((90, leaf) for leaf in range(-5, 60)), (99, 99)]
     expected = [(node, min(chain)) for node in chain] + [(n, -5) for n in (90, *range(-5, 60))]
     components = connected_components(frame(spark, "source bigint, target bigint", links))
     assert rows(components) == sorted(expected)

@@ -27,7 +27,7 @@ QUERIES = all_queries()
         ("counts_pivot", 2),
     ],
 )
-def test_core_queries_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, data_dir, name, shuffles):
+def test_core_queries_stay_in_the_jvm_with_the_fewest_shuffles(spark, data_dir, name, shuffles):
     plan = plan_of(QUERIES[name](spark, data_dir))
     assert len(re.findall(r"\bExchange ", plan)) == shuffles
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)

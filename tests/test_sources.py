@@ -107,6 +107,17 @@ class TestPartitionedTable:
         assert rows(table.read_with_version(before=2)) == [(1, first, 0), (3, second, 1)]
         assert rows(table.read_with_version()) == [(1, first, 0), (4, second, 2), (5, first, 3)]
 
+    @pytest.mark.parametrize("adaptive", [True, False])
+    def test_a_large_partition_is_written_by_several_tasks(self, spark, tmp_path, adaptive):
+        table = VersionedTable(spark, str(tmp_path), "id bigint, day int", "day")
+        settings = {
+            "spark.sql.adaptive.enabled": adaptive,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+        with temporary_settings(spark, settings):
+            table.append(spark.range(40_000, numPartitions=4).withColumn("day", F.lit(1)))
+        assert len(table.read().inputFiles()) == 4
+
     def test_a_copy_without_the_superseded_folders_reads_the_same(self, spark, table, tmp_path):
         (superseded,) = table.superseded_folders()
         assert Path(superseded).parent.name == "version=1"

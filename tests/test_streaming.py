@@ -140,7 +140,7 @@ class TestCountingJob:
         assert spark.streams.active == []
         assert lines.select("batch_no").distinct().count() > 1
 
-        # Which stragglers are late depends on where the batches ended, but no count may be too high.
+        # Which stragglers are late depends on where batches ended, but no count may be too high.
         final = lines.groupBy("window_start", "event_type").agg(F.max_by("event_count", "batch_no"))
         counted = {(start, kind): count for start, kind, count in rows(final)}
         arrived = ask(
@@ -165,7 +165,8 @@ class TestLiveViews:
         first = event("10:00:05", price=float("nan"))
         respelled = first | {"event_time": "2024-03-01T12:00:05+02:00"}
         view = live_views.DedupedCounts(spark, str(tmp_path))
-        batches = [first, first], [respelled, first | {"brand": ""}, event("10:09")], [event("10:09")]
+        later = event("10:09")
+        batches = [first, first], [respelled, first | {"brand": ""}, later], [later]
         replay = self.across_restarts(spark, view, *batches)
         assert rows(view.read().select("window_start", "event_count")) == [
             (at("10:00"), 2),
@@ -197,7 +198,11 @@ class TestLiveViews:
             spark,
             view,
             [step("10:00", "cart", 1), step("10:00", "cart", 2), step("10:01", "purchase", 3)],
-            [step("10:30", "purchase", 1), step("10:30:01", "purchase", 2), step("10:00", "cart", 3)],
+            [
+                step("10:30", "purchase", 1),
+                step("10:30:01", "purchase", 2),
+                step("10:00", "cart", 3),
+            ],
             [step("12:00", "cart", 1)],
         )
         assert rows(view.read().select("product_id", "carted_at", "purchased_at")) == [
@@ -210,8 +215,9 @@ class TestLiveViews:
 
     def test_a_redone_batch_counts_once_in_the_profiles(self, spark, tmp_path):
         view = live_views.UserProfiles(spark, str(tmp_path))
-        batches = [event("11:00", user_id=1, product_id=5)], [event("09:00", user_id=1, product_id=6)]
-        replay = self.across_restarts(spark, view, *batches)
+        newer = event("11:00", user_id=1, product_id=5)
+        older = event("09:00", user_id=1, product_id=6)
+        replay = self.across_restarts(spark, view, [newer], [older])
         forget_last_commit(replay)
         replay.catch_up(partial(view.start, replay.stream()))
         assert rows(view.read()) == [(1, at("09:00"), at("11:00"), 2, 0, 0.0, 5)]
