@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.shop import FUNNEL_TYPES, department, event_count, is_type, usable_price
@@ -18,6 +18,9 @@ PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A frequent-items sketch with k counters is off by at most this many k-ths of the rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
+# Each input split makes its own sketches. This many groups merge them before one task does.
+_MERGERS = 1024
+
 
 def daily_audience(events: DataFrame) -> DataFrame:
     """Per date and type of the valid events that have a user: a count and a sketch of the users."""
@@ -79,20 +82,19 @@ def heavy_keys(
     counters = math.ceil(_FREQUENT_ITEMS_ERROR / error)
     most = min(counters, math.ceil(1 / (min_share - 2 * error)))
 
-    def summary(field: str) -> Column:
-        # The sketch reports null as a value too, hence one more.
-        top = F.call_function("approx_top_k", F.col(field), F.lit(most + 1), F.lit(counters + 1))
-        return F.struct(
-            F.lit(field).alias("key_field"),
-            top.cast("array<struct<key_value string, approx_rows bigint>>").alias("top"),
-            F.count(field).alias("field_rows"),
-        )
-
+    sketch = F.call_function("approx_top_k_accumulate", F.col("value"), F.lit(counters))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(most))
     return (
-        rows.agg(F.array(*map(summary, fields)).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("key_field", F.inline("top"), "field_rows")
-        .dropna(subset=["key_value"])
+        rows.select(*(F.col(field).cast("string") for field in fields))
+        .unpivot([], list(fields), "key_field", "value")
+        .dropna()
+        .withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("key_field", "merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("field_rows"))
+        .groupBy("key_field")
+        .agg(top.alias("top"), F.sum("field_rows").alias("field_rows"))
+        .select("key_field", F.inline("top").alias("key_value", "approx_rows"), "field_rows")
         .where(F.col("approx_rows") >= (min_share - error) * F.col("field_rows"))
     )
 

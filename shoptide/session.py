@@ -13,6 +13,10 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams repeat their plans. By default Spark keeps only a hundred generated classes,
+    # and compiles them anew for each stream.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Every change of an adaptive plan is described anew, and the default form is slow to build.
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",

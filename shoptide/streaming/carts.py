@@ -11,9 +11,10 @@ from shoptide.events.counts import ALLOWED_LATENESS
 from shoptide.events.messages import message_events
 from shoptide.functions.shop import CART, PURCHASE, is_type
 from shoptide.functions.times import MINUTE, shifted
-from shoptide.operators.joins import with_nearest_time
+from shoptide.operators.joins import lookup, with_nearest_time
 from shoptide.schemas import ddl
 from shoptide.sources.versioned import VersionedTable
+from shoptide.sources.workspace import materialize
 from shoptide.streaming.runtime import StreamRun, large_state
 from shoptide.streaming.upserts import KeyedTable
 
@@ -28,14 +29,16 @@ class CartOutcomes:
     """Per cart message, the user's first purchase of that product within ``wait``.
 
     A cart is reported at once and revised if its purchase comes later. Each batch is matched
-    against the recent events held over from earlier ones. A stream-to-stream join would instead
-    withhold open carts, and pair every cart of a robot with every one of its purchases.
+    against the events held over from earlier ones, of which the expired are dropped every
+    ``prune_after`` batches. A stream-to-stream join would instead withhold open carts, and pair
+    every cart of a robot with every one of its purchases.
     """
 
     spark: SparkSession
     path: str
     wait: timedelta = 30 * MINUTE
     lateness: timedelta = ALLOWED_LATENESS
+    prune_after: int = 30
 
     @property
     def _outcomes(self) -> KeyedTable:
@@ -48,22 +51,34 @@ class CartOutcomes:
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         events = message_events(messages, *_PAIR).where(is_type(CART, PURCHASE))
         rows = events.dropna(subset=_PAIR).select(*_HELD)
-        return run.start_versioned(rows, self._held, self._match, large_state(self.spark))
+        return run.start_versioned(rows, self._held, self._take, large_state(self.spark))
 
     def read(self) -> DataFrame:
         return self._outcomes.read()
 
-    def _match(self, batch: DataFrame, version: int) -> None:
-        events = batch.unionByName(self._held.read(before=version))
+    def _take(self, batch: DataFrame, version: int) -> None:
+        """Revise only the carts of the batch's users and products, and hold its events."""
+        events = batch
+        if self._held.current_folders(before=version):
+            touched = batch.select(*_PAIR).distinct()
+            related = lookup(self._held.read(before=version), touched, _PAIR, "semi")
+            events = materialize(batch.unionByName(related))
+        self._outcomes.upsert(self._matched(events), version)
+
+        self._held.append(batch, version)
+        if len(self._held.current_folders()) > self.prune_after:
+            self._held.replace(self._still_open(self._held.read()), version)
+
+    def _matched(self, events: DataFrame) -> DataFrame:
         carts = events.where(is_type(CART)).select(*_IDS, F.col("event_ts").alias("carted_at"))
         purchases = events.where(is_type(PURCHASE))
         matched = with_nearest_time(carts, purchases, _PAIR, "carted_at", "event_ts", forward=True)
         next_purchase = F.col("event_ts")
         purchased_at = F.when(next_purchase <= shifted("carted_at", self.wait), next_purchase)
         outcome = {"purchased_at": purchased_at, "converted": purchased_at.isNotNull()}
-        self._outcomes.upsert(matched.withColumns(outcome).select(*_OUTCOME), version)
+        return matched.withColumns(outcome).select(*_OUTCOME)
 
+    def _still_open(self, events: DataFrame) -> DataFrame:
         # No event happens after it arrives, so a clock set years ahead cannot close all carts.
         front = events.agg(F.max(F.least("event_ts", "appended_at"))).scalar()
-        still_open = events.where(shifted("event_ts", self.wait + self.lateness) >= front)
-        self._held.replace(still_open, version)
+        return events.where(shifted("event_ts", self.wait + self.lateness) >= front)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptide.analytics import estimates
 from shoptide.plans import audits, realtime, reports
+from shoptide.session import temporary_settings
 from tests.support import ask, rows
 
 
@@ -100,6 +101,14 @@ def test_heavy_keys(spark, folder):
     assert found == {}
 
 
+def test_heavy_keys_are_merged_from_many_splits_some_of_them_empty(spark):
+    key = F.when(F.col("id") % 100 == 0, -1).otherwise(F.col("id")).alias("key")
+    keys = spark.range(200_000, numPartitions=20).where(F.col("id") < 100_000).select(key)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        found = rows(estimates.heavy_keys(keys, ["key"]))
+    assert found == [("key", "-1", pytest.approx(1000, abs=100), 100_000)]
+
+
 def test_audience_overlap(spark, folder):
     audiences = ask(
         folder,

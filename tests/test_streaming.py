@@ -14,6 +14,7 @@ from shoptide.functions.times import HOUR
 from shoptide.plans import realtime
 from shoptide.sources.changelog import Changelog, read_changelog, snapshot
 from shoptide.sources.endpoint import DryRunEndpoint
+from shoptide.sources.versioned import VersionedTable
 from shoptide.streaming import kpi_job, landing, live_views
 from shoptide.streaming.carts import CartOutcomes
 from shoptide.streaming.replay import Replay
@@ -193,7 +194,7 @@ class TestLiveViews:
         def step(time, event_type, product_id):
             return event(time, event_type, user_id=1, product_id=product_id)
 
-        view = CartOutcomes(spark, str(tmp_path))
+        view = CartOutcomes(spark, str(tmp_path), prune_after=2)
         self.across_restarts(
             spark,
             view,
@@ -211,7 +212,9 @@ class TestLiveViews:
             (2, at("10:00"), None),
             (3, at("10:00"), at("10:01")),
         ]
-        assert spark.read.parquet(*map(str, tmp_path.glob("held/version=2/*"))).count() == 1
+        assert VersionedTable(spark, f"{tmp_path}/held").read().count() == 1
+        last_revised = spark.read.parquet(f"{tmp_path}/outcomes/recent/version=2")
+        assert rows(last_revised.select("product_id").distinct()) == [(1,)]
 
     def test_a_redone_batch_counts_once_in_the_profiles(self, spark, tmp_path):
         view = live_views.UserProfiles(spark, str(tmp_path))
@@ -222,6 +225,16 @@ class TestLiveViews:
         replay.catch_up(partial(view.start, replay.stream()))
         assert rows(view.read()) == [(1, at("09:00"), at("11:00"), 2, 0, 0.0, 5)]
 
+    @pytest.mark.parametrize("kind", [live_views.SlidingRevenue, live_views.DedupedCounts])
+    def test_a_batch_lost_with_its_executor_is_computed_again_alike(self, spark, tmp_path, kind):
+        class Interrupted(kind):
+            def store(self, changed, version):
+                super().store(changed.unpersist(blocking=True).select("*"), version)
+
+        view = Interrupted(spark, str(tmp_path))
+        self.across_restarts(spark, view, [event("10:00:01")], [event("10:00:02")])
+        assert rows(view.table.read().select("event_count")) == [(2,)]
+
     def test_a_sliding_window_is_made_of_whole_steps(self, spark, tmp_path):
         with pytest.raises(ValueError, match="whole steps"):
             replace(live_views.SlidingRevenue(spark, str(tmp_path)), step=timedelta(minutes=2))
