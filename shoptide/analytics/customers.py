@@ -65,6 +65,7 @@ def active_users(events: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame
             *(F.count_if(F.col("ends") == span).alias(f"ended_{span}") for span in spans),
         )
     )
+    # One row per date is left, so a single window over them all is small.
     calendar = Window.orderBy(day)
     active = (
         F.sum(F.col("active_1d") - F.col(f"ended_{span}")).over(calendar).alias(f"active_{span}d")

@@ -11,7 +11,7 @@ from shoptide.events.cleaning import MISSING_TOKENS
 from shoptide.events.counts import ALLOWED_LATENESS, WINDOW_SIZE
 from shoptide.events.messages import DEFAULT_KEY_FIELD
 from shoptide.functions.times import to_utc
-from shoptide.jobs.ingest import ingest_csv
+from shoptide.jobs.ingest import Pace, ingest_csv
 from shoptide.sources.endpoint import Endpoint
 from shoptide.sources.topic import open_topic
 from shoptide.streaming import landing, live_views
@@ -39,6 +39,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         skip=args.skip,
         limit=args.limit,
         missing_tokens=MISSING_TOKENS if args.null_tokens else (),
+        pace=Pace(args.rows_per_second) if args.rows_per_second else None,
     )
     print(report)
 
@@ -83,6 +84,7 @@ def add_commands(add: AddParser) -> None:
     ingest.add_argument("--skip", type=int, default=0, help="the next_offset of an earlier run")
     ingest.add_argument("--limit", type=int, default=0, help="rows to take; default: all")
     ingest.add_argument("--null-tokens", action="store_true", help="send NA and the like as null")
+    ingest.add_argument("--rows-per-second", type=float, help="send in order; default: all at once")
 
     waiting = "how long a window waits for stragglers, in event time"
     count = add_command(add, "count", _count, topic=TOPIC_HELP, changelog="the folder to append to")

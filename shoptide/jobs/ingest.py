@@ -1,8 +1,9 @@
 """Publishing events to the topic, in one go or in runs that resume each other."""
 
 import logging
+import math
 import time
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,8 @@ from shoptide.events.csv_records import data_lines, has_too_many_cells, parse_cs
 from shoptide.events.messages import DEFAULT_KEY_FIELD, to_messages
 from shoptide.operators.ordered import take_range
 from shoptide.sources.text_lines import read_lines, with_position
-from shoptide.sources.topic import Topic
+from shoptide.sources.topic import Topic, in_waves
+from shoptide.sources.workspace import work_scope
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +45,26 @@ class IngestReport:
         )
 
 
+@dataclass(frozen=True)
+class Pace:
+    """A limit on the rate of publishing, for a topic that a stream is reading meanwhile.
+
+    Unpaced, all tasks send at once and only each key keeps its order, so the end of a file may
+    close the windows of its start. Paced, rows go out in their order, a wave at a time.
+    """
+
+    rows_per_second: float
+    wave_seconds: float = 10.0
+
+    def waves(self, messages: DataFrame) -> Iterator[DataFrame]:
+        """The next wave, whenever it is due."""
+        due = time.monotonic()
+        for wave in in_waves(messages, math.ceil(self.rows_per_second * self.wave_seconds)):
+            time.sleep(max(0.0, due - time.monotonic()))
+            due = time.monotonic() + self.wave_seconds
+            yield wave
+
+
 def ingest_csv(
     source: str,
     topic: Topic,
@@ -51,13 +73,14 @@ def ingest_csv(
     skip: int = 0,
     limit: int = 0,
     missing_tokens: Collection[str] = (),
+    pace: Pace | None = None,
 ) -> IngestReport:
     """Publish the records of the headed CSV files at ``source``, by file name and then line.
 
     ``skip`` and ``limit`` (0 for none) count data lines, rejected ones included. Empty cells and
     NaN are sent as null, as is any text in ``missing_tokens``.
     """
-    run = _Run(topic, key_field, skip, time.perf_counter())
+    run = _Run(topic, key_field, skip, pace, time.perf_counter())
     all_lines = data_lines(with_position(read_lines(topic.spark, source)))
     lines = take_range(all_lines, "position", skip, limit)
     records = parse_csv_lines(lines).where(~F.col("rejected")).drop("line_text", "rejected")
@@ -73,12 +96,13 @@ def ingest_table(
     key_field: str = DEFAULT_KEY_FIELD,
     skip: int = 0,
     limit: int = 0,
+    pace: Pace | None = None,
 ) -> IngestReport:
     """Publish ``limit`` typed events (0 for all) after the first ``skip``.
 
     ``order`` names an integer column that is unique, and may have gaps.
     """
-    run = _Run(topic, key_field, skip, time.perf_counter())
+    run = _Run(topic, key_field, skip, pace, time.perf_counter())
     chosen = take_range(events, order, skip, limit).withColumn("position", F.col(order))
     return run.publish(chosen, covered=chosen, rejected=F.lit(False))
 
@@ -88,6 +112,7 @@ class _Run:
     topic: Topic
     key_field: str
     skip: int
+    pace: Pace | None
     started: float
 
     def publish(self, events: DataFrame, covered: DataFrame, rejected: Column) -> IngestReport:
@@ -97,7 +122,10 @@ class _Run:
         first, sent, left_out = tally.first()
         if sent:
             from_zero = events.withColumn("position", F.col("position") - first)
-            self.topic.publish(to_messages(from_zero, self.key_field))
+            messages = to_messages(from_zero, self.key_field)
+            for wave in self.pace.waves(messages) if self.pace else [messages]:
+                with work_scope():
+                    self.topic.publish(wave)
         report = IngestReport(self.skip, sent, left_out, time.perf_counter() - self.started)
         log.info("Ingest finished: %s", report)
         return report

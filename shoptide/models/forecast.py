@@ -20,6 +20,7 @@ def forecast_traffic(
     training = F.col("hour_start") < instant(start)
     date = utc_date("hour_start")
 
+    # The series has one row per hour and type, so these windows are small at any traffic.
     def usual(value: Column, *keys: Column | str) -> Column:
         return F.median(F.when(training, value)).over(Window.partitionBy(*keys))
 

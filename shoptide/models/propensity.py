@@ -45,6 +45,7 @@ def score_sessions(events: DataFrame, cutoff: Moment) -> DataFrame:
 
 
 def _sessions(events: DataFrame, cutoff: Column) -> DataFrame:
+    """Each session's first event, and its outcomes as far as they were known at the cutoff."""
     early = F.col("event_ts") < cutoff
     traits = ("user_id", "product_id", department().alias("department"))
     opening = F.struct(*EVENT_ORDER, "event_type", usable_price().alias("price"), *traits)
@@ -63,6 +64,7 @@ def _sessions(events: DataFrame, cutoff: Column) -> DataFrame:
 
 
 def _records(training: DataFrame, trait: str) -> DataFrame:
+    """Per value of the trait, its training sessions and how many of them had each outcome."""
     totals = (F.sum(name).alias(name) for name in _OUTCOMES)
     record = F.struct(F.count("*").alias("sessions"), *totals).alias(f"{trait}_record")
     return materialize(training.dropna(subset=[trait]).groupBy(trait).agg(record))

@@ -7,6 +7,7 @@ task counts the overlaps between two blocks and emits just the pairs that matter
 
 import math
 import sys
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,11 +79,13 @@ def shared_counts(groups: Groups, min_shared: int, top: int | None = None) -> Da
     if groups.long is None:
         return both_directions(counts.where(enough))
 
+    # Long groups can add to a count only if both of its items occur in some long group.
     counts = materialize(counts)
     in_long = materialize(groups.long.select("item").distinct())
     unfinished = lookup(counts, in_long, ["item"], "semi")
     unfinished = lookup(unfinished, in_long.toDF("other"), ["other"], "semi")
     finished = _add_long_groups(groups.long, both_directions(unfinished), min_shared, top)
+    # A pair on both sides has its whole count, which is the greater one, in ``finished``.
     return (
         both_directions(counts.where(enough))
         .union(finished)
@@ -100,34 +103,54 @@ def _add_long_groups(
     members: DataFrame, unfinished: DataFrame, min_shared: int, top: int | None
 ) -> DataFrame:
     """Complete the ``unfinished`` counts, and add the pairs that only long groups bring about."""
-    spark = members.sparkSession
-    per_task = _SLICES_PER_TILE * skew.slice_rows(spark)
-    tiles = max(spark.sparkContext.defaultParallelism, unfinished.count() / per_task)
-    blocks = math.ceil(max(members.count() / per_task, math.sqrt(tiles)))
-
-    def block_of(name: str) -> Column:
-        return F.pmod(F.hash(name), F.lit(blocks))
-
-    def role(is_item: bool, item_block: str, other_block: str) -> Column:
-        tile = F.col(item_block).cast("bigint") * blocks + F.col(other_block)
-        return F.struct(tile.alias("tile"), F.lit(is_item).alias("is_item"))
-
-    placed = members.withColumn("block", block_of("item"))
-    lists = placed.groupBy("group", "block").agg(F.sort_array(F.collect_list("item")).alias("ids"))
-    reach = placed.groupBy("group").agg(F.collect_set("block").alias("blocks"))
-    roles = F.array(role(True, "block", "facing"), role(False, "facing", "block"))
-    tiled_lists = (
-        lookup(lists, materialize(reach), ["group"])
-        .withColumn("facing", F.explode("blocks"))
-        .select(F.inline(roles), "group", "ids")
-    )
-    tiled_pairs = unfinished.withColumn(
-        "tile", block_of("item").cast("bigint") * blocks + block_of("other")
-    )
-    by_tile = tiled_lists.groupBy("tile").cogroup(tiled_pairs.groupBy("tile"))
-    return by_tile.applyInPandas(
-        lambda lists, pairs: _count_tile(lists, pairs, min_shared, top), _PAIR_SCHEMA
-    )
+    grid = _Grid.fitting(members, unfinished)
+    pairs = unfinished.withColumn("tile", grid.tile(grid.block("item"), grid.block("other")))
+    by_tile = grid.tiled_lists(members).groupBy("tile").cogroup(pairs.groupBy("tile"))
+
+    def count(lists: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        return _count_tile(lists, asked, min_shared, top)
+
+    return by_tile.applyInPandas(count, _PAIR_SCHEMA)
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """The matrix of items by items, cut into ``blocks`` by ``blocks`` tiles."""
+
+    blocks: int
+
+    @classmethod
+    def fitting(cls, members: DataFrame, pairs: DataFrame) -> "_Grid":
+        """A grid that keeps all cores busy, and whose tiles each fit in one task's memory."""
+        spark = members.sparkSession
+        per_task = _SLICES_PER_TILE * skew.slice_rows(spark)
+        tiles = max(spark.sparkContext.defaultParallelism, pairs.count() / per_task)
+        return cls(math.ceil(max(members.count() / per_task, math.sqrt(tiles))))
+
+    def block(self, item: str) -> Column:
+        return F.pmod(F.hash(item), F.lit(self.blocks))
+
+    def tile(self, item_block: Column, other_block: Column) -> Column:
+        return item_block.cast("bigint") * self.blocks + other_block
+
+    def tiled_lists(self, members: DataFrame) -> DataFrame:
+        """Each group's sorted ``ids`` in a block, sent to the tiles of that block's row and column.
+
+        ``is_item`` tells the row from the column. A tile that the group cannot add to gets nothing.
+        """
+        placed = members.withColumn("block", self.block("item"))
+        ids = F.sort_array(F.collect_list("item")).alias("ids")
+        reach = materialize(placed.groupBy("group").agg(F.collect_set("block").alias("blocks")))
+        own, facing = F.col("block"), F.col("facing")
+        roles = F.array(
+            F.struct(self.tile(own, facing).alias("tile"), F.lit(True).alias("is_item")),
+            F.struct(self.tile(facing, own).alias("tile"), F.lit(False).alias("is_item")),
+        )
+        return (
+            lookup(placed.groupBy("group", "block").agg(ids), reach, ["group"])
+            .withColumn("facing", F.explode("blocks"))
+            .select(F.inline(roles), "group", "ids")
+        )
 
 
 def _count_tile(
@@ -135,22 +158,15 @@ def _count_tile(
 ) -> pd.DataFrame:
     """Count one tile. Items that are in the same long groups share one computation."""
     others_of = dict(lists.loc[~lists.is_item, ["group", "ids"]].itertuples(index=False))
-    groups_of: dict[int, list] = {}
-    for group, ids in lists.loc[lists.is_item, ["group", "ids"]].itertuples(index=False):
-        for item in ids.tolist():
-            groups_of.setdefault(item, []).append(group)
-    alike: dict[tuple, list[int]] = {}
-    for item, groups in groups_of.items():
-        alike.setdefault(tuple(groups), []).append(item)
-
     pairs = unfinished[["item", "other", "shared"]].to_numpy(np.int64, copy=True)
+    pair_others, pair_counts = pairs[:, 1], pairs[:, 2]
     rows_of = unfinished.groupby("item").indices
     found = [pairs]
-    for groups, items in alike.items():
+    for groups, items in _items_by_their_groups(lists[lists.is_item]).items():
         overlap = _Overlap([others_of[group] for group in groups], min_shared)
         if asked := [rows_of[item] for item in items if item in rows_of]:
             rows = np.concatenate(asked)
-            pairs[rows, 2] += overlap.count(pairs[rows, 1])
+            pair_counts[rows] += overlap.count(pair_others[rows])
         # One more than asked for, because an item is among its own best partners.
         best = overlap.best(None if top is None else top + 1)
         found.append(np.column_stack([np.repeat(items, len(best)), np.tile(best, (len(items), 1))]))
@@ -158,6 +174,17 @@ def _count_tile(
     return result[(result["item"] != result["other"]) & (result["shared"] >= min_shared)]
 
 
+def _items_by_their_groups(lists: pd.DataFrame) -> dict[tuple, list[int]]:
+    groups_of = defaultdict(list)
+    for group, ids in lists[["group", "ids"]].itertuples(index=False):
+        for item in ids.tolist():
+            groups_of[item].append(group)
+    alike = defaultdict(list)
+    for item, groups in groups_of.items():
+        alike[tuple(groups)].append(item)
+    return alike
+
+
 class _Overlap:
     """How many of some sorted id lists hold an id.
 

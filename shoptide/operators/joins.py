@@ -37,7 +37,7 @@ def _bytes_of(value: Column, kind: T.DataType) -> Column:
 
 
 class Lookup:
-    """A join from ``facts`` to tables with one row per key, planned once and used many times.
+    """A join from ``facts`` to tables with few rows per key, planned once and used many times.
 
     If a table the size of ``like`` fits, it is broadcast and the facts are not shuffled. Otherwise
     the facts of each hot key are salted over several tasks, and only that key's row is copied.

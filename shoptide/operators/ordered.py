@@ -28,7 +28,11 @@ _nearest = partial(F.last, ignorenulls=True)
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over the rows before the current one or, in ``reverse``, after it."""
+    """An aggregate over the rows before the current one or, in ``reverse``, after it.
+
+    ``fold`` aggregates the values within a slice, and ``merge`` combines that with what the slice
+    has received from the others.
+    """
 
     value: Column
     fold: Callable[[Column], Column]
@@ -161,6 +165,7 @@ def _numbered(
     """Number the rows. Slices whose offsets are not ``wanted`` are dropped before the shuffle."""
     cuts = _Cuts.find(rows, [], order)
     if cuts is None:
+        # The whole table was found to be small enough for one task.
         offset = F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1
     else:
         sliced, start, size = cuts.with_slice(rows), F.col(_CARRIED), F.col("count")

@@ -45,6 +45,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         up_to=running_sum(weight),
         down_to=running_sum(weight, reverse=True),
     )
+    # The two middle values are where the count reaches half, from below and from above.
     total = F.col("up_to") + F.col("down_to") - weight
     lower = F.min(F.when(2 * F.col("up_to") >= total, F.col(value)))
     upper = F.max(F.when(2 * F.col("down_to") >= total, F.col(value)))

@@ -1,13 +1,14 @@
 """What each query must return, stated independently in DuckDB's SQL over the same tables.
 
-``<query>.sql`` may use the derived tables in ``inputs/`` by their file names, and
-``readable_time(column)`` for the UTC instant that a text names.
+``<query>.sql`` lies beside the query's code. It may use the derived tables in ``inputs/`` by their
+file names, and ``readable_time(column)`` for the UTC instant that a text names.
 """
 
 import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
+_INPUTS = _FOLDER / "inputs"
 
 _TIME_CALL = re.compile(r"readable_time\((\w+)\)")
 _READABLE_TIME = r"""[
@@ -22,12 +23,13 @@ _READABLE_TIME = r"""[
 
 def sql_statements() -> dict[str, str]:
     """One self-contained statement per query name."""
-    return {path.stem: with_inputs(_text(path)) for path in sorted(_FOLDER.glob("*.sql"))}
+    paths = (path for path in sorted(_FOLDER.glob("*/*.sql")) if path.parent != _INPUTS)
+    return {path.stem: with_inputs(_text(path)) for path in paths}
 
 
 def with_inputs(statement: str) -> str:
     """The statement, preceded by the derived tables that it uses, directly or not."""
-    inputs = {path.stem: _text(path) for path in sorted(_FOLDER.glob("inputs/*.sql"))}
+    inputs = {path.stem: _text(path) for path in sorted(_INPUTS.glob("*.sql"))}
 
     def used_by(sql: str) -> list[str]:
         names = [name for name in inputs if re.search(rf"\b{name}\b", sql)]

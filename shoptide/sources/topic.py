@@ -3,7 +3,6 @@
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
 from typing import Literal, Protocol, get_args
 from urllib.parse import parse_qsl, urlsplit
 from uuid import uuid4
@@ -11,16 +10,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.operators.ordered import numbered_rows
 from shoptide.schemas import MESSAGE_FIELDS, ddl
 from shoptide.session import task_count
 from shoptide.sources import files
 from shoptide.sources.tables import read_parquet, stream_files
-from shoptide.sources.workspace import materialize
+from shoptide.sources.workspace import materialize, work_folder
 
 Starting = Literal["latest", "earliest"]
 
 _KAFKA_SCHEME = "kafka://"
-_LAST_POSITION = 2**63 - 1
 
 
 class Topic(Protocol):
@@ -136,7 +135,11 @@ class KafkaTopic:
     rows_per_wave: int = 50_000_000
 
     def publish(self, messages: DataFrame) -> None:
-        """Delivery is at least once: a task that is lost midway sends its messages again."""
+        """Delivery is at least once: a task that is lost midway sends its messages again.
+
+        A key cannot be split over tasks that send at the same time, so it is split over waves.
+        That bounds what one task holds of a hot key, and what it sends again.
+        """
         options = {"topic": self.name, "kafka.linger.ms": "5", **self._connection()}
         for wave in in_waves(messages, self.rows_per_wave):
             to_kafka_records(wave).write.format("kafka").options(**options).save()
@@ -164,18 +167,20 @@ class KafkaTopic:
 
 
 def in_waves(messages: DataFrame, size: int) -> Iterator[DataFrame]:
-    """The messages in consecutive ranges of ``position``, each of about ``size`` rows.
-
-    A key cannot be split over tasks that send at the same time, so it is split over time instead.
-    That bounds what one task holds of a hot key, and what it sends again if it is lost.
-    """
-    messages, position = materialize(messages), F.col("position")
-    waves = math.ceil(messages.count() / size)
-    if waves:
-        shares = [(wave + 1) / waves for wave in range(waves)]
-        (ends,) = messages.agg(F.percentile_approx(position, shares, 100 * waves)).first()
-        for after, last in pairwise([-1, *ends[:-1], _LAST_POSITION]):
-            yield messages.where((position > after) & (position <= last))
+    """The messages in the order of their ``position``, ``size`` at a time."""
+    if size < 1:
+        raise ValueError(f"A wave must hold at least one message, not {size}")
+    spark, staged = messages.sparkSession, materialize(messages)
+    waves = math.ceil(staged.count() / size)
+    if waves == 1:
+        yield staged
+        return
+    folder = f"{work_folder(spark, 'waves')}/rows"
+    numbered = numbered_rows(staged, ["position"])
+    wave = F.floor(F.col("row_offset") / size).alias("wave")
+    numbered.select(*staged.columns, wave).write.parquet(folder, partitionBy="wave")
+    for number in range(waves):
+        yield spark.read.schema(staged.schema).parquet(f"{folder}/wave={number}")
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from shoptide.events.cleaning import valid_events
 from shoptide.operators.cooccurrence import SHORT_GROUP_SETTING
 from shoptide.operators.joins import BROADCAST_BYTES_SETTING
 from shoptide.operators.skew import SLICE_ROWS_SETTING, SMALL_INPUT_SETTING
-from shoptide.plans.sql import with_inputs
+from shoptide.plans.statements import with_inputs
 from shoptide.schemas import EVENT_FIELDS
 from shoptide.sources.tables import TABLE_SCHEMAS, table_path
 

@@ -1,3 +1,5 @@
+"""Column expressions. The unreadable times and broken JSON here are made up for the tests."""
+
 from datetime import date, timedelta
 
 import pytest

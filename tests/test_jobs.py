@@ -7,6 +7,8 @@ import re
 from collections import defaultdict
 from datetime import UTC, datetime
 from io import BytesIO
+from time import perf_counter
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoptide.jobs import curate, dashboard, exports, health, products
 from shoptide.jobs.backfill import backfill_changelog
-from shoptide.jobs.ingest import ingest_csv
+from shoptide.jobs.ingest import Pace, ingest_csv
 from shoptide.jobs.user_sample import in_user_sample
 from shoptide.plans import curation, ingestion, serving
 from shoptide.schemas import EVENT_FIELDS
@@ -39,6 +41,18 @@ class TestIngest:
         values = [json.loads(value) for _, value in rows(topic.read()["msg_offset", "msg_value"])]
         assert [(v["product_id"], v["brand"]) for v in values] == [(n, "NA") for n in range(8)]
 
+    def test_a_paced_run_publishes_in_order_a_wave_at_a_time(self, spark, tmp_path, monkeypatch):
+        pauses = []
+        clock = SimpleNamespace(sleep=pauses.append, monotonic=lambda: 0, perf_counter=perf_counter)
+        monkeypatch.setattr("shoptide.jobs.ingest.time", clock)
+        source = write_csv(tmp_path / "a.csv", *(f"t,view,,,,,,{n}" for n in range(5)))
+        topic = FolderTopic(spark, str(tmp_path / "topic"))
+        assert ingest_csv(source, topic, pace=Pace(rows_per_second=0.2)).sent == 5
+
+        published = rows(topic.read(append="int").select("msg_offset", "append", "msg_key"))
+        assert [row[1:] for row in published] == [(n // 2, b"%d" % n) for n in range(5)]
+        assert pauses == [0, 10, 10]
+
     def test_the_key_field_and_missing_tokens_can_be_chosen(self, spark, tmp_path):
         source = write_csv(tmp_path / "a.csv", "t,view,5,,,NA,NaN,7")
         topic = FolderTopic(spark, str(tmp_path / "topic"))

@@ -1,4 +1,7 @@
-"""Real streams over folder topics, with chosen batch boundaries, restarts and failures."""
+"""Real streams over folder topics, with chosen batch boundaries, restarts and failures.
+
+The events and the broken messages among them are made up for the tests.
+"""
 
 import logging
 from dataclasses import replace
