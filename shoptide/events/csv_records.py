@@ -7,8 +7,8 @@ from shoptide.functions.columns import evaluated_once, finite
 from shoptide.schemas import EVENT_FIELDS, ddl
 from shoptide.sources.text_lines import read_lines
 
-# Inner quotes are doubled, and a backslash is an ordinary character.
-_CSV_OPTIONS = {"escape": '"'}
+# Inner quotes are doubled. Backslash and NUL, which Spark takes as escapes, are ordinary text.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # A separator after the last expected cell. Spark's parser drops surplus cells without telling.
 _CELL = r'(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'

@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.columns import ColumnOrName, as_column, evaluated_once
 
+_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed_text"}
+
+# Text in which every string is closed, and holds no control character or unknown escape.
+_SOUND_STRINGS = r'^(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+\z'
+
 
 def with_json_object(rows: DataFrame, name: str, text: ColumnOrName, kind: str) -> DataFrame:
     """Add column ``name``: the text as a struct or map of type ``kind``.
@@ -13,12 +18,16 @@ def with_json_object(rows: DataFrame, name: str, text: ColumnOrName, kind: str)
 
     ``from_json`` stops after the first object, so it would accept two lines run together. Parsing
     the text inside an envelope, whose last field must also be reached, rules that out in one pass.
+    It also passes over a broken string as it does over a wrong type, so the few texts in which it
+    met any flaw have their strings checked.
     """
     wrapped = F.concat(F.lit('{"objects":['), as_column(text), F.lit('],"complete":true}'))
-    envelope = F.from_json(
-        wrapped, f"objects array<{kind}>, complete boolean", {"allowSingleQuotes": "false"}
-    )
-    objects, complete = F.col(name)["objects"], F.col(name)["complete"]
-    return rows.withColumn(name, evaluated_once(envelope)).withColumn(
-        name, F.when(complete & (F.size(objects) == 1), objects[0])
+    layout = f"objects array<{kind}>, complete boolean, flawed_text string"
+    envelope = F.col(name)
+    is_one_object = (
+        envelope["complete"]
+        & (F.size(envelope["objects"]) == 1)
+        & (envelope["flawed_text"].isNull() | envelope["flawed_text"].rlike(_SOUND_STRINGS))
     )
+    parsed = rows.withColumn(name, evaluated_once(F.from_json(wrapped, layout, _OPTIONS)))
+    return parsed.withColumn(name, F.when(is_one_object, envelope["objects"][0]))
