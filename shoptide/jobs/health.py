@@ -52,12 +52,9 @@ def check_health(
     Freshness is judged only where the job is listed as running. Stale output is just a warning,
     because a quiet topic looks the same as a stalled job.
     """
-    reply_layout = "struct<activeapps array<struct<name string>>>"
-    replies = with_json_object(polls, "reply", "reply_text", reply_layout)
-    answered = (F.col("http_status") < 400) & F.col("reply").isNotNull()
-    listed = F.array_contains("reply.activeapps.name", F.col("app_name"))
-    outage = F.when(answered, F.when(listed, None).otherwise("down")).otherwise("unreachable")
-    checks = repeat_for_each(replies, jobs).select(
+    listed = F.array_contains("running", F.col("app_name"))
+    outage = F.when(F.isnull("running"), "unreachable").when(~listed, "down")
+    checks = repeat_for_each(_running_apps(polls), jobs).select(
         "polled_at", "app_name", "output_dir", outage.alias("outage")
     )
 
@@ -120,6 +117,16 @@ def silent_spells(
     )
 
 
+def _running_apps(polls: DataFrame) -> DataFrame:
+    """Per poll, the names listed as ``running``, and null if there was no usable answer."""
+    # Entries are read one by one, since one of another shape would null a whole typed list.
+    replies = with_json_object(polls, "reply", "reply_text", "struct<activeapps array<string>>")
+    entries = F.coalesce("reply.activeapps", F.array())
+    names = F.transform(entries, lambda entry: F.from_json(entry, "name string")["name"])
+    answered = (F.col("http_status") < 400) & F.col("reply").isNotNull()
+    return replies.select("polled_at", F.when(answered, F.array_compact(names)).alias("running"))
+
+
 def _age_minutes(now: Column) -> Column:
     return seconds_between("modified_at", now) / 60
 

@@ -287,6 +287,15 @@ class TestHealth:
         assert poll(HTTPError("", 503, "", None, None)) == (503, None)
         assert poll(TimeoutError()) == (None, None)
 
+    def test_entries_of_another_shape_do_not_hide_a_running_job(self, spark):
+        entries = ["other", 7, None, [], {"name": None}, {"name": "job"}]
+        checks = health.check_health(
+            frame(spark, "master_polls", [(at("10:00"), 200, json.dumps({"activeapps": entries}))]),
+            frame(spark, "monitored_jobs", [("job", "/out"), ("other", "/out")]),
+            frame(spark, "sink_files", [("/out/a", "/out", at("10:00"), 0)]),
+        )
+        assert rows(checks.select("app_name", "status")) == [("job", "healthy"), ("other", "down")]
+
     def test_a_spell_of_one_status_is_one_incident(self, spark):
         running = json.dumps({"activeapps": [{"name": "job"}]})
         replies = {"10:00": running, "10:05": "{}", "10:10": "{}", "10:15": running}
