@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.joins import Lookup
-from shoptide.sources.workspace import materialize, materialize_sorted
+from shoptide.sources.workspace import materialize, materialize_sorted, release, work_scope
 
 _STEPS_PER_WRITE = 5
 
@@ -49,6 +49,13 @@ def pagerank(
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError(f"Need 0 <= damping < 1 and tolerance > 0, got {damping} and {tolerance}")
+    with work_scope() as keep:
+        values = _fixed_point(nodes, edges, damping, tolerance)
+        total = values.agg(F.sum("value")).scalar()
+        return keep(values.select("node", (F.col("value") / total).alias("score")))
+
+
+def _fixed_point(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
     share = damping * F.col("weight") / F.col("out_weight")
     weighted = Lookup(edges, ["source"], nodes).join(nodes.withColumnRenamed("node", "source"))
     ones = nodes.select("node", F.lit(1.0).alias("value"))
@@ -64,9 +71,8 @@ def pagerank(
         earlier, values = values, flow.advance(values, _STEPS_PER_WRITE)
         # Normalising may add as much error again.
         if _greatest_move(earlier, values, first_run) <= tolerance / 2:
-            break
-    total = values.agg(F.sum("value")).scalar()
-    return values.select("node", (F.col("value") / total).alias("score"))
+            return values
+        release(earlier)
 
 
 def _greatest_move(earlier: DataFrame, later: DataFrame, unit: DataFrame) -> float:
@@ -88,22 +94,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     al., "Connected Components in MapReduce and Beyond"), which never add edges and shorten a chain
     by a constant factor each time.
     """
-    node, neighbour = F.col("node"), F.col("neighbour")
     downward = (F.greatest("source", "target"), F.least("source", "target"))
-    edges = _distinct_edges(links.select(*downward))
+    edges = materialize(_distinct_edges(links.select(*downward)))
     while not _are_stars(edges):
-        around = _with_lowest(_both_ends(edges))
-        edges = _distinct_edges(around.where(neighbour > node).select(neighbour, "lowest"))
-        below = _with_lowest(edges)
-        edges = _distinct_edges(below.select(F.explode(F.array(node, neighbour)), "lowest"))
-    centres = edges.select(neighbour, neighbour).distinct()
+        earlier, edges = edges, _shortened(edges)
+        release(earlier)
+    centres = edges.select("neighbour", "neighbour").distinct()
     return edges.union(centres).toDF("node", "component")
 
 
+def _shortened(edges: DataFrame) -> DataFrame:
+    """The edges after one large-star and one small-star step."""
+    node, neighbour = F.col("node"), F.col("neighbour")
+    with work_scope() as keep:
+        above = _with_lowest(_both_ends(edges)).where(neighbour > node)
+        below = _with_lowest(materialize(_distinct_edges(above.select(neighbour, "lowest"))))
+        return keep(_distinct_edges(below.select(F.explode(F.array(node, neighbour)), "lowest")))
+
+
 def _distinct_edges(pairs: DataFrame) -> DataFrame:
     """Edges from a ``node`` down to a lower ``neighbour``."""
     edges = pairs.toDF("node", "neighbour")
-    return materialize(edges.where(F.col("node") != F.col("neighbour")).distinct())
+    return edges.where(F.col("node") != F.col("neighbour")).distinct()
 
 
 def _both_ends(edges: DataFrame) -> DataFrame:

@@ -2,18 +2,24 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptide.session import task_count
+from shoptide.session import task_count, temporary_settings
 from shoptide.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A written table needs none of the shuffles behind it. They would stay until a garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scope: ContextVar[ExitStack | None] = ContextVar("work_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,18 +36,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new shared folder that lasts until its ``work_scope`` or else the application ends."""
-    folder = files.TemporaryFolder(spark, shared_folder(spark), f"shoptide-{label}")
-    if scope := _scope.get():
-        scope.callback(folder.discard)
-    return folder.path
+    return _new_folder(spark, label, _scope.get()).path
 
 
 @contextmanager
-def work_scope() -> Iterator[None]:
-    """Discard the work folders made inside a block, so that a job that never ends stays tidy."""
+def work_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard the work folders made inside a block when it ends.
+
+    The block is given a form of ``materialize`` for its results, which outlive it.
+    """
+    enclosing = _scope.get()
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        yield partial(_write, enclosing)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,10 +57,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache or a checkpoint, Parquet lets later steps prune columns and tells the optimizer
     the true size.
     """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(_scope.get(), rows)
+
+
+def release(*tables: DataFrame) -> None:
+    """Discard tables that ``materialize`` returned, once nothing will read them again.
+
+    Any other DataFrame is left as it is.
+    """
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.discard()
 
 
 def materialize_sorted(rows: DataFrame, *order: str) -> DataFrame:
@@ -64,3 +78,20 @@ def materialize_sorted(rows: DataFrame, *order: str) -> DataFrame:
     """
     ranges = rows.repartitionByRange(task_count(rows.sparkSession), *order)
     return materialize(ranges.sortWithinPartitions(*order))
+
+
+def _new_folder(spark: SparkSession, label: str, scope: ExitStack | None) -> files.TemporaryFolder:
+    folder = files.TemporaryFolder(spark, shared_folder(spark), f"shoptide-{label}")
+    if scope:
+        scope.callback(folder.discard)
+    return folder
+
+
+def _write(scope: ExitStack | None, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    folder = _new_folder(spark, "step", scope)
+    with temporary_settings(spark, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(f"{folder.path}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folders[table] = folder
+    return table
