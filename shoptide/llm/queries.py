@@ -9,12 +9,21 @@ from pyspark.sql import functions as F
 from shoptide.llm import arrays
 from shoptide.llm.batches import Columns, with_computed
 from shoptide.llm.decontamination import find_contamination
+from shoptide.llm.jaccard_join import group_near_copies
 from shoptide.llm.language_mixture import identify_languages, learn_profiles
+from shoptide.llm.lattice_scoring import UnigramModel, score_documents
+from shoptide.llm.licence_model import train_licence_model
+from shoptide.llm.licence_scan import scan_licences
 from shoptide.llm.main_text import extract_main_text
 from shoptide.llm.piece_codec import encode_texts
+from shoptide.llm.quality_rules import calibrate, judge_quality
+from shoptide.llm.repeated_passages import find_repeated_passages
 from shoptide.llm.tables import read_corpus_table
+from shoptide.llm.token_counts import count_tokens
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +53,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a subword model adapted to six sevenths of them."""
+    docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=7))
+    model, keep = UnigramModel.from_file(PIECE_MODEL), ["doc_id", "held_out"]
+    scored = score_documents(docs, model, training=~F.col("held_out"), keep=keep)
+    return scored.select(*keep, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -56,6 +73,63 @@ def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passage_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the long passages that an earlier one already has."""
+    return find_repeated_passages(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "n_removed_words",
+        F.size("removed_spans").cast("bigint").alias("n_removed_spans"),
+        (F.col("n_removed_words") > 0).alias("has_repeats"),
+        F.col("clean_text").alias("text"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document passes quality rules that are certified for its language."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    cutoffs = calibrate(docs, read_corpus_table(spark, data_dir, "labels"))
+    return judge_quality(docs, cutoffs).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+        "guarantee",
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it overflows a model's context."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    sized = docs.withColumn("n_bytes", F.zeroifnull(F.octet_length("text")).cast("bigint"))
+    counted = count_tokens(sized, WORD_TOKENIZER, keep=["doc_id", "n_bytes"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states, and how many of its notices need a reader."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    confirmed = F.filter("notices", lambda notice: notice["confirmed"])
+    return scan_licences(docs, train_licence_model(spark)).select(
+        "doc_id",
+        F.array_join("licences", ",").alias("licences"),
+        F.array_min(confirmed["probability"]).alias("probability"),
+        F.size(confirmed).cast("bigint").alias("n_confirmed"),
+        (F.size("notices") - F.size(confirmed)).cast("bigint").alias("n_unconfirmed"),
+    )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share four fifths of their five-word shingles."""
+    grouped = group_near_copies(read_corpus_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A split by id that is the same in every run. A document without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
