@@ -8,7 +8,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import regex
-import tokenizers
+from tokenizers import Tokenizer
 
 from shoptide.llm import arrays
 from shoptide.llm.words import Texts, Words
@@ -54,7 +54,8 @@ class PreTokenizer:
         self._added = re.compile(added_pattern)
         self._unusual = re.compile(f"[^{re.escape(_PLAIN_CHARACTERS)}]|{added_pattern}")
         self._normal_forms = {ord(c): self._normalized(c) for c in _PLAIN_CHARACTERS}
-        self._pattern = _split_pattern(settings["pre_tokenizer"] or {})
+        source = _split_pattern(settings["pre_tokenizer"] or {})
+        self._pattern = source and regex.compile(source)
         if self._pattern and self._by_pattern(_PROBE) != self._by_library(_PROBE):
             self._pattern = None
         self._require_agreement(_PROBE + "x".join(contents))
@@ -63,8 +64,8 @@ class PreTokenizer:
         return {name: value for name, value in vars(self).items() if name != "_library"}
 
     @cached_property
-    def _library(self) -> tokenizers.Tokenizer:
-        library = tokenizers.Tokenizer.from_buffer(self._definition)
+    def _library(self) -> Tokenizer:
+        library = Tokenizer.from_buffer(self._definition)
         library.no_truncation()
         library.no_padding()
         return library
@@ -119,9 +120,9 @@ class PreTokenizer:
             raise ValueError("This tokenizer's pieces cannot be counted one pre-token at a time")
 
 
-def _split_pattern(pre_tokenizer: dict) -> regex.Pattern | None:
+def _split_pattern(pre_tokenizer: dict) -> str | None:
     """The expression that the tokenizer splits by, if its file names one."""
     for step in pre_tokenizer.get("pretokenizers", [pre_tokenizer]):
         if source := step.get("pattern", {}).get("Regex"):
-            return regex.compile(source)
+            return source
     return None
