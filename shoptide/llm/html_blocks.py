@@ -142,6 +142,9 @@ class _Reader:
             element = element.parent
         if tag == "a" and "href" in attributes:
             self._link_depth = len(self._open)
+        elif tag == "p":
+            # A link that was never closed must not make the rest of the page look like a menu.
+            self._link_depth = 0
         self._depths[tag].append(len(self._open))
         self._open.append((tag, element))
 

@@ -71,7 +71,7 @@ def content_blocks(page: Page, threshold: float = THRESHOLD) -> list[Block]:
     headline = _headline(page, furniture)
     blocks = [b for b in page.blocks if b.element not in furniture or b is headline]
     paths = _measure_paths(blocks, headline)
-    blocks = [b for b in blocks if not paths[b.element.path].is_menu or b is headline]
+    blocks = [b for b in blocks if b is headline or not paths[b.element.path].has_as_menu_item(b)]
     if not blocks:
         return []
     fused = {b.element: paths[b.element.path].score(b.element) for b in blocks}
@@ -108,9 +108,8 @@ class _Path:
         self.holders[block.element.parent] += len(block.text)
         self.fullest_holder = max(self.fullest_holder, self.holders[block.element.parent])
 
-    @property
-    def is_menu(self) -> bool:
-        return self.link_length > _MENU_LINK_SHARE * self.length
+    def has_as_menu_item(self, block: Block) -> bool:
+        return block.link_length > 0 and self.link_length > _MENU_LINK_SHARE * self.length
 
     def score(self, element: Element) -> float:
         """The ratios, fused by a weighted geometric mean, for one of the path's elements.

@@ -7,6 +7,7 @@ library, so that a model that this code does not follow fails the job instead of
 
 import re
 from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -129,7 +130,14 @@ class PieceCodec:
             filled = np.flatnonzero(starts < ends)
             first_spelled = np.searchsorted(spelled.bounds, starts[filled], "right") - 1
             starts[filled] += self._opens_word[ids[first_spelled]]
-        texts = [_text(spelled.data[start:end]) for start, end in zip(starts, ends, strict=True)]
+        # Bytes on either side of a control id do not join into one character.
+        controls = spelled.bounds[:-1][np.diff(spelled.bounds) == 0]
+
+        def text_of(start: int, end: int) -> str:
+            inner = controls[slice(*np.searchsorted(controls, [start, end]))]
+            return "".join(_text(spelled.data[a:b]) for a, b in pairwise([start, *inner, end]))
+
+        texts = list(map(text_of, starts, ends))
         for row in range(0, len(texts), self._check_every):
             if own := ids[bounds[row] : bounds[row + 1]].tolist():
                 _require_equal(texts[row], self._library.decode(own), own)
