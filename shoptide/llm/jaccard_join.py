@@ -1,6 +1,6 @@
 """An exact Jaccard self-join on word shingles, which groups near copies.
 
-Exact copies become one node. Nodes that share a prefix token under the first global order are
+Exact copies become one node. Nodes that share enough prefix tokens under the first global order are
 candidates. They are never listed as pairs. Instead they are gathered into blocks of a bounded size,
 and a task takes a tile of one or two blocks, intersects the prefix filters of all orders, verifies
 what is left and returns one edge for each node at most.
@@ -8,6 +8,9 @@ what is left and returns one edge for each node at most.
 A first round compares only within blocks, to each of which the most central node of its
 neighbourhood is added. That joins a group of near copies of any size in linear time. A second round
 follows every token that still spans several components, so no link that could merge two is lost.
+
+Totals by token, group or component are written before they are joined back. Adaptive execution can
+then split the join on a hot key, which it could not do directly after the aggregate.
 """
 
 from collections.abc import Iterator
@@ -24,7 +27,6 @@ from shoptide.llm.attach import attach
 from shoptide.llm.batches import Columns, broadcast, map_batches, text_key, utf8, with_computed
 from shoptide.llm.shingles import FREQUENCY_SLOTS, Sets, Similarity, lowest_reachable, similar_pairs
 from shoptide.operators.graph import connected_components
-from shoptide.operators.joins import lookup
 from shoptide.session import task_count
 from shoptide.sources.workspace import materialize, work_scope
 
@@ -69,11 +71,13 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
         groups = keep(groups.select("key", "component_id", "leads"))
     rows, found = attach(docs, groups, key=text_key())
     group = F.col(found)
-    leading = rows.where(group["leads"] & F.col("doc_id").eqNullSafe(group["component_id"]))
+    leads = group["leads"] & F.col("doc_id").eqNullSafe(group["component_id"])
+    if docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return rows.where(group.isNull() | leads).drop(found)
     content = F.xxhash64(F.to_json(F.struct("*")))
-    ties = Window.partitionBy(group["key"]).orderBy(group["content"])
-    leading = leading.withColumn(found, group.withField("content", content))
-    first = leading.withColumn(found, F.row_number().over(ties)).where(group == 1)
+    leading = rows.where(leads).withColumn(found, group.withField("content", content))
+    rank = F.row_number().over(Window.partitionBy(group["key"]).orderBy(group["content"]))
+    first = leading.withColumn(found, rank).where(group == 1)
     return rows.where(group.isNull()).drop(found).union(first.drop(found))
 
 
@@ -87,7 +91,7 @@ class _Join:
         levels = broadcast(self._spark, _frequency_levels(texts, similarity.shingle_words))
         self._compare = partial(_compare_tile, levels, similarity)
         self._nodes = materialize(_distinct_texts(texts, levels, similarity))
-        self._postings = materialize(_shared_tokens(self._nodes))
+        self._postings = _of_candidates(_shared_tokens(self._nodes))
         self._texts = materialize(self._candidate_texts(texts))
 
     def groups(self, count_links: bool = False) -> DataFrame:
@@ -101,7 +105,7 @@ class _Join:
         nodes = _labelled(nodes.drop("prefix"), components)
         lowest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("lowest")
         totals = nodes.groupBy("component").agg(lowest, F.sum("copies").alias("component_size"))
-        return lookup(nodes, materialize(totals), ["component"]).select(
+        return nodes.join(materialize(totals), "component").select(
             "key",
             "n_shingles",
             F.col("lowest.doc_id").alias("component_id"),
@@ -116,19 +120,18 @@ class _Join:
         tiles = placed.select("node", F.col("node").alias("side"), F.explode(blocks).alias("tile"))
         components = materialize(connected_components(self._compared(tiles)))
 
-        homes = materialize(_labelled(placed.select("node", "block"), components))
-        postings = lookup(self._postings, homes, ["node"])
+        homes = _labelled(placed.select("node", "block"), components)
+        postings = materialize(self._postings.join(homes, "node"))
         spans = [F.min(name) != F.max(name) for name in ("component", "block")]
         tokens = postings.groupBy("token").agg((spans[0] & spans[1]).alias("open")).where("open")
-        tokens = materialize(tokens.select("token"))
-        if tokens.isEmpty():
+        postings = _of_candidates(postings.drop("block").join(materialize(tokens), "token", "semi"))
+        if postings.isEmpty():
             return components
-        postings = materialize(lookup(postings.drop("block"), tokens, ["token"], "semi"))
         links = self._compared(self._all_tiles(postings, self._in_blocks(postings, "component")))
         return connected_components(links.select("source", "target").union(components))
 
     def _candidate_texts(self, texts: DataFrame) -> DataFrame:
-        """The text of each node that shares a token, from one of its rows."""
+        """The text of each candidate, from one of its rows."""
         nodes = self._nodes.join(self._postings.select("node").distinct(), "node")
         nodes = materialize(nodes.select("node", "key", "doc_id", "copies"))
         rows, own = attach(texts, nodes, key=F.col("key"))
@@ -138,38 +141,44 @@ class _Join:
     def _in_blocks(self, postings: DataFrame, component: str = "node") -> DataFrame:
         """Each node's ``group`` and ``block``, and the group's ``centre`` and number of ``blocks``.
 
-        A group is the neighbourhood of the lowest node that its members share a token with. But a
-        known component too large for a block is a ``settled`` group, with nothing to compare inside.
+        A group is the neighbourhood of the lowest node that its members share enough tokens with.
+        But a known component too large for a block is a group with nothing to compare inside, which
+        has a negative number.
         """
-        nodes = postings.groupBy("node").agg(
-            F.min("hub").alias("hub"),
-            F.min("weight").alias("weight"),
+        by_hub = postings.groupBy("node", "weight", "need", "hub").agg(
             F.min(component).alias("component"),
+            F.sum("popularity").alias("popularity"),
+            (F.count("*") >= F.col("need")).alias("is_close"),
+        )
+        nodes = by_hub.groupBy("node", "weight", "component").agg(
+            F.coalesce(F.min(F.when(F.col("is_close"), F.col("hub"))), F.min("hub")).alias("hub"),
             F.sum("popularity").alias("centrality"),
         )
         nodes = materialize(nodes)
-        large = nodes.groupBy("component").agg((F.sum("weight") > self._block_bytes).alias("settled"))
-        nodes = lookup(nodes, materialize(large.where("settled")), ["component"], "left")
+        is_large = (F.sum("weight") > self._block_bytes).alias("settled")
+        settled = materialize(nodes.groupBy("component").agg(is_large).where("settled"))
+        nodes = nodes.join(settled, "component", "left")
         group = F.when(F.col("settled"), -1 - F.col("component")).otherwise(F.col("hub"))
         nodes = nodes.select("node", "weight", "centrality", group.alias("group"))
         groups = nodes.groupBy("group").agg(
             F.least(F.ceil(F.sum("weight") / self._block_bytes), F.count("*")).alias("blocks"),
             F.max_by("node", "centrality").alias("centre"),
         )
-        placed = lookup(nodes.select("node", "group"), materialize(groups), ["group"])
+        placed = nodes.select("node", "group").join(materialize(groups), "group")
         return placed.withColumn("block", _block(F.pmod(F.xxhash64("node"), "blocks")))
 
     def _all_tiles(self, postings: DataFrame, placed: DataFrame) -> DataFrame:
-        """Each node in a tile with every block of every group that it shares a token with."""
+        """Each node in a tile with every block of every group that has enough of its tokens."""
         placed = materialize(placed.select("node", "group", "blocks", "block"))
-        postings = lookup(postings.select("token", "node"), placed, ["node"])
+        postings = postings.select("token", "node", "need").join(placed, "node")
         hosts = materialize(postings.select("token", "group", "blocks").distinct())
         visits = (
-            postings.select("token", "node", "block", F.col("group").alias("own"))
+            postings.select("token", "node", "need", "block", F.col("group").alias("own"))
             .join(hosts.hint("merge"), "token")
             .where((F.col("group") != F.col("own")) | (F.col("own") >= 0))
-            .select("node", "block", "group", "blocks")
-            .distinct()
+            .groupBy("node", "need", "block", "group", "blocks")
+            .count()
+            .where(F.col("count") >= F.col("need"))
             .select("node", "block", F.explode(_all_blocks()).alias("other"))
         )
         tile = F.array(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
@@ -211,18 +220,20 @@ def _frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
 def _distinct_texts(texts: DataFrame, levels: Broadcast, similarity: Similarity) -> DataFrame:
     def measure(text: pa.Array) -> Columns:
         sets = Sets.of_shingles(text, similarity.shingle_words)
-        prefixes = sets.prefixes(levels.value, 0, similarity.percent)
+        prefixes = sets.prefixes(levels.value, 0, similarity)
         tokens = arrays.as_lists(prefixes.items.view(np.int64), prefixes.bounds)
-        return {"n_shingles": sets.sizes, "prefix": tokens}
+        need = similarity.least_in_prefixes(sets.sizes)
+        return {"n_shingles": sets.sizes, "need": need, "prefix": tokens}
 
     weighed = texts.withColumn("weight", F.octet_length("text").cast("bigint") + _NODE_BYTES)
+    schema = "n_shingles bigint, need int, prefix array<bigint>"
     return (
-        with_computed(weighed, measure, "n_shingles bigint, prefix array<bigint>", F.col("text"))
+        with_computed(weighed, measure, schema, F.col("text"))
         .groupBy("key")
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("n_shingles", "weight", "prefix")),
+            *(F.first(name).alias(name) for name in ("n_shingles", "weight", "need", "prefix")),
         )
         .where(F.col("n_shingles") > 0)
         .withColumn("node", F.monotonically_increasing_id())
@@ -231,12 +242,17 @@ def _distinct_texts(texts: DataFrame, levels: Broadcast, similarity: Similarity)
 
 def _shared_tokens(nodes: DataFrame) -> DataFrame:
     """A row for each node and prefix token that another node has too. ``hub`` is its lowest node."""
-    length = F.size("prefix").alias("length")
-    postings = nodes.select("node", "weight", length, F.explode("prefix").alias("token"))
+    postings = nodes.select("node", F.explode("prefix").alias("token"))
     holders = postings.groupBy("token").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
-    shared = lookup(postings, materialize(holders.where(F.col("n") > 1)), ["token"])
-    popularity = (F.col("n") / F.col("length")).alias("popularity")
-    return shared.select("token", "node", "weight", "hub", popularity)
+    shared = postings.join(materialize(holders.where(F.col("n") > 1)).hint("shuffle_hash"), "token")
+    popularity = (F.col("n") / F.col("n_shingles")).alias("popularity")
+    return shared.join(nodes, "node").select("token", "node", "weight", "need", "hub", popularity)
+
+
+def _of_candidates(postings: DataFrame) -> DataFrame:
+    """The postings of the nodes that have as many as they ``need`` for a link."""
+    counted = postings.withColumn("n", F.count("*").over(Window.partitionBy("node")))
+    return materialize(counted.where(F.col("n") >= F.col("need")).drop("n"))
 
 
 def _block(number: Column) -> Column:

@@ -1,8 +1,8 @@
 """Sets of word shingles, their prefixes under global orders, and the join of a bounded tile of them.
 
-If two sets reach a Jaccard threshold, then under any one order of all shingles they share one of
-their first few. A pair of dissimilar sets may share one under some order by chance, but seldom
-under several. See Rong et al., "Efficient and Scalable Processing of String Similarity Join".
+If two sets reach a Jaccard threshold, then under any one order of all shingles they share some of
+their first few. A pair of dissimilar sets may do so under one order by chance, but seldom under
+several. See Rong et al., "Efficient and Scalable Processing of String Similarity Join".
 """
 
 from dataclasses import dataclass
@@ -12,12 +12,19 @@ import numpy as np
 import pyarrow as pa
 
 from shoptide.llm import arrays
-from shoptide.llm.words import Texts
+from shoptide.llm.words import Texts, Words
 
 # Shingles are counted in this many hashed slots of one byte, which bounds what is broadcast.
 FREQUENCY_SLOTS = 2**22
 
+# The highest bits of a shingle's hash tell how far its words fall short of this many bytes each.
+_SHORTNESS_BITS = 3
+_LONG_WORD_BYTES = 6
 _LEVEL_BITS = 6
+
+# A prefix is longer than it need be by one item in so many, and as many more must be shared.
+_EXTENSION_ONE_IN = 20
+
 _MATRIX_CELLS = 2**21
 
 
@@ -33,6 +40,16 @@ class Similarity:
         if self.shingle_words < 1 or self.orders < 1 or not 0 < self.percent <= 100:
             raise ValueError(f"Need a word, an order and 1 to 100 percent: {self}")
 
+    def prefix_lengths(self, sizes: np.ndarray) -> np.ndarray:
+        return sizes - self._least_overlaps(sizes) + 1 + sizes // _EXTENSION_ONE_IN
+
+    def least_in_prefixes(self, sizes: np.ndarray) -> np.ndarray:
+        """How many items the prefix of a set shares with that of any similar one, at least."""
+        return 1 + self._least_overlaps(sizes) // _EXTENSION_ONE_IN
+
+    def _least_overlaps(self, sizes: np.ndarray) -> np.ndarray:
+        return -(-sizes * self.percent // 100)
+
 
 @dataclass(frozen=True)
 class Sets:
@@ -45,7 +62,9 @@ class Sets:
     def of_shingles(cls, column: pa.Array, width: int) -> Self:
         """The shingles of each text, with A to Z in lower case. Fewer words make one shingle."""
         words = Texts.of(column).lower().words()
-        windows = arrays.window_hashes(words.hashes, width)
+        windows = _led_by(
+            _shortness(words, width), _SHORTNESS_BITS, arrays.window_hashes(words.hashes, width)
+        )
 
         def shingles(start: int, end: int) -> np.ndarray:
             if end - start < width:
@@ -74,17 +93,17 @@ class Sets:
         places, bounds = arrays.take_lists(self.bounds, chosen)
         return type(self)(self.items[places], bounds)
 
-    def prefixes(self, levels: np.ndarray, order: int, percent: int) -> Self:
+    def prefixes(self, levels: np.ndarray, order: int, similarity: Similarity) -> Self:
         """The first items of each set under one global order, as their keys in that order.
 
-        Every order puts rare shingles first, by the ``levels`` of their slots, and shuffles those
-        of one level in its own way.
+        Every order puts rare shingles first: by the ``levels`` of their slots, and then by their
+        length, since short words are common ones. It shuffles those that tie in its own way.
         """
         keys = arrays.scramble(self.items ^ arrays.scramble(np.array([order])))
-        keys >>= np.uint64(_LEVEL_BITS)
-        keys |= levels[self.slots].astype(np.uint64) << np.uint64(64 - _LEVEL_BITS)
-        least_shared = -(-self.sizes * percent // 100)
-        spans = zip(self.bounds[:-1], self.bounds[1:], self.sizes - least_shared + 1, strict=True)
+        keys = _led_by(self.items >> np.uint64(64 - _SHORTNESS_BITS), _SHORTNESS_BITS, keys)
+        keys = _led_by(levels[self.slots], _LEVEL_BITS, keys)
+        lengths = similarity.prefix_lengths(self.sizes)
+        spans = zip(self.bounds[:-1], self.bounds[1:], lengths, strict=True)
         return self._joined([np.sort(keys[start:end])[:length] for start, end, length in spans])
 
     def overlaps(self) -> np.ndarray:
@@ -117,10 +136,13 @@ def similar_pairs(
     pairs = wanted & large_enough & large_enough.T
     for order in range(similarity.orders):
         left = np.flatnonzero(pairs.any(axis=0))
-        pairs[np.ix_(left, left)] &= sets.take(left).prefixes(levels, order, percent).overlaps() > 0
+        shared = sets.take(left).prefixes(levels, order, similarity).overlaps()
+        enough = shared >= similarity.least_in_prefixes(sizes[left])
+        pairs[np.ix_(left, left)] &= enough & enough.T
     left = np.flatnonzero(pairs.any(axis=0))
     shared = sets.take(left).overlaps()
-    pairs[np.ix_(left, left)] &= 100 * shared >= percent * (sizes[left, None] + sizes[left] - shared)
+    in_either = sizes[left, None] + sizes[left] - shared
+    pairs[np.ix_(left, left)] &= 100 * shared >= percent * in_either
     return pairs
 
 
@@ -132,3 +154,14 @@ def lowest_reachable(links: np.ndarray) -> np.ndarray:
         if np.array_equal(lowered, labels):
             return labels
         labels = lowered[lowered]
+
+
+def _shortness(words: Words, width: int) -> np.ndarray:
+    starts, long = words.packed.bounds, _LONG_WORD_BYTES * width
+    sizes = starts.take(np.arange(len(words)) + width, mode="clip") - starts[:-1]
+    return np.maximum(long - sizes, 0) * (2**_SHORTNESS_BITS - 1) // long
+
+
+def _led_by(ranks: np.ndarray, bits: int, hashes: np.ndarray) -> np.ndarray:
+    """The hashes moved down to make room for the ranks, so that they sort by those first."""
+    return ranks.astype(np.uint64) << np.uint64(64 - bits) | hashes >> np.uint64(bits)
