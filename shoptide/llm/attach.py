@@ -10,12 +10,21 @@ from shoptide.operators.joins import fits_broadcast
 def attach(docs: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFrame, str]:
     """Add the matching row of ``table`` as one struct, or null, and give that column's name.
 
-    ``keys`` tells how a document gives each key column of ``table``, which has one row per key and
-    should be materialized. If the table is measured to be small, the texts are not shuffled.
-    Otherwise adaptive execution splits the partitions of keys that many copies share.
+    ``keys`` tells how a document gives each key column of ``table``, which has one row per key. The
+    table grows with the corpus, so it is never broadcast. Adaptive execution splits the partition
+    of a key that many copies share.
     """
+    return _joined(docs, table, keys, "merge")
+
+
+def attach_small(docs: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFrame, str]:
+    """Like ``attach``, for a materialized table that is broadcast if it is measured to fit."""
+    return _joined(docs, table, keys, "broadcast" if fits_broadcast(table) else "merge")
+
+
+def _joined(
+    docs: DataFrame, table: DataFrame, keys: dict[str, Column], strategy: str
+) -> tuple[DataFrame, str]:
     name = spare_name("attached")
-    packed = table.select(F.struct("*").alias(name))
     matches = [value == F.col(name)[key] for key, value in keys.items()]
-    side = F.broadcast(packed) if fits_broadcast(table) else packed.hint("merge")
-    return docs.join(side, matches, "left"), name
+    return docs.join(table.select(F.struct("*").alias(name)).hint(strategy), matches, "left"), name

@@ -17,7 +17,6 @@ from shoptide.llm.licence_model import (
     word_pairs,
 )
 from shoptide.llm.licence_templates import LEGAL_WORDING
-from shoptide.operators.joins import lookup
 from shoptide.sources.workspace import materialize, work_scope
 
 MIN_TEMPLATE_SHARE = 0.6
@@ -45,7 +44,7 @@ def scan_licences(
         confirmed = F.col("marked") & (F.col("template_share") >= min_template_share)
         verdicts = materialize(verdicts.withColumn("confirmed", confirmed))
         notice = F.struct("position", "family", "probability", "template_share", "confirmed")
-        found = lookup(paragraphs.drop("paragraph"), verdicts, ["key"]).groupBy("text_key")
+        found = paragraphs.join(verdicts, "key").groupBy("text_key")
         found = keep(found.agg(F.sort_array(F.collect_set(notice)).alias("notices")))
     rows, own = attach(docs, found, text_key=text_key())
     rows = rows.withColumn("notices", F.coalesce(F.col(own)["notices"], F.array())).drop(own)

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm import binomial
-from shoptide.llm.attach import attach
+from shoptide.llm.attach import attach_small
 from shoptide.llm.batches import Columns, with_computed
 from shoptide.llm.quality_signals import RULES, Rule, with_signals
-from shoptide.operators.joins import lookup
+from shoptide.operators.joins import fits_broadcast, lookup
 from shoptide.sources.workspace import materialize, work_scope
 
 # A level is a factor on the usual cutoffs, from a quarter upwards. The top one rejects nothing.
@@ -104,7 +104,7 @@ def judge_quality(docs: DataFrame, cutoffs: Cutoffs, pool_small_strata: bool = T
     cutoff passes. Repeated rows each get their result, which replaces columns of the same name.
     """
     pooled = pool_small_strata and cutoffs.table.where(F.col("stratum") == _POOLED).first()
-    rows, own = attach(with_signals(docs), cutoffs.table, stratum=_stratum(cutoffs.strata))
+    rows, own = attach_small(with_signals(docs), cutoffs.table, stratum=_stratum(cutoffs.strata))
 
     def fails(rule: Rule) -> Column:
         fallback = F.lit(pooled["cutoffs"][rule.name] if pooled else None)
@@ -146,13 +146,14 @@ def _examples(
     docs: DataFrame, verdicts: DataFrame, strata: Sequence[str], rules: Sequence[Rule]
 ) -> DataFrame:
     """The levels of each distinct labelled text, once in its stratum and once in the pool."""
-    rows, verdict = attach(docs, verdicts, doc_id=F.col("doc_id"))
-    labelled = rows.where(F.col(verdict).isNotNull()).select(
-        "text", _stratum(strata).alias("stratum"), F.col(verdict)["good"].alias("good")
-    )
-    measured = with_signals(labelled.withColumn("text_hash", F.xxhash64("text")))
+    rows = docs.select("doc_id", "text", _stratum(strata).alias("stratum"))
+    # Too many labels to broadcast are joined after measuring, so that no text is ever shuffled.
+    if fits_broadcast(verdicts):
+        rows = rows.join(F.broadcast(verdicts), "doc_id", "semi")
+    measured = with_signals(rows.withColumn("text_hash", F.xxhash64("text")))
     return (
         measured.where(~F.col("base_failed"))
+        .join(verdicts, "doc_id")
         .withColumn("stratum", F.explode(F.array("stratum", F.lit(_POOLED))))
         .groupBy("stratum", "text_hash")
         .agg(

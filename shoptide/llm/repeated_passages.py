@@ -5,8 +5,8 @@ a copy. A run of copied chunks stops short of the passage's true ends, because t
 reach into other text. So each run is widened word by word for as long as it agrees with the words
 around the first occurrence of its outermost chunks.
 
-Only digests and positions are shuffled to find the runs, and a chunk that millions of documents
-share is reduced to its first document before the shuffle.
+Only digests and positions are shuffled to find the runs. A chunk that millions of documents share is
+reduced to its first document before the shuffle, and adaptive execution splits the joins on it.
 """
 
 from functools import partial
@@ -20,7 +20,6 @@ from shoptide.llm import arrays
 from shoptide.llm.attach import attach
 from shoptide.llm.batches import SPANS, Columns, utf8, with_computed
 from shoptide.llm.chunking import Chunks, passage_words
-from shoptide.operators.joins import lookup
 from shoptide.sources.workspace import materialize, release, work_scope
 
 MIN_WORDS = 50
@@ -80,7 +79,7 @@ def _copied_chunks(chunked: DataFrame) -> DataFrame:
     owners = chunks.groupBy("digest").agg(F.min("place").alias("owner"), F.count("*").alias("n"))
     repeated = materialize(owners.where(F.col("n") > 1).drop("n"))
     is_copy = (F.col("place") != F.col("owner")) | F.col("again")
-    return lookup(chunks, repeated, ["digest"]).where(is_copy)
+    return chunks.join(repeated.hint("merge"), "digest").where(is_copy)
 
 
 def _run_ends(copies: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def _run_ends(copies: DataFrame) -> DataFrame:
 
 def _with_surroundings(ends: DataFrame, texts: DataFrame) -> DataFrame:
     """Each document's ``ends`` in order, with the words that lie beyond them in the owners' texts."""
-    asked = materialize(ends.groupBy("owner").agg(F.collect_set("digest").alias("digests")))
+    asked = ends.groupBy("owner").agg(F.collect_set("digest").alias("digests"))
     rows, own = attach(texts, asked, owner=F.col("place"))
     owners = rows.where(F.col(own).isNotNull())
     around = (
@@ -114,7 +113,7 @@ def _with_surroundings(ends: DataFrame, texts: DataFrame) -> DataFrame:
     )
     beyond = F.when(F.col("opens"), F.col("around.before")).otherwise(F.col("around.after"))
     listed = F.sort_array(F.collect_list(F.struct("at", beyond.alias("beyond"))))
-    known = lookup(ends, materialize(around), ["digest"])
+    known = ends.join(materialize(around).hint("merge"), "digest")
     return known.groupBy("place", "variant").agg(listed.alias("ends"))
 
 
