@@ -7,6 +7,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 the last return the columns that they were given, extra ones included. No documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from shoptide.llm.quality_rules import calibrate, drop_low_quality
 from shoptide.llm.queries import PIECE_MODEL
 from shoptide.llm.repeated_passages import remove_repeated_passages
 from shoptide.llm.tables import read_corpus_table
+from shoptide.session import build_session
+from shoptide.sources.published import ParquetTable
 from shoptide.sources.workspace import release, work_scope
 
 
@@ -89,3 +93,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, keep(stage(spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="the folder in which to write training_documents")
+    args = parser.parse_args()
+    with build_session("corpus-pipeline") as spark:
+        ParquetTable(spark, args.output, "training_documents").replace(run(spark, args.data_dir))
+
+
+if __name__ == "__main__":
+    main()
