@@ -1,6 +1,6 @@
 """Strict reading of text that should be exactly one JSON object."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.columns import ColumnOrName, as_column, evaluated_once
@@ -10,6 +10,10 @@ _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed_t
 # Text in which every string is closed, and holds no control character or unknown escape.
 _SOUND_STRINGS = r'^(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+\z'
 
+# A number with a fraction or an exponent, in JSON and as Java prints it.
+_JSON_FRACTION = r"-?\d++(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
+_JAVA_DOUBLE = r"^-?\d++\.\d++(?:E-?\d++)?\z"
+
 
 def with_json_object(rows: DataFrame, name: str, text: ColumnOrName, kind: str) -> DataFrame:
     """Add column ``name``: the text as a struct or map of type ``kind``.
@@ -21,13 +25,33 @@ def with_json_object(rows: DataFrame, name: str, text: ColumnOrName, kind: str)
     It also passes over a broken string as it does over a wrong type, so the few texts in which it
     met any flaw have their strings checked.
     """
-    wrapped = F.concat(F.lit('{"objects":['), as_column(text), F.lit('],"complete":true}'))
+    text = as_column(text)
+    wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"complete":true}'))
     layout = f"objects array<{kind}>, complete boolean, flawed_text string"
     envelope = F.col(name)
     is_one_object = (
         envelope["complete"]
         & (F.size(envelope["objects"]) == 1)
         & (envelope["flawed_text"].isNull() | envelope["flawed_text"].rlike(_SOUND_STRINGS))
+        & ~_closes_envelope(text)
     )
     parsed = rows.withColumn(name, evaluated_once(F.from_json(wrapped, layout, _OPTIONS)))
     return parsed.withColumn(name, F.when(is_one_object, envelope["objects"][0]))
+
+
+def as_spelled(field: str, text: Column) -> Column:
+    """A text field read from the JSON ``text``, with a number in it as the text spells it.
+
+    Spark's parser passes a fraction through a double, so that 12345678.9 becomes 1.23456789E7.
+    """
+    value = F.col(field)
+    spelled = F.regexp_extract(text, rf'"{field}"\s*+:\s*+({_JSON_FRACTION})', 1)
+    is_number = value.rlike(_JAVA_DOUBLE) & (spelled.try_cast("double") == value.try_cast("double"))
+    return F.when(is_number, spelled).otherwise(value)
+
+
+def _closes_envelope(text: Column) -> Column:
+    """Whether a stray bracket ends the envelope's list. It breaks an envelope that has no list."""
+    unlisted = F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}'))
+    is_broken = F.from_json(unlisted, "complete boolean", _OPTIONS)["complete"].isNull()
+    return text.contains("]") & is_broken
