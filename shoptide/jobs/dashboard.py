@@ -7,16 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptide.functions.columns import percent, sum_or_zero
+from shoptide.functions.columns import percent
 from shoptide.functions.labels import percent_text, sentence_case
-from shoptide.functions.shop import is_type
+from shoptide.functions.shop import FUNNEL_TYPES, is_type
 from shoptide.operators.joins import repeat_for_each
 from shoptide.operators.ordered import running_sum, with_running
 from shoptide.sources.changelog import KPI_KEY, read_changelog, snapshot
 from shoptide.sources.workspace import materialize
 
 RECENT_ROWS = 20
-MAX_TREND_COLUMNS = 1000
 
 # A pie slice under this percentage is too thin to hold its label.
 MIN_LABELLED_SHARE = 5.0
@@ -59,22 +58,16 @@ def trend(counts: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     column, in the order of their names.
     """
     if types is None:
-        columns = [(name, is_type(name)) for name in _types_found(counts)]
+        # One name for each column of the result.
+        labels = types = sorted(name for (name,) in counts.select("event_type").distinct().collect())
     else:
-        columns = [*((name, is_type(name)) for name in types), ("other", ~is_type(*types))]
-    names = _count_column_names([name for name, _ in columns])
-    cells = [
-        sum_or_zero("event_count", where=test).alias(name)
-        for name, (_, test) in zip(names, columns, strict=True)
-    ]
-    return counts.groupBy("window_start").agg(*cells) if cells else counts.select("window_start")
-
-
-def _types_found(counts: DataFrame) -> list[str]:
-    found = counts.select("event_type").distinct().take(MAX_TREND_COLUMNS + 1)
-    if len(found) > MAX_TREND_COLUMNS:
-        raise ValueError(f"Over {MAX_TREND_COLUMNS} event types: name those that get a column")
-    return sorted(row.event_type for row in found)
+        counts = counts.withColumn("event_type", F.when(is_type(*types), F.col("event_type")))
+        labels, types = [*types, "other"], [*types, None]
+    if not types:
+        return counts.select("window_start")
+    wide = counts.groupBy("window_start").pivot("event_type", types).sum("event_count")
+    wide = wide.toDF("window_start", *(f"cell_{number}" for number in range(len(types)))).fillna(0)
+    return wide.toDF("window_start", *_count_column_names(labels))
 
 
 def _count_column_names(types: Sequence[str]) -> list[str]:
@@ -122,13 +115,16 @@ class Dashboard:
         """Read the whole log afresh. A missing or empty log gives empty views."""
         return cls(materialize(snapshot(read_changelog(spark, log_path))))
 
-    def views(self) -> dict[str, DataFrame]:
-        """One table per panel, the series in time order."""
+    def views(self, trend_types: Sequence[str] | None = FUNNEL_TYPES) -> dict[str, DataFrame]:
+        """One table per panel, the series in time order.
+
+        Types are free text, so by default the trend has columns for the funnel's steps and the rest.
+        """
         totals = type_totals(self.counts)
         return {
             "tiles": tiles(totals),
             "pie": pie(totals),
-            "trend": trend(self.counts).orderBy("window_start"),
+            "trend": trend(self.counts, trend_types).orderBy("window_start"),
             "growth": chronological(growth(self.counts)),
             "recent": most_recent(self.counts),
         }

@@ -107,10 +107,7 @@ def _requests(counts: DataFrame, size: int) -> DataFrame:
 
 
 def _turns(requests: DataFrame, endpoint: Endpoint) -> Iterator[DataFrame]:
-    """Unpaced requests go out in parallel. Paced ones go out in order, one short task at a time."""
-    if not endpoint.pause_seconds:
-        yield requests
-        return
+    """Requests go out in order, so from one task at a time. A short task has little to repeat."""
     requests = materialize(requests.orderBy("request_no"))
     for first in range(1, requests.count() + 1, endpoint.requests_per_task):
         turn = F.col("request_no").between(first, first + endpoint.requests_per_task - 1)
