@@ -7,17 +7,19 @@ task counts the overlaps between two blocks and emits just the pairs that matter
 
 import math
 import sys
-from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators import skew
 from shoptide.operators.joins import Lookup, lookup
+from shoptide.operators.tile_product import TileProduct
 from shoptide.session import task_count
 from shoptide.sources.workspace import materialize
 
@@ -105,12 +107,14 @@ def _add_long_groups(
     """Complete the ``unfinished`` counts, and add the pairs that only long groups bring about."""
     grid = _Grid.fitting(members, unfinished)
     pairs = unfinished.withColumn("tile", grid.tile(grid.block("item"), grid.block("other")))
-    by_tile = grid.tiled_lists(members).groupBy("tile").cogroup(pairs.groupBy("tile"))
+    tiles = grid.tiled_lists(members).unionByName(pairs, allowMissingColumns=True)
+    # A task for each tile. By the size of their lists, Spark would give them all to one.
+    by_tile = tiles.repartitionById(min(grid.blocks**2, skew.MAX_SLICES), "tile").groupBy("tile")
 
-    def count(lists: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        return _count_tile(lists, asked, min_shared, top)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _count_tile(pa.Table.from_batches(list(batches)), min_shared, top)
 
-    return by_tile.applyInPandas(count, _PAIR_SCHEMA)
+    return by_tile.applyInArrow(count, _PAIR_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -124,14 +128,14 @@ class _Grid:
         """A grid that keeps all cores busy, and whose tiles each fit in one task's memory."""
         spark = members.sparkSession
         per_task = _SLICES_PER_TILE * skew.slice_rows(spark)
-        tiles = max(spark.sparkContext.defaultParallelism, pairs.count() / per_task)
+        tiles = max(2 * spark.sparkContext.defaultParallelism, pairs.count() / per_task)
         return cls(math.ceil(max(members.count() / per_task, math.sqrt(tiles))))
 
     def block(self, item: str) -> Column:
         return F.pmod(F.hash(item), F.lit(self.blocks))
 
     def tile(self, item_block: Column, other_block: Column) -> Column:
-        return item_block.cast("bigint") * self.blocks + other_block
+        return item_block * self.blocks + other_block
 
     def tiled_lists(self, members: DataFrame) -> DataFrame:
         """Each group's sorted ``ids`` in a block, sent to the tiles of that block's row and column.
@@ -153,62 +157,23 @@ class _Grid:
         )
 
 
-def _count_tile(
-    lists: pd.DataFrame, unfinished: pd.DataFrame, min_shared: int, top: int | None
-) -> pd.DataFrame:
-    """Count one tile. Items that are in the same long groups share one computation."""
-    others_of = dict(lists.loc[~lists.is_item, ["group", "ids"]].itertuples(index=False))
-    pairs = unfinished[["item", "other", "shared"]].to_numpy(np.int64, copy=True)
-    pair_others, pair_counts = pairs[:, 1], pairs[:, 2]
-    rows_of = unfinished.groupby("item").indices
-    found = [pairs]
-    for groups, items in _items_by_their_groups(lists[lists.is_item]).items():
-        overlap = _Overlap([others_of[group] for group in groups], min_shared)
-        if asked := [rows_of[item] for item in items if item in rows_of]:
-            rows = np.concatenate(asked)
-            pair_counts[rows] += overlap.count(pair_others[rows])
-        # One more than asked for, because an item is among its own best partners.
-        best = overlap.best(None if top is None else top + 1)
-        found.append(np.column_stack([np.repeat(items, len(best)), np.tile(best, (len(items), 1))]))
-    result = pd.DataFrame(np.concatenate(found), columns=["item", "other", "shared"])
-    return result[(result["item"] != result["other"]) & (result["shared"] >= min_shared)]
-
-
-def _items_by_their_groups(lists: pd.DataFrame) -> dict[tuple, list[int]]:
-    groups_of = defaultdict(list)
-    for group, ids in lists[["group", "ids"]].itertuples(index=False):
-        for item in ids.tolist():
-            groups_of[item].append(group)
-    alike = defaultdict(list)
-    for item, groups in groups_of.items():
-        alike[tuple(groups)].append(item)
-    return alike
-
-
-class _Overlap:
-    """How many of some sorted id lists hold an id.
-
-    An id in ``min_shared`` lists is in at least one besides the ``min_shared - 1`` longest, so
-    those are only searched and never scanned.
-    """
+def _count_tile(tile: pa.Table, min_shared: int, top: int | None) -> Iterator[pa.RecordBatch]:
+    """Count one tile, and emit its pairs a bounded batch at a time."""
+    groups = tile["group"].unique()
+
+    def memberships(lists: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        numbers, ids = pc.index_in(lists["group"], groups).to_numpy(), lists["ids"]
+        return pc.list_flatten(ids).to_numpy(), np.repeat(numbers, pc.list_value_length(ids))
+
+    def batch(items: np.ndarray, others: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        pairs = pa.record_batch({"item": items, "other": others, "shared": counts})
+        return pairs.filter((items != others) & (counts >= min_shared))
 
-    def __init__(self, lists: list[np.ndarray], min_shared: int):
-        lists = sorted(lists, key=len, reverse=True)
-        searched, scanned = lists[: min_shared - 1], lists[min_shared - 1 :]
-        self._min_shared = min_shared
-        self._ids, counts = np.unique(np.concatenate([lists[0][:0], *scanned]), return_counts=True)
-        self._parts = [(ids, None) for ids in searched] + [(self._ids, counts)] * bool(scanned)
-
-    def count(self, wanted: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(wanted), np.int64)
-        for ids, counts in self._parts:
-            at = np.searchsorted(ids, wanted).clip(max=len(ids) - 1)
-            total += (ids[at] == wanted) * (1 if counts is None else counts[at])
-        return total
-
-    def best(self, limit: int | None) -> np.ndarray:
-        """Rows of ``(id, count)`` that reach ``min_shared``, by count descending and then by id."""
-        counts = self.count(self._ids)
-        order = np.argsort(-counts, kind="stable")[:limit]
-        order = order[counts[order] >= self._min_shared]
-        return np.column_stack([self._ids[order], counts[order]])
+    sides = tile.filter(tile["is_item"]), tile.filter(pc.invert(tile["is_item"]))
+    product = TileProduct(*map(memberships, sides))
+    unfinished = tile.filter(tile["is_item"].is_null())
+    items, others, counts = (unfinished[name].to_numpy() for name in ("item", "other", "shared"))
+    yield batch(items, others, counts + product.shared_by(items, others))
+    # One more than asked for, because an item is among its own best partners.
+    for found in product.strong_pairs(min_shared, None if top is None else top + 1):
+        yield batch(*found)

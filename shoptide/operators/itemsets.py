@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.cooccurrence import Groups, shared_counts
-from shoptide.operators.joins import lookup
-from shoptide.sources.workspace import materialize
+from shoptide.operators.joins import expanding_join, lookup
+from shoptide.sources.workspace import materialize, release, work_scope
 
 
 def frequent_itemsets(members: DataFrame, min_groups: int, max_size: int) -> DataFrame:
@@ -21,20 +21,28 @@ def frequent_itemsets(members: DataFrame, min_groups: int, max_size: int) -> Dat
     """
     if max_size < 2:
         raise ValueError(f"max_size must be at least 2, not {max_size}")
-    groups = Groups.of(members)
+    with work_scope() as keep:
+        levels = _levels(Groups.of(members), min_groups, max_size)
+        return keep(reduce(DataFrame.union, levels).withColumn("items", F.sort_array("items")))
+
+
+def _levels(groups: Groups, min_groups: int, max_size: int) -> list[DataFrame]:
+    """The frequent sets of each size."""
     pairs = _led_by_rarer_item(materialize(shared_counts(groups, min_groups)))
     levels = [pairs.select(F.array("item", "other"), "shared").toDF("items", "groups")]
 
-    occurrences = _pair_occurrences(groups, pairs)
+    occurrences, stored = _pair_occurrences(groups, pairs), []
     for size in range(3, max_size + 1):
-        candidates = _extended(materialize(occurrences))
+        stored.append(materialize(occurrences))
+        release(*stored[:-1])
+        candidates = _extended(stored[-1])
         counted = candidates.groupBy("items").agg(F.count("*").alias("groups"))
         frequent = materialize(counted.where(F.col("groups") >= min_groups))
         levels.append(frequent)
         if size == max_size or frequent.isEmpty():
             break
         occurrences = lookup(candidates, frequent, ["items"], "semi")
-    return reduce(DataFrame.union, levels).withColumn("items", F.sort_array("items"))
+    return levels
 
 
 def _led_by_rarer_item(pairs: DataFrame) -> DataFrame:
@@ -62,7 +70,8 @@ def _pair_occurrences(groups: Groups, pairs: DataFrame) -> DataFrame:
     if groups.long is None:
         return found
     holders = groups.long.withColumnRenamed("item", "other")
-    in_long = groups.long.join(pairs, "item").join(holders, ["group", "other"], "semi")
+    led = expanding_join(groups.long, pairs, ["item"])
+    in_long = led.join(holders, ["group", "other"], "semi")
     return found.union(in_long.select("group", items))
 
 
@@ -72,7 +81,7 @@ def _extended(occurrences: DataFrame) -> DataFrame:
     left = occurrences.select("group", stem, F.element_at("items", -1).alias("item"))
     right = left.withColumnRenamed("item", "other")
     return (
-        left.join(right, ["group", "stem"])
+        expanding_join(left, right, ["group", "stem"])
         .where(F.col("item") < F.col("other"))
         .select("group", F.concat("stem", F.array("item", "other")).alias("items"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from shoptide.operators import skew
 from shoptide.operators.ordered import following, previous, with_running
+from shoptide.session import task_count
 from shoptide.sources.workspace import materialize
 
 BROADCAST_BYTES_SETTING = "spark.shoptide.broadcastBytes"
@@ -52,9 +53,7 @@ class Lookup:
         """Join as ``inner``, ``left``, ``semi`` or ``anti``."""
         if self._hot_keys is None:
             return self._facts.join(F.broadcast(table), self._keys, how)
-        salts = F.coalesce("_salts", F.lit(1))
-        facts = self._salted(self._facts, F.pmod(F.hash(*self._facts.columns), salts))
-        copies = self._salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        facts, copies = _salted(self._facts, table, self._keys, self._hot_keys)
         return facts.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
     def _find_hot_keys(self) -> DataFrame:
@@ -63,13 +62,6 @@ class Lookup:
         salts = F.least("slices", F.lit(skew.MAX_SLICES))
         return materialize(hottest.select(skew.GROUP, salts.alias("_salts")))
 
-    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        return (
-            rows.select("*", skew.group_hash(self._keys))
-            .join(F.broadcast(self._hot_keys), skew.GROUP, "left")
-            .select(*rows.columns, salt.alias("_salt"))
-        )
-
 
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -78,6 +70,44 @@ def lookup(
     return Lookup(facts, keys, table).join(table, how)
 
 
+def expanding_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join with many rows per key on both sides, spread by the size of its result.
+
+    Spark divides a join by the size of its inputs, which may be tiny where the result is huge. Here
+    the left rows of a key with many matches are salted, and its right rows are copied to each salt.
+    Both sides are read twice.
+    """
+
+    def sizes(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(skew.group_hash(keys)).agg(F.count("*").cast("double").alias(name))
+
+    spark = left.sparkSession
+    needed = F.ceil(F.col("left") * F.col("right") / skew.slice_rows(spark))
+    salts = F.least(needed, "left", F.lit(task_count(spark))).cast("int").alias("_salts")
+    by_key = sizes(left, "left").join(sizes(right, "right"), skew.GROUP).select(skew.GROUP, salts)
+    hot = by_key.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(skew.MAX_SLICES)
+    sides = _salted(left, right, keys, materialize(hot))
+    left, right = (side.repartition(task_count(spark), *keys, "_salt") for side in sides)
+    return left.join(right.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
+def _salted(
+    split: DataFrame, copied: DataFrame, keys: Sequence[str], hot_keys: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of ``split`` one ``_salt`` of its key, and each row of ``copied`` them all."""
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        return (
+            rows.select("*", skew.group_hash(keys))
+            .join(F.broadcast(hot_keys), skew.GROUP, "left")
+            .select(*rows.columns, salt.alias("_salt"))
+        )
+
+    salts = F.coalesce("_salts", F.lit(1))
+    every = F.explode(F.sequence(F.lit(0), salts - 1))
+    return with_salt(split, F.pmod(F.hash(*split.columns), salts)), with_salt(copied, every)
+
+
 def with_nearest_time(
     probes: DataFrame,
     moments: DataFrame,
