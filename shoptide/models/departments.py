@@ -40,7 +40,24 @@ def predict_departments(events: DataFrame) -> DataFrame:
         .groupBy("product_id")
         .agg(F.max(F.struct("votes", "department"))["department"].alias("predicted_department"))
     )
-    return products.join(predictions, "product_id", "left")
+    predicted = F.coalesce("predicted_department", _commonest_among_others(products))
+    joined = products.join(predictions, "product_id", "left")
+    return joined.withColumn("predicted_department", predicted)
+
+
+def _commonest_among_others(products: DataFrame) -> Column:
+    """For a product that shares no clue. Taking out its own label can only let the second win."""
+    sizes = products.dropna().groupBy("known_department").count()
+    leaders = sizes.orderBy(F.desc("count"), F.desc("known_department")).take(2)
+    known = F.col("known_department")
+
+    def vote(name: str, count: int) -> Column:
+        others = count - known.eqNullSafe(name).cast("int")
+        return F.when(others > 0, F.struct(others.alias("votes"), F.lit(name).alias("department")))
+
+    if not leaders:
+        return F.lit(None)
+    return F.array_max(F.array(*(vote(*leader) for leader in leaders)))["department"]
 
 
 def _clues() -> Column:
@@ -54,6 +71,4 @@ def _clues() -> Column:
         clue("session", F.col("user_session"), 1.0),
         clue("brand", F.col("brand"), 2.0),
         clue("price band", F.floor(F.log2(usable_price() + 1)), 0.5),
-        # The shop as a whole decides for a product that shares nothing else.
-        clue("shop", F.lit(0), 0.01),
     )
