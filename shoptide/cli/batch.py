@@ -2,7 +2,7 @@
 
 from argparse import Namespace, RawDescriptionHelpFormatter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.cli import options
@@ -12,19 +12,18 @@ from shoptide.events.messages import message_events
 from shoptide.functions.times import to_utc
 from shoptide.jobs import curate, exports
 from shoptide.jobs.backfill import backfill_changelog
-from shoptide.jobs.products import upsert_products
+from shoptide.jobs.products import product_table, upsert_products
 from shoptide.jobs.user_sample import export_user_sample
 from shoptide.plans.catalog import all_queries, describe_queries
 from shoptide.schemas import DETAIL_FIELDS
 from shoptide.sources.topic import open_topic
-from shoptide.sources.versioned import VersionedTable
 
-_CURATED = "the curated table"
+_CURATED = "the folder of the curated table"
 
 
 def _curate(spark: SparkSession, args: Namespace) -> None:
     """Curate raw CSV files into a date-partitioned Parquet table and a quarantine."""
-    quarantine = args.quarantine or f"{args.curated.rstrip('/')}-quarantine"
+    quarantine = args.quarantine or args.curated
     curate.curate_csv(spark, args.raw, args.curated, quarantine)
     report = curate.load_report(spark, args.curated, quarantine)
     report.groupBy("outcome").agg(F.sum("line_count").alias("lines")).sort("outcome").show()
@@ -43,28 +42,31 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the star schema that a reporting tool imports, from the curated table."""
+    events = curate.read_curated(spark, args.curated)
     if args.from_date:
-        exports.refresh_model(_curated_events(spark, args), args.model, args.from_date)
+        exports.refresh_model(events, args.model, args.from_date)
     else:
-        exports.export_model(_curated_events(spark, args), args.model)
+        exports.export_model(events, args.model)
 
 
 def _products(spark: SparkSession, args: Namespace) -> None:
     """Upsert what the curated events say about each product into the product table."""
-    events = _curated_events(spark, args)
+    events = curate.read_curated(spark, args.curated)
     if args.from_date:
         events = curate.from_date_on(events, args.from_date)
-    upsert_products(events, VersionedTable(spark, args.table))
+    upsert_products(events, product_table(spark, args.table))
 
 
 def _sample(spark: SparkSession, args: Namespace) -> None:
     """Write all curated events of a repeatable sample of users."""
-    export_user_sample(_curated_events(spark, args), args.extract, args.fraction, args.seed)
+    events = curate.read_curated(spark, args.curated)
+    export_user_sample(events, args.extract, args.fraction, args.seed)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Start a changelog with the counts of the curated events before a cutover."""
-    backfill_changelog(_curated_events(spark, args), args.changelog, args.cutover, args.window)
+    events = curate.read_curated(spark, args.curated)
+    backfill_changelog(events, args.changelog, args.cutover, args.window)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -72,14 +74,6 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     options.deliver(args.name, all_queries()[args.name](spark, args.data_dir), args)
 
 
-def _curated_events(spark: SparkSession, args: Namespace) -> DataFrame:
-    """A mistyped path must not pass for an empty table, and so empty what is derived from it."""
-    table = curate.curated_table(spark, args.curated)
-    if not table.next_version():
-        raise FileNotFoundError(f"Nothing has been curated at {args.curated}")
-    return table.read()
-
-
 def add_commands(add: AddParser) -> None:
     curation = add_command(add, "curate", _curate, raw="the raw CSV files", curated=_CURATED)
     curation.add_argument("--quarantine", help="default: beside the curated table")

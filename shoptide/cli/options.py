@@ -9,8 +9,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptide.events.counts import ALLOWED_LATENESS
+from shoptide.sources.published import ParquetTable
 from shoptide.sources.topic import open_topic
-from shoptide.sources.versioned import VersionedTable
 from shoptide.streaming.runtime import TRIGGER_INTERVAL, StartJob, StreamRun, run_until
 
 AddParser = Callable[..., ArgumentParser]
@@ -55,6 +56,15 @@ def add_topic_stream_options(command: ArgumentParser) -> None:
         default="latest",
         help="where a new checkpoint starts reading; default: latest",
     )
+    waiting = "how long a window waits for stragglers, and how far a clock may be ahead"
+    add_span(command, "--lateness", "seconds", ALLOWED_LATENESS, waiting)
+    command.add_argument(
+        "--trust-clocks", action="store_true", help="accept events dated long after their arrival"
+    )
+
+
+def max_clock_lead(args: Namespace) -> timedelta | None:
+    return None if args.trust_clocks else args.lateness
 
 
 def topic_stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -91,7 +101,7 @@ def add_output_options(command: ArgumentParser) -> None:
 def deliver(name: str, rows: DataFrame, args: Namespace) -> None:
     """Write or print a result, as the output options say."""
     if args.output:
-        VersionedTable(rows.sparkSession, f"{args.output}/{name}").replace(rows)
+        ParquetTable(rows.sparkSession, args.output, name).replace(rows)
     else:
         print(name)
         rows.show(args.show)

@@ -8,15 +8,16 @@ from pyspark.sql import SparkSession
 from shoptide.cli import options
 from shoptide.cli.options import TOPIC_HELP, AddParser, add_command, add_span
 from shoptide.events.cleaning import MISSING_TOKENS
-from shoptide.events.counts import ALLOWED_LATENESS, WINDOW_SIZE
+from shoptide.events.counts import WINDOW_SIZE
 from shoptide.events.messages import DEFAULT_KEY_FIELD
 from shoptide.functions.times import to_utc
-from shoptide.jobs.ingest import Pace, ingest_csv
+from shoptide.jobs.curate import read_curated
+from shoptide.jobs.ingest import ROWS_PER_WAVE, ingest_csv
 from shoptide.sources.endpoint import Endpoint
 from shoptide.sources.topic import open_topic
 from shoptide.streaming import landing, live_views
 from shoptide.streaming.carts import CartOutcomes
-from shoptide.streaming.kpi_job import start_kpi_stream
+from shoptide.streaming.kpi_job import late_event_report, start_kpi_stream
 from shoptide.streaming.visits import UserVisits
 
 LIVE_VIEWS = {
@@ -24,6 +25,7 @@ LIVE_VIEWS = {
     "sliding-revenue": live_views.SlidingRevenue,
     "hourly-visitors": live_views.HourlyVisitors,
     "trending-products": live_views.TrendingProducts,
+    "brand-activity": live_views.BrandActivity,
     "user-profiles": live_views.UserProfiles,
     "user-visits": UserVisits,
     "cart-outcomes": CartOutcomes,
@@ -39,7 +41,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
         skip=args.skip,
         limit=args.limit,
         missing_tokens=MISSING_TOKENS if args.null_tokens else (),
-        pace=Pace(args.rows_per_second) if args.rows_per_second else None,
+        rows_per_wave=args.rows_per_wave,
     )
     print(report)
 
@@ -54,21 +56,36 @@ def _count(spark: SparkSession, args: Namespace) -> None:
         endpoint=Endpoint(args.push_url) if args.push_url else None,
         window=args.window,
         lateness=args.lateness,
-        max_clock_lead=args.max_clock_lead,
+        max_clock_lead=options.max_clock_lead(args),
         cutover=args.cutover,
+        tally_arrivals=args.tally_arrivals,
     )
     options.run_stream(spark, args, job)
 
 
+def _late(spark: SparkSession, args: Namespace) -> None:
+    """Report the events that a count with --tally-arrivals has dropped as late."""
+    options.deliver("late", late_event_report(spark, args.changelog).where("late_count > 0"), args)
+
+
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Keep the topic's valid events, or all its other messages, in Parquet, until stopped."""
-    start = landing.start_dead_letters if args.dead_letters else landing.start_event_landing
+    start = landing.start_event_landing
+    if args.dead_letters:
+        start = partial(landing.start_dead_letters, max_clock_lead=options.max_clock_lead(args))
     options.run_stream(spark, args, partial(start, options.topic_stream(spark, args), args.output))
 
 
 def _track(spark: SparkSession, args: Namespace) -> None:
     """Keep a live view of the topic up to date, until stopped."""
-    view = LIVE_VIEWS[args.view](spark, args.table, lateness=args.lateness)
+    kind, settings = LIVE_VIEWS[args.view], {}
+    if kind is not CartOutcomes:
+        settings |= {"lateness": args.lateness, "max_clock_lead": options.max_clock_lead(args)}
+    if kind is live_views.BrandActivity:
+        if not args.curated:
+            raise ValueError("This view needs --curated, to fill in missing brands")
+        settings["brands"] = live_views.known_brands(read_curated(spark, args.curated))
+    view = kind(spark, args.table, **settings)
     options.run_stream(spark, args, partial(view.start, options.topic_stream(spark, args)))
 
 
@@ -84,16 +101,15 @@ def add_commands(add: AddParser) -> None:
     ingest.add_argument("--skip", type=int, default=0, help="the next_offset of an earlier run")
     ingest.add_argument("--limit", type=int, default=0, help="rows to take; default: all")
     ingest.add_argument("--null-tokens", action="store_true", help="send NA and the like as null")
-    ingest.add_argument("--rows-per-second", type=float, help="send in order; default: all at once")
+    ingest.add_argument("--rows-per-wave", type=int, default=ROWS_PER_WAVE, help="sent at a time")
 
-    waiting = "how long a window waits for stragglers, in event time"
     count = add_command(add, "count", _count, topic=TOPIC_HELP, changelog="the folder to append to")
     options.add_topic_stream_options(count)
     count.add_argument("--push-url", help="also post each batch's counts to this address")
     count.add_argument("--cutover", type=to_utc, help="leave earlier events to a backfill")
     add_span(count, "--window", "seconds", WINDOW_SIZE, "the width of a window")
-    add_span(count, "--lateness", "seconds", ALLOWED_LATENESS, waiting)
-    add_span(count, "--max-clock-lead", "seconds", None, "ignore events dated so far after arrival")
+    count.add_argument("--tally-arrivals", action="store_true", help="for the command late")
+    options.add_output_options(add_command(add, "late", _late, changelog="the count's changelog"))
 
     land = add_command(add, "land", _land, topic=TOPIC_HELP, output="the table to append to")
     options.add_topic_stream_options(land)
@@ -102,7 +118,7 @@ def add_commands(add: AddParser) -> None:
     track = add_command(add, "track", _track, topic=TOPIC_HELP, table="the view's folder")
     track.add_argument("--view", required=True, choices=LIVE_VIEWS)
     options.add_topic_stream_options(track)
-    add_span(track, "--lateness", "seconds", ALLOWED_LATENESS, waiting)
+    track.add_argument("--curated", help="the curated table, from which brand-activity knows brands")
 
     read = add_command(add, "read", _read, table="the view's folder")
     read.add_argument("--view", required=True, choices=LIVE_VIEWS)

@@ -3,7 +3,7 @@
 from argparse import Namespace
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.cli import options
@@ -58,12 +58,21 @@ def _health(spark: SparkSession, args: Namespace) -> int:
     jobs = spark.createDataFrame(args.job, TABLE_SCHEMAS["monitored_jobs"])
     listing = materialize(health.list_output_files(spark, [folder for _, folder in args.job]))
     poll = health.poll_cluster(spark, args.status_url)
+    running = health.running_apps(poll).first().running
     checks = health.check_health(poll, jobs, listing, args.stale_after).sort("app_name").collect()
     for check in checks:
-        print(f"{check.severity}: {check.app_name} is {check.status}")
+        print(f"{check.severity}: {check.app_name} is {check.status}{_detail(check, running)}")
     return int(any(check.severity == "error" for check in checks))
 
 
+def _detail(check: Row, running: list[str] | None) -> str:
+    if check.age_minutes is not None:
+        return f", last write {check.age_minutes:.1f} minutes ago"
+    if check.status == "down":
+        return f", running now: {', '.join(sorted(set(running))) or 'nothing'}"
+    return ""
+
+
 def add_commands(add: AddParser) -> None:
     options.add_output_options(add_command(add, "dashboard", _dashboard, changelog=_ANY_CHANGELOG))
 
@@ -74,7 +83,7 @@ def add_commands(add: AddParser) -> None:
     push.add_argument("--dry-run", action="store_true", help="build the requests, but send none")
 
     add_command(add, "compact", _compact, changelog=_CHANGELOG_FOLDER)
-    add_command(add, "superseded", _superseded, table="a folder that holds versions")
+    add_command(add, "superseded", _superseded, table="the output folder of a stream")
 
     check = add_command(add, "health", _health, status_url="the Spark master's JSON status page")
     check.add_argument("--job", nargs=2, action="append", required=True, metavar=("NAME", "FOLDER"))

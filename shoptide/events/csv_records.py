@@ -1,12 +1,17 @@
 """Events from the lines of headed CSV exports."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.columns import evaluated_once, finite
 from shoptide.schemas import EVENT_FIELDS, ddl
 from shoptide.sources.text_lines import read_lines
 
+log = logging.getLogger(__name__)
+
 # Inner quotes are doubled. Backslash and NUL, which Spark takes as escapes, are ordinary text.
 _CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
@@ -14,30 +19,63 @@ _CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _CELL = r'(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
 _TOO_MANY_CELLS = rf"^(?:{_CELL},){{{len(EVENT_FIELDS)}}}"
 
+_HEADER = r"^﻿?" + ",".join(f'"?{name}"?' for name in EVENT_FIELDS) + "$"
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """All lines but the empty ones and the first of each file."""
-    return lines.where((F.col("line_no") != 0) & (F.col("line_text") != ""))
+# Java also reads 7d, 12f and 0x1p3 as numbers.
+_DECIMAL = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+$"
+
+_NAMED_MISMATCHES = 20
 
 
-def has_too_many_cells() -> Column:
-    return F.col("line_text").rlike(_TOO_MANY_CELLS)
+def with_kind(lines: DataFrame) -> DataFrame:
+    """Add each line's ``kind``, so that counting and checking lines need not read their text."""
+    text = F.col("line_text")
+    kind = (
+        F.when(F.zeroifnull(F.octet_length(text)) == 0, "empty")
+        .when(text.rlike(_TOO_MANY_CELLS), "too_many_cells")
+        .when(text.rlike(_HEADER), "header")
+    )
+    return lines.withColumn("kind", kind.otherwise("record"))
+
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """All lines but the empty ones and the first of each file.
+
+    A line with too many cells is ``rejected``, since its cells cannot be matched to fields.
+    """
+    kept = lines.where((F.col("line_no") != 0) & (F.col("kind") != "empty"))
+    return kept.withColumn("rejected", F.col("kind") == "too_many_cells")
 
 
 def parse_csv_lines(lines: DataFrame) -> DataFrame:
-    """Add ``rejected`` and the event fields to data lines.
+    """Add the event fields, which are all null for a line with too many cells.
 
-    A line with too many cells is rejected and its fields are null, since its cells cannot be
-    matched to fields. Otherwise a missing, empty or wrongly typed cell nulls only its own field.
+    Otherwise a missing, empty or wrongly typed cell nulls only its own field.
     """
-    cells = F.from_csv("line_text", ddl(EVENT_FIELDS), _CSV_OPTIONS)
-    return (
-        lines.withColumn("record", evaluated_once(F.when(~has_too_many_cells(), cells)))
-        .select(*lines.columns, F.col("record").isNull().alias("rejected"), "record.*")
-        .withColumn("price", finite("price"))
-    )
+    cells = F.from_csv("line_text", ddl(EVENT_FIELDS | {"price": "string"}), _CSV_OPTIONS)
+    record = evaluated_once(F.when(F.col("kind") != "too_many_cells", cells))
+    price = F.when(F.col("price").rlike(_DECIMAL), finite(F.col("price").try_cast("double")))
+    parsed = lines.withColumn("record", record).select(*lines.columns, "record.*")
+    return parsed.withColumn("price", price)
 
 
 def read_csv_events(spark: SparkSession, path: str) -> DataFrame:
     """The data lines of the CSV exports at ``path``, each with its place, text and fields."""
-    return parse_csv_lines(data_lines(read_lines(spark, path)))
+    return parse_csv_lines(data_lines(read_checked_lines(spark, path))).drop("kind")
+
+
+def read_checked_lines(
+    spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """Like ``read_lines``, with each line's ``kind``, and a warning for each unexpected header.
+
+    Cells are read by position, so such a file may have its values in the wrong fields.
+    """
+    lines = read_lines(spark, path, lambda texts: prepare(with_kind(texts)))
+    mismatches = lines.where((F.col("line_no") == 0) & (F.col("kind") != "header"))
+    named = mismatches.select("file_name").orderBy("file_name").take(_NAMED_MISMATCHES)
+    for (name,) in named:
+        log.warning("%s does not start with the header %s", name, ",".join(EVENT_FIELDS))
+    if len(named) == _NAMED_MISMATCHES:
+        log.warning("In all, %d files have an unexpected header", mismatches.count())
+    return lines

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptide.events.cleaning import valid_events, with_event_ts
 from shoptide.functions.columns import finite
-from shoptide.functions.json_text import with_json_object
+from shoptide.functions.json_text import as_spelled, with_json_object
 from shoptide.functions.times import shifted
 from shoptide.schemas import EVENT_FIELDS, ddl
 
@@ -43,6 +43,8 @@ def with_event_fields(messages: DataFrame, fields: Collection[str] = EVENT_FIELD
     parsed = with_json_object(messages, "event", message_text(), f"struct<{schema}>")
     is_object = F.col("event").isNotNull().alias("is_object")
     decoded = parsed.select(*messages.columns, is_object, "event.*")
+    texts = [name for name in fields if EVENT_FIELDS[name] == "string"]
+    decoded = decoded.withColumns({name: as_spelled(name, message_text()) for name in texts})
     return decoded.withColumn("price", _json_price()) if "price" in fields else decoded
 
 
@@ -58,13 +60,29 @@ def message_events(messages: DataFrame, *details: str) -> DataFrame:
     return valid_events(with_event_fields(messages, fields)).drop("is_object")
 
 
-def without_wrong_clocks(events: DataFrame, max_lead: timedelta) -> DataFrame:
-    """Leave out the message events that claim to happen over ``max_lead`` after they arrived."""
-    return events.where(F.col("event_ts") <= shifted("appended_at", max_lead))
+def without_wrong_clocks(
+    events: DataFrame, max_clock_lead: timedelta | None, lateness: timedelta
+) -> DataFrame:
+    """Leave out the message events dated over ``max_clock_lead`` after they arrived, if it is set.
+
+    Such an event moves a stream's watermark into the future, and so makes punctual ones late. With
+    a lead of at most ``lateness``, the watermark can never pass the time of arrival.
+    """
+    if max_clock_lead is None:
+        return events
+    if max_clock_lead > lateness:
+        raise ValueError(f"A clock lead of {max_clock_lead} exceeds the lateness of {lateness}")
+    return events.where(~_has_wrong_clock(max_clock_lead))
+
+
+def _has_wrong_clock(max_lead: timedelta | None) -> Column:
+    if max_lead is None:
+        return F.lit(False)
+    return (F.col("event_ts") > shifted("appended_at", max_lead)).eqNullSafe(True)
 
 
-def dead_letters(messages: DataFrame) -> DataFrame:
-    """The messages that ``message_events`` leaves out, unchanged, with the ``reason``."""
+def dead_letters(messages: DataFrame, max_clock_lead: timedelta | None = None) -> DataFrame:
+    """The messages that the streams leave out, unchanged, with the ``reason``."""
     size = F.zeroifnull(F.octet_length("msg_value"))
     reason = (
         F.when(size == 0, "empty")
@@ -72,6 +90,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         .when(F.col("event_type").isNull(), "no_type")
         .when(F.col("event_time").isNull(), "no_time")
         .when(F.col("event_ts").isNull(), "bad_time")
+        .when(_has_wrong_clock(max_clock_lead), "wrong_clock")
     )
     return (
         with_event_ts(with_event_fields(messages, ["event_time", "event_type"]))

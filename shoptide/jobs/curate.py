@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.events.cleaning import valid_events, with_event_ts
-from shoptide.events.csv_records import read_csv_events
+from shoptide.events.csv_records import (
+    data_lines,
+    parse_csv_lines,
+    read_checked_lines,
+    read_csv_events,
+)
 from shoptide.functions.columns import percent
 from shoptide.functions.times import Moment, to_utc, utc_date
 from shoptide.schemas import DETAIL_FIELDS, ddl
-from shoptide.sources.versioned import VersionedTable
-from shoptide.sources.workspace import materialize
+from shoptide.sources.published import ParquetTable
+from shoptide.sources.workspace import materialize, work_scope
 
 CURATED_FIELDS = {"event_ts": "timestamp", "event_date": "date", **DETAIL_FIELDS}
 FROM_CSV, FROM_HISTORY, FROM_TOPIC = "csv", "history", "topic"
@@ -23,13 +28,21 @@ _LINE_FIELDS = {"file_name": "string", "line_no": "bigint"}
 _QUARANTINE_FIELDS = _LINE_FIELDS | {"line_text": "string", "reason": "string"}
 
 
-def curated_table(spark: SparkSession, path: str) -> VersionedTable:
+def curated_table(spark: SparkSession, path: str) -> ParquetTable:
     fields = {"origin": "string"} | _LINE_FIELDS | CURATED_FIELDS
-    return VersionedTable(spark, path, ddl(fields), partition_by="event_date")
+    return ParquetTable(spark, path, "events", ddl(fields), partition_by="event_date")
 
 
-def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, ddl(_QUARANTINE_FIELDS))
+def read_curated(spark: SparkSession, path: str) -> DataFrame:
+    """A mistyped path must not pass for an empty table, and so empty what is derived from it."""
+    table = curated_table(spark, path)
+    if not table.exists():
+        raise FileNotFoundError(f"Nothing has been curated at {path}")
+    return table.read()
+
+
+def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, "quarantine", ddl(_QUARANTINE_FIELDS))
 
 
 def curated_rows(events: DataFrame, *further: str) -> DataFrame:
@@ -48,22 +61,27 @@ def curate_csv(spark: SparkSession, raw_path: str, curated_path: str, quarantine
 
     Every data line ends up either there or, with its text and a ``reason``, in the quarantine.
     """
+    usable = F.col("reason").isNull()
+    with work_scope():
+        records = data_lines(read_checked_lines(spark, raw_path, _judged))
+        unusable = records.where(~usable).select(*_QUARANTINE_FIELDS)
+        quarantine_table(spark, quarantine_path).replace(unusable)
+        curated_table(spark, curated_path).replace(_table_rows(records.where(usable), FROM_CSV))
+
+
+def _judged(lines: DataFrame) -> DataFrame:
+    """The lines parsed, with the ``reason`` why one is unusable. Only then is its text kept."""
     reason = (
-        F.when(F.col("rejected"), "too_many_cells")
+        F.when(F.col("kind") == "too_many_cells", "too_many_cells")
         .when(F.col("event_type").isNull(), "no_type")
         .when(F.col("event_ts").isNull(), "bad_time")
     )
-    usable = F.col("reason").isNull()
-    # Parsed once for both outputs. Only the quarantine needs the text.
-    records = materialize(
-        with_event_ts(read_csv_events(spark, raw_path))
+    return (
+        with_event_ts(parse_csv_lines(lines))
         .withColumn("reason", reason)
-        .withColumn("line_text", F.when(~usable, F.col("line_text")))
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
         .drop("event_time")
     )
-    unusable = records.where(~usable).select(*_QUARANTINE_FIELDS)
-    quarantine_table(spark, quarantine_path).replace(unusable)
-    curated_table(spark, curated_path).replace(_table_rows(records.where(usable), FROM_CSV))
 
 
 def load_report(spark: SparkSession, curated_path: str, quarantine_path: str) -> DataFrame:
@@ -80,27 +98,28 @@ def load_report(spark: SparkSession, curated_path: str, quarantine_path: str) ->
     )
 
 
-def load_history(events: DataFrame, table: VersionedTable) -> None:
+def load_history(events: DataFrame, table: ParquetTable) -> None:
     """Fill the table with the valid events of a typed history."""
     table.replace(_table_rows(events, FROM_HISTORY))
 
 
-def reload_dates(export_path: str, table: VersionedTable, from_date: Moment) -> None:
+def reload_dates(export_path: str, table: ParquetTable, from_date: Moment) -> None:
     """Replace each date from ``from_date`` on that a CSV export delivers.
 
     Exports also hold a few stragglers of older dates, which must not displace those whole days.
     """
-    delivered = _table_rows(valid_events(read_csv_events(table.spark, export_path)), FROM_CSV)
-    table.replace_partitions(from_date_on(delivered, from_date))
+    with work_scope():
+        delivered = _table_rows(valid_events(read_csv_events(table.spark, export_path)), FROM_CSV)
+        table.replace_partitions(from_date_on(delivered, from_date))
 
 
-def merge_new_events(events: DataFrame, table: VersionedTable, origin: str = FROM_TOPIC) -> None:
+def merge_new_events(events: DataFrame, table: ParquetTable, origin: str = FROM_TOPIC) -> None:
     """Insert, once each, the valid events that the table lacks.
 
     Only the dates that the events fall on are read, and nothing stored is rewritten.
     """
     new = curated_rows(events).distinct()
-    if table.next_version():
+    if table.exists():
         offered = materialize(new)
         # Structs compare nulls as equal. Both sides are distinct, so copies cannot skew the join.
         whole = F.struct(*CURATED_FIELDS).alias("event")

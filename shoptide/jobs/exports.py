@@ -1,7 +1,7 @@
 """The star schema that a reporting tool imports: a daily product fact with its two dimensions.
 
-The fact table is written last and decides which version is current, so an export that fails midway,
-or fails its check, leaves the previous one in place.
+All three tables are written and checked before any of them is moved into place, so an export that
+fails midway, or fails its check, leaves the previous one as it was.
 """
 
 from typing import NamedTuple
@@ -14,8 +14,7 @@ from shoptide.functions.times import Moment, utc_date
 from shoptide.jobs.curate import from_date_on
 from shoptide.jobs.products import current_attributes, merged_facts, product_facts, undated_facts
 from shoptide.schemas import ddl
-from shoptide.sources.versioned import VersionedTable
-from shoptide.sources.workspace import materialize
+from shoptide.sources.published import ParquetTable
 
 FACT_FIELDS = {
     "event_date": "date",
@@ -41,10 +40,7 @@ class ReportingModel(NamedTuple):
 
 def export_model(events: DataFrame, path: str) -> None:
     """Build the model from valid events, check it, and replace the previous export."""
-    fact = materialize(daily_product_fact(events))
-    products = materialize(current_attributes(product_facts(events)))
-    version = _write_dimensions(ReportingModel(fact, date_dimension(fact), products), path)
-    _fact_table(events.sparkSession, path).replace(fact, version)
+    _export(daily_product_fact(events), product_facts(events), path)
 
 
 def refresh_model(curated: DataFrame, path: str, from_date: Moment) -> None:
@@ -54,20 +50,14 @@ def refresh_model(curated: DataFrame, path: str, from_date: Moment) -> None:
     """
     spark, events = curated.sparkSession, from_date_on(curated, from_date)
     earlier = read_model(spark, path)
-    fact = materialize(daily_product_fact(events))
-    dates = date_dimension(fact).union(earlier.date_dimension).distinct()
     known = undated_facts(earlier.product_dimension).unionByName(product_facts(events))
-    products = materialize(current_attributes(merged_facts(known)))
-    version = _write_dimensions(ReportingModel(fact, dates, products), path)
-    _fact_table(spark, path).replace_partitions(fact, version)
+    _export(daily_product_fact(events), merged_facts(known), path, earlier.date_dimension)
 
 
 def read_model(spark: SparkSession, path: str) -> ReportingModel:
-    """The three tables of the last complete export."""
-    fact = _fact_table(spark, path)
-    end = fact.next_version()
-    dimensions = (table.read(before=end) for table in _dimension_tables(spark, path))
-    return ReportingModel(fact.read(before=end).select(*FACT_FIELDS), *dimensions)
+    """The three tables, which are plain Parquet folders of the same names under ``path``."""
+    fact, *dimensions = (table.read() for table in _tables(spark, path))
+    return ReportingModel(fact.select(*FACT_FIELDS), *dimensions)
 
 
 def daily_product_fact(events: DataFrame) -> DataFrame:
@@ -103,21 +93,30 @@ def check_dimension(fact: DataFrame, dimension: DataFrame, key: str) -> None:
         raise ModelIntegrityError(f"{key} {broken[key]} has {broken.entries} dimension rows")
 
 
-def _write_dimensions(model: ReportingModel, path: str) -> int:
-    """Check the dimensions, write them, and return the version that the fact table must take."""
-    fact, *dimensions = model
-    check_dimension(fact, model.date_dimension, "event_date")
-    check_dimension(fact, model.product_dimension, "product_id")
-    tables = _dimension_tables(fact.sparkSession, path)
-    version = max(table.next_version() for table in tables)
-    for table, rows in zip(tables, dimensions, strict=True):
-        table.replace(rows, version)
-    return version
-
-
-def _fact_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, f"{path}/daily_product_fact", ddl(FACT_FIELDS), "event_date")
-
-
-def _dimension_tables(spark: SparkSession, path: str) -> list[VersionedTable]:
-    return [VersionedTable(spark, f"{path}/{name}_dimension") for name in ("date", "product")]
+def _export(
+    fact: DataFrame, products: DataFrame, path: str, earlier_dates: DataFrame | None = None
+) -> None:
+    """Given the ``earlier_dates``, the fact replaces only the dates that it has rows for."""
+    fact_table, date_table, product_table = _tables(fact.sparkSession, path)
+    with (
+        fact_table.draft(fact) as new_fact,
+        product_table.draft(current_attributes(products)) as new_products,
+    ):
+        written = new_fact.read()
+        dates = date_dimension(written)
+        if earlier_dates is not None:
+            dates = dates.union(earlier_dates).distinct()
+        with date_table.draft(dates) as new_dates:
+            check_dimension(written, new_dates.read(), "event_date")
+            check_dimension(written, new_products.read(), "product_id")
+            date_table.publish(new_dates)
+        product_table.publish(new_products)
+        if earlier_dates is None:
+            fact_table.publish(new_fact)
+        else:
+            fact_table.publish_partitions(new_fact)
+
+
+def _tables(spark: SparkSession, path: str) -> list[ParquetTable]:
+    fact = ParquetTable(spark, path, "daily_product_fact", ddl(FACT_FIELDS), "event_date")
+    return [fact, *(ParquetTable(spark, path, f"{kind}_dimension") for kind in ("date", "product"))]

@@ -5,7 +5,6 @@ The check only reads. It never starts or stops a job.
 
 from collections.abc import Callable, Collection
 from datetime import UTC, datetime, timedelta
-from functools import reduce
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import urlopen
@@ -18,7 +17,8 @@ from shoptide.functions.times import Moment, instant, seconds_between, shifted
 from shoptide.operators.joins import repeat_for_each, with_nearest_time
 from shoptide.operators.ordered import following, with_running
 from shoptide.sources import files
-from shoptide.sources.tables import TABLE_SCHEMAS, empty_table
+from shoptide.sources.tables import TABLE_SCHEMAS
+from shoptide.sources.versioned import FOLDED
 from shoptide.sources.workspace import materialize
 
 STALE_AFTER = timedelta(minutes=10)
@@ -54,7 +54,7 @@ def check_health(
     """
     listed = F.array_contains("running", F.col("app_name"))
     outage = F.when(F.isnull("running"), "unreachable").when(~listed, "down")
-    checks = repeat_for_each(_running_apps(polls), jobs).select(
+    checks = repeat_for_each(running_apps(polls), jobs).select(
         "polled_at", "app_name", "output_dir", outage.alias("outage")
     )
 
@@ -117,7 +117,7 @@ def silent_spells(
     )
 
 
-def _running_apps(polls: DataFrame) -> DataFrame:
+def running_apps(polls: DataFrame) -> DataFrame:
     """Per poll, the names listed as ``running``, and null if there was no usable answer."""
     # Entries are read one by one, since one of another shape would null a whole typed list.
     replies = with_json_object(polls, "reply", "reply_text", "struct<activeapps array<string>>")
@@ -140,14 +140,16 @@ def _freshness(now: Column, stale_after: timedelta) -> Column:
 
 
 def list_output_files(spark: SparkSession, output_dirs: Collection[str]) -> DataFrame:
-    """The files now under the jobs' folders, as a listing for the checks. No content is read."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listings = (
-        reader.load(folder).select("path", F.lit(folder), "modificationTime", "length")
+    """The files now under the jobs' folders, as a listing for the checks. No content is read.
+
+    What a fold or a compaction rewrites is no sign of life, and is left out.
+    """
+    listing = [
+        (path, folder, written, size)
         for folder in set(output_dirs)
-        if files.exists(spark, folder)
-    )
-    return reduce(DataFrame.union, listings, empty_table(spark, TABLE_SCHEMAS["sink_files"]))
+        for path, written, size in files.visible_files(spark, folder, skipped=(FOLDED,))
+    ]
+    return spark.createDataFrame(listing, TABLE_SCHEMAS["sink_files"])
 
 
 def poll_cluster(spark: SparkSession, status_url: str, open_url: Callable = urlopen) -> DataFrame:

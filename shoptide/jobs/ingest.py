@@ -1,24 +1,26 @@
 """Publishing events to the topic, in one go or in runs that resume each other."""
 
 import logging
-import math
 import time
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from shoptide.events import csv_records
 from shoptide.events.cleaning import null_missing_values
-from shoptide.events.csv_records import data_lines, has_too_many_cells, parse_csv_lines
 from shoptide.events.messages import DEFAULT_KEY_FIELD, to_messages
 from shoptide.operators.ordered import take_range
-from shoptide.sources.text_lines import read_lines, with_position
-from shoptide.sources.topic import Topic, in_waves
+from shoptide.sources.text_lines import with_position
+from shoptide.sources.topic import Topic
 from shoptide.sources.workspace import work_scope
 
 log = logging.getLogger(__name__)
 
+# A wave bounds what one task holds of a hot key, and what a failed run may have to send again.
+ROWS_PER_WAVE = 50_000_000
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -45,24 +47,12 @@ class IngestReport:
         )
 
 
-@dataclass(frozen=True)
-class Pace:
-    """A limit on the rate of publishing, for a topic that a stream is reading meanwhile.
-
-    Unpaced, all tasks send at once and only each key keeps its order, so the end of a file may
-    close the windows of its start. Paced, rows go out in their order, a wave at a time.
-    """
+class IngestError(RuntimeError):
+    """A wave could not be published. ``report`` covers the waves before it."""
 
-    rows_per_second: float
-    wave_seconds: float = 10.0
-
-    def waves(self, messages: DataFrame) -> Iterator[DataFrame]:
-        """The next wave, whenever it is due."""
-        due = time.monotonic()
-        for wave in in_waves(messages, math.ceil(self.rows_per_second * self.wave_seconds)):
-            time.sleep(max(0.0, due - time.monotonic()))
-            due = time.monotonic() + self.wave_seconds
-            yield wave
+    def __init__(self, report: IngestReport):
+        super().__init__(f"Ingest stopped, and can be resumed: {report}")
+        self.report = report
 
 
 def ingest_csv(
@@ -73,19 +63,24 @@ def ingest_csv(
     skip: int = 0,
     limit: int = 0,
     missing_tokens: Collection[str] = (),
-    pace: Pace | None = None,
+    rows_per_wave: int = ROWS_PER_WAVE,
 ) -> IngestReport:
     """Publish the records of the headed CSV files at ``source``, by file name and then line.
 
     ``skip`` and ``limit`` (0 for none) count data lines, rejected ones included. Empty cells and
-    NaN are sent as null, as is any text in ``missing_tokens``.
+    NaN are sent as null, as is any text in ``missing_tokens``. Rows go out in consecutive waves,
+    and the offset to resume from is logged after each.
     """
-    run = _Run(topic, key_field, skip, pace, time.perf_counter())
-    all_lines = data_lines(with_position(read_lines(topic.spark, source)))
-    lines = take_range(all_lines, "position", skip, limit)
-    records = parse_csv_lines(lines).where(~F.col("rejected")).drop("line_text", "rejected")
-    events = null_missing_values(records, missing_tokens).drop("cells_nulled")
-    return run.publish(events, covered=lines, rejected=has_too_many_cells())
+
+    def events_of(lines: DataFrame) -> DataFrame:
+        records = csv_records.parse_csv_lines(lines).drop("line_text", "kind")
+        return null_missing_values(records, missing_tokens).drop("cells_nulled")
+
+    run = _Run(topic, key_field, skip, rows_per_wave, time.perf_counter())
+    with work_scope():
+        lines = with_position(csv_records.read_checked_lines(topic.spark, source))
+        lines = take_range(csv_records.data_lines(lines), "position", skip, limit)
+        return run.publish(lines, events_of, ["position", "file_name"])
 
 
 def ingest_table(
@@ -96,15 +91,16 @@ def ingest_table(
     key_field: str = DEFAULT_KEY_FIELD,
     skip: int = 0,
     limit: int = 0,
-    pace: Pace | None = None,
+    rows_per_wave: int = ROWS_PER_WAVE,
 ) -> IngestReport:
     """Publish ``limit`` typed events (0 for all) after the first ``skip``.
 
     ``order`` names an integer column that is unique, and may have gaps.
     """
-    run = _Run(topic, key_field, skip, pace, time.perf_counter())
-    chosen = take_range(events, order, skip, limit).withColumn("position", F.col(order))
-    return run.publish(chosen, covered=chosen, rejected=F.lit(False))
+    run = _Run(topic, key_field, skip, rows_per_wave, time.perf_counter())
+    chosen = take_range(events, order, skip, limit)
+    placed = chosen.withColumns({"position": F.col(order), "rejected": F.lit(False)})
+    return run.publish(placed, lambda rows: rows, ["position"])
 
 
 @dataclass(frozen=True)
@@ -112,20 +108,50 @@ class _Run:
     topic: Topic
     key_field: str
     skip: int
-    pace: Pace | None
+    rows_per_wave: int
     started: float
 
-    def publish(self, events: DataFrame, covered: DataFrame, rejected: Column) -> IngestReport:
-        """Send the ``events``, which are the ``covered`` rows that are not ``rejected``."""
-        # A query of its own, since metrics taken while sending could count a retried task twice.
-        tally = covered.agg(F.min("position"), F.count_if(~rejected), F.count_if(rejected))
-        first, sent, left_out = tally.first()
-        if sent:
-            from_zero = events.withColumn("position", F.col("position") - first)
-            messages = to_messages(from_zero, self.key_field)
-            for wave in self.pace.waves(messages) if self.pace else [messages]:
-                with work_scope():
-                    self.topic.publish(wave)
-        report = IngestReport(self.skip, sent, left_out, time.perf_counter() - self.started)
-        log.info("Ingest finished: %s", report)
-        return report
+    def __post_init__(self) -> None:
+        if self.rows_per_wave < 1:
+            raise ValueError(f"A wave must hold at least one row, not {self.rows_per_wave}")
+
+    def publish(
+        self, rows: DataFrame, events_of: Callable[[DataFrame], DataFrame], rising: list[str]
+    ) -> IngestReport:
+        """Send the events of the rows that are not ``rejected``, in waves by their ``position``.
+
+        A wave is picked by its range in each of the ``rising`` columns, so scans skip the others.
+        """
+        sent = rejected = 0
+        for wave in self._waves(rows, rising):
+            own = rows.where(~F.col("rejected"))
+            for name in rising:
+                own = own.where(F.col(name).between(*wave[name]))
+            events = events_of(own).withColumn("position", F.col("position") - wave.position[0])
+            try:
+                if wave.sent:
+                    self.topic.publish(to_messages(events.drop("rejected"), self.key_field))
+            except Exception as error:
+                raise IngestError(self._report(sent, rejected)) from error
+            sent, rejected = sent + wave.sent, rejected + wave.rejected
+            log.info("Ingest so far: %s", self._report(sent, rejected))
+        return self._report(sent, rejected)
+
+    def _waves(self, rows: DataFrame, rising: list[str]) -> list[Row]:
+        """The ranges and tallies of equally wide stretches of positions.
+
+        This is a query of its own, since metrics taken while sending could count a retry twice.
+        """
+        ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in rising]
+        left_out = F.col("rejected")
+        tallies = [F.count_if(~left_out).alias("sent"), F.count_if(left_out).alias("rejected")]
+        whole = rows.agg(*ranges, *tallies).first()
+        count = -(-(whole.sent + whole.rejected) // self.rows_per_wave)
+        if count <= 1:
+            return [whole] * count
+        first, last = whole.position
+        number = F.expr(f"(position - {first}) DIV {(last - first) // count + 1}").alias("number")
+        return rows.groupBy(number).agg(*ranges, *tallies).orderBy("number").collect()
+
+    def _report(self, sent: int, rejected: int) -> IngestReport:
+        return IngestReport(self.skip, sent, rejected, time.perf_counter() - self.started)

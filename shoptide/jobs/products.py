@@ -1,10 +1,10 @@
 """The product table: what the events last said about each product."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.shop import usable_price
-from shoptide.sources.versioned import VersionedTable
+from shoptide.sources.published import ParquetTable
 
 ATTRIBUTES = ("category_id", "category_code", "brand", "price")
 
@@ -45,17 +45,22 @@ def merged_facts(facts: DataFrame, *further: Column) -> DataFrame:
     )
 
 
-def upsert_products(events: DataFrame, table: VersionedTable) -> int:
-    """Merge valid events into the stored product facts, and return the version written.
+def product_table(spark: SparkSession, path: str) -> ParquetTable:
+    return ParquetTable(spark, path, "products")
 
-    Earlier events are not read again. ``added_in`` is the version that first held the product.
+
+def upsert_products(events: DataFrame, table: ParquetTable) -> int:
+    """Merge valid events into the stored product facts, without reading earlier events again.
+
+    New products get a higher ``added_in`` than all stored ones. That number is returned.
     """
-    version = table.next_version()
-    facts = product_facts(events).withColumn("added_in", F.lit(version).cast("bigint"))
-    if version:
-        facts = merged_facts(table.read().unionByName(facts), F.min("added_in").alias("added_in"))
-    table.replace(facts, version)
-    return version
+    stored = table.read() if table.exists() else None
+    load = 0 if stored is None else stored.agg(F.zeroifnull(F.max("added_in")) + 1).first()[0]
+    facts = product_facts(events).withColumn("added_in", F.lit(load).cast("bigint"))
+    if stored is not None:
+        facts = merged_facts(stored.unionByName(facts), F.min("added_in").alias("added_in"))
+    table.replace(facts)
+    return load
 
 
 def _dated_at(products: DataFrame, time: Column) -> DataFrame:

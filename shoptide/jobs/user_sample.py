@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.jobs.curate import curated_rows
-from shoptide.sources.versioned import VersionedTable
+from shoptide.sources.published import ParquetTable
 
 _HASH_RANGE = 2**32
 
@@ -22,7 +22,7 @@ def export_user_sample(
 ) -> DataFrame:
     """Write all valid events of a sample of users, and return what was written for every user."""
     sampled = in_user_sample(fraction, seed)
-    extract = VersionedTable(events.sparkSession, path)
+    extract = ParquetTable(events.sparkSession, path, "user_sample")
     extract.replace(curated_rows(events.where(sampled)))
 
     seen = events.select("user_id", F.lit(False).alias("written")).dropna()

@@ -11,7 +11,6 @@ from shoptide.jobs import curate, exports, products
 from shoptide.jobs.user_sample import export_user_sample
 from shoptide.plans.inputs import csv_exports, history, messages
 from shoptide.schemas import DETAIL_FIELDS
-from shoptide.sources.versioned import VersionedTable
 from shoptide.sources.workspace import work_folder
 
 FIRST_EXPORTED_DATE = "2024-03-30"
@@ -56,7 +55,7 @@ def curated_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the product table from the history, upsert the CSV exports, and read it."""
-    table = VersionedTable(spark, work_folder(spark, "products"))
+    table = products.product_table(spark, work_folder(spark, "products"))
     products.upsert_products(history(spark, data_dir), table)
     exported = valid_events(read_csv_events(spark, csv_exports(data_dir)))
     is_new = F.col("added_in") == products.upsert_products(exported, table)

@@ -1,13 +1,14 @@
 """The real-time lane: each query streams the recorded topic through a job and reads its output."""
 
-import time
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import HOUR, Moment, instant, utc_date
+from shoptide.events.counts import ALLOWED_LATENESS
+from shoptide.functions.times import Moment, instant, utc_date
 from shoptide.jobs.backfill import backfill_changelog
 from shoptide.jobs.dashboard import with_share
 from shoptide.jobs.ingest import ingest_csv
@@ -21,7 +22,7 @@ from shoptide.sources.workspace import work_folder
 from shoptide.streaming import kpi_job, landing, live_views, upserts
 from shoptide.streaming.carts import CartOutcomes
 from shoptide.streaming.replay import Replay
-from shoptide.streaming.runtime import TRIGGER_INTERVAL, StartJob, StreamRun, rows_read, run_until
+from shoptide.streaming.runtime import TRIGGER_INTERVAL, StartJob, StreamRun
 from shoptide.streaming.visits import UserVisits
 
 
@@ -64,15 +65,16 @@ def _play_with_restart(replay: Replay, start: StartJob) -> None:
     replay.play(start, replay.batches[-1:])
 
 
-def _by_arrival_date(recording: DataFrame) -> Replay:
-    return Replay(recording, F.unix_date(utc_date("appended_at")))
+def _arrival_day() -> Column:
+    return F.unix_date(utc_date("appended_at"))
 
 
 def _count_by_arrival_date(spark: SparkSession, data_dir: str, **options) -> tuple[str, Column]:
     """Run the counting job with a batch per arrival date. Gives the log and each version's date."""
-    replay = _by_arrival_date(messages(spark, data_dir))
+    replay = Replay(messages(spark, data_dir), _arrival_day())
     log = f"{replay.folder}/changelog"
-    replay.play(_counting_job(replay.topic, log, **options))
+    # No fold, since these queries show what every batch wrote.
+    replay.play(_counting_job(replay.topic, log, fold_after=len(replay.batches), **options))
     day = F.get(F.lit(replay.batches).cast("array<int>"), F.col("version").cast("int"))
     return log, F.date_from_unix_date(day).alias("batch_date")
 
@@ -124,14 +126,14 @@ def stream_update_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events counted and those dropped as late when each arrival date is one batch."""
-    log, _ = _count_by_arrival_date(spark, data_dir)
-    return kpi_job.late_event_report(messages(spark, data_dir), _logged_counts(spark, log))
+    log, _ = _count_by_arrival_date(spark, data_dir, tally_arrivals=True)
+    return kpi_job.late_event_report(spark, log)
 
 
 def stream_wrong_clock_guard(
-    spark: SparkSession, data_dir: str, max_clock_lead: timedelta = HOUR
+    spark: SparkSession, data_dir: str, max_clock_lead: timedelta = ALLOWED_LATENESS
 ) -> DataFrame:
-    """The final counts of daily batches if events dated well after their arrival are ignored."""
+    """The final counts of daily batches if events dated after their arrival are ignored."""
     log, _ = _count_by_arrival_date(spark, data_dir, max_clock_lead=max_clock_lead)
     return _logged_counts(spark, log)
 
@@ -146,27 +148,19 @@ def stream_live_run(
     spark: SparkSession,
     data_dir: str,
     every: timedelta = TRIGGER_INTERVAL,
-    seconds_per_day: float = 0.5,
+    should_stop: Callable[[], bool] | None = None,
+    days_per_batch: int = 3,
 ) -> DataFrame:
-    """Run the counting job always-on while days of messages arrive, and stop it once it is level.
+    """Run the counting job always-on while messages keep arriving, until it is told to stop.
 
-    Gives the lines of each ``batch_no``. Where batches end depends on the wall clock.
+    Without ``should_stop``, it is told so once it has committed the whole recording. Gives the
+    lines of each ``batch_no``.
     """
     recording = messages(spark, data_dir)
-    total = recording.count()
-    replay = _by_arrival_date(recording)
+    first_day = recording.agg(F.min(_arrival_day())).scalar()
+    replay = Replay(recording, F.floor((_arrival_day() - first_day) / days_per_batch))
     log = f"{replay.folder}/changelog"
-    arrivals = iter(replay.batches)
-    replay.release(next(arrivals, 0))
-    query = _counting_job(replay.topic, log)(replay.stream_run(every))
-
-    def feed_until_level() -> bool:
-        for batch in arrivals:
-            time.sleep(seconds_per_day)
-            replay.release(batch)
-        return rows_read(query) >= total
-
-    run_until(query, feed_until_level)
+    replay.play_live(_counting_job(replay.topic, log), every, should_stop)
     return Changelog(spark, log).lines().select(F.col("line_no").alias("batch_no"), *KPI_FIELDS)
 
 

@@ -1,5 +1,5 @@
 WITH trusted AS (
-  SELECT * FROM valid_messages WHERE event_ts <= appended_at + INTERVAL 1 HOUR
+  SELECT * FROM valid_messages WHERE event_ts <= appended_at + INTERVAL 2 MINUTE
 ), dates AS (
   SELECT DISTINCT make_timestamp(epoch_us(appended_at))::DATE AS batch_date FROM topic_messages
 ), marks AS (

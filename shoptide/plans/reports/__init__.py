@@ -6,7 +6,7 @@ from shoptide.analytics import affinity, customers, estimates, journeys, lanes,
 from shoptide.events.messages import message_events
 from shoptide.functions.times import Moment
 from shoptide.plans.inputs import history, messages
-from shoptide.sources.versioned import VersionedTable
+from shoptide.sources.published import ParquetTable
 from shoptide.sources.workspace import work_folder
 
 HISTORY_END = "2024-04-01"
@@ -131,7 +131,7 @@ def product_conversion_chance(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily audience sketches, and estimate users per day, week and month from them."""
     daily = estimates.daily_audience(history(spark, data_dir))
-    summaries = VersionedTable(spark, work_folder(spark, "audience"), daily.schema)
+    summaries = ParquetTable(spark, work_folder(spark, "audience"), "daily_audience", daily.schema)
     summaries.append(daily)
     return estimates.unique_users(summaries.read())
 

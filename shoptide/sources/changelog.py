@@ -16,7 +16,7 @@ from shoptide.schemas import KPI_FIELDS, ddl
 from shoptide.sources import files
 from shoptide.sources.tables import stream_files
 from shoptide.sources.text_lines import read_lines, with_position
-from shoptide.sources.versioned import VersionedTable
+from shoptide.sources.versioned import FOLD_AFTER, VersionedTable
 
 KPI_KEY = ("window_start", "event_type")
 
@@ -27,35 +27,37 @@ class Changelog:
     A batch holds a key at most once, so its version serves as the ``line_no`` of all its lines.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fold_after: int = FOLD_AFTER):
         schema = f"line_no bigint, {ddl(KPI_FIELDS)}, in_base boolean"
-        self.table = VersionedTable(spark, path, schema, file_format="json")
+        self.table = VersionedTable(spark, path, schema, file_format="json", fold_after=fold_after)
 
     def append(self, counts: DataFrame, version: int | None = None) -> None:
-        """Add one line per row of typed counts."""
+        """Add one line per row of typed counts.
+
+        Past ``fold_after`` folders, the newer ones are folded into their last line per key, so a
+        refresh opens few folders however long the log has grown.
+        """
         self.table.append(as_kpi_lines(counts), version)
+        self.table.fold(lambda rows: _base_of(_numbered(rows)))
 
     def lines(self, before: int | None = None) -> DataFrame:
         """``line_no``, the four fields as written, and whether the line is ``in_base``."""
-        return self.table.read_with_version(before).select(
-            F.coalesce("line_no", "version").alias("line_no"),
-            *KPI_FIELDS,
-            F.coalesce("in_base", F.lit(False)).alias("in_base"),
-        )
+        return _numbered(self.table.read_with_version(before))
 
     def stream(self) -> DataFrame:
         """``line_no`` and the four fields, as they are appended.
 
-        A redone batch or a compaction delivers lines again, unchanged.
+        A redone batch or a fold delivers lines again, unchanged. That also makes up for a file that
+        was folded and removed before its turn.
         """
         table = self.table
         files.make_folder(table.spark, table.root)
         schema = f"{table.schema}, version bigint, write string"
-        lines = stream_files(table.spark, table.root, schema, table.file_format)
-        return lines.select(F.coalesce("line_no", "version").alias("line_no"), *KPI_FIELDS)
+        lines = stream_files(table.spark, table.root, schema, "json", ignoreMissingFiles=True)
+        return _numbered(lines).drop("in_base")
 
     def compact(self, tail_one_in: int = 10) -> None:
-        """Fold the older lines, so that readers stop scanning every revision.
+        """Fold all the older lines, so that readers stop scanning every revision.
 
         The result supersedes only the versions that it read, so the stream may keep appending.
         """
@@ -74,9 +76,17 @@ def compacted(lines: DataFrame, tail_one_in: int = 10) -> DataFrame:
     if tail_size:
         (first,) = rows_at(lines, order, [total - tail_size])
         in_tail = F.struct(*order) >= F.struct(*(F.lit(first[name]).alias(name) for name in order))
-    base = latest_per_key(lines.where(~in_tail), KPI_KEY, "line_no")
-    tail = lines.where(in_tail)
-    return base.withColumn("in_base", F.lit(True)).union(tail.withColumn("in_base", F.lit(False)))
+    tail = lines.where(in_tail).withColumn("in_base", F.lit(False))
+    return _base_of(lines.where(~in_tail)).union(tail)
+
+
+def _base_of(lines: DataFrame) -> DataFrame:
+    return latest_per_key(lines, KPI_KEY, "line_no").withColumn("in_base", F.lit(True))
+
+
+def _numbered(stored: DataFrame) -> DataFrame:
+    line_no = F.coalesce("line_no", "version").alias("line_no")
+    return stored.select(line_no, *KPI_FIELDS, F.coalesce("in_base", F.lit(False)).alias("in_base"))
 
 
 def as_kpi_lines(counts: DataFrame) -> DataFrame:

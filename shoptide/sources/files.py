@@ -1,7 +1,8 @@
 """Folder operations on any file system that Spark can reach."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import closing
+from datetime import UTC, datetime
 from functools import cache, partial
 from uuid import uuid4
 
@@ -47,6 +48,31 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _resolve(spark, path)[0].getUri().getScheme() == "file"
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under the folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def visible_files(
+    spark: SparkSession, folder: str, skipped: tuple[str, ...] = ()
+) -> Iterator[tuple[str, datetime, int]]:
+    """The path, write time and size of each file under the folder, empty ones included.
+
+    Hidden files and folders are left out, as are those whose names start with any of ``skipped``.
+    """
+    system, location = _resolve(spark, f"{folder}/[^._]*")
+    for status in system.globStatus(location) or ():
+        path = status.getPath().toString()
+        if path.rpartition("/")[2].startswith(skipped):
+            continue
+        if status.isDirectory():
+            yield from visible_files(spark, path, skipped)
+        else:
+            written = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+            yield path, written, status.getLen()
+
+
 def folder_numbers(spark: SparkSession, parent: str, name: str) -> list[int]:
     """The numbers N of the sub-folders called ``name=N``, ascending."""
     return sorted(int(path.rpartition("=")[2]) for path in matching(spark, f"{parent}/{name}=*"))
@@ -73,6 +99,12 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has made during this run."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file or folder its final name, which must still be free."""
     system, origin = _resolve(spark, source)

@@ -35,13 +35,32 @@ def read_parquet(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
+    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options: object
 ) -> DataFrame:
     """A stream over a file or a folder. The schema must end with the folder's partition columns."""
     if files.is_file(spark, path):
         # Spark streams a single file only if it is given as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.load(path, file_format, schema, maxFileAge="36500d")
+    return spark.readStream.load(path, file_format, schema, **options)
+
+
+def gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Merge small partitions into one task and split large ones over many, for well-sized files.
+
+    Only adaptive execution splits, and stateful streams turn it off. The rows then stay where they
+    are, since a large partition would otherwise go through a single task.
+    """
+    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", partition_by) if partition_by and adaptive else rows
+
+
+def distinct_texts(rows: DataFrame, partition_by: str) -> list[str]:
+    """The partitions that the rows fall in: one name for each folder, as in any listing.
+
+    They are fetched as text, because PySpark cannot pass a date before the year 1000 back to Spark.
+    """
+    names = rows.select(F.col(partition_by).cast("string")).distinct()
+    return [name for (name,) in names.collect()]
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Text files as numbered lines, for jobs in which the order of lines has a meaning."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,34 +10,38 @@ from shoptide.operators.ordered import running_sum, with_running
 from shoptide.sources.workspace import materialize
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """``file_name``, ``line_no`` (from 0 in each file) and ``line_text`` of the files at ``path``.
 
     A path ending in ``.parquet`` is an archive of lines that are already numbered. Plain files are
     read in parallel splits: a line's number is its place in its split plus the sizes of the earlier
     splits, so no file passes through one task.
+
+    Numbering takes one staged copy of the lines. ``prepare`` may first add or change columns, but
+    no rows, so that this copy holds the lines as the caller needs them.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
+        return prepare(spark.read.parquet(path))
 
-    # Written first, because a second scan might split the files differently.
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("scan_id"),
-            F.col("value").alias("line_text"),
-        )
+    texts = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line_text"),
     )
+    # Written first, because a second scan might split the files differently.
+    lines = materialize(prepare(texts))
     split = ["file_name", "split"]
     earlier = F.sum("size").over(Window.partitionBy("file_name").orderBy("split")) - F.col("size")
     shifts = materialize(
         lines.groupBy(*split)
-        .agg(F.count("*").alias("size"), F.min("scan_id").alias("first_id"))
+        .agg(F.count("*").alias("size"), F.min("line_no").alias("first_id"))
         .select(*split, (earlier - F.col("first_id")).alias("shift"))
     )
-    line_no = (F.col("scan_id") + F.col("shift")).alias("line_no")
-    return lookup(lines, shifts, split).select("file_name", line_no, "line_text")
+    shifted = lookup(lines, shifts, split).withColumn("line_no", F.col("line_no") + F.col("shift"))
+    return shifted.drop("split", "shift")
 
 
 def with_position(lines: DataFrame) -> DataFrame:

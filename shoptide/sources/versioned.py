@@ -1,170 +1,190 @@
-"""Output folders that change all at once and are never overwritten.
+"""The output of a stream: one folder for each batch, which counts once it is complete.
 
-Spark's overwrite mode deletes the old files first, so a reader can find the table empty or half
-written, and a failed job loses it. Here every write is a plain Spark write to a new folder,
-``<root>/version=<n>/write=<mode>-<id>/``, and counts only once Spark has put its ``_SUCCESS``
-marker there. A job may therefore also read the table that it is replacing. No folder is renamed, so
-this holds on object stores too. A table has one writer at a time.
+Every write is a plain Spark write to a new folder, ``<root>/version=<n>/write=<kind>-<id>/``, and
+is read only once Spark has put its ``_SUCCESS`` marker there. So a reader never sees half a batch,
+and a batch that is redone is written once. A table has one writer at a time.
 """
 
+import math
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
 from posixpath import basename, dirname
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptide.operators.ranking import latest_per_key
 from shoptide.sources import files
-from shoptide.sources.tables import empty_table
+from shoptide.sources.tables import empty_table, gathered
 
-# Within one version, a later mode takes effect after an earlier one.
-_MODES = _APPEND, _REPLACE_PARTITIONS, _REPLACE = "append", "partitions", "whole"
-_MARKER = re.compile(r"(?P<folder>.*/write=(?P<mode>\w+)-\w+)/_SUCCESS")
+# At a batch every ten seconds, that is a fold every five minutes.
+FOLD_AFTER = 30
 
-# A write that replaces partitions lists the folders that were current before it, so that a reader
-# need not go through all earlier versions.
-_EARLIER_FOLDERS = "_earlier_folders"
+# The name of a folder that stands for all versions from some number on, and holds nothing new.
+FOLDED = "write=since"
+
+# A fold takes in an older folder only if it is at most this many times the size of the newer ones.
+_FOLD_RATIO = 2
+
+_MARKER = re.compile(rf"(.*/version=(\d+)/(?:write=append|{FOLDED}(\d+))-\w+)/_SUCCESS")
 
 
 class _Write(NamedTuple):
+    since: int
     version: int
-    mode: str
+    is_append: bool
     folder: str
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table at ``root``. Writing a given ``version`` a second time changes nothing.
-
-    Without a ``schema`` the columns are taken from the files, so the table must exist to be read.
-    """
+    """The rows of all batches at ``root``. Writing a ``version`` a second time changes nothing."""
 
     spark: SparkSession
     root: str
     schema: StructType | str | None = None
     partition_by: str | None = None
     file_format: str = "parquet"
+    fold_after: int = FOLD_AFTER
+    _own_folders: set[str] = field(default_factory=set, init=False, compare=False)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add rows."""
-        self._write(rows, _APPEND, version)
+        """Add a batch's rows."""
+        self._write(rows, "write=append", version)
 
-    def replace_partitions(self, rows: DataFrame, version: int | None = None) -> None:
-        """Supersede the partitions that ``rows`` has rows for, and leave the others untouched."""
-        if not self.partition_by:
-            raise ValueError(f"{self.root} has no partitions")
-        self._write(rows, _REPLACE_PARTITIONS, version)
+    def replace(self, rows: DataFrame, version: int | None = None, since: int = 0) -> None:
+        """Supersede the versions from ``since`` up to and including ``version``.
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Supersede everything written up to and including ``version``."""
-        self._write(rows, _REPLACE, version)
+        Folders that an earlier call superseded are removed, if this object wrote them. So a reader
+        has the time between two replacements to finish.
+        """
+        superseded = set(map(basename, self.superseded_folders()))
+        for folder in [own for own in self._own_folders if basename(own) in superseded]:
+            files.remove_own_folder(self.spark, folder)
+            self._own_folders.remove(folder)
+            if dirname(folder) in self._own_folders and not self._has_writes(dirname(folder)):
+                files.remove_own_folder(self.spark, dirname(folder))
+                self._own_folders.remove(dirname(folder))
+        self._write(rows, f"{FOLDED}{since}", version)
+
+    def is_crowded(self) -> bool:
+        return len(self._current()) > self.fold_after
+
+    def fold(self, merge: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Once the table is crowded, rewrite its newer folders as one, through ``merge`` if given.
+
+        A large old folder is left alone until half as much has been written after it. The bytes
+        that are rewritten therefore follow the changes, and not the size of the table.
+        """
+        current = self._current()
+        if len(current) <= self.fold_after:
+            return
+        sizes = [files.size(self.spark, write.folder) for write in current]
+        first = self.fold_after // 2
+        while first and sizes[first - 1] <= _FOLD_RATIO * sum(sizes[first:]):
+            first -= 1
+        rows = self._rows(current[first:])
+        merged = merge(rows) if merge else rows
+        self.replace(merged.drop("version"), current[-1].version, current[first].since)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
+        """The current rows, leaving out the writes from version ``before`` on."""
         return self.read_with_version(before).drop("version")
 
     def read_with_version(self, before: int | None = None) -> DataFrame:
-        """Like ``read``, with the ``version`` that wrote each row."""
-        folders = self.current_folders(before)
-        if not folders:
-            if self.schema is None:
-                raise FileNotFoundError(f"Nothing has been written to {self.root}")
-            nothing = empty_table(self.spark, self.schema)
-            return nothing.withColumn("version", F.lit(None).cast("bigint"))
-        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.root)
-        numbered = rows.withColumn("_version", F.col("version").cast("bigint"))
-        return numbered.drop("version", "write").withColumnRenamed("_version", "version")
+        """Like ``read``, with the ``version`` of each row's folder."""
+        return self._rows(self._current(before))
 
-    def in_partitions_of(self, rows: DataFrame) -> Column:
-        """A filter for the partitions that ``rows`` has rows for, so that a scan skips all others.
+    def read_partitions(self, values: Collection[object]) -> DataFrame:
+        """The current rows of some partitions. The files of the others are not even listed."""
+        names = {f"{self.partition_by}={value}" for value in values}
+        leaves = self._leaf_folders(self._current())
+        return self._load([leaf for leaf in leaves if basename(leaf) in names]).drop("version")
 
-        Their names are fetched now. There is one per folder, as in any listing of the table.
-        """
-        # As text, because PySpark cannot pass a date before the year 1000 back to Spark.
-        name = F.col(self.partition_by).cast("string")
-        return name.isin([found for (found,) in rows.select(name).distinct().collect()])
+    def current_versions(self) -> list[int]:
+        """The versions of the folders that hold the current rows, ascending."""
+        return [write.version for write in self._current()]
 
     def next_version(self) -> int:
         """The version after the last complete one."""
-        return next((write.version + 1 for write in self._newest_first()), 0)
+        return max(self.current_versions(), default=-1) + 1
 
     def has_version(self, version: int) -> bool:
-        return bool(self._complete_writes(version))
-
-    def current_folders(self, before: int | None = None) -> list[str]:
-        """The folders that hold the current rows, for tools that read the files themselves."""
-        current: list[str] = []
-        for write in self._back_to_last_replacement(before):
-            own = self._leaf_folders(write)
-            current += own
-            if write.mode == _REPLACE_PARTITIONS:
-                replaced = set(map(basename, own))
-                current += [f for f in self._earlier_folders(write) if basename(f) not in replaced]
-        return sorted(current)
+        return files.exists(self.spark, f"{self.root}/version={version}/write=*/_SUCCESS")
 
     def superseded_folders(self) -> list[str]:
-        """The complete writes that a reader starting now does not need, for a retention policy."""
-        # Listed first, so that a write that completes meanwhile is not taken for an old one.
-        complete = {write.folder for write in self._newest_first()}
-        needed = {write.folder for write in self._back_to_last_replacement()}
-        return sorted(complete - needed - set(map(dirname, self.current_folders())))
-
-    def _newest_first(self, before: int | None = None) -> Iterator[_Write]:
-        """The complete writes. A version's folder is only opened when its turn comes."""
-        for version in reversed(files.folder_numbers(self.spark, self.root, "version")):
-            if before is None or version < before:
-                yield from reversed(self._complete_writes(version))
-
-    def _back_to_last_replacement(self, before: int | None = None) -> Iterator[_Write]:
-        for write in self._newest_first(before):
-            yield write
-            if write.mode != _APPEND:
-                return
-
-    def _leaf_folders(self, write: _Write) -> list[str]:
+        """The complete writes that a reader starting now does not need."""
+        writes = self._writes()
+        return sorted(write.folder for write in set(writes) - set(_not_superseded(writes)))
+
+    def _writes(self) -> list[_Write]:
+        markers = files.matching(self.spark, f"{self.root}/version=*/write=*/_SUCCESS")
+        found = (_MARKER.fullmatch(marker).groups() for marker in markers)
+        return [_Write(int(since or n), int(n), not since, folder) for folder, n, since in found]
+
+    def _has_writes(self, version_folder: str) -> bool:
+        return files.exists(self.spark, f"{version_folder}/*")
+
+    def _current(self, before: int | None = None) -> list[_Write]:
+        return _not_superseded([w for w in self._writes() if before is None or w.version < before])
+
+    def _leaf_folders(self, writes: list[_Write]) -> list[str]:
+        """The folders of the writes' files, older writes first."""
         if not self.partition_by:
-            return [write.folder]
-        return files.matching(self.spark, f"{write.folder}/{self.partition_by}=*")
-
-    def _list_earlier_folders(self, write: _Write) -> None:
-        """Names are relative to the root (version, write, partition), so the table can be moved."""
-        earlier = self.current_folders(before=write.version + 1)
-        names = ("/".join(folder.split("/")[-3:]) for folder in earlier)
-        files.write_text(self.spark, f"{write.folder}/{_EARLIER_FOLDERS}", "\n".join(names))
-
-    def _earlier_folders(self, write: _Write) -> list[str]:
-        listed = files.read_text(self.spark, f"{write.folder}/{_EARLIER_FOLDERS}")
-        return [f"{dirname(dirname(write.folder))}/{name}" for name in listed.splitlines()]
-
-    def _complete_writes(self, version: int, mode: str = "*") -> list[_Write]:
-        pattern = f"{self.root}/version={version}/write={mode}-*/_SUCCESS"
-        found = map(_MARKER.fullmatch, files.matching(self.spark, pattern))
-        writes = (_Write(version, parts["mode"], parts["folder"]) for parts in found)
-        return sorted(writes, key=lambda write: _MODES.index(write.mode))
-
-    def _write(self, rows: DataFrame, mode: str, version: int | None) -> None:
-        if version is None:
-            version = self.next_version()
-        elif self._complete_writes(version, mode):
+            return [write.folder for write in writes]
+        patterns = (f"{write.folder}/{self.partition_by}=*" for write in writes)
+        return [leaf for pattern in patterns for leaf in files.matching(self.spark, pattern)]
+
+    def _rows(self, writes: list[_Write]) -> DataFrame:
+        return self._load(self._leaf_folders(writes))
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            nothing = empty_table(self.spark, self.schema)
+            return nothing.withColumn("version", F.lit(None).cast("bigint"))
+        rows = self.spark.read.load(folders, self.file_format, self.schema, basePath=self.root)
+        numbered = rows.withColumn("_version", F.col("version").cast("bigint"))
+        return numbered.drop("version", "write").withColumnRenamed("_version", "version")
+
+    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
+        parent = f"{self.root}/version={self.next_version() if version is None else version}"
+        if not files.exists(self.spark, parent):
+            self._own_folders.add(parent)
+        elif files.exists(self.spark, f"{parent}/{kind}-*/_SUCCESS"):
             return
-        folder = f"{self.root}/version={version}/write={mode}-{uuid4().hex}"
-        if mode == _REPLACE_PARTITIONS:
-            self._list_earlier_folders(_Write(version, mode, folder))
-        if self.partition_by:
-            rows = _gathered(rows, self.partition_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        folder = f"{parent}/{kind}-{uuid4().hex}"
+        self._own_folders.add(folder)
+        writer = gathered(rows, self.partition_by).write
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, self.file_format, "append", self.partition_by)
 
 
-def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Merge small partitions into one task and split large ones over many, for well-sized files.
+@dataclass(frozen=True, kw_only=True)
+class KeyedTable(VersionedTable):
+    """A table in which a batch's row replaces any earlier one with the same ``keys``."""
+
+    keys: Sequence[str]
+
+    def _rows(self, writes: list[_Write]) -> DataFrame:
+        rows = super()._rows(writes)
+        return latest_per_key(rows, self.keys, "version") if len(writes) > 1 else rows
+
+
+class PartitionedTable(VersionedTable):
+    """A table in which a batch replaces the partitions that it has rows for."""
+
+    def _leaf_folders(self, writes: list[_Write]) -> list[str]:
+        return list({basename(leaf): leaf for leaf in super()._leaf_folders(writes)}.values())
+
 
-    Only adaptive execution splits, and stateful streams turn it off. The rows then stay where they
-    are, since a large partition would otherwise go through a single task.
-    """
-    adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-    return rows.hint("rebalance", partition_by) if adaptive else rows
+def _not_superseded(writes: list[_Write]) -> list[_Write]:
+    current, covered_from = [], math.inf
+    for write in sorted(writes, key=lambda write: (-write.version, write.since, write.is_append)):
+        if write.since < covered_from:
+            current.append(write)
+            covered_from = write.since
+    return current[::-1]

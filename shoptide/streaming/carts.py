@@ -1,84 +1,94 @@
 """Telling, on the stream, which carts turn into purchases."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.events.counts import ALLOWED_LATENESS
 from shoptide.events.messages import message_events
 from shoptide.functions.shop import CART, PURCHASE, is_type
-from shoptide.functions.times import MINUTE, shifted
+from shoptide.functions.times import HOUR, MINUTE, floor_time, shifted
 from shoptide.operators.joins import lookup, with_nearest_time
 from shoptide.schemas import ddl
-from shoptide.sources.versioned import VersionedTable
+from shoptide.sources.tables import distinct_texts
+from shoptide.sources.versioned import FOLD_AFTER, KeyedTable, VersionedTable
 from shoptide.sources.workspace import materialize
 from shoptide.streaming.runtime import StreamRun, large_state
-from shoptide.streaming.upserts import KeyedTable
 
 _PLACE, _PAIR = ("partition_id", "msg_offset"), ("user_id", "product_id")
 _IDS = dict.fromkeys((*_PLACE, *_PAIR), "bigint")
 _OUTCOME = _IDS | {"carted_at": "timestamp", "purchased_at": "timestamp", "converted": "boolean"}
-_HELD = _IDS | {"event_type": "string", "event_ts": "timestamp", "appended_at": "timestamp"}
+_HELD = _IDS | {"event_type": "string", "event_ts": "timestamp", "period": "bigint"}
 
 
 @dataclass(frozen=True)
 class CartOutcomes:
     """Per cart message, the user's first purchase of that product within ``wait``.
 
-    A cart is reported at once and revised if its purchase comes later. Each batch is matched
-    against the events held over from earlier ones, of which the expired are dropped every
-    ``prune_after`` batches. A stream-to-stream join would instead withhold open carts, and pair
-    every cart of a robot with every one of its purchases.
+    A cart is reported at once and revised if its purchase comes later. No event is ever too late:
+    all are held in folders by the hour of their time, and a batch reads only the hours next to its
+    own. A stream-to-stream join would instead withhold open carts, drop stragglers, and pair every
+    cart of a robot with every one of its purchases.
     """
 
     spark: SparkSession
     path: str
     wait: timedelta = 30 * MINUTE
-    lateness: timedelta = ALLOWED_LATENESS
-    prune_after: int = 30
+    fold_after: int = FOLD_AFTER
 
-    @property
+    @cached_property
     def _outcomes(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.path}/outcomes", ddl(_OUTCOME), _PLACE, "carted_at")
+        place = self.spark, f"{self.path}/outcomes", ddl(_OUTCOME)
+        return KeyedTable(*place, keys=_PLACE, fold_after=self.fold_after)
 
-    @property
+    @cached_property
     def _held(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/held", ddl(_HELD))
+        place = self.spark, f"{self.path}/held", ddl(_HELD)
+        return VersionedTable(*place, partition_by="period", fold_after=self.fold_after)
+
+    @property
+    def _period(self) -> timedelta:
+        """Whole hours, so many that a cart's purchase lies in the same period or the next."""
+        return HOUR * max(1, math.ceil(self.wait / HOUR))
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         events = message_events(messages, *_PAIR).where(is_type(CART, PURCHASE))
-        rows = events.dropna(subset=_PAIR).select(*_HELD)
+        period = F.unix_seconds(floor_time("event_ts", self._period))
+        rows = events.dropna(subset=_PAIR).withColumn("period", period).select(*_HELD)
         return run.start_versioned(rows, self._held, self._take, large_state(self.spark))
 
     def read(self) -> DataFrame:
         return self._outcomes.read()
 
     def _take(self, batch: DataFrame, version: int) -> None:
-        """Revise only the carts of the batch's users and products, and hold its events."""
-        events = batch
-        if self._held.current_folders(before=version):
-            touched = batch.select(*_PAIR).distinct()
-            related = lookup(self._held.read(before=version), touched, _PAIR, "semi")
-            events = materialize(batch.unionByName(related))
-        self._outcomes.upsert(self._matched(events), version)
-
+        """Report the batch's carts, revise the held ones that it may convert, and hold it."""
+        events = batch.withColumn("is_new", F.lit(True))
+        if version:
+            # A batch that is redone may find its own events among those held.
+            every = events.unionByName(self._held_near(batch).withColumn("is_new", F.lit(False)))
+            events = materialize(every.groupBy(*_HELD).agg(F.max("is_new").alias("is_new")))
+        self._outcomes.append(self._matched(events), version)
         self._held.append(batch, version)
-        if len(self._held.current_folders()) > self.prune_after:
-            self._held.replace(self._still_open(self._held.read()), version)
+        self._outcomes.fold()
+        self._held.fold()
+
+    def _held_near(self, batch: DataFrame) -> DataFrame:
+        step = int(self._period.total_seconds())
+        own = map(int, distinct_texts(batch, "period"))
+        near = self._held.read_partitions({start + by for start in own for by in (-step, 0, step)})
+        return lookup(near, batch.select(*_PAIR).distinct(), _PAIR, "semi")
 
     def _matched(self, events: DataFrame) -> DataFrame:
-        carts = events.where(is_type(CART)).select(*_IDS, F.col("event_ts").alias("carted_at"))
+        carted_at = F.col("event_ts").alias("carted_at")
+        carts = events.where(is_type(CART)).select(*_IDS, "is_new", carted_at)
         purchases = events.where(is_type(PURCHASE))
         matched = with_nearest_time(carts, purchases, _PAIR, "carted_at", "event_ts", forward=True)
         next_purchase = F.col("event_ts")
         purchased_at = F.when(next_purchase <= shifted("carted_at", self.wait), next_purchase)
         outcome = {"purchased_at": purchased_at, "converted": purchased_at.isNotNull()}
-        return matched.withColumns(outcome).select(*_OUTCOME)
-
-    def _still_open(self, events: DataFrame) -> DataFrame:
-        # No event happens after it arrives, so a clock set years ahead cannot close all carts.
-        front = events.agg(F.max(F.least("event_ts", "appended_at"))).scalar()
-        return events.where(shifted("event_ts", self.wait + self.lateness) >= front)
+        # An earlier cart that finds no purchase here may have one in a period that was not read.
+        return matched.withColumns(outcome).where("is_new OR converted").select(*_OUTCOME)

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.events.counts import ALLOWED_LATENESS, WINDOW_SIZE, count_by_window
 from shoptide.events.messages import message_events, without_wrong_clocks
-from shoptide.functions.times import Moment, window_boundary
-from shoptide.sources.changelog import KPI_KEY, Changelog
+from shoptide.functions.times import Moment, floor_time, window_boundary
+from shoptide.sources.changelog import KPI_KEY, Changelog, snapshot, typed_lines
 from shoptide.sources.endpoint import RECEIPT_SCHEMA, Endpoint, push_counts
 from shoptide.sources.topic import Starting, Topic
-from shoptide.sources.versioned import VersionedTable
+from shoptide.sources.versioned import FOLD_AFTER, VersionedTable
 from shoptide.streaming.runtime import StreamRun, small_state
 
 
@@ -27,6 +27,8 @@ def start_kpi_stream(
     lateness: timedelta = ALLOWED_LATENESS,
     max_clock_lead: timedelta | None = None,
     cutover: Moment | None = None,
+    tally_arrivals: bool = False,
+    fold_after: int = FOLD_AFTER,
 ) -> StreamingQuery:
     """Count the topic's valid events per window and type.
 
@@ -37,37 +39,54 @@ def start_kpi_stream(
     One event dated years ahead moves the watermark there, and makes all later ones late. Setting
     ``max_clock_lead`` guards against that, by ignoring events dated so far after their arrival.
     Given a ``cutover``, earlier events are left to the backfill that the changelog starts with.
+    ``tally_arrivals`` keeps what ``late_event_report`` needs, at the cost of decoding a batch twice.
     """
-    changelog = Changelog(run.spark, changelog_path)
-    receipts = push_receipts(run.spark, changelog_path)
+    changelog = Changelog(run.spark, changelog_path, fold_after)
+    receipts = push_receipts(run.spark, changelog_path, fold_after)
+    arrivals = _arrivals(run.spark, changelog_path, fold_after)
 
     def deliver(counts: DataFrame, version: int) -> None:
         changelog.append(counts, version)
         if endpoint is not None and not receipts.has_version(version):
-            receipts.append(push_counts(counts, endpoint), version)
+            line_no = F.lit(version).cast("bigint")
+            receipts.append(push_counts(counts, endpoint).withColumn("line_no", line_no), version)
+            receipts.fold()
+
+    def deliver_and_tally(batch: DataFrame, version: int) -> None:
+        counts = batch.where(F.col("arrived").isNull()).drop("arrived")
+        if not counts.isEmpty():
+            deliver(counts, version)
+        arrivals.append(_summed(batch.dropna(subset=["arrived"])), version)
+        arrivals.fold(_summed)
 
     events = message_events(topic.stream(starting, run.checkpoint))
-    if max_clock_lead is not None:
-        events = without_wrong_clocks(events, max_clock_lead)
+    events = without_wrong_clocks(events, max_clock_lead, lateness)
     if cutover is not None:
         events = events.where(F.col("event_ts") >= window_boundary(cutover, window))
-    counts = count_by_window(events, window, lateness)
-    return run.start_versioned(counts, changelog.table, deliver, small_state(run.spark))
+    rows, write = count_by_window(events, window, lateness), deliver
+    if tally_arrivals:
+        start = floor_time("event_ts", window).alias("window_start")
+        ticks = events.select(start, "event_type", F.lit(1).alias("arrived"))
+        rows, write = rows.unionByName(ticks, allowMissingColumns=True), deliver_and_tally
+    return run.start_versioned(rows, changelog.table, write, small_state(run.spark))
 
 
-def push_receipts(spark: SparkSession, changelog_path: str) -> VersionedTable:
-    """The receipts of the job's push requests, under the same versions as its changelog."""
-    return VersionedTable(spark, f"{changelog_path.rstrip('/')}-receipts", RECEIPT_SCHEMA)
+def push_receipts(
+    spark: SparkSession, changelog_path: str, fold_after: int = FOLD_AFTER
+) -> VersionedTable:
+    """The receipts of the job's push requests, each with the ``line_no`` of the lines sent."""
+    path, schema = f"{changelog_path.rstrip('/')}-receipts", f"{RECEIPT_SCHEMA}, line_no bigint"
+    return VersionedTable(spark, path, schema, fold_after=fold_after)
 
 
 def delivery_report(spark: SparkSession, changelog_path: str) -> DataFrame:
-    """Per changelog ``version``: lines written, requests attempted and rows accepted."""
+    """Per changelog ``version``: lines that it holds, requests attempted and rows accepted."""
     lines = Changelog(spark, changelog_path).lines()
     written = lines.groupBy(F.col("line_no").alias("version")).agg(F.count("*").alias("file_rows"))
     pushed = (
         push_receipts(spark, changelog_path)
-        .read_with_version()
-        .groupBy("version")
+        .read()
+        .groupBy(F.col("line_no").alias("version"))
         .agg(
             F.count("*").alias("requests"),
             F.sum(F.when(F.col("delivered"), F.col("row_count"))).alias("pushed_rows"),
@@ -76,18 +95,32 @@ def delivery_report(spark: SparkSession, changelog_path: str) -> DataFrame:
     return written.join(pushed, "version", "left").fillna(0)
 
 
-def late_event_report(messages: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per window and type, the events in the job's ``counts`` and those that it dropped as late.
+def late_event_report(spark: SparkSession, changelog_path: str) -> DataFrame:
+    """Per window and type, the events that the job has counted and those that it dropped as late.
 
-    Spark discards late events without a trace, so they are found as the difference to a recount of
-    the ``messages`` that the job has read.
+    Spark discards late events without a trace, so they are found as the difference to the arrivals
+    that the job has tallied. The topic is not read again.
     """
-    arrived = count_by_window(message_events(messages))
+    arrivals = _arrivals(spark, changelog_path)
+    end = arrivals.next_version()
+    counts = snapshot(typed_lines(Changelog(spark, changelog_path).lines(before=end)))
     counted = F.zeroifnull("event_count")
     return (
-        arrived.select(*KPI_KEY, F.col("event_count").alias("arrived"))
+        _summed(arrivals.read(before=end))
         .join(counts, list(KPI_KEY), "left")
         .select(
             *KPI_KEY, counted.alias("event_count"), (F.col("arrived") - counted).alias("late_count")
         )
     )
+
+
+def _arrivals(
+    spark: SparkSession, changelog_path: str, fold_after: int = FOLD_AFTER
+) -> VersionedTable:
+    path = f"{changelog_path.rstrip('/')}-arrivals"
+    schema = "window_start timestamp, event_type string, arrived bigint"
+    return VersionedTable(spark, path, schema, fold_after=fold_after)
+
+
+def _summed(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy(*KPI_KEY).agg(F.sum("arrived").alias("arrived"))

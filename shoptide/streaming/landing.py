@@ -3,6 +3,8 @@
 Spark's file sink logs the files of each batch, so a restart neither loses nor doubles a message.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,9 +28,15 @@ def landed_events(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, _PLACE | CURATED_FIELDS)
 
 
-def start_dead_letters(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Keep each message that holds no valid event, with its original bytes and the reason."""
-    return run.start(dead_letters(messages).writeStream.format("parquet").option("path", path))
+def start_dead_letters(
+    messages: DataFrame, path: str, run: StreamRun, max_clock_lead: timedelta | None = None
+) -> StreamingQuery:
+    """Keep each message that holds no valid event, with its original bytes and the reason.
+
+    Given the ``max_clock_lead`` of the other streams, the events that they ignore are kept too.
+    """
+    writer = dead_letters(messages, max_clock_lead).writeStream.format("parquet")
+    return run.start(writer.option("path", path))
 
 
 def landed_dead_letters(spark: SparkSession, path: str) -> DataFrame:

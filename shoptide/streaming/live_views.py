@@ -3,9 +3,10 @@
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +18,7 @@ from shoptide.events.counts import (
     window_counts,
     with_watermarked_window,
 )
-from shoptide.events.messages import message_events
+from shoptide.events.messages import message_events, without_wrong_clocks
 from shoptide.functions.columns import sum_or_zero
 from shoptide.functions.shop import (
     NO_BRAND,
@@ -30,51 +31,107 @@ from shoptide.functions.shop import (
     type_counts,
 )
 from shoptide.functions.sketches import distinct_sketch
-from shoptide.functions.times import HOUR, MINUTE, interval_text, shifted
-from shoptide.operators.joins import lookup
+from shoptide.functions.times import HOUR, MINUTE, floor_time, interval_text, shifted
+from shoptide.operators.joins import fits_broadcast
 from shoptide.operators.ranking import top_per_group
 from shoptide.schemas import DETAIL_FIELDS
+from shoptide.sources.tables import empty_table
+from shoptide.sources.versioned import FOLD_AFTER, KeyedTable, VersionedTable
 from shoptide.sources.workspace import materialize
 from shoptide.streaming.runtime import NO_EMPTY_BATCHES, StreamRun, large_state, small_state
-from shoptide.streaming.upserts import KeyedTable
 
 
 @dataclass(frozen=True)
 class LiveView(ABC):
     """A streaming aggregate whose changed rows are upserted at ``path`` after each batch.
 
-    A view names the ``SCHEMA`` and ``KEYS`` of its stored rows, the key that holds their ``TIME``,
+    Every ``fold_after`` batches, the figures of the windows that have closed are stored for good,
+    so that later batches and reads work only on the open ones. Events dated over ``max_clock_lead``
+    after their arrival are ignored, if it is set. Otherwise one of them closes every window.
+
+    A view names the ``SCHEMA`` and ``KEYS`` of its open rows, the key that holds their ``TIME``,
     and whether its state grows with the audience.
     """
 
     spark: SparkSession
     path: str
     lateness: timedelta = ALLOWED_LATENESS
+    max_clock_lead: timedelta | None = None
+    fold_after: int = FOLD_AFTER
 
     SCHEMA: ClassVar[str]
     KEYS: ClassVar[tuple[str, ...]]
-    TIME: ClassVar[str | None] = "window_start"
+    TIME: ClassVar[str] = "window_start"
     STATE_GROWS: ClassVar[bool] = True
 
+    @property
+    @abstractmethod
+    def window(self) -> timedelta | None:
+        """The length of the windows that the rows belong to, or None if rows never close."""
+
     @abstractmethod
     def aggregate(self, messages: DataFrame) -> DataFrame:
         """The rows to store, as an aggregate over a stream of messages."""
 
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.path, self.SCHEMA, self.KEYS, self.TIME)
+    def figures(self, rows: DataFrame) -> DataFrame:
+        """What readers are given for some stored rows."""
+        return rows
+
+    def close(self, rows: DataFrame, boundary: Column) -> tuple[DataFrame, DataFrame]:
+        """The figures that no event from ``boundary`` on can change, and the rows still needed."""
+        is_closed = F.col(self.TIME) < boundary
+        return self.figures(rows.where(is_closed)), rows.where(~is_closed)
+
+    @cached_property
+    def open(self) -> KeyedTable:
+        place = self.spark, f"{self.path}/open", self.SCHEMA
+        return KeyedTable(*place, keys=self.KEYS, fold_after=self.fold_after)
+
+    @cached_property
+    def closed(self) -> VersionedTable:
+        schema = self.figures(empty_table(self.spark, self.SCHEMA)).schema
+        return VersionedTable(self.spark, f"{self.path}/closed", schema, fold_after=self.fold_after)
+
+    def events(self, messages: DataFrame, *details: str) -> DataFrame:
+        events = message_events(messages, *details)
+        return without_wrong_clocks(events, self.max_clock_lead, self.lateness)
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
+        if run.first_version(self.open):
+            raise ValueError(f"{self.path} was filled from another checkpoint, which has its state")
         settings = large_state(self.spark) if self.STATE_GROWS else small_state(self.spark)
         rows = self.aggregate(messages).drop("window")
-        return run.start_versioned(rows, self.table.recent, self.store, settings | NO_EMPTY_BATCHES)
+        return run.start_versioned(rows, self.open, self.store, settings | NO_EMPTY_BATCHES)
 
     def store(self, changed: DataFrame, version: int) -> None:
-        self.table.upsert(changed, version)
+        """Repeating a version, even a half-done one, is harmless."""
+        self.open.append(changed, version)
+        if not self.open.is_crowded():
+            return
+        boundary = self._closed_before(version)
+        if boundary is None:
+            self.open.fold()
+            return
+        finished, still_open = self.close(materialize(self.open.read()), boundary)
+        self.closed.append(finished, version)
+        self.open.replace(still_open, version)
+        self.closed.fold()
 
     def read(self) -> DataFrame:
         """The figures as of the last complete batch, open windows included."""
-        return self.table.read()
+        versions = self.open.current_versions() or [-1]
+        # Figures count as closed only once the open rows behind them have been replaced.
+        closed = self.closed.read(before=versions[0] + 1)
+        return self.figures(self.open.read(before=versions[-1] + 1)).unionByName(closed)
+
+    def _closed_before(self, version: int) -> Column | None:
+        """A window start that the watermark has passed, as told by the batches before this one."""
+        if self.window is None:
+            return None
+        boundary = floor_time(shifted(F.max(self.TIME), -self.lateness), self.window)
+        (micros,) = self.open.read(before=version).agg(F.unix_micros(boundary)).first()
+        # Windows before 1970 stay open as long as the first one of that year.
+        return F.timestamp_micros(F.lit(micros)) if micros and micros > 0 else None
 
 
 @dataclass(frozen=True)
@@ -90,19 +147,20 @@ class DedupedCounts(LiveView):
 
     SCHEMA = "window_start timestamp, window_end timestamp, event_type string, event_count bigint"
     KEYS = ("window_start", "event_type")
+    window = WINDOW_SIZE
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        events = message_events(messages, *DETAIL_FIELDS)
+        events = self.events(messages, *DETAIL_FIELDS)
         keys = ["window", *self.KEYS]
         salt = F.pmod(F.hash("partition_id", "msg_offset"), F.lit(self.salts))
         distinct = (
-            with_watermarked_window(events, WINDOW_SIZE, self.lateness)
+            with_watermarked_window(events, self.window, self.lateness)
             .select(*keys, event_digest().alias("digest"), salt.alias("salt"))
             .distinct()
             .drop("salt")
             .distinct()
         )
-        return window_counts(distinct.groupBy(*keys), WINDOW_SIZE)
+        return window_counts(distinct.groupBy(*keys), self.window)
 
 
 @dataclass(frozen=True)
@@ -121,12 +179,16 @@ class SlidingRevenue(LiveView):
     KEYS = ("window_start",)
     STATE_GROWS = False
 
+    @property
+    def window(self) -> timedelta:
+        return self.step
+
     def __post_init__(self) -> None:
         if self.length % self.step:
             raise ValueError(f"A window of {self.length} is not made of whole steps of {self.step}")
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        events = message_events(messages, "price")
+        events = self.events(messages, "price")
         steps = group_by_window(events, self.step, lateness=self.lateness)
         return steps.agg(event_count(), *type_counts(VIEW, PURCHASE), revenue())
 
@@ -134,7 +196,8 @@ class SlidingRevenue(LiveView):
         measures = ("event_count", "views", "purchases", "revenue")
         window = F.window("window_start", interval_text(self.length), interval_text(self.step))
         return (
-            self.table.read()
+            super()
+            .read()
             .groupBy(window)
             .agg(*(F.sum(name).alias(name) for name in measures))
             .select(
@@ -151,10 +214,11 @@ class HourlyVisitors(LiveView):
     SCHEMA = "hour_start timestamp, event_count bigint, approx_users bigint, approx_sessions bigint"
     KEYS = ("hour_start",)
     TIME = "hour_start"
+    window = HOUR
     STATE_GROWS = False
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        events = message_events(messages, "user_id", "user_session")
+        events = self.events(messages, "user_id", "user_session")
         hours = group_by_window(events, HOUR, lateness=self.lateness).agg(
             event_count(),
             F.hll_sketch_estimate(distinct_sketch("user_id")).alias("approx_users"),
@@ -169,18 +233,27 @@ class TrendingProducts(LiveView):
 
     top: int = 10
 
-    SCHEMA = "hour_start timestamp, product_id bigint, views bigint"
+    SCHEMA = "hour_start timestamp, product_id bigint, views bigint, is_closed boolean"
     KEYS = ("hour_start", "product_id")
     TIME = "hour_start"
+    window = HOUR
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        events = message_events(messages, "product_id")
+        events = self.events(messages, "product_id")
         views = events.where(is_type(VIEW)).dropna(subset=["product_id"])
         hours = group_by_window(views, HOUR, "product_id", lateness=self.lateness)
-        return hours.agg(*type_counts(VIEW)).withColumnRenamed("window_start", "hour_start")
-
-    def read(self) -> DataFrame:
-        hours = self.table.read()
+        counted = hours.agg(*type_counts(VIEW), F.lit(False).alias("is_closed"))
+        return counted.withColumnRenamed("window_start", "hour_start")
+
+    def close(self, hours: DataFrame, boundary: Column) -> tuple[DataFrame, DataFrame]:
+        """The counts of the last closed hour are kept, as the hour before the first open one."""
+        start = F.col("hour_start")
+        needed = hours.where(start >= shifted(boundary, -HOUR))
+        is_closed = F.col("is_closed") | (start < boundary)
+        return self.figures(hours).where(start < boundary), needed.withColumn("is_closed", is_closed)
+
+    def figures(self, hours: DataFrame) -> DataFrame:
+        ranked = hours.where(~F.col("is_closed"))
         order = [F.desc("views"), "product_id"]
         hour_before = hours.select(
             shifted("hour_start", HOUR).alias("hour_start"),
@@ -188,7 +261,7 @@ class TrendingProducts(LiveView):
             F.col("views").alias("previous_views"),
         )
         return (
-            top_per_group(hours, ["hour_start"], order, self.top, "view_rank")
+            top_per_group(ranked, ["hour_start"], order, self.top, "view_rank")
             .join(hour_before, list(self.KEYS), "left")
             .select("hour_start", "view_rank", "product_id", "views", "previous_views")
             .fillna(0, "previous_views")
@@ -206,38 +279,43 @@ class BrandActivity(LiveView):
     """Events per hour and brand, a missing brand being filled in from ``known_brands``.
 
     Unbranded events are counted per product first and looked up afterwards, so the join sees one
-    row per product and hour however popular the product is.
+    row per product and hour however popular the product is. Reading needs no ``brands``.
     """
 
-    brands: DataFrame
+    brands: DataFrame | None = None
 
     SCHEMA = (
         "window_start timestamp, brand string, product_id bigint, known_brand string, "
         "event_count bigint, purchases bigint"
     )
     KEYS = ("window_start", "brand", "product_id")
+    window = HOUR
+
+    @cached_property
+    def _brands_to_join(self) -> DataFrame:
+        """Measured once, since the table does not change while the stream runs."""
+        return F.broadcast(self.brands) if fits_broadcast(self.brands) else self.brands
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
         if_unbranded = F.when(F.col("brand").isNull(), F.col("product_id"))
-        events = message_events(messages, "brand", "product_id")
+        events = self.events(messages, "brand", "product_id")
         events = events.withColumn("product_id", if_unbranded)
         hours = group_by_window(events, HOUR, "brand", "product_id", lateness=self.lateness)
         return hours.agg(event_count(), *type_counts(PURCHASE))
 
     def store(self, changed: DataFrame, version: int) -> None:
-        self.table.upsert(lookup(changed, self.brands, ["product_id"], "left"), version)
+        unbranded = F.col("product_id").isNotNull()
+        filled = changed.where(unbranded).join(self._brands_to_join, "product_id", "left")
+        rows = filled.unionByName(changed.where(~unbranded), allowMissingColumns=True)
+        super().store(rows, version)
 
-    def read(self) -> DataFrame:
+    def figures(self, rows: DataFrame) -> DataFrame:
         brand = F.coalesce("brand", "known_brand", F.lit(NO_BRAND))
         filled = sum_or_zero("event_count", where=F.col("known_brand").isNotNull())
-        return (
-            self.table.read()
-            .groupBy(F.col("window_start").alias("hour_start"), brand.alias("brand"))
-            .agg(
-                F.sum("event_count").alias("event_count"),
-                F.sum("purchases").alias("purchases"),
-                filled.alias("filled_count"),
-            )
+        return rows.groupBy(F.col("window_start").alias("hour_start"), brand.alias("brand")).agg(
+            F.sum("event_count").alias("event_count"),
+            F.sum("purchases").alias("purchases"),
+            filled.alias("filled_count"),
         )
 
 
@@ -249,10 +327,10 @@ class UserProfiles(LiveView):
         "purchases bigint, revenue double, last_viewed_product bigint"
     )
     KEYS = ("user_id",)
-    TIME = None
+    window = None
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        events = message_events(messages, "user_id", "product_id", "price")
+        events = self.events(messages, "user_id", "product_id", "price")
         product_view = is_type(VIEW) & F.col("product_id").isNotNull()
         last_view = F.max(F.when(product_view, F.struct("event_ts", "product_id")))
         return (

@@ -4,7 +4,7 @@ What a watermark drops depends on where batches end, so a backfill or an inciden
 fix those boundaries. The rows themselves are passed on unchanged.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from shoptide.sources import files
 from shoptide.sources.tables import stream_files
 from shoptide.sources.topic import FolderTopic
 from shoptide.sources.workspace import work_folder
-from shoptide.streaming.runtime import NO_EMPTY_BATCHES, StartJob, StreamRun
+from shoptide.streaming.runtime import NO_EMPTY_BATCHES, StartJob, StreamRun, run_until
 
 
 class Replay:
@@ -65,6 +65,34 @@ class Replay:
         finally:
             query.stop()
 
+    def play_live(
+        self, start: StartJob, every: timedelta, should_stop: Callable[[], bool] | None = None
+    ) -> None:
+        """Run the job on its timer, and release each batch once the one before is committed.
+
+        The job runs until ``should_stop`` says so, or else until it has committed the last batch.
+        """
+        run, released = self.stream_run(every), 0
+
+        def release_next_if_level() -> bool:
+            nonlocal released
+            if released and not run.has_committed(released - 1):
+                return False
+            if released == len(self.batches):
+                return True
+            self.release(self.batches[released])
+            released += 1
+            return False
+
+        def is_over() -> bool:
+            played_out = release_next_if_level()
+            return should_stop() if should_stop else played_out
+
+        release_next_if_level()
+        with temporary_settings(self._spark, NO_EMPTY_BATCHES):
+            query = start(run)
+        run_until(query, is_over)
+
 
 def _wait_until_idle(query: StreamingQuery) -> None:
     # The first wait may be ended by a look at the folder that began before the release.

@@ -118,6 +118,10 @@ class StreamRun:
         path = f"{self.checkpoint}/first_version"
         return files.remembered_number(self.spark, path, table.next_version)
 
+    def has_committed(self, batch_id: int) -> bool:
+        """Whether the offsets of a recent batch are saved as done."""
+        return files.exists(self.spark, f"{self.checkpoint}/commits/{batch_id}")
+
 
 StartJob = Callable[[StreamRun], StreamingQuery]
 
@@ -135,11 +139,6 @@ def run_until(query: StreamingQuery, should_stop: Callable[[], bool]) -> None:
     query.awaitTermination()
 
 
-def rows_read(query: StreamingQuery) -> int:
-    """The input rows of the stream's recent complete batches."""
-    return sum(progress.numInputRows for progress in query.recentProgress)
-
-
 def _last_reported_batch(query: StreamingQuery) -> int | None:
     progress = query.lastProgress
     return progress.batchId if progress else None

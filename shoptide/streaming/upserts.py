@@ -1,96 +1,38 @@
-"""Stored tables that a stream keeps up to date, one atomic version per batch."""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
+"""The serving table: the changelog's current counts, kept up to date by a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptide.functions.times import EPOCH, instant, utc_date
+from shoptide.functions.times import utc_date
 from shoptide.operators.ranking import latest_per_key
 from shoptide.sources.changelog import KPI_KEY, typed_lines
-from shoptide.sources.tables import empty_table
-from shoptide.sources.versioned import VersionedTable
+from shoptide.sources.tables import distinct_texts
+from shoptide.sources.versioned import PartitionedTable
 from shoptide.streaming.runtime import StreamRun, large_state
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one current row per key, for a stream whose batches revise some of the keys.
-
-    An upsert only appends its rows to ``recent``. Every ``fold_after`` upserts, those are folded
-    into ``settled``, which is partitioned by the UTC date of column ``time``. A fold rewrites just
-    the dates that changed, so its cost does not grow with the table's history. A key's ``time``
-    must never change. Without one, the table is a single partition.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
-    time: str | None
-    fold_after: int = 30
-
-    @property
-    def recent(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/recent", self.schema)
-
-    @property
-    def settled(self) -> VersionedTable:
-        schema = f"{self.schema}, key_date date"
-        return VersionedTable(self.spark, f"{self.path}/settled", schema, partition_by="key_date")
-
-    def upsert(self, rows: DataFrame, version: int) -> None:
-        """Store rows with distinct keys. Repeating a version, even a half-done one, is harmless."""
-        self.recent.append(rows, version)
-        if len(self.recent.current_folders()) > self.fold_after:
-            changed, _ = self._changed_and_other_dates(self.recent.read_with_version())
-            self.settled.replace_partitions(changed, version)
-            self.recent.replace(empty_table(self.spark, self.schema), version)
-
-    def read(self) -> DataFrame:
-        """The current rows. Only the dates with recent upserts are shuffled."""
-        # The recent rows are fixed first. If a fold comes in between, they are merely seen twice.
-        end = self.recent.next_version()
-        recent = self.recent.read_with_version(end)
-        if self.settled.next_version():
-            changed, others = self._changed_and_other_dates(recent)
-            return changed.unionByName(others).drop("key_date")
-        if end > 1:
-            recent = latest_per_key(recent, self.keys, "version")
-        return recent.drop("version")
-
-    def _changed_and_other_dates(self, recent: DataFrame) -> tuple[DataFrame, DataFrame]:
-        recent = recent.withColumn("key_date", utc_date(self.time or instant(EPOCH)))
-        settled, touched = self.settled.read_with_version(), self.settled.in_partitions_of(recent)
-        changed = latest_per_key(recent.unionByName(settled.where(touched)), self.keys, "version")
-        return changed.drop("version"), settled.where(~touched).drop("version")
-
-
-def serving_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The current count and winning ``line_no`` per window and type, partitioned by month."""
+def serving_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The current count and winning ``line_no`` per window and type, partitioned by UTC date."""
     schema = (
         "line_no bigint, window_start timestamp, window_end timestamp, event_type string, "
-        "event_count bigint, window_month date"
+        "event_count bigint, window_date date"
     )
-    return VersionedTable(spark, path, schema, partition_by="window_month")
+    return PartitionedTable(spark, path, schema, partition_by="window_date")
 
 
 def start_snapshot_upsert(
-    lines: DataFrame, table: VersionedTable, run: StreamRun
+    lines: DataFrame, table: PartitionedTable, run: StreamRun
 ) -> StreamingQuery:
-    """Upsert a stream of changelog lines into a serving table, rewriting only the months touched.
+    """Upsert a stream of changelog lines into a serving table, rewriting only the dates touched.
 
     A line replaces the stored one only if its ``line_no`` is higher, so batches may come in any
     order or twice.
     """
 
     def upsert(batch: DataFrame, version: int) -> None:
-        stored = table.read().where(table.in_partitions_of(batch))
-        merged = latest_per_key(batch.unionByName(stored), KPI_KEY, "line_no")
-        table.replace_partitions(merged, version)
+        stored = table.read_partitions(distinct_texts(batch, "window_date"))
+        table.append(latest_per_key(batch.unionByName(stored), KPI_KEY, "line_no"), version)
+        table.fold()
 
-    month = F.trunc(utc_date("window_start"), "month")
-    updates = typed_lines(lines).withColumn("window_month", month)
+    updates = typed_lines(lines).withColumn("window_date", utc_date("window_start"))
     return run.start_versioned(updates, table, upsert, large_state(run.spark))

@@ -3,11 +3,10 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.events.counts import group_by_window
-from shoptide.events.messages import message_events
 from shoptide.functions.shop import PURCHASE, event_count, revenue, type_counts
 from shoptide.functions.times import MINUTE, shifted
 from shoptide.streaming.live_views import LiveView
@@ -19,8 +18,8 @@ class UserVisits(LiveView):
 
     Events in one window as long as the gap always belong to one visit. The stream sums them into
     such pieces before the shuffle, so a robot yields one row per window like anyone else, and
-    reading joins up neighbouring pieces. Spark's session window would withhold a visit until it
-    has ended, which a robot's never does.
+    neighbouring pieces are joined up afterwards. Spark's session window would withhold a visit
+    until it has ended, which a robot's never does.
     """
 
     gap: timedelta = 30 * MINUTE
@@ -31,8 +30,12 @@ class UserVisits(LiveView):
     )
     KEYS = ("window_start", "user_id")
 
+    @property
+    def window(self) -> timedelta:
+        return self.gap
+
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        events = message_events(messages, "user_id", "price").dropna(subset=["user_id"])
+        events = self.events(messages, "user_id", "price").dropna(subset=["user_id"])
         return group_by_window(events, self.gap, "user_id", lateness=self.lateness).agg(
             F.min("event_ts").alias("started_at"),
             F.max("event_ts").alias("ended_at"),
@@ -41,14 +44,24 @@ class UserVisits(LiveView):
             revenue(),
         )
 
-    def read(self) -> DataFrame:
-        pieces = Window.partitionBy("user_id").orderBy("window_start")
-        after_pause = F.col("started_at") > shifted(F.lag("ended_at").over(pieces), self.gap)
+    def close(self, pieces: DataFrame, boundary: Column) -> tuple[DataFrame, DataFrame]:
+        visit_end = F.max("ended_at").over(Window.partitionBy("user_id", "visit_no"))
+        marked = self._numbered(pieces).withColumn("over", shifted(visit_end, self.gap) < boundary)
+        return self._summed(marked.where("over")), marked.where("NOT over").select(*pieces.columns)
+
+    def figures(self, pieces: DataFrame) -> DataFrame:
+        return self._summed(self._numbered(pieces))
+
+    def _numbered(self, pieces: DataFrame) -> DataFrame:
+        by_time = Window.partitionBy("user_id").orderBy("window_start")
+        after_pause = F.col("started_at") > shifted(F.lag("ended_at").over(by_time), self.gap)
+        marked = pieces.withColumn("after_pause", after_pause)
+        return marked.withColumn("visit_no", F.count_if("after_pause").over(by_time))
+
+    @staticmethod
+    def _summed(numbered: DataFrame) -> DataFrame:
         return (
-            self.table.read()
-            .withColumn("after_pause", after_pause)
-            .withColumn("visit_no", F.count_if("after_pause").over(pieces))
-            .groupBy("user_id", "visit_no")
+            numbered.groupBy("user_id", "visit_no")
             .agg(
                 F.min("started_at").alias("started_at"),
                 F.max("ended_at").alias("ended_at"),
