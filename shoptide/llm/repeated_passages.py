@@ -1,12 +1,12 @@
 """Cutting passages out of documents when the corpus already has them.
 
 Texts are cut into content-defined chunks, and a chunk whose digest occurs earlier in the corpus is
-a copy. A run of copied chunks stops short of the passage's true ends, because the chunks there
-reach into other text. So each run is widened word by word for as long as it agrees with the words
-around the first occurrence of its outermost chunks.
+a copy. A run of chunks copied from one document stops short of the passage's true ends, because the
+chunks there reach into other text. So each run is widened word by word for as long as it agrees
+with that document.
 
-Only digests and positions are shuffled to find the runs. A chunk that millions of documents share is
-reduced to its first document before the shuffle, and adaptive execution splits the joins on it.
+Only digests and positions are shuffled to find the runs. A chunk that millions of documents share
+is reduced to its first document before the shuffle, and adaptive execution splits the joins on it.
 """
 
 from functools import partial
@@ -90,10 +90,10 @@ def _run_ends(copies: DataFrame) -> DataFrame:
     both = F.stack(F.lit(2), "start", F.lit(True), "end", F.lit(False)).alias("at", "opens")
     return (
         copies.select("place", "variant", "digest", "owner", both)
-        .groupBy("place", "variant", "at")
+        .groupBy("place", "variant", "at", "owner")
         .agg(
             (F.max("opens") == F.min("opens")).alias("alone"),
-            *(F.max(name).alias(name) for name in ("opens", "digest", "owner")),
+            *(F.max(name).alias(name) for name in ("opens", "digest")),
         )
         .where("alone")
         .drop("alone")
@@ -101,7 +101,7 @@ def _run_ends(copies: DataFrame) -> DataFrame:
 
 
 def _with_surroundings(ends: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each document's ``ends`` in order, with the words that lie beyond them in the owners' texts."""
+    """Each document's ``ends`` in order, with the words beyond them in the owners' texts."""
     asked = ends.groupBy("owner").agg(F.collect_set("digest").alias("digests"))
     rows, own = attach(texts, asked, owner=F.col("place"))
     owners = rows.where(F.col(own).isNotNull())
@@ -112,7 +112,7 @@ def _with_surroundings(ends: DataFrame, texts: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("before", "after")).alias("around"))
     )
     beyond = F.when(F.col("opens"), F.col("around.before")).otherwise(F.col("around.after"))
-    listed = F.sort_array(F.collect_list(F.struct("at", beyond.alias("beyond"))))
+    listed = F.sort_array(F.collect_list(F.struct("at", "opens", beyond.alias("beyond"))))
     known = ends.join(materialize(around).hint("merge"), "digest")
     return known.groupBy("place", "variant").agg(listed.alias("ends"))
 
@@ -149,7 +149,7 @@ def _surroundings(text: pa.Array, digests: pa.ListArray) -> Columns:
 
 def _cut(min_words: int, text: pa.Array, run_ends: pa.ListArray) -> Columns:
     words = passage_words(text)
-    prints, copied = words.hashes.astype("<u4"), np.zeros(len(words), bool)
+    prints, removed = words.hashes.astype("<u4"), np.zeros(len(words), bool)
     ends, bounds = arrays.from_lists(run_ends)
     ends, rows = ends.to_pylist(), arrays.owners_of(bounds)
     for row, opening, closing in zip(rows[::2], ends[::2], ends[1::2], strict=True):
@@ -157,10 +157,7 @@ def _cut(min_words: int, text: pa.Array, run_ends: pa.ListArray) -> Columns:
         start, end = opening["at"], closing["at"]
         start -= _agreement(prints[own][:start][::-1], opening["beyond"])
         end += _agreement(prints[own][end:], closing["beyond"])
-        copied[own][start:end] = True
-    starts, stops = arrays.runs(copied, words.bounds)
-    long_enough = stops - starts >= min_words
-    removed = arrays.covered(starts[long_enough], stops[long_enough], len(words))
+        removed[own][start:end] |= end - start >= min_words
     spans, remainders = words.cut(removed)
     return {
         "n_words": words.counts,
