@@ -26,6 +26,9 @@ _HOLD_OUT_ONE_IN = 5
 
 _TEMPERATURES = [2 ** (step / 4) for step in range(-8, 9)]
 
+# Held-out labels are doubted this much, or a holdout without mistakes would call for certainty.
+_LABEL_DOUBT = 0.01
+
 
 @dataclass(frozen=True)
 class LicenceModel:
@@ -134,8 +137,9 @@ def _examples(spark: SparkSession, labelled: DataFrame | None, max_labelled: int
     # A variant that has lost the name of its licence would teach the model to guess.
     examples = with_grams(examples).where((F.col("family") == UNKNOWN) | has_family_mark())
     if labelled is not None:
-        given = labelled.select("family", "paragraph").dropna().where(F.col("family").isin(*CLASSES))
-        sample = given.distinct().orderBy(F.xxhash64("paragraph", "family")).limit(max_labelled)
+        given = labelled.select("family", "paragraph").dropna().distinct()
+        given = given.where(F.col("family").isin(*CLASSES))
+        sample = given.orderBy(F.xxhash64("paragraph", "family")).limit(max_labelled)
         sample = sample.withColumn("held_out", one_in(_HOLD_OUT_ONE_IN, "paragraph"))
         examples = examples.union(with_grams(sample))
     label = (F.array_position(F.lit(list(CLASSES)), F.col("family")) - 1).alias("label")
@@ -165,8 +169,11 @@ def _calibrated(model: LicenceModel, holdout: DataFrame, false_alarms: float) ->
     tried = holdout.withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
     tried = tried.withColumn("chances", _softmax(F.col("logits"), F.col("temperature")))
     alarm = F.when(F.col("label") == 0, F.array_max(F.slice("chances", 2, len(FAMILIES))))
+    logs = F.transform("chances", lambda chance: F.log(chance + 1e-300))
+    of_any = F.aggregate(logs, F.lit(0.0), lambda total, log: total + log / len(CLASSES))
+    likelihood = (1 - _LABEL_DOUBT) * logs[F.col("label")] + _LABEL_DOUBT * of_any
     fits = tried.groupBy("temperature").agg(
-        F.sum(F.log(F.col("chances")[F.col("label")] + 1e-12)).alias("likelihood"),
+        F.sum(likelihood).alias("likelihood"),
         F.percentile(alarm, 1 - false_alarms).alias("least"),
     )
     best = fits.orderBy(F.desc("likelihood"), "temperature").first()

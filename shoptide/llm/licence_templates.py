@@ -7,7 +7,7 @@ UNKNOWN = "unknown"
 # A paragraph in which this finds nothing, once it is in lower case, is no licence notice.
 LEGAL_WORDING = (
     r"licen[cs]|copyright|rights|permission|redistribut|public\W+domain|creative\W*commons|gpl"
-    r"|\bcc(?:0|\W+by)"
+    r"|mpl\b|cc(?:0|\W+by)\b"
 )
 
 
@@ -24,6 +24,17 @@ def _statements(*names: str) -> tuple[str, ...]:
     return tuple(form.format(name) for name in names for form in forms)
 
 
+def _mentions(*names: str) -> tuple[str, ...]:
+    """Ways of talking about a licence of these names without granting it."""
+    forms = (
+        "There was a long debate on whether {} is too strict.",
+        "What does {} mean for my company?",
+        "The lawyer wrote a book about the history of {}.",
+        "Critics say that {} is hard to understand.",
+    )
+    return tuple(form.format(name) for name in names for form in forms)
+
+
 def _identifiers(*names: str) -> tuple[str, ...]:
     forms = ("SPDX-License-Identifier: {}", "License: {}")
     return tuple(form.format(name) for name in names for form in forms)
@@ -37,14 +48,14 @@ def _gnu(kind: str, initials: str) -> tuple[str, ...]:
         " License, or (at your option) any later version."
     )
     receipt = f"You should have received a copy of the {name} along with this program."
-    short_names = (f"the {initials}", f"the {initials}v2", f"the {initials}v3", f"the GNU {initials}")
-    return header, receipt, *_statements(f"the {name}", *short_names), *_identifiers(initials)
+    short = (form.format(initials) for form in ("the {}", "the {}v2", "the {}v3", "the GNU {}"))
+    return header, receipt, *_statements(f"the {name}", *short), *_identifiers(initials)
 
 
 def _creative_commons(terms: str, initials: str) -> tuple[str, ...]:
-    name = f"a Creative Commons {terms} 4.0 International License"
+    names = [f"a Creative Commons {terms} {end}" for end in ("License", "4.0 International License")]
     address = f"creativecommons.org/licenses/{initials}/4.0"
-    return address, *_statements(name, f"CC {initials} 4.0"), *_identifiers(f"CC-{initials}-4.0")
+    return address, *_statements(*names, f"CC {initials} 4.0"), *_identifiers(f"CC-{initials}-4.0")
 
 
 # The standard notices and opening clauses of public licences.
@@ -102,7 +113,9 @@ FAMILIES = {
     "GPL": Family(r"\bgpl|gnu general public", _gnu("General", "GPL")),
     "LGPL": Family(r"\blgpl|lesser general public", _gnu("Lesser General", "LGPL")),
     "AGPL": Family(r"\bagpl|affero general public", _gnu("Affero General", "AGPL")),
-    "CC-BY": Family(r"(cc|licenses) by\b|commons attribution", _creative_commons("Attribution", "BY")),
+    "CC-BY": Family(
+        r"(cc|licenses) by\b|commons attribution", _creative_commons("Attribution", "BY")
+    ),
     "CC-BY-SA": Family(
         r"\bby sa\b|share ?alike", _creative_commons("Attribution-ShareAlike", "BY-SA")
     ),
@@ -151,7 +164,6 @@ LOOKALIKES = (
     "The public license fee will rise again next year.",
     "Researchers at MIT say that the patent was licensed to a start-up.",
     "The Apache server needs permission to read this file.",
-    "There was a long debate on whether the GPL is too strict.",
     "Creative Commons was founded to make sharing easier.",
     "The rumour has been in the public domain for weeks.",
     "The court heard that all rights of the accused were respected.",
@@ -175,5 +187,14 @@ LOOKALIKES = (
         "the Open Widget License 4.0",
         "the General Terms of Use",
     ),
+    *_mentions(
+        "the MIT License",
+        "the Apache License",
+        "the BSD License",
+        "the GPL",
+        "the GNU General Public License",
+        "a Creative Commons license",
+        "the public domain",
+    ),
     *_identifiers("Example-1.0", "other", "none"),
 )
