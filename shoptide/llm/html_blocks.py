@@ -57,7 +57,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """An element that starts a block. ``path`` numbers its chain of tags and names from the root."""
+    """An element that starts a block. ``path`` numbers its tags and names from the root."""
 
     tag: str
     name: str = ""

@@ -241,7 +241,7 @@ def _distinct_texts(texts: DataFrame, levels: Broadcast, similarity: Similarity)
 
 
 def _shared_tokens(nodes: DataFrame) -> DataFrame:
-    """A row for each node and prefix token that another node has too. ``hub`` is its lowest node."""
+    """Each node's prefix tokens that others have too. ``hub`` is the lowest node of a token."""
     postings = nodes.select("node", F.explode("prefix").alias("token"))
     holders = postings.groupBy("token").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
     shared = postings.join(materialize(holders.where(F.col("n") > 1)).hint("shuffle_hash"), "token")

@@ -58,9 +58,8 @@ class LanguageProfiles:
     def likelihoods(self, vocabulary: pa.Array) -> np.ndarray:
         """Languages by words: each word's likelihood, relative to that in its best language."""
         buckets, bounds = _gram_buckets(vocabulary)
-        scores = np.stack(
-            [arrays.sums(profile[buckets].sum(axis=0), bounds) for profile in self.log_probabilities]
-        )
+        by_byte = (profile[buckets].sum(axis=0) for profile in self.log_probabilities)
+        scores = np.stack([arrays.sums(of_language, bounds) for of_language in by_byte])
         # Every byte is counted once for each length of n-gram.
         scores /= _LONGEST_GRAM
         return np.exp(np.maximum(scores - scores.max(axis=0), -_STRONGEST_EVIDENCE))

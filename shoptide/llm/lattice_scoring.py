@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from shoptide.llm.batches import Columns, broadcast, map_batches, with_computed
 from shoptide.llm.piece_codec import ordinary_pieces
 from shoptide.llm.piece_lattice import Lattice, PieceTrie
-from shoptide.llm.term_sums import count_terms, sum_over_terms
+from shoptide.llm.term_sums import count_terms, kept_with, sum_over_terms
 from shoptide.llm.tokenizer_files import read_tokenizer
 from shoptide.llm.words import Texts, Words
 from shoptide.session import task_count
@@ -111,7 +111,7 @@ def score_documents(
             "base_score": F.col("base_score") + counts.log10_share(F.lit(counts.ends)),
             "score": F.col("score") + float(model.log_probabilities[-1] / math.log(10)),
         }
-        return keep_result(sums.withColumns(with_ends).drop("n_terms"))
+        return keep_result(kept_with(sums, **with_ends))
 
 
 @dataclass(frozen=True)

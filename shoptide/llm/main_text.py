@@ -79,13 +79,14 @@ def content_blocks(page: Page, threshold: float = THRESHOLD) -> list[Block]:
     least = threshold * max(fused.values())
     strong = [b is headline or smoothed[b.element] >= least for b in blocks]
     first, last = strong.index(True), len(strong) - strong[::-1].index(True)
-    # Quotes, code and tables often have wrappers of their own. Amid the article they are part of it.
-    return [
-        block
-        for block, is_strong in zip(blocks[first:last], strong[first:last], strict=True)
-        if is_strong
-        or (_is_content_markup(block.element) and smoothed[block.element] >= least * _CONTAINER_STEP)
-    ]
+
+    def is_wrapped_content(element: Element) -> bool:
+        """Quotes, code and tables amid an article often have a container of their own."""
+        is_content = element.tag in PROSE_TAGS or element.tag in TABLE_TAGS
+        return is_content and smoothed[element] >= least * _CONTAINER_STEP
+
+    spanned = zip(blocks[first:last], strong[first:last], strict=True)
+    return [block for block, is_strong in spanned if is_strong or is_wrapped_content(block.element)]
 
 
 @dataclass
@@ -220,7 +221,3 @@ def _repeats_title(block: Block, page: Page) -> bool:
     if block.element.tag not in HEADINGS:
         return False
     return 2 * len(block.text) >= len(page.title) and block.text in page.title
-
-
-def _is_content_markup(element: Element) -> bool:
-    return element.tag in PROSE_TAGS or element.tag in TABLE_TAGS

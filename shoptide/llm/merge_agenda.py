@@ -35,7 +35,8 @@ class MergeTable:
             left << 32 | right: id_
             for piece, id_ in ids.items()
             for at in range(1, len(piece))
-            if (left := symbol(piece[:at])) is not None and (right := symbol(piece[at:])) is not None
+            if (left := symbol(piece[:at])) is not None
+            if (right := symbol(piece[at:])) is not None
         }
         self._ranks = np.unique(-scores, return_inverse=True)[1].astype(np.int32)
         self._pairs = pd.Index(list(self._merged), dtype=np.int64)

@@ -19,7 +19,8 @@ class PieceTrie:
             piece_at[node] = number
         # The node that a step leads to is one more than the step's position.
         self._steps = pd.Index(list(steps), dtype=np.int64)
-        self._pieces = np.array([piece_at.get(node, -1) for node in range(len(steps) + 1)], np.int32)
+        self._pieces = np.full(len(steps) + 1, -1, np.int32)
+        self._pieces[list(piece_at)] = list(piece_at.values())
 
     def occurrences(self, words: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The byte position, length and number of each piece that lies within a word."""

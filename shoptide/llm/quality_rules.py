@@ -31,7 +31,7 @@ _LOWEST_LEVEL, _TOP_LEVEL = -8, 16
 
 _TUNING_ONE_IN = 4
 
-# Where good documents come near a rule's usual cutoff, it is moved this far above nearly all of them.
+# Where good documents come near a usual cutoff, it is moved this far above most of them.
 _TUNING_QUANTILE = 0.95
 _HEADROOM_LEVELS = 3
 
@@ -41,7 +41,7 @@ _CHOICE = "level int, n_good bigint, n_rejected bigint, risk_bound double"
 
 @dataclass(frozen=True)
 class Risk:
-    """With probability ``confidence``, no stratum loses over ``false_rejection`` of its good texts."""
+    """With probability ``confidence``, no stratum's good texts lose over ``false_rejection``."""
 
     false_rejection: float = 0.05
     confidence: float = 0.9
@@ -97,7 +97,7 @@ def judge_quality(docs: DataFrame, cutoffs: Cutoffs, pool_small_strata: bool = T
     """Add the counts of ``with_signals``, the names of the ``failed_rules``, and ``kept``.
 
     ``guarantee`` says whose cutoffs were applied. It is ``stratum`` for a stratum's own. One with
-    too few labels gets the ``pooled`` ones, which are certified only for all strata together, unless
+    too few labels gets the ``pooled`` ones, certified only for all strata together, unless
     ``pool_small_strata`` is off. Otherwise it is ``none``, and only the base rules reject.
 
     Null and empty texts fail the base rules, long ones are counted whole, and a signal equal to its
@@ -203,7 +203,12 @@ def _choose_levels(rate: float, error: float, histograms: pa.ListArray) -> Colum
 
 
 def _choose_level(
-    rate: float, error: float, need: np.ndarray, tested: np.ndarray, good: np.ndarray, bad: np.ndarray
+    rate: float,
+    error: float,
+    need: np.ndarray,
+    tested: np.ndarray,
+    good: np.ndarray,
+    bad: np.ndarray,
 ) -> dict:
     trials = int(tested.sum())
 

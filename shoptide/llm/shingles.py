@@ -1,4 +1,4 @@
-"""Sets of word shingles, their prefixes under global orders, and the join of a bounded tile of them.
+"""Sets of word shingles, their prefixes under global orders, and the join within one tile.
 
 If two sets reach a Jaccard threshold, then under any one order of all shingles they share some of
 their first few. A pair of dissimilar sets may do so under one order by chance, but seldom under

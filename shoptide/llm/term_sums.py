@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm import arrays
-from shoptide.llm.batches import Columns, broadcast, map_batches, utf8, with_computed, with_fields
+from shoptide.llm.batches import Columns, broadcast, map_batches, utf8, with_computed
 from shoptide.sources.workspace import materialize
 
 FREQUENT_TERMS_SETTING = "spark.shoptide.frequentTerms"
@@ -58,7 +58,7 @@ def count_terms(docs: DataFrame, split: Splitter, selected: Column | None = None
 def sum_over_terms(
     docs: DataFrame, split: Splitter, terms: DataFrame, values: Sequence[str], keep: Sequence[str]
 ) -> DataFrame:
-    """For each row its ``keep`` columns, ``n_terms``, and the sum of each of ``values`` as a double.
+    """For each row, its ``keep`` columns as ``kept``, ``n_terms``, and the sums of ``values``.
 
     ``terms`` is a materialized result of ``count_terms`` on these documents, with the values added.
     """
@@ -67,7 +67,7 @@ def sum_over_terms(
     frequent = terms.where(is_frequent).select("term", *values).toArrow()
     schema = "n_terms bigint, rest array<struct<term: binary, times: int>>"
     summed = with_computed(
-        docs.select("text", F.struct(*keep).alias("_kept")),
+        docs.select("text", F.struct(*map(_named, keep)).alias("kept")),
         partial(_sum_frequent, split, broadcast(docs.sparkSession, frequent)),
         ", ".join([schema, *(f"{name} double" for name in values)]),
         utf8(),
@@ -82,8 +82,20 @@ def sum_over_terms(
     )
     totals = ((F.col(name) + F.zeroifnull(F.col("rare")[name])).alias(name) for name in values)
     joined = rows.join(rest.hint("merge"), "row", "left")
-    results = joined.select("_kept.*", F.struct("n_terms", *totals).alias("_sums"))
-    return with_fields(results, F.col("_sums")).drop("_sums")
+    return joined.select("kept", "n_terms", *totals)
+
+
+def kept_with(sums: DataFrame, **results: Column) -> DataFrame:
+    """The ``kept`` columns and the results, which replace any that have the same names."""
+    kept = F.col("kept")
+    for name, result in results.items():
+        kept = kept.withField(name, result)
+    return sums.select(kept.alias("kept")).select("kept.*")
+
+
+def _named(name: str) -> Column:
+    """The column of exactly this name, even if it has a dot in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def _least_frequent_count(terms: DataFrame) -> int:

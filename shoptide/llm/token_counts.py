@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptide.llm.batches import Columns, broadcast, with_computed
 from shoptide.llm.pre_tokens import PreTokenizer, PreTokens
-from shoptide.llm.term_sums import count_terms, sum_over_terms
+from shoptide.llm.term_sums import count_terms, kept_with, sum_over_terms
 from shoptide.llm.tokenizer_files import read_tokenizer
 from shoptide.sources.workspace import materialize, work_scope
 
@@ -20,7 +20,7 @@ from shoptide.sources.workspace import materialize, work_scope
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """For each row its ``keep`` columns and ``n_tokens``, as the ``tokenizers`` library counts them.
+    """For each row its ``keep`` columns and ``n_tokens``, as ``tokenizers`` counts them.
 
     No begin or end tokens are added, and a special token written in a text counts as one.
 
@@ -38,5 +38,5 @@ def count_tokens(
     with work_scope() as keep_result:
         distinct = count_terms(docs, split)
         counted = materialize(with_computed(distinct, count_pieces, "n_tokens int", F.col("term")))
-        sums = sum_over_terms(docs, split, counted, ["n_tokens"], keep).drop("n_terms")
-        return keep_result(sums.withColumn("n_tokens", F.col("n_tokens").cast("bigint")))
+        sums = sum_over_terms(docs, split, counted, ["n_tokens"], keep)
+        return keep_result(kept_with(sums, n_tokens=F.col("n_tokens").cast("bigint")))
