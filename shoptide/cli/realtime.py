@@ -118,7 +118,7 @@ def add_commands(add: AddParser) -> None:
     track = add_command(add, "track", _track, topic=TOPIC_HELP, table="the view's folder")
     track.add_argument("--view", required=True, choices=LIVE_VIEWS)
     options.add_topic_stream_options(track)
-    track.add_argument("--curated", help="the curated table, from which brand-activity knows brands")
+    track.add_argument("--curated", help="where brand-activity looks up missing brands")
 
     read = add_command(add, "read", _read, table="the view's folder")
     read.add_argument("--view", required=True, choices=LIVE_VIEWS)

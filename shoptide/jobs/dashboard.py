@@ -59,7 +59,8 @@ def trend(counts: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     """
     if types is None:
         # One name for each column of the result.
-        labels = types = sorted(name for (name,) in counts.select("event_type").distinct().collect())
+        found = counts.select("event_type").distinct().collect()
+        labels = types = sorted(name for (name,) in found)
     else:
         counts = counts.withColumn("event_type", F.when(is_type(*types), F.col("event_type")))
         labels, types = [*types, "other"], [*types, None]
@@ -118,7 +119,7 @@ class Dashboard:
     def views(self, trend_types: Sequence[str] | None = FUNNEL_TYPES) -> dict[str, DataFrame]:
         """One table per panel, the series in time order.
 
-        Types are free text, so by default the trend has columns for the funnel's steps and the rest.
+        Types are free text, so by default the trend shows the funnel's steps and the rest.
         """
         totals = type_totals(self.counts)
         return {

@@ -39,7 +39,7 @@ def start_kpi_stream(
     One event dated years ahead moves the watermark there, and makes all later ones late. Setting
     ``max_clock_lead`` guards against that, by ignoring events dated so far after their arrival.
     Given a ``cutover``, earlier events are left to the backfill that the changelog starts with.
-    ``tally_arrivals`` keeps what ``late_event_report`` needs, at the cost of decoding a batch twice.
+    ``tally_arrivals`` keeps what ``late_event_report`` needs, which decodes each batch twice.
     """
     changelog = Changelog(run.spark, changelog_path, fold_after)
     receipts = push_receipts(run.spark, changelog_path, fold_after)

@@ -249,8 +249,8 @@ class TrendingProducts(LiveView):
         """The counts of the last closed hour are kept, as the hour before the first open one."""
         start = F.col("hour_start")
         needed = hours.where(start >= shifted(boundary, -HOUR))
-        is_closed = F.col("is_closed") | (start < boundary)
-        return self.figures(hours).where(start < boundary), needed.withColumn("is_closed", is_closed)
+        needed = needed.withColumn("is_closed", F.col("is_closed") | (start < boundary))
+        return self.figures(hours).where(start < boundary), needed
 
     def figures(self, hours: DataFrame) -> DataFrame:
         ranked = hours.where(~F.col("is_closed"))

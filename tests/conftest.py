@@ -1,11 +1,8 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from shoptide.session import build_session, temporary_settings
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, write_tables
+from tests.support import AS_IF_LARGE, shared_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +24,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return shared_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -39,6 +40,13 @@ _ARROW_TYPES = {
 }
 
 
+def shared_tables(scale: str) -> str:
+    """The folder of the shared tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 def at(text: str) -> datetime:
     """A UTC time as results show it. A bare clock time is on 2024-03-01."""
     return datetime.fromisoformat(text if "-" in text else f"2024-03-01 {text}")
@@ -104,6 +112,14 @@ def ask(data_dir: str, statement: str) -> list[tuple]:
     return rows(run_sql(data_dir, with_inputs(statement)))
 
 
+def read_plainly(spark: SparkSession, folder: Path | str, columns: str) -> list[tuple]:
+    """Some columns of a Parquet folder, which Spark's own reader and DuckDB must see alike."""
+    by_spark = rows(spark.read.parquet(str(folder)).selectExpr(*columns.split(", ")))
+    by_duckdb = duckdb.sql(f"SELECT {columns} FROM '{folder}/**/*.parquet'").to_arrow_table()
+    assert by_spark == rows(by_duckdb)
+    return by_spark
+
+
 def rows_in_order(result: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples, with naive UTC times and with NaN as text so that it equals itself."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

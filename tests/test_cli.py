@@ -14,7 +14,6 @@ import pytest
 
 from shoptide import cli
 from shoptide.jobs import exports, health
-from shoptide.sources.versioned import VersionedTable
 from shoptide.streaming import landing
 from shoptide.streaming.upserts import serving_table
 from tests.support import frame, rows, write_csv
@@ -58,7 +57,7 @@ def test_the_real_time_lane(spark, run, raw, tmp_path):
     run(*count)
     run("compact", log)
     run("dashboard", log, "--output", panels)
-    tiles = VersionedTable(spark, f"{panels}/tiles").read()
+    tiles = spark.read.parquet(f"{panels}/tiles")
     assert rows(tiles) == [("cart", "Cart", 1), ("view", "View", 2)]
 
 
@@ -89,9 +88,18 @@ def test_a_live_view_is_tracked_and_read(run, raw, tmp_path):
     assert run("read", table, *view).count("2024-03-01") == 4
 
 
+def test_brands_are_tracked_with_the_help_of_the_curated_table(run, raw, tmp_path):
+    topic, table, view = tmp_path / "topic", tmp_path / "table", ("--view", "brand-activity")
+    run("curate", raw, tmp_path)
+    run("ingest", write_csv(tmp_path / "live.csv", "2024-03-02,view,11"), topic)
+    run("track", topic, table, *view, *from_the_start(tmp_path), "--once", "--curated", tmp_path)
+    assert "acme" in run("read", table, *view)
+
+
 def test_a_process_of_its_own_warns_of_late_events_and_ends_cleanly(run, tmp_path):
     topic = tmp_path / "topic"
     count = ("count", topic, tmp_path / "log", *from_the_start(tmp_path), "--once")
+    count += ("--tally-arrivals",)
     run("ingest", write_csv(tmp_path / "first.csv", "2024-03-01 10:09,view"), topic)
     run(*count)
     run("ingest", write_csv(tmp_path / "late.csv", "2024-03-01 10:00,view"), topic)
@@ -102,6 +110,7 @@ def test_a_process_of_its_own_warns_of_late_events_and_ends_cleanly(run, tmp_pat
     assert ended.returncode == 0
     assert "Batch 2 dropped late events (watermark 2024-03-01T10:07:00.000Z)" in ended.stderr
     assert "Exception" not in ended.stderr
+    assert run("late", tmp_path / "log").count("view") == 1
 
 
 def test_an_always_on_stream_stops_when_asked_to_terminate(spark, run, raw, tmp_path):
@@ -139,10 +148,10 @@ def test_the_batch_lane(spark, run, raw, tmp_path):
     run("export", curated, model, *next_day)
     assert fact() == [(11, 2, 2), (12, 0, 1), (13, 1, 1), (14, 1, 0)]
 
-    run("products", curated, tmp_path / "products", *next_day)
-    assert VersionedTable(spark, str(tmp_path / "products")).read().count() == 2
-    run("sample", curated, tmp_path / "sample", "--fraction", 1)
-    assert VersionedTable(spark, str(tmp_path / "sample")).read().count() == 4
+    run("products", curated, tmp_path, *next_day)
+    assert spark.read.parquet(f"{tmp_path}/products").count() == 2
+    run("sample", curated, tmp_path, "--fraction", 1)
+    assert spark.read.parquet(f"{tmp_path}/user_sample").count() == 4
 
 
 def test_nothing_is_exported_from_a_mistyped_path(run, tmp_path):
@@ -157,9 +166,11 @@ def test_stale_output_is_a_warning_and_a_stopped_job_an_error(run, raw, tmp_path
 
     monkeypatch.setattr(health, "poll_cluster", poll)
     check = ("health", "http://master.invalid/json/", "--job")
-    assert run(*check, "counts", tmp_path) == "ok: counts is healthy\n"
-    assert run(*check, "counts", tmp_path, "--stale-after", 0) == "warning: counts is stale\n"
-    assert run(*check, "other", tmp_path, status=1) == "error: other is down\n"
+    age = "last write 0."
+    assert run(*check, "counts", tmp_path).startswith(f"ok: counts is healthy, {age}")
+    stale = run(*check, "counts", tmp_path, "--stale-after", 0)
+    assert stale.startswith(f"warning: counts is stale, {age}")
+    assert run(*check, "other", tmp_path, status=1) == "error: other is down, running now: counts\n"
 
 
 def test_a_ready_made_query_is_printed(run, data_dir):

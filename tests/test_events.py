@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptide.events.cleaning import collapse_copies, null_missing_values
 from shoptide.events.counts import count_by_window
-from shoptide.events.csv_records import parse_csv_lines
+from shoptide.events.csv_records import data_lines, parse_csv_lines, with_kind
 from shoptide.events.messages import dead_letters, message_events, to_messages, with_event_fields
 from shoptide.functions.times import HOUR
 from shoptide.plans import ingestion
@@ -16,8 +16,9 @@ from tests.support import as_messages, ask, at, event, frame, history_of, rows,
 
 
 def parse_csv(spark, *lines):
-    parsed = parse_csv_lines(frame(spark, "line_text string", [(line,) for line in lines]))
-    return [row.asDict() for row in parsed.drop("line_text").collect()]
+    numbered = frame(spark, "line_no int, line_text string", list(enumerate(lines, 1)))
+    parsed = parse_csv_lines(data_lines(with_kind(numbered)))
+    return [row.asDict() for row in parsed.select("rejected", *EVENT_FIELDS).collect()]
 
 
 def decode(spark, *values):
@@ -50,6 +51,12 @@ def test_a_mistyped_csv_cell_nulls_only_its_own_field(spark):
     ]
 
 
+def test_only_a_decimal_number_is_a_price(spark):
+    prices = {"7d": None, "12f": None, "0x1p3": None, "7.": 7.0, "-.5": -0.5, "1E2": 100.0}
+    parsed = parse_csv(spark, *(f",,,,,,{text}" for text in prices))
+    assert [record["price"] for record in parsed] == list(prices.values())
+
+
 def test_short_csv_lines_are_padded_and_long_ones_rejected(spark):
     short, commas_in_quotes, long = parse_csv(spark, "t,v", '",,,,,,,,,,",v', "t,v,,,,,,,,")
     assert known(short) == {"event_time": "t", "event_type": "v"}
@@ -70,6 +77,20 @@ def test_numbers_in_messages_stay_exact(spark):
     assert math.isnan(second["price"])
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["12345678.9", "7.50", "1E5", "-0.00001", "0.1234567890123456789012"]
+    decoded = decode(spark, *(f'{{"brand" : {number}}}'.encode() for number in numbers))
+    assert [fields["brand"] for fields in decoded] == numbers
+
+
+def test_no_text_after_the_object_can_pass_for_part_of_it(spark):
+    endings = [b'],"complete":true}', b'],"more":[', b'],"objects":[{}', b'},"complete":true}']
+    values = [b'{"event_type":"view"}' + ending for ending in endings]
+    *broken, whole = decode(spark, *values, b'{"event_type":"view]","more":[[]]}')
+    assert [known(fields) for fields in broken] == [{}] * len(endings)
+    assert known(whole) == {"event_type": "view]"}
+
+
 def test_a_broken_message_has_no_fields(spark):
     whole = b'{"event_type": "view"}'
     broken = [None, b"", whole[:-1], b"[" + whole + b"]", whole + whole, b'{"brand": "\xff"}']

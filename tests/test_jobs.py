@@ -1,14 +1,13 @@
 """The batch jobs on real files. The damaged lines and cluster replies here are made up."""
 
 import json
+import logging
 import math
 import os
 import re
 from collections import defaultdict
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from io import BytesIO
-from time import perf_counter
-from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
@@ -16,13 +15,25 @@ from pyspark.sql import functions as F
 
 from shoptide.jobs import curate, dashboard, exports, health, products
 from shoptide.jobs.backfill import backfill_changelog
-from shoptide.jobs.ingest import Pace, ingest_csv
+from shoptide.jobs.ingest import IngestError, ingest_csv, ingest_table
 from shoptide.jobs.user_sample import in_user_sample
 from shoptide.plans import curation, ingestion, serving
 from shoptide.schemas import EVENT_FIELDS
+from shoptide.sources import text_lines
+from shoptide.sources.changelog import Changelog
 from shoptide.sources.topic import FolderTopic
-from shoptide.sources.versioned import VersionedTable
-from tests.support import ask, at, event, frame, history_of, plan_of, rows, rows_in_order, write_csv
+from tests.support import (
+    ask,
+    at,
+    event,
+    frame,
+    history_of,
+    plan_of,
+    read_plainly,
+    rows,
+    rows_in_order,
+    write_csv,
+)
 
 
 class TestIngest:
@@ -41,17 +52,40 @@ class TestIngest:
         values = [json.loads(value) for _, value in rows(topic.read()["msg_offset", "msg_value"])]
         assert [(v["product_id"], v["brand"]) for v in values] == [(n, "NA") for n in range(8)]
 
-    def test_a_paced_run_publishes_in_order_a_wave_at_a_time(self, spark, tmp_path, monkeypatch):
-        pauses = []
-        clock = SimpleNamespace(sleep=pauses.append, monotonic=lambda: 0, perf_counter=perf_counter)
-        monkeypatch.setattr("shoptide.jobs.ingest.time", clock)
-        source = write_csv(tmp_path / "a.csv", *(f"t,view,,,,,,{n}" for n in range(5)))
+    def test_a_run_that_fails_midway_is_resumed_with_no_row_sent_twice(
+        self, spark, tmp_path, caplog
+    ):
+        class Failing(FolderTopic):
+            def publish(self, messages):
+                if self.read().count() >= 3:
+                    raise ConnectionError
+                super().publish(messages)
+
+        lines = [f"t,view,,,,,,{n}" for n in range(7)]
+        source = write_csv(tmp_path / "a.csv", lines[0], ",,,,,,,,,surplus", *lines[1:])
         topic = FolderTopic(spark, str(tmp_path / "topic"))
-        assert ingest_csv(source, topic, pace=Pace(rows_per_second=0.2)).sent == 5
+        with caplog.at_level(logging.INFO, "shoptide"), pytest.raises(IngestError) as stopped:
+            ingest_csv(source, Failing(spark, topic.path), rows_per_wave=2)
+        assert re.findall(r"next_offset=(\d+)", caplog.text) == ["2", "4"]
 
-        published = rows(topic.read(append="int").select("msg_offset", "append", "msg_key"))
-        assert [row[1:] for row in published] == [(n // 2, b"%d" % n) for n in range(5)]
-        assert pauses == [0, 10, 10]
+        assert ingest_csv(source, topic, skip=stopped.value.report.next_offset).next_offset == 8
+        published = rows(topic.read().select("msg_offset", "msg_key"))
+        assert [key for _, key in published] == [b"%d" % n for n in range(7)]
+
+    def test_waves_keep_the_order_whatever_the_gaps(self, spark, tmp_path):
+        events = frame(spark, "shop_events", [{"seq": n**9 - 5} for n in reversed(range(30))])
+        topic = FolderTopic(spark, str(tmp_path / "topic"))
+        assert ingest_table(events, topic, rows_per_wave=10).sent == 30
+        published = rows(topic.read(seq="bigint", append="int")["msg_offset", "append", "seq"])
+        assert [seq for *_, seq in published] == [n**9 - 5 for n in range(30)]
+        assert {wave for _, wave, _ in published} == {0, 1, 2}
+
+    def test_a_file_with_another_header_is_reported(self, spark, tmp_path, caplog):
+        write_csv(tmp_path / "raw" / "usual.csv", "t,view")
+        (tmp_path / "raw" / "quoted.csv").write_text(",".join(f'"{n}"' for n in EVENT_FIELDS))
+        (tmp_path / "raw" / "swapped.csv").write_text(",".join(reversed(EVENT_FIELDS)))
+        ingest_csv(str(tmp_path / "raw"), FolderTopic(spark, str(tmp_path / "topic")))
+        assert re.findall(r"(\w+)\.csv does not start with", caplog.text) == ["swapped"]
 
     def test_the_key_field_and_missing_tokens_can_be_chosen(self, spark, tmp_path):
         source = write_csv(tmp_path / "a.csv", "t,view,5,,,NA,NaN,7")
@@ -81,39 +115,50 @@ class TestCuration:
     def test_a_rerun_leaves_the_same_table_and_quarantine(self, spark, tmp_path):
         lines = ["2024-03-01T23:30-01:00,view", "2024-03-01", "soon,view", ",,,,,,,,,"]
         raw = write_csv(tmp_path / "raw.csv", *lines)
-        curated, quarantine = str(tmp_path / "curated"), str(tmp_path / "quarantine")
+        curated = tmp_path / "curated"
         for _ in range(2):
-            curate.curate_csv(spark, raw, curated, quarantine)
-            table = curate.curated_table(spark, curated)
-            assert rows(table.read().select("line_no", "event_ts")) == [(1, at("2024-03-02 00:30"))]
-            assert rows(curate.quarantine_table(spark, quarantine).read().drop("file_name")) == [
+            curate.curate_csv(spark, raw, str(curated), str(curated))
+            assert read_plainly(spark, curated / "events", "line_no, event_ts, event_date") == [
+                (1, at("2024-03-02 00:30"), date(2024, 3, 2))
+            ]
+            assert read_plainly(spark, curated / "quarantine", "line_no, line_text, reason") == [
                 (2, lines[1], "no_type"),
                 (3, lines[2], "bad_time"),
                 (4, lines[3], "too_many_cells"),
             ]
-        assert [os.path.basename(f) for f in table.current_folders()] == ["event_date=2024-03-02"]
+
+    def test_raw_lines_are_staged_once_and_already_parsed(self, spark, tmp_path, monkeypatch):
+        staged, stage = [], text_lines.materialize
+        for module in (text_lines, curate):
+            monkeypatch.setattr(module, "materialize", lambda df: staged.append(df) or stage(df))
+        raw = write_csv(tmp_path / "raw.csv", "2024-03-01,view")
+        curate.curate_csv(spark, raw, str(tmp_path), str(tmp_path))
+        (lines,) = (table for table in staged if "line_no" in table.columns)
+        assert "event_ts" in lines.columns
 
     def test_a_reload_leaves_the_files_of_other_dates_alone(self, spark, tmp_path):
         table = curate.curated_table(spark, str(tmp_path / "curated"))
         days = ["2024-03-01", "2024-03-02", "2024-03-03"]
         curate.load_history(history_of(spark, [event(day) for day in days]), table)
-        before = table.current_folders()
+        before = set(table.read().inputFiles())
         export = write_csv(tmp_path / "export.csv", f"{days[0]},cart", f"{days[1]},cart")
         for _ in range(2):
             curate.reload_dates(export, table, from_date=days[1])
-            assert rows(table.read().select("event_ts", "origin")) == list(
+            assert read_plainly(spark, table.path, "event_ts, origin") == list(
                 zip(map(at, days), ["history", "csv", "history"], strict=True)
             )
-        assert table.current_folders()[:2] == [before[0], before[2]]
+        untouched = before & set(table.read().inputFiles())
+        assert untouched == {file for file in before if days[1] not in file}
 
     def test_a_repeated_merge_adds_nothing(self, spark, tmp_path):
         table = curate.curated_table(spark, str(tmp_path))
         curate.merge_new_events(history_of(spark, [event("10:00", price=math.nan)]), table)
+        (first,) = table.read().inputFiles()
         offered = history_of(spark, [event("10:00"), event("2023-01-01"), event("2023-01-01")])
         for _ in range(2):
             curate.merge_new_events(offered, table)
-        stored = table.read_with_version().select("event_ts", "version")
-        assert rows(stored) == [(at("2023-01-01"), 1), (at("10:00"), 0)]
+        assert read_plainly(spark, table.path, "event_ts") == [(at("2023-01-01"),), (at("10:00"),)]
+        assert first in table.read().inputFiles()
 
     def test_a_merge_reads_only_its_own_dates_even_that_of_an_unset_clock(self, spark, tmp_path):
         table = curate.curated_table(spark, str(tmp_path))
@@ -126,7 +171,7 @@ class TestCuration:
         assert re.search(r"PartitionFilters: \[[^]]*0001-01-01", plan_of(read))
 
     def test_a_null_or_older_value_never_overwrites_a_product(self, spark, tmp_path):
-        table = VersionedTable(spark, str(tmp_path))
+        table = products.product_table(spark, str(tmp_path))
         known = [event("10:00", product_id=1, brand="new", price=5.0)]
         export = [
             event("09:00", product_id=1, brand="old"),
@@ -170,11 +215,18 @@ class TestExports:
         attributes = product_rows.select("product_id", "brand", "price")
         assert rows(attributes) == [(1, "acme", 5.0), (2, None, None)]
 
-    def test_an_export_that_stops_before_its_fact_is_not_read(self, spark, tmp_path):
-        for product in (1, 2):
-            events = history_of(spark, [event("10:00", product_id=product)])
-            exports.export_model(events, str(tmp_path))
-        next(tmp_path.glob("daily_product_fact/version=1/*/_SUCCESS")).unlink()
+    def test_other_tools_read_each_row_once_after_a_rerun(self, spark, tmp_path):
+        for _ in range(2):
+            exports.export_model(history_of(spark, [event("10:00", product_id=1)]), str(tmp_path))
+        assert read_plainly(spark, tmp_path / "daily_product_fact", "product_id, views") == [(1, 1)]
+        assert read_plainly(spark, tmp_path / "product_dimension", "product_id") == [(1,)]
+        assert read_plainly(spark, tmp_path / "date_dimension", "month") == [(3,)]
+
+    def test_an_export_that_fails_its_check_is_not_read(self, spark, tmp_path, monkeypatch):
+        exports.export_model(history_of(spark, [event("10:00", product_id=1)]), str(tmp_path))
+        monkeypatch.setattr(exports, "current_attributes", lambda facts: facts.union(facts))
+        with pytest.raises(exports.ModelIntegrityError):
+            exports.export_model(history_of(spark, [event("10:00", product_id=2)]), str(tmp_path))
         fact, _, product_rows = exports.read_model(spark, str(tmp_path))
         assert rows(fact.select("product_id")) == rows(product_rows.select("product_id")) == [(1,)]
 
@@ -233,6 +285,15 @@ class TestDashboard:
         assert trend.columns == ["window_start", "View_count_2", "cart_count", "view_count"]
         assert rows(trend) == [(at("10:00"), 0, 1, 4), (at("10:05"), 2, 0, 0)]
 
+    def test_junk_types_stop_neither_the_pivot_nor_a_refresh(self, spark):
+        records = [(at("10:00"), None, f"a.`{n:04}", n) for n in range(1500)]
+        schema = "window_start timestamp, window_end timestamp, event_type string, event_count int"
+        counts = frame(spark, schema, records)
+        assert rows(dashboard.trend(counts)) == [(at("10:00"), *range(1500))]
+        panels = dashboard.Dashboard(counts).views()
+        sizes = {name: len(rows(panel)) for name, panel in panels.items()}
+        assert sizes == {"tiles": 1500, "pie": 1500, "trend": 1, "growth": 1500, "recent": 20}
+
     def test_the_snapshot_comes_in_time_order(self, spark, awkward_dir):
         snapshot = rows_in_order(serving.latest_snapshot(spark, awkward_dir))
         keys = [(row[0], row[2]) for row in snapshot]
@@ -250,7 +311,7 @@ class TestDashboard:
         assert {name: rows(view) for name, view in refreshed.views().items()} == {
             "tiles": [("view", "View", 4)],
             "pie": [("view", 4, 100.0, "100.0%", "view (100.0%)")],
-            "trend": [(at("10:00"), 4)],
+            "trend": [(at("10:00"), 4, 0, 0, 0)],
             "growth": [(at("10:00"), "view", 4, 4)],
             "recent": [(1, at("10:00"), None, "view", 4)],
         }
@@ -273,6 +334,17 @@ class TestHealth:
             ("old", 1, "stale"),
         ]
 
+    def test_an_empty_file_is_a_write_and_a_compaction_is_none(self, spark, tmp_path):
+        def listed():
+            return rows(health.list_output_files(spark, [str(tmp_path)]))
+
+        (tmp_path / "part-0.json").touch()
+        assert [size for *_, size in listed()] == [0]
+        backfill_changelog(history_of(spark, [event("09:00")]), str(tmp_path), at("10:00"))
+        before = listed()
+        Changelog(spark, str(tmp_path)).compact()
+        assert listed() == before
+
     def test_a_poll_records_a_reply_an_error_or_a_timeout(self, spark):
         def poll(outcome):
             def open_url(url, timeout):

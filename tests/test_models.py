@@ -1,8 +1,6 @@
 """The models: accuracy on held-out data, no use of what they must not see, and odd inputs."""
 
-import os
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -17,12 +15,12 @@ from shoptide.models.returning import score_users
 from shoptide.plans import predictions, reports
 from shoptide.plans.inputs import history
 from shoptide.plans.predictions import CUTOFF
-from tests.support import ask, rows
+from tests.support import ask, rows, shared_tables
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])
 def folder(request):
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return shared_tables(request.param)
 
 
 def area_under_curve(scored):

@@ -4,16 +4,18 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptide.operators import joins, ordered, ranking
+from shoptide.operators import joins, ordered, ranking, tile_product
 from shoptide.operators.cooccurrence import Groups, shared_counts
 from shoptide.operators.graph import connected_components, pagerank
 from shoptide.operators.itemsets import frequent_itemsets
-from shoptide.session import temporary_settings
+from shoptide.session import task_count, temporary_settings
+from shoptide.sources.workspace import SHARED_FOLDER_SETTING
 from tests.support import frame, plan_of, rows
 
 SCHEMA = "key string, position bigint, value bigint"
@@ -205,6 +207,46 @@ def test_shared_groups_are_counted_exactly(spark, min_shared, top):
     assert rows(counts.select("item", "other", "shared")) == sorted(expected)
 
 
+@pytest.mark.parametrize("dense_cells", [0, 2**24])
+@pytest.mark.parametrize(("min_shared", "top"), [(1, None), (2, 3), (3, None)])
+def test_a_tile_is_multiplied_in_bounded_chunks(monkeypatch, dense_cells, min_shared, top):
+    monkeypatch.setattr(tile_product, "_CHUNK", 500)
+    monkeypatch.setattr(tile_product, "_DENSE_CELLS", dense_cells)
+    monkeypatch.setattr(tile_product, "_PAIR_COST", 10**6)
+    holds = np.random.default_rng(0).random((30, 200)) < 0.05
+    holds[0] = True
+    groups, ids = np.nonzero(holds)
+    counts = holds.T.astype(int) @ holds
+
+    product = tile_product.TileProduct((ids, groups), (ids, groups))
+    chunks = list(product.strong_pairs(min_shared, top))
+    assert max(len(items) for items, _, _ in chunks) < 1000
+    assert sorted(pair for chunk in chunks for pair in zip(*chunk, strict=True)) == sorted(
+        (item, other, row[other])
+        for item, row in enumerate(counts)
+        for other in np.argsort(-row, kind="stable")[:top]
+        if row[other] >= min_shared
+    )
+    assert list(product.shared_by(ids, ids[::-1])) == list(counts[ids, ids[::-1]])
+
+
+def test_the_matches_of_one_key_are_spread_over_tasks(spark):
+    side = spark.range(1200).withColumn("key", F.lit(1))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 12}):
+        joined = joins.expanding_join(side, side.withColumnRenamed("id", "other"), ["key"])
+        loads = [load for _, load in rows(joined.groupBy(F.spark_partition_id()).count())]
+        assert len(loads) >= task_count(spark) // 2
+    assert sum(loads) == 1200**2
+
+
+def test_a_loop_leaves_only_its_result_behind(spark):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.iterdir())
+    connected_components(frame(spark, "source bigint, target bigint", list(pairwise(range(9)))))
+    frequent_itemsets(members_of(spark, [range(4)] * 2), min_groups=2, max_size=4)
+    assert len(set(shared.iterdir()) - before) == 2
+
+
 @pytest.mark.usefixtures("any_size")
 def test_frequent_itemsets(spark):
     counts = sum((set_counts(baskets(), size) for size in (2, 3, 4)), Counter())

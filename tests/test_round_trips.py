@@ -8,7 +8,7 @@ from datetime import UTC, datetime, timedelta, timezone
 
 import pytest
 
-from shoptide.events.csv_records import parse_csv_lines
+from shoptide.events.csv_records import parse_csv_lines, with_kind
 from shoptide.events.messages import to_messages, with_event_fields
 from shoptide.functions.times import parse_time
 from shoptide.schemas import EVENT_FIELDS
@@ -44,7 +44,7 @@ def test_csv_lines(spark, quoting):
 
     events = random_events()
     lines = frame(spark, "line_no bigint, line_text string", list(enumerate(map(line, events))))
-    parsed = rows(parse_csv_lines(lines).select("line_no", *EVENT_FIELDS))
+    parsed = rows(parse_csv_lines(with_kind(lines)).select("line_no", *EVENT_FIELDS))
     assert [pair for pair in zip(parsed, numbered(events), strict=True) if pair[0] != pair[1]] == []
 
 

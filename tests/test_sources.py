@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from shoptide.schemas import KPI_FIELDS
 from shoptide.session import temporary_settings
-from shoptide.sources import endpoint, topic, workspace
+from shoptide.sources import endpoint, files, topic, workspace
 from shoptide.sources.changelog import Changelog, read_changelog, snapshot
+from shoptide.sources.published import ParquetTable
 from shoptide.sources.text_lines import read_lines, with_position
-from shoptide.sources.versioned import VersionedTable
-from tests.support import at, frame, rows, rows_in_order
+from shoptide.sources.versioned import KeyedTable, PartitionedTable, VersionedTable
+from tests.support import at, frame, read_plainly, rows, rows_in_order
 
 COUNTS = "window_start timestamp, window_end timestamp, event_type string, event_count bigint"
 
@@ -86,26 +87,94 @@ class TestVersionedTable:
         assert rows(table.read()) == [(0,)]
 
 
-class TestPartitionedTable:
+class TestFolding:
+    def test_over_many_batches_the_work_follows_the_changes(self, spark, tmp_path, monkeypatch):
+        def profiles(first, count, value):
+            users = spark.range(first, first + count, numPartitions=1)
+            return users.select("id", F.xxhash64("id").alias("filler"), F.lit(value).alias("value"))
+
+        table = KeyedTable(spark, str(tmp_path), profiles(0, 0, 0).schema, keys=["id"])
+        table.append(profiles(0, 300_000, 0), 0)
+        (base,) = tmp_path.glob("*/*/part-*")
+        listed, matching = [], files.matching
+        monkeypatch.setattr(files, "matching", lambda *given: listed.append(1) or matching(*given))
+
+        written, folders = {}, []
+        for version in range(1, 201):
+            table.append(profiles(version, 2, version), version)
+            table.fold()
+            written |= {file: file.stat().st_size for file in tmp_path.glob("*/*/part-*")}
+            folders.append(len(list(tmp_path.iterdir())))
+
+        assert base.exists()
+        assert sum(written.values()) < 1.1 * written[base]
+        assert max(folders) <= 2 * (table.fold_after + 1)
+        assert len(listed) < 1.1 * 200
+        changed = table.read().where("value > 0").select("id", "value")
+        assert rows(changed) == [(n, min(n, 200)) for n in range(1, 202)]
+
+    def test_only_folders_written_in_the_same_run_are_removed(self, spark, tmp_path):
+        for versions in ([0, 1], [2, 3, 4]):
+            table = VersionedTable(spark, str(tmp_path), "id bigint", fold_after=1)
+            for version in versions:
+                table.append(spark.range(version, version + 1), version)
+                table.fold()
+        left = [folder.split("/")[-2] for folder in table.superseded_folders()]
+        assert left == ["version=0", "version=1", "version=1", "version=3", "version=4"]
+        assert rows(table.read()) == [(n,) for n in range(5)]
+
+    def test_a_fold_that_was_cut_short_loses_and_doubles_nothing(self, spark, tmp_path):
+        table = VersionedTable(spark, str(tmp_path), "id bigint", fold_after=0)
+        table.append(spark.range(1), 0)
+        table.fold()
+        next(tmp_path.glob("version=0/write=since0-*/_SUCCESS")).unlink()
+        assert rows(table.read()) == [(0,)]
+        table.append(spark.range(1), 0)
+        table.fold()
+        assert rows(table.read()) == [(0,)]
+
+
+def days(spark, *records):
+    written = frame(spark, "id int, day string", list(records))
+    return written.withColumn("day", F.col("day").cast("date"))
+
+
+class TestParquetTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
-        """Four versions, of which the second is wholly superseded."""
-        table = VersionedTable(spark, str(tmp_path / "table"), "id int, day date", "day")
+        table = ParquetTable(spark, str(tmp_path), "rows", "id int, day date", "day")
+        table.replace(days(spark, (1, "2024-03-01"), (2, "2024-03-02")))
+        return table
 
-        def days(*records):
-            written = frame(spark, "id int, day string", list(records))
-            return written.withColumn("day", F.col("day").cast("date"))
+    def test_a_job_may_replace_what_it_reads_and_nothing_is_removed(self, spark, table, tmp_path):
+        (tmp_path / "notes.txt").touch()
+        table.replace(table.read().where("id = 2"))
+        assert read_plainly(spark, table.path, "id") == [(2,)]
+        assert read_plainly(spark, next(tmp_path.glob("_replaced/*/rows")), "id") == [(1,), (2,)]
+        assert {path.name for path in tmp_path.iterdir()} == {"_replaced", "notes.txt", "rows"}
+
+    def test_a_failed_write_leaves_the_table_as_it_was(self, spark, table, tmp_path):
+        with pytest.raises((PySparkException, Py4JJavaError)):
+            table.replace(table.read().where(F.assert_true(F.col("id") < 2).isNull()))
+        assert read_plainly(spark, table.path, "id") == [(1,), (2,)]
+        assert [path.name for path in tmp_path.iterdir()] == ["rows"]
 
-        table.replace(days((1, "2024-03-01"), (2, "2024-03-02")))
-        table.replace_partitions(days((3, "2024-03-02")))
-        table.replace_partitions(days((4, "2024-03-02")))
-        table.append(days((5, "2024-03-01")))
+
+class TestPartitionedTable:
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        """Three versions, of which the third replaces all of the second."""
+        table = PartitionedTable(spark, str(tmp_path / "table"), "id int, day date", "day")
+        table.append(days(spark, (1, "2024-03-01"), (2, "2024-03-02")))
+        table.append(days(spark, (3, "2024-03-02")))
+        table.append(days(spark, (4, "2024-03-02")))
         return table
 
     def test_only_the_delivered_partitions_are_replaced(self, table):
         first, second = date(2024, 3, 1), date(2024, 3, 2)
         assert rows(table.read_with_version(before=2)) == [(1, first, 0), (3, second, 1)]
-        assert rows(table.read_with_version()) == [(1, first, 0), (4, second, 2), (5, first, 3)]
+        assert rows(table.read_with_version()) == [(1, first, 0), (4, second, 2)]
+        assert len(table.read_partitions([second]).inputFiles()) == 1
 
     @pytest.mark.parametrize("adaptive", [True, False])
     def test_a_large_partition_is_written_by_several_tasks(self, spark, tmp_path, adaptive):
@@ -119,12 +188,14 @@ class TestPartitionedTable:
         assert len(table.read().inputFiles()) == 4
 
     def test_a_copy_without_the_superseded_folders_reads_the_same(self, spark, table, tmp_path):
-        (superseded,) = table.superseded_folders()
-        assert Path(superseded).parent.name == "version=1"
-        ignored = shutil.ignore_patterns(Path(superseded).name)
+        before = rows(table.read())
+        replace(table, fold_after=2).fold()
+        superseded = [Path(folder).name for folder in table.superseded_folders()]
+        assert len(superseded) == 3
+        ignored = shutil.ignore_patterns(*superseded)
         copy = shutil.copytree(table.root, tmp_path / "copy", ignore=ignored)
         copied = replace(table, root=str(copy)).read()
-        assert rows(copied) == rows(table.read())
+        assert rows(copied) == before
         assert all("/copy/" in file for file in copied.inputFiles())
 
 
@@ -161,6 +232,14 @@ class TestChangelog:
         log.append(counts_of(spark, {1: 7}))
         assert current_counts(spark, tmp_path) == [4, 7, 1]
 
+    def test_it_folds_itself_as_it_grows(self, spark, tmp_path):
+        log = Changelog(spark, str(tmp_path), fold_after=3)
+        for version in range(10):
+            log.append(counts_of(spark, {version // 4: 20 - version}))
+            assert len(log.table.current_versions()) <= 3
+        assert len(list(tmp_path.iterdir())) <= 6
+        assert current_counts(spark, tmp_path) == [17, 13, 11]
+
 
 class TestTopic:
     SCHEMA = "position bigint, msg_key binary, msg_value binary"
@@ -196,15 +275,6 @@ class TestTopic:
         records = topic.to_kafka_records(frame(spark, self.SCHEMA, messages))
         assert rows_in_order(records) == [(b"key", b"%d" % n) for n in (1, 3, 5, 9)]
 
-    @pytest.mark.usefixtures("any_size")
-    @pytest.mark.parametrize(("count", "sizes"), [(0, []), (5, [5]), (30, [10, 10, 10])])
-    def test_waves_are_even_and_in_order_whatever_the_gaps(self, spark, count, sizes):
-        positions = [n**9 for n in range(count)]
-        messages = frame(spark, self.SCHEMA, [(n, b"key", b"") for n in reversed(positions)])
-        waves = [rows(wave.select("position")) for wave in topic.in_waves(messages, 10)]
-        assert [len(wave) for wave in waves] == sizes
-        assert [position for wave in waves for (position,) in wave] == positions
-
 
 class TestEndpoint:
     @pytest.fixture
@@ -237,6 +307,14 @@ class TestEndpoint:
         assert receipts.count() == 3
         assert bodies() == [lines[:2], lines[2:4], lines[4:]]
 
+    @pytest.mark.usefixtures("as_if_large")
+    def test_a_large_push_without_pauses_goes_out_in_order_too(self, spark, recording):
+        target, bodies = recording
+        counts = counts_of(spark, {n: n for n in reversed(range(400))})
+        with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+            endpoint.push_counts(counts, replace(target, pause_seconds=0, requests_per_task=80))
+        assert [line["event_count"] for body in bodies() for line in body] == list(range(400))
+
     def test_nothing_is_sent_without_an_address_or_rows(self, spark, recording, tmp_path):
         target, _ = recording
         assert endpoint.push_counts(counts_of(spark, {}), target).isEmpty()
@@ -271,6 +349,13 @@ class TestWorkspace:
         later = Path(workspace.work_folder(spark, "later"))
         assert [path.exists() for path in (earlier, inside, later)] == [True, False, True]
 
+    def test_a_kept_result_outlives_its_scope_until_it_is_released(self, spark):
+        with workspace.work_scope() as keep:
+            result = keep(workspace.materialize(spark.range(3)))
+        assert result.count() == 3
+        workspace.release(result, spark.range(1))
+        assert not any(files.exists(spark, file) for file in result.inputFiles())
+
     def test_a_cluster_must_name_its_shared_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         cluster = SimpleNamespace(sparkContext=context, conf={})

@@ -4,6 +4,8 @@ The events and the broken messages among them are made up for the tests.
 """
 
 import logging
+import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -13,26 +15,29 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from shoptide.functions.times import HOUR
+from shoptide.events.counts import ALLOWED_LATENESS
+from shoptide.functions.times import HOUR, MINUTE
 from shoptide.plans import realtime
+from shoptide.session import temporary_settings
 from shoptide.sources.changelog import Changelog, read_changelog, snapshot
 from shoptide.sources.endpoint import DryRunEndpoint
-from shoptide.sources.versioned import VersionedTable
 from shoptide.streaming import kpi_job, landing, live_views
 from shoptide.streaming.carts import CartOutcomes
 from shoptide.streaming.replay import Replay
-from shoptide.streaming.upserts import KeyedTable
 from shoptide.streaming.visits import UserVisits
 from tests.support import as_messages, ask, at, event, frame, rows
 
 BATCH_SIZE = 1000
 
+AHEAD = [event(time, user_id=1, product_id=1) for time in ("10:59", "2037-03-01")]
+PUNCTUAL = [event(f"10:00:0{second}", user_id=1, product_id=1) for second in range(3)]
 
-def replay_of(spark, *batches):
+
+def replay_of(spark, *batches, appended_at="2024-03-02"):
     messages = [
         message
         for number, batch in enumerate(batches)
-        for message in as_messages(batch, first_offset=number * BATCH_SIZE)
+        for message in as_messages(batch, appended_at, first_offset=number * BATCH_SIZE)
     ]
     recording = frame(spark, "topic_messages", messages)
     return Replay(recording, F.floor(F.col("msg_offset") / BATCH_SIZE))
@@ -93,9 +98,10 @@ class TestCountingJob:
 
     def test_a_restart_keeps_counts_and_watermark(self, spark, log):
         replay = replay_of(spark, *self.BATCHES[:3])
-        run_each_batch(replay, self.job(replay, log))
-        counts = snapshot(read_changelog(spark, log))
-        assert rows(kpi_job.late_event_report(replay.topic.read(), counts)) == [
+        run_each_batch(replay, self.job(replay, log, tally_arrivals=True, fold_after=1))
+        report = kpi_job.late_event_report(spark, log)
+        assert not any(replay.topic.path in file for file in report.inputFiles())
+        assert rows(report) == [
             (at("10:00"), "view", 3, 1),
             (at("10:01"), "cart", 1, 0),
             (at("10:05"), "view", 1, 0),
@@ -133,29 +139,112 @@ class TestCountingJob:
             replay.play(self.job(replay, str(blocked), endpoint=DryRunEndpoint()))
         assert kpi_job.push_receipts(spark, str(blocked)).read().isEmpty()
 
-    @pytest.mark.parametrize(("max_lead", "counted"), [(None, "00:00"), (HOUR, "10:00")])
+    @pytest.mark.parametrize(("max_lead", "counted"), [(None, "00:00"), (MINUTE, "10:00")])
     def test_a_wrong_clock_closes_all_windows_unless_guarded(self, spark, log, max_lead, counted):
         replay = replay_of(spark, [event("2037-01-01")], [event("10:00")])
         run_each_batch(replay, self.job(replay, log, max_clock_lead=max_lead))
         assert [minute for _, minute, *_ in self.lines(spark, log)] == [counted]
 
+    def test_a_guard_that_would_not_hold_is_refused(self, spark, log):
+        replay = replay_of(spark, [event("10:00")])
+        with pytest.raises(ValueError, match="exceeds the lateness"):
+            replay.play(self.job(replay, log, max_clock_lead=HOUR))
+
+    def test_punctual_events_count_after_clocks_that_are_ahead(self, spark, log):
+        replay = replay_of(spark, AHEAD + PUNCTUAL[:1], *zip(PUNCTUAL[1:]), appended_at="10:00")
+        replay.play(self.job(replay, log, max_clock_lead=ALLOWED_LATENESS))
+        assert rows(snapshot(read_changelog(spark, log)).select("event_count")) == [(3,)]
+
     def test_an_always_on_run_takes_every_message_and_stops(self, spark, data_dir):
-        lines = realtime.stream_live_run(spark, data_dir, every=timedelta(seconds=1))
+        every = timedelta(seconds=1)
+        with temporary_settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": 2}):
+            lines = realtime.stream_live_run(spark, data_dir, every, days_per_batch=1)
         assert spark.streams.active == []
-        assert lines.select("batch_no").distinct().count() > 1
-
-        # Which stragglers are late depends on where batches ended, but no count may be too high.
-        final = lines.groupBy("window_start", "event_type").agg(F.max_by("event_count", "batch_no"))
-        counted = {(start, kind): count for start, kind, count in rows(final)}
-        arrived = ask(
+        assert rows(lines.drop("window_end")) == ask(
             data_dir,
-            """SELECT strftime(minute, '%Y-%m-%dT%H:%M:%SZ'), event_type, count(*),
-                      count(*) FILTER (appended_at::DATE = event_ts::DATE)
-               FROM valid_messages GROUP BY ALL""",
+            """SELECT dense_rank() OVER (ORDER BY batch_date) - 1,
+                      strftime(minute, '%Y-%m-%dT%H:%M:%SZ'), event_type,
+                      sum(count(*)) OVER (PARTITION BY minute, event_type ORDER BY batch_date)::INT
+               FROM daily_batches WHERE NOT is_late GROUP BY batch_date, minute, event_type""",
         )
-        assert all(counted.pop((start, kind), 0) <= count for start, kind, count, _ in arrived)
-        assert counted == {}
-        assert sum(row[2] for row in rows(final)) > 0.9 * sum(row[3] for row in arrived)
+
+    def test_an_always_on_run_stops_when_it_is_told_to(self, spark, data_dir):
+        def after_first_batch():
+            return any(query.lastProgress for query in spark.streams.active)
+
+        lines = realtime.stream_live_run(spark, data_dir, timedelta(days=365), after_first_batch)
+        assert spark.streams.active == []
+        assert rows(lines.select("batch_no").distinct()) == [(0,)]
+
+
+def windowed_views(spark):
+    brands = frame(spark, "product_id bigint, known_brand string", [(1, "acme")])
+    return [
+        live_views.DedupedCounts,
+        live_views.SlidingRevenue,
+        live_views.HourlyVisitors,
+        partial(live_views.TrendingProducts, top=2),
+        partial(live_views.BrandActivity, brands=brands),
+        UserVisits,
+    ]
+
+
+def for_each_view(spark, check):
+    """Call ``check(session, number)`` side by side, since a small stream leaves most cores idle."""
+    numbers = range(len(windowed_views(spark)))
+    with ThreadPoolExecutor(len(numbers)) as pool:
+        list(pool.map(check, [spark.newSession() for _ in numbers], numbers))
+
+
+def played(view, *batches, **arrival):
+    replay = replay_of(view.spark, *batches, **arrival)
+    replay.play(partial(view.start, replay.stream()))
+    return rows(view.read())
+
+
+def random_events(chance, start, span, count, types=("view", "view", "purchase")):
+    return [
+        event(
+            str(start + MINUTE * chance.randrange(span // MINUTE)),
+            chance.choice(types),
+            user_id=chance.randrange(4),
+            product_id=chance.randrange(4),
+            price=2.0,
+        )
+        for _ in range(count)
+    ]
+
+
+class TestManyBatches:
+    def test_punctual_events_count_in_every_view_after_wrong_clocks(self, spark, tmp_path):
+        def check(session, number):
+            kind = partial(windowed_views(session)[number], session)
+            guarded = kind(f"{tmp_path}/{number}", max_clock_lead=ALLOWED_LATENESS)
+            found = played(guarded, AHEAD + PUNCTUAL[:1], *zip(PUNCTUAL[1:]), appended_at="10:00")
+            assert found == played(kind(f"{tmp_path}/whole{number}"), PUNCTUAL)
+
+        for_each_view(spark, check)
+
+    def test_closed_windows_are_stored_for_good_and_give_the_same_figures(self, spark, tmp_path):
+        chance, span = random.Random(1), 2 * HOUR
+        batches = [random_events(chance, at("00:00") + n * span, span, 14) for n in range(5)]
+
+        def check(session, number):
+            kind = partial(windowed_views(session)[number], session)
+            view = kind(f"{tmp_path}/{number}", fold_after=1)
+            whole = played(kind(f"{tmp_path}/whole{number}"), sum(batches, []))
+            assert played(view, *batches) == whole
+            assert rows(view.open.read().select(view.TIME))[0] >= (at("04:00"),)
+
+        for_each_view(spark, check)
+
+    def test_carts_with_stragglers_come_out_as_from_one_batch(self, spark, tmp_path):
+        chance, types = random.Random(2), ("cart", "purchase")
+        batches = [random_events(chance, at("10:00"), 5 * HOUR, 4, types) for _ in range(40)]
+        whole = played(CartOutcomes(spark, f"{tmp_path}/whole"), sum(batches, []))
+        in_batches = played(CartOutcomes(spark, f"{tmp_path}/batches"), *batches)
+        assert [row[2:] for row in in_batches] == [row[2:] for row in whole]
+        assert {converted for *_, converted in whole} == {True, False}
 
 
 class TestLiveViews:
@@ -197,7 +286,7 @@ class TestLiveViews:
         def step(time, event_type, product_id):
             return event(time, event_type, user_id=1, product_id=product_id)
 
-        view = CartOutcomes(spark, str(tmp_path), prune_after=2)
+        view = CartOutcomes(spark, str(tmp_path), fold_after=2)
         self.across_restarts(
             spark,
             view,
@@ -215,9 +304,24 @@ class TestLiveViews:
             (2, at("10:00"), None),
             (3, at("10:00"), at("10:01")),
         ]
-        assert VersionedTable(spark, f"{tmp_path}/held").read().count() == 1
-        last_revised = spark.read.parquet(f"{tmp_path}/outcomes/recent/version=2")
-        assert rows(last_revised.select("product_id").distinct()) == [(1,)]
+        last_revised = spark.read.parquet(f"{tmp_path}/outcomes/version=2/write=append-*")
+        assert rows(last_revised.select("carted_at")) == [(at("12:00"),)]
+
+    def test_a_view_refuses_a_checkpoint_that_lacks_its_state(self, spark, tmp_path):
+        view = live_views.SlidingRevenue(spark, str(tmp_path))
+        self.across_restarts(spark, view, [event("10:00")])
+        with pytest.raises(ValueError, match="another checkpoint"):
+            self.across_restarts(spark, view, [event("10:00")])
+
+    def test_closing_that_was_cut_short_loses_and_doubles_nothing(self, spark, tmp_path):
+        view = live_views.HourlyVisitors(spark, str(tmp_path), fold_after=1)
+        hours = [(at("10:00") + n * HOUR, 1, 1, 1) for n in range(4)]
+        view.store(frame(spark, view.SCHEMA, hours[:3]), 0)
+        for _ in range(2):
+            view.store(frame(spark, view.SCHEMA, hours[3:]), 1)
+            assert (rows(view.closed.read()), rows(view.read())) == (hours[:1], hours)
+            next(tmp_path.glob("open/version=1/write=since0-*/_SUCCESS")).unlink()
+            assert rows(view.read()) == hours
 
     def test_a_redone_batch_counts_once_in_the_profiles(self, spark, tmp_path):
         view = live_views.UserProfiles(spark, str(tmp_path))
@@ -236,49 +340,13 @@ class TestLiveViews:
 
         view = Interrupted(spark, str(tmp_path))
         self.across_restarts(spark, view, [event("10:00:01")], [event("10:00:02")])
-        assert rows(view.table.read().select("event_count")) == [(2,)]
+        assert rows(view.open.read().select("event_count")) == [(2,)]
 
     def test_a_sliding_window_is_made_of_whole_steps(self, spark, tmp_path):
         with pytest.raises(ValueError, match="whole steps"):
             replace(live_views.SlidingRevenue(spark, str(tmp_path)), step=timedelta(minutes=2))
 
 
-class TestKeyedTable:
-    SCHEMA = "key timestamp, value int"
-    FIRST, SECOND = at("2024-03-01 23:59"), at("2024-03-02 00:00")
-
-    def upsert(self, table, version, *records):
-        table.upsert(frame(table.spark, self.SCHEMA, list(records)), version)
-
-    @pytest.mark.parametrize("time", ["key", None])
-    def test_it_is_folded_so_that_reading_stays_cheap(self, spark, tmp_path, time):
-        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], time, fold_after=2)
-        for version, key in enumerate([self.FIRST, self.SECOND, self.FIRST, self.SECOND]):
-            self.upsert(table, version, (key, version + 1))
-        assert rows(table.read()) == [(self.FIRST, 3), (self.SECOND, 4)]
-        assert len(table.recent.current_folders()) == 2
-
-    def test_a_fold_rewrites_only_the_dates_that_changed(self, spark, tmp_path):
-        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], "key", fold_after=0)
-        later = self.SECOND + HOUR
-        self.upsert(table, 0, (self.FIRST, 1), (self.SECOND, 2), (later, 3))
-        self.upsert(table, 1, (self.SECOND, None))
-        assert rows(table.settled.read_with_version().drop("key_date")) == [
-            (self.FIRST, 1, 0),
-            (self.SECOND, None, 1),
-            (later, 3, 1),
-        ]
-
-    def test_a_fold_that_was_cut_short_loses_and_doubles_nothing(self, spark, tmp_path):
-        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], "key", fold_after=0)
-        self.upsert(table, 0, (self.FIRST, 1))
-        next(tmp_path.glob("recent/version=0/write=whole-*/_SUCCESS")).unlink()
-        assert rows(table.read()) == [(self.FIRST, 1)]
-        self.upsert(table, 0, (self.FIRST, 1))
-        assert rows(table.read()) == [(self.FIRST, 1)]
-        assert table.recent.read().isEmpty()
-
-
 class TestLanding:
     def test_a_redone_batch_lands_once_under_the_date_of_each_event(self, spark, tmp_path):
         replay = replay_of(spark, [event("23:59:59"), b"{"], [event("2023-01-01")])
@@ -296,3 +364,10 @@ class TestLanding:
         run_each_batch(replay, partial(landing.start_dead_letters, replay.stream(), str(tmp_path)))
         kept = landing.landed_dead_letters(spark, str(tmp_path))
         assert rows(kept.select("msg_value", "reason")) == [(b"\xff\x00", "not_json_object")]
+
+    def test_events_that_the_clock_guard_ignores_are_dead_letters_too(self, spark, tmp_path):
+        replay = replay_of(spark, AHEAD + PUNCTUAL, appended_at="10:00")
+        job = partial(landing.start_dead_letters, replay.stream(), str(tmp_path))
+        run_each_batch(replay, partial(job, max_clock_lead=ALLOWED_LATENESS))
+        kept = landing.landed_dead_letters(spark, str(tmp_path))
+        assert rows(kept.select("msg_offset", "reason")) == [(0, "wrong_clock"), (1, "wrong_clock")]
