@@ -98,6 +98,17 @@ def window_starts(bounds: np.ndarray, width: int) -> np.ndarray:
     return ranges(bounds[:-1], np.maximum(np.diff(bounds) - width + 1, 0))
 
 
+def lowest_connected(sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """For each number below ``size``, the lowest that the edges connect it with."""
+    labels = np.arange(size)
+    while not np.array_equal(labels[sources], labels[targets]):
+        ends = labels[sources], labels[targets]
+        np.minimum.at(labels, np.maximum(*ends), np.minimum(*ends))
+        while not np.array_equal(labels[labels], labels):
+            labels = labels[labels]
+    return labels
+
+
 def as_lists(values: np.ndarray | pa.Array | dict, bounds: np.ndarray) -> pa.ListArray:
     """An Arrow column of the lists. A dict of arrays gives lists of structs."""
     if isinstance(values, dict):

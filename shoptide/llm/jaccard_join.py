@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from shoptide.llm import arrays
 from shoptide.llm.attach import attach
 from shoptide.llm.batches import Columns, broadcast, map_batches, text_key, utf8, with_computed
-from shoptide.llm.shingles import FREQUENCY_SLOTS, Sets, Similarity, lowest_reachable, similar_pairs
+from shoptide.llm.shingles import FREQUENCY_SLOTS, Sets, Similarity, similar_pairs
 from shoptide.operators.graph import connected_components
 from shoptide.session import task_count
 from shoptide.sources.workspace import materialize, work_scope
@@ -36,6 +36,8 @@ DEFAULT_BLOCK_BYTES = 2 * 2**20
 # Added to the size of each text, so that a block of tiny texts has a few hundred at most.
 _NODE_BYTES = 4096
 
+_EDGES_PER_TASK = 100_000
+
 
 def group_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
@@ -91,108 +93,98 @@ class _Join:
         levels = broadcast(self._spark, _frequency_levels(texts, similarity.shingle_words))
         self._compare = partial(_compare_tile, levels, similarity)
         self._nodes = materialize(_distinct_texts(texts, levels, similarity))
-        self._postings = _of_candidates(_shared_tokens(self._nodes))
-        self._texts = materialize(self._candidate_texts(texts))
+        self._candidates = _candidates(self._nodes, is_open=F.count("*") > 1)
+        self._texts = materialize(_texts_of(self._candidates, texts))
 
     def groups(self, count_links: bool = False) -> DataFrame:
         """The results for each distinct text. It ``leads`` if it has its component's first row."""
-        if count_links:
-            links = self._compared(self._all_tiles(self._postings, self._in_blocks(self._postings)))
-            nodes = _with_link_counts(self._nodes, links)
-            components = connected_components(links)
-        else:
-            nodes, components = self._nodes, self._components()
-        nodes = _labelled(nodes.drop("prefix"), components)
+        linked = self._by_all_pairs() if count_links else self._in_two_rounds()
+        own = self._nodes.select("node", "key", "doc_id", "copies", "n_shingles")
+        nodes = own.join(linked, "node", "left")
+        nodes = materialize(nodes.withColumn("component", F.coalesce("component", "node")))
         lowest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("lowest")
         totals = nodes.groupBy("component").agg(lowest, F.sum("copies").alias("component_size"))
+        n_links = (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links")
         return nodes.join(materialize(totals), "component").select(
             "key",
             "n_shingles",
             F.col("lowest.doc_id").alias("component_id"),
             "component_size",
             (F.col("lowest.key") == F.col("key")).alias("leads"),
-            *["n_links"] * count_links,
+            *([n_links] if count_links else []),
         )
 
-    def _components(self) -> DataFrame:
-        placed = self._in_blocks(self._postings)
-        blocks = F.when(F.col("node") == F.col("centre"), _all_blocks()).otherwise(F.array("block"))
-        tiles = placed.select("node", F.col("node").alias("side"), F.explode(blocks).alias("tile"))
-        components = materialize(connected_components(self._compared(tiles)))
-
-        homes = _labelled(placed.select("node", "block"), components)
-        postings = materialize(self._postings.join(homes, "node"))
-        spans = [F.min(name) != F.max(name) for name in ("component", "block")]
-        tokens = postings.groupBy("token").agg((spans[0] & spans[1]).alias("open")).where("open")
-        postings = _of_candidates(postings.drop("block").join(materialize(tokens), "token", "semi"))
-        if postings.isEmpty():
-            return components
-        links = self._compared(self._all_tiles(postings, self._in_blocks(postings, "component")))
-        return connected_components(links.select("source", "target").union(components))
-
-    def _candidate_texts(self, texts: DataFrame) -> DataFrame:
-        """The text of each candidate, from one of its rows."""
-        nodes = self._nodes.join(self._postings.select("node").distinct(), "node")
-        nodes = materialize(nodes.select("node", "key", "doc_id", "copies"))
-        rows, own = attach(texts, nodes, key=F.col("key"))
-        first = F.col(own).isNotNull() & F.col("doc_id").eqNullSafe(F.col(own)["doc_id"])
-        return rows.where(first).select(f"{own}.node", f"{own}.copies", "text").distinct()
-
-    def _in_blocks(self, postings: DataFrame, component: str = "node") -> DataFrame:
-        """Each node's ``group`` and ``block``, and the group's ``centre`` and number of ``blocks``.
-
-        A group is the neighbourhood of the lowest node that its members share enough tokens with.
-        But a known component too large for a block is a group with nothing to compare inside, which
-        has a negative number.
+    def _in_two_rounds(self) -> DataFrame:
+        """Each candidate's ``component``."""
+        nodes = self._within_blocks()
+        spans = [F.min(name) != F.max(name) for name in ("component", "tile")]
+        unfinished = _candidates(nodes, is_open=spans[0] & spans[1])
+        if not unfinished.isEmpty():
+            nodes = _merged(nodes, self._across_blocks(unfinished))
+        return nodes.select("node", "component")
+
+    def _by_all_pairs(self) -> DataFrame:
+        """Each candidate's ``component``, and its ``n_links`` to the rows of other nodes."""
+        found = self._across_blocks(self._candidates)
+        counts = found.groupBy("node", "component").agg(F.sum("n_links").alias("n_links"))
+        return _merged(counts, found)
+
+    def _within_blocks(self) -> DataFrame:
+        """The candidates with the ``tile`` of their block and the ``component`` found there.
+
+        Blocks overlap only in their group's centre, which names all that is connected with it. Such
+        a component of several blocks is ``settled``: nothing within it is compared again.
         """
-        by_hub = postings.groupBy("node", "weight", "need", "hub").agg(
-            F.min(component).alias("component"),
-            F.sum("popularity").alias("popularity"),
-            (F.count("*") >= F.col("need")).alias("is_close"),
-        )
-        nodes = by_hub.groupBy("node", "weight", "component").agg(
-            F.coalesce(F.min(F.when(F.col("is_close"), F.col("hub"))), F.min("hub")).alias("hub"),
-            F.sum("popularity").alias("centrality"),
-        )
-        nodes = materialize(nodes)
-        is_large = (F.sum("weight") > self._block_bytes).alias("settled")
-        settled = materialize(nodes.groupBy("component").agg(is_large).where("settled"))
-        nodes = nodes.join(settled, "component", "left")
-        group = F.when(F.col("settled"), -1 - F.col("component")).otherwise(F.col("hub"))
-        nodes = nodes.select("node", "weight", "centrality", group.alias("group"))
-        groups = nodes.groupBy("group").agg(
-            F.least(F.ceil(F.sum("weight") / self._block_bytes), F.count("*")).alias("blocks"),
-            F.max_by("node", "centrality").alias("centre"),
-        )
-        placed = nodes.select("node", "group").join(materialize(groups), "group")
-        return placed.withColumn("block", _block(F.pmod(F.xxhash64("node"), "blocks")))
-
-    def _all_tiles(self, postings: DataFrame, placed: DataFrame) -> DataFrame:
-        """Each node in a tile with every block of every group that has enough of its tokens."""
-        placed = materialize(placed.select("node", "group", "blocks", "block"))
-        postings = postings.select("token", "node", "need").join(placed, "node")
+        is_centre = F.col("node") == F.col("centre")
+        tiles = F.explode(F.when(is_centre, _all_blocks()).otherwise(F.array("block")))
+        members = self._in_blocks(self._candidates).withColumn("tile", tiles)
+        found = self._compared(members.withColumns({"side": F.col("node"), "first": is_centre}))
+        settled = (F.col("reached") == F.col("centre")) & (F.col("blocks") > 1)
+        own = found.where(F.col("tile") == F.col("block"))
+        own = own.withColumns({"component": F.col("reached"), "settled": settled})
+        return materialize(own.select(*self._nodes.columns, "tile"))
+
+    def _across_blocks(self, candidates: DataFrame) -> DataFrame:
+        """Compare each node with every block of every group that has enough of its tokens."""
+        placed = materialize(self._in_blocks(candidates))
+        postings = placed.withColumn("token", F.explode("tokens"))
         hosts = materialize(postings.select("token", "group", "blocks").distinct())
+        visitor = ["node", "component", "need", "block"]
         visits = (
-            postings.select("token", "node", "need", "block", F.col("group").alias("own"))
+            postings.select("token", *visitor, "settled", F.col("group").alias("own_group"))
             .join(hosts.hint("merge"), "token")
-            .where((F.col("group") != F.col("own")) | (F.col("own") >= 0))
-            .groupBy("node", "need", "block", "group", "blocks")
+            .where((F.col("group") != F.col("own_group")) | ~F.col("settled"))
+            .groupBy(*visitor, "group", "blocks")
             .count()
             .where(F.col("count") >= F.col("need"))
-            .select("node", "block", F.explode(_all_blocks()).alias("other"))
+            .select("node", "component", "block", F.explode(_all_blocks()).alias("other"))
         )
-        tile = F.array(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-        side = F.when(visits.block == visits.other, visits.node).otherwise(visits.block)
-        return visits.select("node", side.alias("side"), tile)
-
-    def _compared(self, tiles: DataFrame) -> DataFrame:
-        """Edges that connect the similar nodes on different sides of any tile."""
-        members = tiles.join(self._texts, "node").repartition(task_count(self._spark), "tile")
-        compare = self._compare
-        edges = members.groupBy("tile").applyInArrow(
-            lambda tile: compare(tile), "source bigint, target bigint, n_links bigint"
+        roles = {
+            "tile": F.array(F.least("block", "other"), F.greatest("block", "other")),
+            "side": F.when(visits.block == visits.other, visits.node).otherwise(visits.block),
+            "first": F.lit(False),
+        }
+        return materialize(self._compared(visits.withColumns(roles)).where(F.col("n_links") > 0))
+
+    def _in_blocks(self, candidates: DataFrame) -> DataFrame:
+        """Add each node's ``block``, and its group's ``centre`` and number of ``blocks``."""
+        groups = candidates.groupBy("group").agg(
+            F.least(F.ceil(F.sum("weight") / self._block_bytes), F.count("*")).alias("blocks"),
+            F.max_by("node", "centrality").alias("centre"),
         )
-        return materialize(edges)
+        placed = candidates.join(materialize(groups), "group")
+        return placed.withColumn("block", _block(F.pmod(F.xxhash64("node"), "blocks")))
+
+    def _compared(self, members: DataFrame) -> DataFrame:
+        """Within each ``tile``, link similar nodes whose ``side`` and ``component`` both differ.
+
+        This adds ``n_links``, and the component ``reached``, which is that of a node marked
+        ``first`` if there is one.
+        """
+        added = {name: F.lit(None).cast("bigint") for name in ("reached", "n_links")}
+        tiles = members.join(self._texts, "node").repartition(task_count(self._spark), "tile")
+        schema, compare = tiles.drop("text", "rows").withColumns(added).schema, self._compare
+        return tiles.groupBy("tile").applyInArrow(lambda tile: compare(tile), schema)
 
 
 def _frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
@@ -223,36 +215,59 @@ def _distinct_texts(texts: DataFrame, levels: Broadcast, similarity: Similarity)
         prefixes = sets.prefixes(levels.value, 0, similarity)
         tokens = arrays.as_lists(prefixes.items.view(np.int64), prefixes.bounds)
         need = similarity.least_in_prefixes(sets.sizes)
-        return {"n_shingles": sets.sizes, "need": need, "prefix": tokens}
+        return {"n_shingles": sets.sizes, "need": need, "tokens": tokens}
 
     weighed = texts.withColumn("weight", F.octet_length("text").cast("bigint") + _NODE_BYTES)
-    schema = "n_shingles bigint, need int, prefix array<bigint>"
+    schema = "n_shingles bigint, need int, tokens array<bigint>"
     return (
         with_computed(weighed, measure, schema, F.col("text"))
         .groupBy("key")
         .agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("n_shingles", "weight", "need", "prefix")),
+            *(F.first(name).alias(name) for name in ("n_shingles", "weight", "need", "tokens")),
         )
         .where(F.col("n_shingles") > 0)
         .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"component": F.col("node"), "settled": F.lit(False)})
     )
 
 
-def _shared_tokens(nodes: DataFrame) -> DataFrame:
-    """Each node's prefix tokens that others have too. ``hub`` is the lowest node of a token."""
-    postings = nodes.select("node", F.explode("prefix").alias("token"))
-    holders = postings.groupBy("token").agg(F.min("node").alias("hub"), F.count("*").alias("n"))
-    shared = postings.join(materialize(holders.where(F.col("n") > 1)).hint("shuffle_hash"), "token")
-    popularity = (F.col("n") / F.col("n_shingles")).alias("popularity")
-    return shared.join(nodes, "node").select("token", "node", "weight", "need", "hub", popularity)
+def _candidates(nodes: DataFrame, is_open: Column) -> DataFrame:
+    """The nodes with as many open tokens as they ``need`` for a link, and with only those.
+
+    ``is_open`` is an aggregate over the nodes of a token, the lowest of which is its hub. A node's
+    ``group`` is the lowest hub of enough of its tokens, but a settled component stays together.
+    """
+    postings = nodes.withColumn("token", F.explode("tokens"))
+    hub, holders = F.min("node").alias("hub"), F.count("*").alias("holders")
+    tokens = postings.groupBy("token").agg(hub, holders, is_open.alias("open")).where("open")
+    by_node = (
+        postings.join(materialize(tokens).hint("shuffle_hash"), "token")
+        .groupBy("node")
+        .agg(
+            F.collect_list("token").alias("tokens"),
+            F.sort_array(F.collect_list("hub")).alias("hubs"),
+            F.sum("holders").alias("holders"),
+        )
+    )
+    close = F.filter("hubs", lambda hub, place: hub == F.get("hubs", place + F.col("need") - 1))
+    own_group = F.when(F.col("settled"), -1 - F.col("component"))
+    return materialize(
+        nodes.drop("tokens")
+        .join(by_node, "node")
+        .where(F.size("tokens") >= F.col("need"))
+        .withColumn("group", F.coalesce(own_group, F.get(close, 0), F.get("hubs", 0)))
+        .withColumn("centrality", F.col("holders") / F.col("n_shingles"))
+        .drop("hubs", "holders")
+    )
 
 
-def _of_candidates(postings: DataFrame) -> DataFrame:
-    """The postings of the nodes that have as many as they ``need`` for a link."""
-    counted = postings.withColumn("n", F.count("*").over(Window.partitionBy("node")))
-    return materialize(counted.where(F.col("n") >= F.col("need")).drop("n"))
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of each node, taken from the first of its ``rows``."""
+    wanted = nodes.select("key", "node", "copies", F.col("doc_id").alias("first_id"))
+    first = texts.join(wanted.hint("shuffle_hash"), "key").where("doc_id <=> first_id")
+    return first.select("node", F.col("copies").alias("rows"), "text").distinct()
 
 
 def _block(number: Column) -> Column:
@@ -263,21 +278,29 @@ def _all_blocks() -> Column:
     return F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), _block)
 
 
-def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    labelled = nodes.join(components, "node", "left")
-    return labelled.withColumn("component", F.coalesce("component", "node"))
+def _merged(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """The nodes, with one name for all components that have reached each other."""
+    edges = found.where(F.col("component") != F.col("reached")).select("component", "reached")
+    edges = edges.coalesce(1 + edges.count() // _EDGES_PER_TASK)
+    stars = map_batches(edges, _as_stars, "source bigint, target bigint")
+    renamed = nodes.join(connected_components(stars).toDF("component", "name"), "component", "left")
+    return renamed.withColumn("component", F.coalesce("name", "component")).drop("name")
 
 
-def _with_link_counts(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    counts = links.groupBy(F.col("source").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    with_copies = F.zeroifnull("n_links") + F.col("copies") - 1
-    return nodes.join(counts, "node", "left").withColumn("n_links", with_copies)
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Contract the edges of each batch, which saves rounds of shuffles."""
+    for edges in batches:
+        names, ends = np.unique(np.stack(edges.columns), return_inverse=True)
+        yield {"source": names, "target": names[arrays.lowest_connected(*ends, len(names))]}
 
 
 def _compare_tile(levels: Broadcast, similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """For each node with a link, the first node that it reaches and how many rows it links to."""
-    nodes, sides, copies = (tile[name].to_numpy() for name in ("node", "side", "copies"))
-    sets = Sets.of_shingles(tile["text"].combine_chunks(), similarity.shingle_words)
-    links = similar_pairs(sets, sides[:, None] != sides, levels.value, similarity)
-    edges = {"source": nodes, "target": nodes[lowest_reachable(links)], "n_links": links @ copies}
-    return pa.table(edges).filter(links.any(axis=0))
+    tile = tile.sort_by([("first", "descending")])
+    sides, components, rows = (tile[name].to_numpy() for name in ("side", "component", "rows"))
+    links = (sides[:, None] != sides) & (components[:, None] != components)
+    if links.any():
+        sets = Sets.of_shingles(tile["text"].combine_chunks(), similarity.shingle_words)
+        links = similar_pairs(sets, links, levels.value, similarity)
+    reached = components[arrays.lowest_connected(*np.nonzero(links), len(links))]
+    found = tile.drop_columns(["text", "rows"]).append_column("reached", [reached])
+    return found.append_column("n_links", [links @ rows])

@@ -53,7 +53,8 @@ def _gnu(kind: str, initials: str) -> tuple[str, ...]:
 
 
 def _creative_commons(terms: str, initials: str) -> tuple[str, ...]:
-    names = [f"a Creative Commons {terms} {end}" for end in ("License", "4.0 International License")]
+    endings = ("License", "4.0 International License")
+    names = (f"a Creative Commons {terms} {ending}" for ending in endings)
     address = f"creativecommons.org/licenses/{initials}/4.0"
     return address, *_statements(*names, f"CC {initials} 4.0"), *_identifiers(f"CC-{initials}-4.0")
 

@@ -146,16 +146,6 @@ def similar_pairs(
     return pairs
 
 
-def lowest_reachable(links: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix of links, the first row of its component."""
-    labels = np.arange(len(links))
-    while True:
-        lowered = np.where(links, labels, labels[:, None]).min(axis=1)
-        if np.array_equal(lowered, labels):
-            return labels
-        labels = lowered[lowered]
-
-
 def _shortness(words: Words, width: int) -> np.ndarray:
     starts, long = words.packed.bounds, _LONG_WORD_BYTES * width
     sizes = starts.take(np.arange(len(words)) + width, mode="clip") - starts[:-1]

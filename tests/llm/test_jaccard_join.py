@@ -68,9 +68,9 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     chance, base, compared = random.Random(1), prose(0, 100), []
     compare = jaccard_join._Join._compared
 
-    def counting(join, tiles):
-        compared.append(tiles.count())
-        return compare(join, tiles)
+    def counting(join, members):
+        compared.append(members.count())
+        return compare(join, members)
 
     monkeypatch.setattr(jaccard_join._Join, "_compared", counting)
     texts = [text_of(edited(base, chance, 2)) for _ in range(600)] + [text_of(base)]
