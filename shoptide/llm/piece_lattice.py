@@ -1,11 +1,16 @@
 """All the ways to spell words with the pieces of a vocabulary, and sums over them."""
 
+import math
+
 import numpy as np
 import pandas as pd
 
 from shoptide.llm import arrays
 from shoptide.llm.words import Texts
 
+# With fewer edges than this to a step, a plain loop is faster than calls to NumPy.
+_FEW_EDGES = 24
+
 
 class PieceTrie:
     """Finds every occurrence of a set of byte strings."""
@@ -69,15 +74,27 @@ class Lattice:
     def _recurse(self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """For each node, the log probability of all paths to it from its word's origin.
 
-        All words advance together, one byte of distance from the origin at a time.
+        All words advance together, one byte of distance from the origin at a time. The ends of
+        the few longest are finished edge by edge.
         """
         distances = np.abs(targets - origins[self._words])
         order = np.argsort(distances.astype(np.min_scalar_type(distances.max())), kind="stable")
         totals = np.full(self._lasts[-1] + 1, -np.inf)
         totals[origins] = 0.0
-        steps = arrays.bounds_of(np.bincount(distances))
-        for start, end in zip(steps[:-1], steps[1:], strict=True):
-            edges = order[start:end]
-            arriving = totals[sources[edges]] + self._log_probabilities[self._pieces[edges]]
-            np.logaddexp.at(totals, targets[edges], arriving)
+        sources, targets = sources[order], targets[order]
+        weights = self._log_probabilities[self._pieces[order]]
+        sizes = np.bincount(distances)
+        steps = arrays.bounds_of(sizes[: np.flatnonzero(sizes >= _FEW_EDGES).max(initial=0) + 1])
+        for step in map(slice, steps[:-1], steps[1:]):
+            np.logaddexp.at(totals, targets[step], totals[sources[step]] + weights[step])
+        rest = (memoryview(edges[steps[-1] :]) for edges in (sources, targets, weights))
+        _add_one_by_one(memoryview(totals), *rest)
         return totals
+
+
+def _add_one_by_one(
+    totals: memoryview, sources: memoryview, targets: memoryview, weights: memoryview
+) -> None:
+    for source, target, weight in zip(sources, targets, weights, strict=True):
+        arriving, known = totals[source] + weight, totals[target]
+        totals[target] = max(arriving, known) + math.log1p(math.exp(-abs(arriving - known)))
