@@ -52,6 +52,7 @@ _MARKUP = re.compile(
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in _RAW_TEXT_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LAYOUT_NAME = re.compile(r"\b(?:has|with|no)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -173,7 +174,7 @@ class _Reader:
         name = "" if tag in PROSE_TAGS else classes or own_id.rstrip("0123456789")
         # Headings are named after their topic, and highlighted code has spans called "comment".
         by_name = tag not in HEADINGS and tag not in ("a", "main") and parent.tag != "pre"
-        words = _NAME_WORD.findall(f"{classes} {own_id}") if by_name and attributes else ()
+        names = _LAYOUT_NAME.sub("", f"{classes} {own_id}") if by_name and attributes else ""
         return Element(
             tag,
             name,
@@ -181,7 +182,7 @@ class _Reader:
             self._paths.setdefault((parent.path, tag, name), len(self._paths) + 1),
             is_furniture=tag in _FURNITURE_TAGS
             or role in _FURNITURE_ROLES
-            or any(word.lower() in _FURNITURE_WORDS for word in words),
+            or any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names)),
             is_hidden=parent.is_hidden
             or tag in _UNSEEN_TAGS
             or "hidden" in attributes

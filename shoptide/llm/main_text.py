@@ -32,8 +32,13 @@ _PUNCTUATION = re.compile("[.,;:!?。，、；：！？؟،।]")
 # A path with more of its text in links than this is a menu or a list of teasers.
 _MENU_LINK_SHARE = 0.7
 
-# What is left of a score after a step into or out of a container that may hold something else.
+# What is left of a score after a step into or out of a container that may hold something else, and
+# after a step up to the one that holds the headline.
 _CONTAINER_STEP = 0.3
+_TITLED_STEP = 0.5
+
+# The part of the threshold that is asked of prose which lies between selected blocks.
+_AMID_ARTICLE = 0.2
 
 # Factors on a path's score for lying inside <article> or <main>, or far from the headline.
 _ARTICLE_FACTOR = 4.0
@@ -83,7 +88,7 @@ def content_blocks(page: Page, threshold: float = THRESHOLD) -> list[Block]:
     def is_wrapped_content(element: Element) -> bool:
         """Quotes, code and tables amid an article often have a container of their own."""
         is_content = element.tag in PROSE_TAGS or element.tag in TABLE_TAGS
-        return is_content and smoothed[element] >= least * _CONTAINER_STEP
+        return is_content and smoothed[element] >= least * _AMID_ARTICLE
 
     spanned = zip(blocks[first:last], strong[first:last], strict=True)
     return [block for block, is_strong in spanned if is_strong or is_wrapped_content(block.element)]
@@ -115,15 +120,13 @@ class _Path:
     def score(self, element: Element) -> float:
         """The ratios, fused by a weighted geometric mean, for one of the path's elements.
 
-        Ratios by holder tell an article, whose paragraphs share a parent, from a long thread of
-        comments, which each have their own.
+        Only the fullest holder's part counts, and the less the more holders there are. That tells
+        an article, whose paragraphs share a parent, from a thread of comments.
         """
-        prose, holders = self.length - self.link_length, len(self.holders)
-        fused = (
-            (prose / holders) ** 0.5
-            * (prose / self.nodes) ** 0.25
-            * (1 + self.punctuation / holders) ** 0.25
-        )
+        prose = self.length - self.link_length
+        part = self.fullest_holder / self.length / len(self.holders) ** 0.25
+        length, per_node, punctuation = prose * part, prose / self.nodes, self.punctuation * part
+        fused = length**0.5 * per_node**0.2 * (1 + punctuation) ** 0.3
         # Containers without names have the same path whatever they are for.
         if element.parent and not element.parent.name:
             fused *= self.holders[element.parent] / self.fullest_holder
@@ -151,22 +154,30 @@ def _smooth(
     """Give each element the best score that reaches it, up the tree and then down again."""
     root, *elements = page.elements
     titled = headline.element.parent if headline else None
+    parents = {element.parent for element in elements}
+    instances = Counter(element.path for element in elements)
 
     def is_part_of_parent(element: Element) -> bool:
-        if element.parent.in_article:
-            return element.tag != "article"
-        path = paths.get(element.path)
-        stands_for_paragraph = path is not None and path.nodes > len(path.holders)
-        return element.tag in PROSE_TAGS or (stands_for_paragraph and element.parent is not root)
+        if element.tag in PROSE_TAGS:
+            return True
+        if element.parent is root:
+            return False
+        if element.tag == "section":
+            return element.parent.in_article or not element.name
+        if path := paths.get(element.path):
+            # Several containers of bare text side by side stand for paragraphs.
+            is_bare = element.tag == "div" and element not in parents
+            return is_bare and path.nodes > len(path.holders)
+        return element.parent.in_article and instances[element.path] == 1
 
     scores = defaultdict(float, fused)
     for element in reversed(elements):
-        free = is_part_of_parent(element) or (element.parent is titled and titled is not root)
-        passed = scores[element] * (1 if free else _CONTAINER_STEP)
+        step = _TITLED_STEP if element.parent is titled else _CONTAINER_STEP
+        free = is_part_of_parent(element) or element.parent.in_article
+        passed = scores[element] * (1 if free else step)
         scores[element.parent] = max(scores[element.parent], passed)
     for element in elements:
-        is_chapter = element.tag == "section" and not element.name
-        free = is_part_of_parent(element) or element.tag in TABLE_TAGS or is_chapter
+        free = is_part_of_parent(element) or element.tag in TABLE_TAGS
         passed = scores[element.parent] * (1 if free else _CONTAINER_STEP)
         scores[element] = max(scores[element], passed)
     return scores
@@ -175,8 +186,8 @@ def _smooth(
 def _furniture(page: Page) -> dict[Element, Element]:
     """The elements that their markup sets apart from the article, with the outermost such ancestor.
 
-    A mark on a wrapper around the headline and most of the text, as in ``class="has-sidebar"`` or
-    a form around the whole page, is not believed.
+    A mark is not believed on a wrapper around the headline and most of the text, such as a form
+    around the whole page.
     """
     root, *elements = page.elements
     mass = Counter()
@@ -190,7 +201,8 @@ def _furniture(page: Page) -> dict[Element, Element]:
             central.add(element.parent)
     outermost = {}
     for element in elements:
-        is_wrapper = element in central and 2 * mass[element] > mass[root]
+        may_wrap = element in central or (element.tag == "form" and not central)
+        is_wrapper = may_wrap and 2 * mass[element] > mass[root]
         if element.parent in outermost:
             outermost[element] = outermost[element.parent]
         elif element.is_furniture and not is_wrapper:

@@ -34,6 +34,16 @@ LAYOUTS = {
         <td>{side}<tr><td colspan=3>{foot}</table>""",
     "form": """<form id="page"><div class="menu">{menu}</div><div><h1>{title}</h1>{first}
         {rest}</div><div role="contentinfo">{foot}</div></form>""",
+    "flat": """<div class="x">{notice}</div>{menu}<h1>{title}</h1>{first}<div class="y">{ad}</div>
+        {rest}<div class="z">{comments}</div><div class="w">{foot}</div>""",
+    "site name": """<div class="q"><h1>Site</h1><p>{notice}</p></div><div class="s">{side}</div>
+        <div class="t"><h2>{title}</h2>{first}{rest}</div><div class="u">{comments}</div>""",
+    "all inside": """<article><h1>{title}</h1>{first}<div class="z">{ad}</div>{rest}
+        <section class="q">{comments}</section></article><div class="e">{side}</div>""",
+    "chapters": """<main><h1>{title}</h1><section>{first}</section><section>{rest}</section>
+        <section class="j">{comments}</section></main><div class="e">{side}</div>""",
+    "wrapped": """<div class="w"><h1>{title}</h1><div class="b">{first}{rest}</div>
+        <div class="s">{side}</div><p>{foot}</p></div>""",
 }
 
 
