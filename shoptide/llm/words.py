@@ -14,6 +14,10 @@ WHITE_SPACE = b" \t\n\v\f\r"
 NON_ASCII = bytes(range(0x80, 0x100))
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
+# Words are hashed eight bytes at a time, all at once. The few longer than this are hashed singly.
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Texts:
@@ -100,8 +104,17 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """Each word's 64-bit hash, which is the same in every batch."""
-        distinct = self.vocabulary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.ids]
+        data, sizes = self.texts.data, self.ends - self.starts
+        eights = np.ndarray(len(data), "<u8", data + bytes(7), strides=1)
+        hashes, unfinished = arrays.scramble(sizes), np.arange(len(sizes))
+        for done in range(0, _SHORT_WORD_BYTES, 8):
+            left = sizes[unfinished] - done
+            part = eights[self.starts[unfinished] + done] & _FIRST_BYTES.take(left, mode="clip")
+            hashes[unfinished] = arrays.scramble(hashes[unfinished] ^ part)
+            unfinished = unfinished[left > 8]
+        for word in unfinished:
+            hashes[word] = xxh3_64_intdigest(data[self.starts[word] : self.ends[word]])
+        return hashes
 
     def cut(self, removed: np.ndarray) -> tuple[list[list[dict]], list[str | None]]:
         """Take the marked words out of the texts, each run with the gap that follows it.

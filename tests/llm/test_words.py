@@ -40,6 +40,14 @@ def test_a_cut_leaves_the_other_words_and_names_its_spans(texts, chance):
         assert inside == [word for word, cut in marked if cut]
 
 
+def test_words_have_the_same_hash_only_if_they_are_the_same():
+    distinct = ["a" * size + end for size in range(45) for end in ("b", "\x00", "é")]
+    words = Texts.of([" ".join(distinct), "\n".join(reversed(distinct))]).words()
+    assert len(set(words.hashes)) == len(distinct)
+    assert list(words.hashes) == list(words.hashes[::-1])
+    assert len(Texts.of([None]).words().hashes) == 0
+
+
 def test_a_batch_is_bounded_in_bytes(spark):
     def sizes(texts):
         return {"size": [len(texts)] * len(texts)}
