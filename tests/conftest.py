@@ -4,6 +4,9 @@ from shoptide.session import build_session, temporary_settings
 from tests.awkward import awkward_tables
 from tests.support import AS_IF_LARGE, shared_tables, write_tables
 
+# Thousands of tiny jobs never repay the JVM's optimising compiler.
+SHORT_JOB_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -12,6 +15,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": SHORT_JOB_OPTIONS,
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A half-hour offset and a clock change within the data expose any reliance on the zone.

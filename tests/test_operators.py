@@ -231,7 +231,7 @@ def test_a_tile_is_multiplied_in_bounded_chunks(monkeypatch, dense_cells, min_sh
 
 
 def test_the_matches_of_one_key_are_spread_over_tasks(spark):
-    side = spark.range(1200).withColumn("key", F.lit(1))
+    side = spark.range(1200).withColumn("key", F.floor(F.col("id") / 1200))
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": 12}):
         joined = joins.expanding_join(side, side.withColumnRenamed("id", "other"), ["key"])
         loads = [load for _, load in rows(joined.groupBy(F.spark_partition_id()).count())]
