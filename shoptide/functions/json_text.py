@@ -2,10 +2,12 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from shoptide.functions.columns import ColumnOrName, as_column, evaluated_once
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "flawed_text"}
+_MARK = "_mark"
 
 # Text in which every string is closed, and holds no control character or unknown escape.
 _SOUND_STRINGS = r'^(?:[^"]++|"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+")*+\z'
@@ -20,23 +22,28 @@ def with_json_object(rows: DataFrame, name: str, text: ColumnOrName, kind: str)
 
     It is null unless the text is one complete object. A field of the wrong type is null on its own.
 
-    ``from_json`` stops after the first object, so it would accept two lines run together. Parsing
-    the text inside an envelope, whose last field must also be reached, rules that out in one pass.
-    It also passes over a broken string as it does over a wrong type, so the few texts in which it
-    met any flaw have their strings checked.
+    ``from_json`` stops after the first object, so it would accept two lines run together. So the
+    text is parsed in a list between two marks, which must both be found. A mark is the text's hash,
+    and therefore not in the text. The parser also passes over a broken string as it does over a
+    wrong type, so the few texts in which it met any flaw have their strings checked.
     """
-    text = as_column(text)
-    wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"complete":true}'))
-    layout = f"objects array<{kind}>, complete boolean, flawed_text string"
-    envelope = F.col(name)
+    text, item = as_column(text), DataType.fromDDL(kind)
+    is_struct, mark = isinstance(item, StructType), F.xxhash64(text).cast("string")
+    before = F.concat(F.lit(f'{{"objects":[{{"{_MARK}":"'), mark, F.lit('"},'))
+    after = F.concat(F.lit(f',{{"{_MARK}":"'), mark, F.lit('"}]}'))
+    marked = item.add(_MARK, "string") if is_struct else item
+    layout = f"objects array<{marked.simpleString()}>, flawed_text string"
+    envelope = F.from_json(F.concat(before, text, after), layout, _OPTIONS)
+
+    objects, flawed_text = F.col(name)["objects"], F.col(name)["flawed_text"]
+    first, found, last = (F.get(objects, place) for place in range(3))
     is_one_object = (
-        envelope["complete"]
-        & (F.size(envelope["objects"]) == 1)
-        & (envelope["flawed_text"].isNull() | envelope["flawed_text"].rlike(_SOUND_STRINGS))
-        & ~_closes_envelope(text)
+        (first[_MARK] == mark)
+        & (last[_MARK] == first[_MARK])
+        & (flawed_text.isNull() | flawed_text.rlike(_SOUND_STRINGS))
     )
-    parsed = rows.withColumn(name, evaluated_once(F.from_json(wrapped, layout, _OPTIONS)))
-    return parsed.withColumn(name, F.when(is_one_object, envelope["objects"][0]))
+    value = F.when(is_one_object, found.dropFields(_MARK) if is_struct else found)
+    return rows.withColumn(name, evaluated_once(envelope)).withColumn(name, evaluated_once(value))
 
 
 def as_spelled(field: str, text: Column) -> Column:
@@ -48,10 +55,3 @@ def as_spelled(field: str, text: Column) -> Column:
     spelled = F.regexp_extract(text, rf'"{field}"\s*+:\s*+({_JSON_FRACTION})', 1)
     is_number = value.rlike(_JAVA_DOUBLE) & (spelled.try_cast("double") == value.try_cast("double"))
     return F.when(is_number, spelled).otherwise(value)
-
-
-def _closes_envelope(text: Column) -> Column:
-    """Whether a stray bracket ends the envelope's list. It breaks an envelope that has no list."""
-    unlisted = F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}'))
-    is_broken = F.from_json(unlisted, "complete boolean", _OPTIONS)["complete"].isNull()
-    return text.contains("]") & is_broken

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptide.functions.columns import percent
+from shoptide.functions.columns import percent, sum_or_zero
 from shoptide.functions.labels import percent_text, sentence_case
 from shoptide.functions.shop import FUNNEL_TYPES, is_type
 from shoptide.operators.joins import repeat_for_each
@@ -57,18 +57,16 @@ def trend(counts: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     Given ``types``, all others are summed in ``other_count``. Otherwise every type found gets a
     column, in the order of their names.
     """
-    if types is None:
-        # One name for each column of the result.
-        found = counts.select("event_type").distinct().collect()
-        labels = types = sorted(name for (name,) in found)
-    else:
-        counts = counts.withColumn("event_type", F.when(is_type(*types), F.col("event_type")))
-        labels, types = [*types, "other"], [*types, None]
-    if not types:
-        return counts.select("window_start")
-    wide = counts.groupBy("window_start").pivot("event_type", types).sum("event_count")
-    wide = wide.toDF("window_start", *(f"cell_{number}" for number in range(len(types)))).fillna(0)
-    return wide.toDF("window_start", *_count_column_names(labels))
+    by_window = counts.groupBy("window_start")
+    if types is not None:
+        tests = [*map(is_type, types), ~is_type(*types)]
+        wide = by_window.agg(*(sum_or_zero("event_count", where=test) for test in tests))
+        return wide.toDF("window_start", *_count_column_names([*types, "other"]))
+    # One name for each column of the result.
+    found = sorted(name for (name,) in counts.select("event_type").distinct().collect())
+    wide = by_window.pivot("event_type", found).sum("event_count")
+    filled = wide.toDF("window_start", *(f"cell_{n}" for n in range(len(found)))).fillna(0)
+    return filled.toDF("window_start", *_count_column_names(found))
 
 
 def _count_column_names(types: Sequence[str]) -> list[str]:
