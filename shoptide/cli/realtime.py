@@ -84,7 +84,8 @@ def _track(spark: SparkSession, args: Namespace) -> None:
     if kind is live_views.BrandActivity:
         if not args.curated:
             raise ValueError("This view needs --curated, to fill in missing brands")
-        settings["brands"] = live_views.known_brands(read_curated(spark, args.curated))
+        history = read_curated(spark, args.curated).withColumnRenamed("line_no", "seq")
+        settings["brands"] = live_views.known_brands(history)
     view = kind(spark, args.table, **settings)
     options.run_stream(spark, args, partial(view.start, options.topic_stream(spark, args)))
 
