@@ -17,6 +17,9 @@ from shoptide.llm.words import WHITE_SPACE, Texts, Words
 # words and nine on average, and long ones are far rarer than if cuts were chosen by a bit mask.
 HORIZON = 4
 
+# One word repeated over and over has no lowest hash, and is cut after so many.
+MAX_CHUNK_WORDS = 24
+
 # Shifting two bits for each byte pushes a byte out of the 32-bit hash after sixteen more.
 GEAR_SHIFT = 2
 GEAR_BYTES = 32 // GEAR_SHIFT
@@ -78,4 +81,5 @@ def _ends_chunk(words: Words) -> np.ndarray:
     for step in range(1, HORIZON + 1):
         lowest[step:] &= hashes[step:] < hashes[:-step]
         lowest[:-step] &= hashes[:-step] <= hashes[step:]
-    return lowest
+    starts, ends = arrays.runs(np.ones(len(words), bool), words.bounds, np.roll(lowest, 1))
+    return lowest | (arrays.ranges(np.ones_like(starts), ends - starts) % MAX_CHUNK_WORDS == 0)

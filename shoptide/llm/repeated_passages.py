@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from shoptide.llm import arrays
 from shoptide.llm.attach import attach
 from shoptide.llm.batches import SPANS, Columns, utf8, with_computed
-from shoptide.llm.chunking import Chunks, passage_words
+from shoptide.llm.chunking import MAX_CHUNK_WORDS, Chunks, passage_words
 from shoptide.sources.workspace import materialize, release, work_scope
 
 MIN_WORDS = 50
 
-# How far a run can be widened at each end. A chunk of half this many words is already very rare.
-_REACH = 48
+# How many words a run can be widened by at each end.
+_REACH = 2 * MAX_CHUNK_WORDS
 
 _CHUNKS = "chunks array<struct<digest: bigint, start: int, end: int, again: boolean>>"
 _SURROUNDINGS = "surroundings array<struct<digest: bigint, before: binary, after: binary>>"
@@ -39,7 +39,7 @@ def find_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     ``n_words``, ``n_removed_words`` and ``removed_spans`` (code points). Words lie between ASCII
     white space, and each Chinese or Japanese character is one. Case and punctuation matter.
 
-    A passage is found if it holds one whole chunk, which is all but certain from 40 words on.
+    A passage is found if it holds one whole chunk, as over 99.9% of those of 50 words do.
 
     Null, empty and short texts stay as they are, and long ones are chunked whole. Rows that share
     an id tie: each gets its result, and neither cuts the other. Rows without an id come last, in an

@@ -73,7 +73,7 @@ def awkward_corpus() -> dict[str, list]:
         text_of(base[:-3], item[:3]),
         text_of(prose(2, 30), item, prose(3, 30)),
         text_of(prose(4, 80), base[:70]),
-        text_of(prose(5, 20_000)),
+        text_of(prose(5, 20_000, letters="aeiubdfgklm")),
     ]
     docs = [(n, text, ("en", "xx", None)[n % 3], "web", 0) for n, text in enumerate(texts)]
     docs += [docs[0], docs[13], (4, text_of(prose(6, 40)), "en", None, None)]

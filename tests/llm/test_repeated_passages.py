@@ -96,11 +96,14 @@ def test_rows_with_one_id_tie_and_rows_without_one_come_last(spark):
     assert rows(remove_repeated_passages(docs)) == [(None, "own"), *staying]
 
 
-def test_nearly_all_repeated_words_of_the_shared_documents_are_found(spark, data_dir):
+def test_the_shared_documents_lose_the_words_of_their_repeated_windows(spark, data_dir):
     texts = [doc["text"] for doc in records(data_dir, "documents")]
     left = without_repeated_windows(texts)
     expected = np.array([len(t.split()) - len(words) for t, words in zip(texts, left, strict=True)])
     found = find_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
     removed = np.array([count for _, count in rows(found.select("doc_id", "n_removed_words"))])
-    assert not removed[expected == 0].any()
-    assert np.abs(removed - expected).sum() < 0.02 * expected.sum()
+    # Of one word repeated over and over, a whole chunk stays and not just one word.
+    is_prose = np.array([5 * len(set(text.split())) > len(text.split()) for text in texts])
+    assert list(removed[is_prose]) == list(expected[is_prose])
+    assert np.all(removed <= expected)
+    assert removed[~is_prose].sum() > 0.8 * expected[~is_prose].sum()
