@@ -243,7 +243,7 @@ def _candidates(nodes: DataFrame, is_open: Column) -> DataFrame:
     hub, holders = F.min("node").alias("hub"), F.count("*").alias("holders")
     tokens = postings.groupBy("token").agg(hub, holders, is_open.alias("open")).where("open")
     by_node = (
-        postings.join(materialize(tokens).hint("shuffle_hash"), "token")
+        postings.join(materialize(tokens).hint("merge"), "token")
         .groupBy("node")
         .agg(
             F.collect_list("token").alias("tokens"),
@@ -266,7 +266,7 @@ def _candidates(nodes: DataFrame, is_open: Column) -> DataFrame:
 def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``text`` of each node, taken from the first of its ``rows``."""
     wanted = nodes.select("key", "node", "copies", F.col("doc_id").alias("first_id"))
-    first = texts.join(wanted.hint("shuffle_hash"), "key").where("doc_id <=> first_id")
+    first = texts.join(wanted.hint("merge"), "key").where("doc_id <=> first_id")
     return first.select("node", F.col("copies").alias("rows"), "text").distinct()
 
 

@@ -76,7 +76,7 @@ def sum_over_terms(
     rows = materialize(summed.drop("text").withColumn("row", F.monotonically_increasing_id()))
     rest = (
         rows.select("row", F.inline("rest"))
-        .join(terms.where(~is_frequent).hint("shuffle_hash"), "term")
+        .join(terms.where(~is_frequent).hint("merge"), "term")
         .groupBy("row")
         .agg(F.struct(*(F.sum(F.col("times") * F.col(v)).alias(v) for v in values)).alias("rare"))
     )
