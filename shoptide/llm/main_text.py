@@ -127,9 +127,10 @@ class _Path:
         part = self.fullest_holder / self.length / len(self.holders) ** 0.25
         length, per_node, punctuation = prose * part, prose / self.nodes, self.punctuation * part
         fused = length**0.5 * per_node**0.2 * (1 + punctuation) ** 0.3
-        # Containers without names have the same path whatever they are for.
-        if element.parent and not element.parent.name:
-            fused *= self.holders[element.parent] / self.fullest_holder
+        # Outside an article, containers without names have one path whatever they are for.
+        holder = element.parent
+        if holder and not holder.name and (holder.tag == "article" or not holder.in_article):
+            fused *= self.holders[holder] / self.fullest_holder
         fused *= _ARTICLE_FACTOR**element.in_article * _MAIN_FACTOR**element.in_main
         return fused * self.nearness
 

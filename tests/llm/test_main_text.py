@@ -97,6 +97,7 @@ def test_exactly_the_article_is_found(layout):
         ("<div>First line.<br><br>Second <a href=x>line</a>.</div>", "First line. Second line."),
         ("<p><b>Open<p>still</b> going.<p>Cut off <a href='", "Open still going. Cut off"),
         ("<article><h1>T</h1><table><tr><td>1<td>2</table><pre> a\n b</pre>", "T 1 2 a b"),
+        ("<article><div><p>A long start.</p></div><div><p>End</p></div>", "A long start. End"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
     ],
     ids=lambda value: value[:20],
