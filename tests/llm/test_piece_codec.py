@@ -28,7 +28,7 @@ def library():
     return SentencePieceProcessor(model_proto=read_tokenizer(PIECE_MODEL))
 
 
-@settings(database=None, deadline=None, max_examples=300)
+@settings(derandomize=True, deadline=None, max_examples=300)
 @given(batch=st.lists(texts, min_size=1, max_size=8))
 @example(batch=[text or "" for text in ODD_TEXTS])
 @example(batch=[*(" " * n + "=" * n for n in range(70)), "".join(prose(0, 3000))])
@@ -38,7 +38,7 @@ def test_ids_and_decoded_texts_are_those_of_the_library(codec, library, batch):
     assert codec.decode(ids) == list(map(library.decode, ids.to_pylist()))
 
 
-@settings(database=None, deadline=None)
+@settings(derandomize=True, deadline=None)
 @given(batch=st.lists(id_lists, min_size=1))
 @example(batch=[[3 + 0xC3, 2, 3 + 0xA9], [1, 3 + 0x20, 264], [1, 1, 28705, 264]])
 def test_any_ids_decode_as_in_the_library(codec, library, batch):

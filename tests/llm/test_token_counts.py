@@ -27,7 +27,7 @@ def tokenizers(request):
     return PreTokenizer(definition), Tokenizer.from_buffer(definition)
 
 
-@settings(database=None, deadline=None, max_examples=400)
+@settings(derandomize=True, deadline=None, max_examples=400)
 @given(batch=st.lists(texts, min_size=1, max_size=8))
 @example(batch=[text or "" for text in ODD_TEXTS])
 @example(batch=[f"a{chr(code)}'S {chr(code)}." for code in range(0x3100)])

@@ -20,7 +20,7 @@ def split(text):
     return re.findall(r"[^ \t\n]+", text or "")
 
 
-@settings(database=None, deadline=None)
+@settings(derandomize=True, deadline=None)
 @given(batches)
 def test_words_never_reach_from_one_text_into_the_next(texts):
     words = Texts.of(pa.array(["sliced off", *texts])[1:]).words()
@@ -28,7 +28,7 @@ def test_words_never_reach_from_one_text_into_the_next(texts):
     assert spelled.to_pylist() == list(map(split, texts))
 
 
-@settings(database=None, deadline=None)
+@settings(derandomize=True, deadline=None)
 @given(batches, st.randoms())
 def test_a_cut_leaves_the_other_words_and_names_its_spans(texts, chance):
     words = Texts.of(texts).words()
