@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptide-"))
+    context.setCheckpointDir(files.TemporaryFolder(spark, tempfile.gettempdir(), "shoptide").path)
     return context.getCheckpointDir()
 
 
