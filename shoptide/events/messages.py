@@ -60,19 +60,24 @@ def message_events(messages: DataFrame, *details: str) -> DataFrame:
     return valid_events(with_event_fields(messages, fields)).drop("is_object")
 
 
-def without_wrong_clocks(
+def without_wrong_clocks(events: DataFrame, max_lead: timedelta) -> DataFrame:
+    """Leave out the message events that claim to happen over ``max_lead`` after they arrived."""
+    return events.where(~_has_wrong_clock(max_lead))
+
+
+def guard_watermark(
     events: DataFrame, max_clock_lead: timedelta | None, lateness: timedelta
 ) -> DataFrame:
-    """Leave out the message events dated over ``max_clock_lead`` after they arrived, if it is set.
+    """Keep events with wrong clocks from a stream, if ``max_clock_lead`` is set.
 
-    Such an event moves a stream's watermark into the future, and so makes punctual ones late. With
+    Such an event moves the watermark into the future, and so makes punctual ones late. With
     a lead of at most ``lateness``, the watermark can never pass the time of arrival.
     """
     if max_clock_lead is None:
         return events
     if max_clock_lead > lateness:
         raise ValueError(f"A clock lead of {max_clock_lead} exceeds the lateness of {lateness}")
-    return events.where(~_has_wrong_clock(max_clock_lead))
+    return without_wrong_clocks(events, max_clock_lead)
 
 
 def _has_wrong_clock(max_lead: timedelta | None) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptide.events.counts import ALLOWED_LATENESS, WINDOW_SIZE, count_by_window
-from shoptide.events.messages import message_events, without_wrong_clocks
+from shoptide.events.messages import message_events, guard_watermark
 from shoptide.functions.times import Moment, floor_time, window_boundary
 from shoptide.sources.changelog import KPI_KEY, Changelog, snapshot, typed_lines
 from shoptide.sources.endpoint import RECEIPT_SCHEMA, Endpoint, push_counts
@@ -60,7 +60,7 @@ def start_kpi_stream(
         arrivals.fold(_summed)
 
     events = message_events(topic.stream(starting, run.checkpoint))
-    events = without_wrong_clocks(events, max_clock_lead, lateness)
+    events = guard_watermark(events, max_clock_lead, lateness)
     if cutover is not None:
         events = events.where(F.col("event_ts") >= window_boundary(cutover, window))
     rows, write = count_by_window(events, window, lateness), deliver

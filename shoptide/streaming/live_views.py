@@ -18,7 +18,7 @@ from shoptide.events.counts import (
     window_counts,
     with_watermarked_window,
 )
-from shoptide.events.messages import message_events, without_wrong_clocks
+from shoptide.events.messages import message_events, guard_watermark
 from shoptide.functions.columns import sum_or_zero
 from shoptide.functions.shop import (
     NO_BRAND,
@@ -94,7 +94,7 @@ class LiveView(ABC):
 
     def events(self, messages: DataFrame, *details: str) -> DataFrame:
         events = message_events(messages, *details)
-        return without_wrong_clocks(events, self.max_clock_lead, self.lateness)
+        return guard_watermark(events, self.max_clock_lead, self.lateness)
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         if run.first_version(self.open):
