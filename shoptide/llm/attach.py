@@ -26,5 +26,8 @@ def _joined(
     docs: DataFrame, table: DataFrame, keys: dict[str, Column], strategy: str
 ) -> tuple[DataFrame, str]:
     name = spare_name("attached")
-    matches = [value == F.col(name)[key] for key, value in keys.items()]
-    return docs.join(table.select(F.struct("*").alias(name)).hint(strategy), matches, "left"), name
+    # Keys get columns of their own. In the join's condition they would drag the text along.
+    own_keys = {f"{name}_{key}": value for key, value in keys.items()}
+    matches = [F.col(f"{name}_{key}") == F.col(name)[key] for key in keys]
+    packed = table.select(F.struct("*").alias(name)).hint(strategy)
+    return docs.withColumns(own_keys).join(packed, matches, "left").drop(*own_keys), name
