@@ -51,26 +51,43 @@ class Chunks:
     """Word positions in the batch, and 64-bit digests. ``bounds`` divides chunks among the texts.
 
     White space is neither hashed nor digested, so breaking lines anew changes nothing.
+
+    A chunk's context is the words that decide its cuts: every text with those words has the chunk.
+    If an end of the text had a say in the cuts, the context reaches beyond that end.
     """
 
     starts: np.ndarray
     ends: np.ndarray
     digests: np.ndarray
     bounds: np.ndarray
+    context_starts: np.ndarray
+    context_ends: np.ndarray
 
     @classmethod
     def of(cls, words: Words, min_words: int = 1) -> Self:
         """The chunks of the texts that have at least ``min_words``."""
         long_enough = np.repeat(words.counts >= min_words, words.counts)
-        starts, ends = arrays.runs(long_enough, words.bounds, np.roll(_ends_chunk(words), 1))
+        firsts, afters = arrays.runs(long_enough, words.bounds, np.roll(_is_lowest(words), 1))
+        parts = -((firsts - afters) // MAX_CHUNK_WORDS)
+        firsts, afters = np.repeat(firsts, parts), np.repeat(afters, parts)
+        starts = firsts + MAX_CHUNK_WORDS * arrays.ranges(np.zeros_like(parts), parts)
+        ends = np.minimum(starts + MAX_CHUNK_WORDS, afters)
         places, sizes = arrays.ranges(starts, ends - starts), ends - starts
         offsets = (places - np.repeat(starts, sizes)).astype(np.uint64)
         placed = arrays.scramble(words.hashes[places] + offsets)
         digests = arrays.sums(placed, arrays.bounds_of(sizes)).view(np.int64)
-        return cls(starts, ends, digests, np.searchsorted(starts, words.bounds))
+        bounds = np.searchsorted(starts, words.bounds)
+        return cls(starts, ends, digests, bounds, *_contexts(words, firsts, afters))
+
+
+def _contexts(words: Words, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches between lowest hashes, widened by the words that ``_is_lowest`` looks at."""
+    offsets = words.packed.bounds
+    first_bytes = offsets[np.maximum(starts - HORIZON, 0)] - GEAR_BYTES
+    return np.searchsorted(offsets, first_bytes, "right") - 1, ends + HORIZON + 1
 
 
-def _ends_chunk(words: Words) -> np.ndarray:
+def _is_lowest(words: Words) -> np.ndarray:
     packed = words.packed
     hashes = gear_hashes(packed.codes)[packed.bounds[1:] - 1]
     # Until the previous text of the batch has left the hash, it must not decide anything.
@@ -81,5 +98,4 @@ def _ends_chunk(words: Words) -> np.ndarray:
     for step in range(1, HORIZON + 1):
         lowest[step:] &= hashes[step:] < hashes[:-step]
         lowest[:-step] &= hashes[:-step] <= hashes[step:]
-    starts, ends = arrays.runs(np.ones(len(words), bool), words.bounds, np.roll(lowest, 1))
-    return lowest | (arrays.ranges(np.ones_like(starts), ends - starts) % MAX_CHUNK_WORDS == 0)
+    return lowest

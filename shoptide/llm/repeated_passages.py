@@ -1,34 +1,31 @@
 """Cutting passages out of documents when the corpus already has them.
 
-Texts are cut into content-defined chunks, and a chunk whose digest occurs earlier in the corpus is
-a copy. A run of chunks copied from one document stops short of the passage's true ends, because the
-chunks there reach into other text. So each run is widened word by word for as long as it agrees
-with that document.
+A word is cut if it lies in a window of ``min_words`` that came before. To spare most windows the
+comparison, texts are cut into content-defined chunks: a window cannot be repeated if it holds a
+chunk that occurs only once, together with the words that decide that chunk's cuts. All other
+windows are candidates, and are grouped by their hashes to find the first document of each.
 
-Only digests and positions are shuffled to find the runs. A chunk that millions of documents share
-is reduced to its first document before the shuffle, and adaptive execution splits the joins on it.
+A chunk or window that millions of documents share is combined before the shuffle, and adaptive
+execution splits the join on such a chunk.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm import arrays
 from shoptide.llm.attach import attach
 from shoptide.llm.batches import SPANS, Columns, utf8, with_computed
-from shoptide.llm.chunking import MAX_CHUNK_WORDS, Chunks, passage_words
+from shoptide.llm.chunking import Chunks, passage_words
+from shoptide.llm.words import Words
 from shoptide.sources.workspace import materialize, release, work_scope
 
 MIN_WORDS = 50
 
-# How many words a run can be widened by at each end.
-_REACH = 2 * MAX_CHUNK_WORDS
-
-_CHUNKS = "chunks array<struct<digest: bigint, start: int, end: int, again: boolean>>"
-_SURROUNDINGS = "surroundings array<struct<digest: bigint, before: binary, after: binary>>"
 _CUTS = f"n_words bigint, n_removed_words bigint, removed_spans {SPANS}, clean_text string"
 
 
@@ -39,21 +36,20 @@ def find_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     ``n_words``, ``n_removed_words`` and ``removed_spans`` (code points). Words lie between ASCII
     white space, and each Chinese or Japanese character is one. Case and punctuation matter.
 
-    A passage is found if it holds one whole chunk, as over 99.9% of those of 50 words do.
+    The result is that of comparing all windows of ``min_words``, as hashes of 64 bits.
 
     Null, empty and short texts stay as they are, and long ones are chunked whole. Rows that share
     an id tie: each gets its result, and neither cuts the other. Rows without an id come last, in an
     order fixed by their texts. Results replace columns of the same name.
     """
-    texts = docs.select(*(key.alias(name) for name, key in _identity().items()), "text")
+    texts = docs.select(_place().alias("place"), "text")
     with work_scope() as keep:
-        chunked = with_computed(texts, partial(_chunk, min_words), _CHUNKS, utf8())
-        chunked = materialize(chunked.drop("text"))
-        ends = materialize(_run_ends(_copied_chunks(chunked)))
-        release(chunked)
-        runs = keep(_with_surroundings(ends, texts))
-    rows, found = attach(docs, runs, **_identity())
-    cut = with_computed(rows, partial(_cut, min_words), _CUTS, utf8(), F.col(found)["ends"])
+        shared = _shared_chunks(texts, min_words)
+        firsts = _first_windows(texts, shared, min_words)
+        known = keep(shared.join(firsts.hint("merge"), "place", "full"))
+    rows, found = attach(docs, known, place=_place())
+    lists = F.col(found)["shared"], F.col(found)["firsts"]
+    cut = with_computed(rows, partial(_cut, min_words), _CUTS, utf8(), *lists)
     return cut.withColumn("clean_text", F.coalesce("clean_text", "text")).drop(found)
 
 
@@ -65,99 +61,69 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     return left.withColumn("doc", F.col("doc").withField("text", cut.clean_text)).select("doc.*")
 
 
-def _identity() -> dict[str, Column]:
-    """A row's place in the corpus, and what tells apart different texts in one place."""
-    text_hash = F.xxhash64("text")
-    after_all_ids = F.shiftrightunsigned(text_hash, 2) + 2**62
-    place = F.coalesce(F.col("doc_id").cast("bigint"), after_all_ids)
-    return {"place": place, "variant": F.hash("text")}
+def _place() -> Column:
+    """A row's place in the corpus."""
+    after_all_ids = F.shiftrightunsigned(F.xxhash64("text"), 2) + 2**62
+    return F.coalesce(F.col("doc_id").cast("bigint"), after_all_ids)
 
 
-def _copied_chunks(chunked: DataFrame) -> DataFrame:
-    """The chunks that occur earlier in the corpus, each with the place of its first ``owner``."""
-    chunks = chunked.select("place", "variant", F.inline("chunks"))
-    owners = chunks.groupBy("digest").agg(F.min("place").alias("owner"), F.count("*").alias("n"))
-    repeated = materialize(owners.where(F.col("n") > 1).drop("n"))
-    is_copy = (F.col("place") != F.col("owner")) | F.col("again")
-    return chunks.join(repeated.hint("merge"), "digest").where(is_copy)
-
+def _shared_chunks(texts: DataFrame, min_words: int) -> DataFrame:
+    """For each place, the digests of its chunks that occur more than once in the corpus."""
+    with work_scope() as keep:
+        chunked = with_computed(texts, partial(_chunk, min_words), "digests array<bigint>", utf8())
+        chunked = materialize(chunked.drop("text"))
+        chunks = chunked.select("place", F.explode("digests").alias("digest"))
+        counts = chunks.groupBy("digest").agg(F.count("*").alias("n"))
+        repeated = materialize(counts.where(F.col("n") > 1).drop("n"))
+        shared = chunks.join(repeated.hint("merge"), "digest")
+        return keep(shared.groupBy("place").agg(F.collect_set("digest").alias("shared")))
 
-def _run_ends(copies: DataFrame) -> DataFrame:
-    """The word positions ``at`` which runs open and close, with the chunk just inside each.
 
-    Every chunk has two ends. Within a run each of them meets an end of the neighbouring chunk.
-    """
-    both = F.stack(F.lit(2), "start", F.lit(True), "end", F.lit(False)).alias("at", "opens")
-    return (
-        copies.select("place", "variant", "digest", "owner", both)
-        .groupBy("place", "variant", "at", "owner")
-        .agg(
-            (F.max("opens") == F.min("opens")).alias("alone"),
-            *(F.max(name).alias(name) for name in ("opens", "digest")),
-        )
-        .where("alone")
-        .drop("alone")
-    )
-
-
-def _with_surroundings(ends: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each document's ``ends`` in order, with the words beyond them in the owners' texts."""
-    asked = ends.groupBy("owner").agg(F.collect_set("digest").alias("digests"))
-    rows, own = attach(texts, asked, owner=F.col("place"))
-    owners = rows.where(F.col(own).isNotNull())
-    around = (
-        with_computed(owners, _surroundings, _SURROUNDINGS, utf8(), F.col(own)["digests"])
-        .select(F.inline("surroundings"))
-        .groupBy("digest")
-        .agg(F.min(F.struct("before", "after")).alias("around"))
-    )
-    beyond = F.when(F.col("opens"), F.col("around.before")).otherwise(F.col("around.after"))
-    listed = F.sort_array(F.collect_list(F.struct("at", "opens", beyond.alias("beyond"))))
-    known = ends.join(materialize(around).hint("merge"), "digest")
-    return known.groupBy("place", "variant").agg(listed.alias("ends"))
+def _first_windows(texts: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
+    """For each place, the hashes of its candidate windows that no earlier place has."""
+    rows, own = attach(texts, shared, place=F.col("place"))
+    inputs = utf8(), F.col(own)["shared"]
+    hashed = with_computed(rows, partial(_windows, min_words), "windows array<bigint>", *inputs)
+    hashed = materialize(hashed.select("place", "windows"))
+    windows = hashed.select("place", F.explode("windows").alias("window"))
+    firsts = materialize(windows.groupBy("window").agg(F.min("place").alias("place")))
+    release(hashed)
+    return firsts.groupBy("place").agg(F.collect_list("window").alias("firsts"))
 
 
 def _chunk(min_words: int, text: pa.Array) -> Columns:
-    words = passage_words(text)
-    chunks = Chunks.of(words, min_words)
-    owners = arrays.owners_of(chunks.bounds)
-    again = np.ones(len(owners), bool)
-    again[np.unique(chunks.digests + owners, return_index=True)[1]] = False
-    offsets = words.bounds[owners]
-    spans = {"start": chunks.starts - offsets, "end": chunks.ends - offsets}
-    fields = {"digest": chunks.digests, **spans, "again": again}
-    return {"chunks": arrays.as_lists(fields, chunks.bounds)}
-
-
-def _surroundings(text: pa.Array, digests: pa.ListArray) -> Columns:
-    """Short hashes of the words around each asked chunk, listed outwards from it."""
-    words = passage_words(text)
-    chunks, prints = Chunks.of(words), words.hashes.astype("<u4")
+    chunks = Chunks.of(passage_words(text), min_words)
+    return {"digests": arrays.as_lists(chunks.digests, chunks.bounds)}
+
+
+def _candidates(words: Words, width: int, shared: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and hashes of the windows that hold no unique chunk's whole context."""
+    chunks = Chunks.of(words, width)
+    unique = ~_is_among(chunks.digests, shared.flatten())
+    lows = np.maximum(chunks.context_ends[unique] - width, 0)
+    highs = chunks.context_starts[unique] + 1
+    fits = lows < highs
+    starts = arrays.window_starts(words.bounds, width)
+    starts = starts[~arrays.covered(lows[fits], highs[fits], len(words))[starts]]
+    needed = np.flatnonzero(arrays.covered(starts, starts + width, len(words)))
+    hashes = arrays.window_hashes(words.hashes[needed], width)
+    return starts, hashes[np.searchsorted(needed, starts)].view(np.int64)
 
-    def around(row: int, chunk: int) -> tuple:
-        before = prints[words.bounds[row] : chunks.starts[chunk]][::-1]
-        after = prints[chunks.ends[chunk] : words.bounds[row + 1]]
-        return chunks.digests[chunk], before[:_REACH].tobytes(), after[:_REACH].tobytes()
 
-    found = []
-    for row, asked in enumerate(digests):
-        first, last = chunks.bounds[row : row + 2]
-        _, own, _ = np.intersect1d(chunks.digests[first:last], asked.values, return_indices=True)
-        found.append([around(row, chunk) for chunk in first + own])
-    return {"surroundings": found}
+def _windows(min_words: int, text: pa.Array, shared: pa.ListArray) -> Columns:
+    words = passage_words(text)
+    starts, hashes = _candidates(words, min_words, shared)
+    return {"windows": arrays.as_lists(hashes, np.searchsorted(starts, words.bounds))}
 
 
-def _cut(min_words: int, text: pa.Array, run_ends: pa.ListArray) -> Columns:
+def _cut(min_words: int, text: pa.Array, shared: pa.ListArray, firsts: pa.ListArray) -> Columns:
     words = passage_words(text)
-    prints, removed = words.hashes.astype("<u4"), np.zeros(len(words), bool)
-    ends, bounds = arrays.from_lists(run_ends)
-    ends, rows = ends.to_pylist(), arrays.owners_of(bounds)
-    for row, opening, closing in zip(rows[::2], ends[::2], ends[1::2], strict=True):
-        own = slice(words.bounds[row], words.bounds[row + 1])
-        start, end = opening["at"], closing["at"]
-        start -= _agreement(prints[own][:start][::-1], opening["beyond"])
-        end += _agreement(prints[own][end:], closing["beyond"])
-        removed[own][start:end] |= end - start >= min_words
+    starts, hashes = _candidates(words, min_words, shared)
+    keys = _per_text(hashes, np.searchsorted(starts, words.bounds))
+    distinct, earliest = np.unique(keys, return_index=True)
+    is_first = _is_among(distinct, _per_text(*arrays.from_lists(firsts)))
+    copies = np.delete(starts, earliest[is_first])
+    removed = arrays.covered(copies, copies + min_words, len(words))
     spans, remainders = words.cut(removed)
     return {
         "n_words": words.counts,
@@ -167,7 +133,11 @@ def _cut(min_words: int, text: pa.Array, run_ends: pa.ListArray) -> Columns:
     }
 
 
-def _agreement(prints: np.ndarray, expected: bytes) -> int:
-    """For how many words two lists of hashes are the same from their start."""
-    others = np.frombuffer(expected, "<u4")[: len(prints)]
-    return int(np.append(prints[: len(others)] != others, True).argmax())
+def _per_text(hashes: np.ndarray | pa.Array, bounds: np.ndarray) -> np.ndarray:
+    """Keys that are equal only for equal hashes of the same text."""
+    return np.asarray(hashes) ^ arrays.scramble(arrays.owners_of(bounds)).view(np.int64)
+
+
+def _is_among(values: np.ndarray, others: np.ndarray | pa.Array) -> np.ndarray:
+    """Like ``np.isin``, by hashing in place of sorting."""
+    return pc.is_in(pa.array(values), pa.array(others)).to_numpy(zero_copy_only=False)

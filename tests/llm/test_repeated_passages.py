@@ -23,20 +23,25 @@ def digests(*texts):
     return [part.tolist() for part in np.split(chunks.digests, chunks.bounds[1:-1])]
 
 
-def without_repeated_windows(texts):
+def without_repeated_windows(texts, width=MIN_WORDS):
     """Each text's words that lie in no window which the corpus has had before."""
     seen, left = set(), []
     for words in map(str.split, texts):
         repeated = set()
-        for start in range(len(words) - MIN_WORDS + 1):
-            window = hash(tuple(words[start : start + MIN_WORDS]))
+        for start in range(len(words) - width + 1):
+            window = hash(tuple(words[start : start + width]))
             if window in seen:
-                repeated.update(range(start, start + MIN_WORDS))
+                repeated.update(range(start, start + width))
             seen.add(window)
         left.append([word for place, word in enumerate(words) if place not in repeated])
     return left
 
 
+def words_left(spark, texts, width=MIN_WORDS):
+    found = find_repeated_passages(numbered(spark, texts).repartition(3), width)
+    return [text.split() for _, text in rows(found.select("doc_id", "clean_text"))]
+
+
 def test_the_hash_is_that_of_the_rolling_gear():
     codes, value, expected = np.frombuffer(random.Random(0).randbytes(200), np.uint8), 0, []
     for byte in codes:
@@ -82,6 +87,29 @@ def test_short_repeats_from_different_documents_make_no_passage(spark):
     assert rows(remove_repeated_passages(numbered(spark, texts))) == list(enumerate(texts))
 
 
+def test_whole_copies_are_cut_after_two_partial_quotations(spark):
+    passage = prose(0, 55)
+    texts = [text_of(passage[:49], prose(1, 9)), text_of(prose(2, 9), passage[6:])]
+    texts += [text_of(prose(n, 5), passage, prose(n + 10, 5)) for n in range(3, 7)]
+    left = words_left(spark, texts)
+    assert left == without_repeated_windows(texts)
+    assert list(map(len, left)) == [58, 58, 65, 10, 10, 10]
+
+
+@pytest.mark.parametrize("width", [8, 25, MIN_WORDS])
+def test_overlapping_excerpts_are_cut_whether_or_not_they_hold_a_chunk(spark, width):
+    chance = random.Random(3)
+    sources = [prose(0, 3000), chance.choices("abc", k=1000), ["echo"] * 200, prose(1, 3) * 70]
+
+    def excerpt():
+        (source,) = chance.choices(sources, map(len, sources))
+        start = chance.randrange(len(source))
+        return source[start : start + chance.randint(width - 5, width + 15)]
+
+    texts = [text_of(*(excerpt() for _ in range(chance.randint(1, 3)))) for _ in range(300)]
+    assert words_left(spark, texts, width) == without_repeated_windows(texts, width)
+
+
 def test_text_without_spaces_is_cut_by_characters(spark):
     passage = "".join(map(chr, random.Random(2).sample(range(0x4E00, 0x9000), 80)))
     docs = numbered(spark, [f"一{passage}二", f"三{passage}四"])
@@ -102,8 +130,4 @@ def test_the_shared_documents_lose_the_words_of_their_repeated_windows(spark, da
     expected = np.array([len(t.split()) - len(words) for t, words in zip(texts, left, strict=True)])
     found = find_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
     removed = np.array([count for _, count in rows(found.select("doc_id", "n_removed_words"))])
-    # Of one word repeated over and over, a whole chunk stays and not just one word.
-    is_prose = np.array([5 * len(set(text.split())) > len(text.split()) for text in texts])
-    assert list(removed[is_prose]) == list(expected[is_prose])
-    assert np.all(removed <= expected)
-    assert removed[~is_prose].sum() > 0.8 * expected[~is_prose].sum()
+    assert list(removed) == list(expected)
