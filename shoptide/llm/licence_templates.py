@@ -1,11 +1,11 @@
 """The usual wording of licence notices by family, and paragraphs that only sound like them."""
 
+import re
 from typing import NamedTuple
 
 UNKNOWN = "unknown"
 
-# A paragraph in which this finds nothing, once it is in lower case, is no licence notice.
-LEGAL_WORDING = (
+_LEGAL_WORDS = (
     r"licen[cs]|copyright|rights|permission|redistribut|public\W+domain|creative\W*commons|gpl"
     r"|mpl\b|cc(?:0|\W+by)\b"
 )
@@ -18,6 +18,13 @@ class Family(NamedTuple):
     templates: tuple[str, ...]
 
 
+def _in_running_text(mark: str) -> str:
+    """A mark as it is found in a text whose words still have their punctuation between them."""
+    # To a word boundary an underscore is a letter. Looking back only after a match is faster.
+    opened = re.sub(r"\\b(\w+)", r"\1(?<![a-z0-9]\1)", mark)
+    return opened.replace(r"\b", "(?![a-z0-9])").replace(" ", r"(?:[^\p{L}\p{N}]++)")
+
+
 def _statements(*names: str) -> tuple[str, ...]:
     """The ways in which a licence of these names is commonly granted in one line."""
     forms = ("Licensed under {}.", "Released under {}.", "Distributed under the terms of {}.")
@@ -153,6 +160,10 @@ FAMILIES = {
     ),
 }
 
+# A paragraph in which this finds nothing, once it is in lower case, is no licence notice. It holds
+# every family's mark, so it finds all paragraphs that could be confirmed.
+LEGAL_WORDING = "|".join([_LEGAL_WORDS, *(_in_running_text(f.mark) for f in FAMILIES.values())])
+
 # Invented paragraphs in legal wording that grant none of the licences above.
 LOOKALIKES = (
     "She passed the test and got her driving licence in the spring.",

@@ -50,6 +50,35 @@ def test_new_wordings_are_told_from_lookalikes_amid_other_text(spark, licence_mo
     assert dict(zip(NOTICES, licences(spark, licence_model, texts), strict=True)) == NOTICES
 
 
+def test_notices_without_the_word_licence_are_confirmed(spark, licence_model):
+    texts = {
+        "Released under the Apache 2.0 terms.": ["Apache"],
+        "First.\nReleased under the _Apache_ 2.0 terms.": ["Apache"],
+        "Distributed under the terms of the BSD 3-Clause.": ["BSD"],
+        "Distributed under the terms of the ISC.": ["ISC"],
+    }
+    assert dict(zip(texts, licences(spark, licence_model, list(texts)), strict=True)) == texts
+
+
+def test_a_family_mark_is_classified_however_its_words_are_divided(spark, licence_model):
+    marked = [
+        "Mozilla\n# Public",
+        "GNU  General-Public",
+        "Lesser General Public",
+        "Affero General Public",
+        "for any purpose, with or without fee",
+        "BY_SA",
+        "ShareAlike",
+        "No-Derivatives",
+        "non\u2011commercial",
+        "Proprietary",
+    ]
+    unmarked = ["They discovered a disc.", "The Apaches rode by sandy hills."]
+    scanned = scan_licences(numbered(spark, marked + unmarked), licence_model)
+    counts = [len(row.notices) for row in scanned.sort("doc_id").collect()]
+    assert counts == [1] * len(marked) + [0] * len(unmarked)
+
+
 def test_a_lookalike_is_reported_as_unknown_without_any_python(spark, licence_model):
     scanned = scan_licences(numbered(spark, ["First.\nShe has a fishing licence."]), licence_model)
     (notice,) = scanned.first().notices
