@@ -1,14 +1,12 @@
 """Product vectors learned from the sessions in which products are viewed."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.analytics.affinity import session_products
 from shoptide.functions.shop import VIEW
-from shoptide.operators.joins import Lookup
-from shoptide.sources.workspace import materialize, materialize_sorted
+from shoptide.operators.propagation import propagate
+from shoptide.sources.workspace import work_scope
 
 
 def embed_products(
@@ -20,35 +18,12 @@ def embed_products(
     a product to the direction of its sessions, so products that keep the same company converge
     (as in Rychalska et al., "Cleora"). No pairs are formed, and no machine holds the whole model.
     """
-    if passes < 1:
-        raise ValueError(f"passes must be at least 1, not {passes}")
-    axes = [f"axis_{index}" for index in range(size)]
-    # With a session's rows side by side, its vectors are summed before they are shuffled.
-    members = materialize_sorted(session_products(events, VIEW), "group", "item")
-    start = {name: F.xxhash64(F.lit(seed), F.lit(name), "item") / 2.0**63 for name in axes}
-    counted = members.groupBy("item").agg(F.count("*").alias("sessions"))
-    products = materialize(counted.withColumns(start))
-
-    by_product = Lookup(members, ["item"], like=products)
-    by_session = Lookup(members, ["group"], like=_session_means(by_product.join(products), axes))
-    for _ in range(passes):
-        sessions = _session_means(by_product.join(products), axes)
-        products = materialize(_product_directions(by_session.join(sessions), axes))
-    return products.where(F.col("sessions") >= min_sessions).select(
-        F.col("item").alias("product_id"), "sessions", F.array(*axes).alias("embedding")
-    )
-
-
-def _session_means(placed: DataFrame, axes: Sequence[str]) -> DataFrame:
-    # One count serves all axes, where an average would keep a count for each.
-    return placed.groupBy("group").agg(*((F.sum(name) / F.count("*")).alias(name) for name in axes))
 
+    def start(axis: Column, product: Column) -> Column:
+        return F.xxhash64(F.lit(seed), axis, product) / 2.0**63
 
-def _product_directions(placed: DataFrame, axes: Sequence[str]) -> DataFrame:
-    length = F.sqrt(F.aggregate(F.array(*axes), F.lit(0.0), lambda total, x: total + x * x))
-    return (
-        placed.groupBy("item")
-        .agg(F.count("*").alias("sessions"), *(F.sum(name).alias(name) for name in axes))
-        .withColumn("length", length)
-        .select("item", "sessions", *((F.col(name) / F.col("length")).alias(name) for name in axes))
-    )
+    with work_scope() as keep:
+        members = session_products(events, VIEW)
+        vectors = propagate(members, [f"axis_{index}" for index in range(size)], start, passes)
+        products = vectors.where(F.col("groups") >= min_sessions)
+        return keep(products.toDF("product_id", "sessions", "embedding"))
