@@ -1,5 +1,7 @@
 """How products relate to each other through sessions. All reports take valid events."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,6 +123,7 @@ def conversion_chance(events: DataFrame, max_steps: int = 10) -> DataFrame:
     )
     at_once = F.col("direct_buys") / F.col("step_count")
     direct = pages.select("product_id", at_once).toDF("node", "value")
-    chances = Flow(links, direct).advance(direct, max_steps - 1)
+    with closing(Flow(links, direct)) as flow:
+        chances = flow.advance(direct, max_steps - 1)
     capped = chances.select("node", F.least("value", F.lit(1.0)))
     return pages.join(capped.toDF("product_id", "buy_chance"), "product_id")

@@ -1,10 +1,12 @@
 """Iterative graph algorithms as joins and aggregations, written out every few steps."""
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.operators.joins import Lookup
-from shoptide.sources.workspace import materialize, materialize_sorted, release, work_scope
+from shoptide.operators.joins import Lookup, PinnedLookup
+from shoptide.sources.workspace import materialize, release, work_scope
 
 _STEPS_PER_WRITE = 5
 
@@ -12,7 +14,8 @@ _STEPS_PER_WRITE = 5
 class Flow:
     """The recurrence ``value(target) = base(target) + sum of share * value(source)``.
 
-    ``links`` are ``(source, target, share)`` and ``base`` is ``(node, value)`` for every node.
+    ``links`` are ``(source, target, share)`` and ``base`` is ``(node, value)`` for every node. The
+    links stay on the executors until ``close``, and the values are never broadcast.
     """
 
     def __init__(self, links: DataFrame, base: DataFrame):
@@ -20,7 +23,7 @@ class Flow:
         terms = links.select("source", "target", "share", F.lit(0.0).alias("base")).union(
             base.select("node", "node", F.lit(0.0), "value")
         )
-        self._terms = Lookup(materialize_sorted(terms, "target", "source"), ["source"], like=base)
+        self._terms = PinnedLookup(materialize(terms), ["source"])
 
     def advance(self, values: DataFrame, steps: int) -> DataFrame:
         """The ``(node, value)`` rows after some steps."""
@@ -34,6 +37,9 @@ class Flow:
                 values = materialize(values)
         return values
 
+    def close(self) -> None:
+        self._terms.close()
+
 
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001
@@ -59,8 +65,13 @@ def _fixed_point(nodes: DataFrame, edges: DataFrame, damping: float, tolerance:
     share = damping * F.col("weight") / F.col("out_weight")
     weighted = Lookup(edges, ["source"], nodes).join(nodes.withColumnRenamed("node", "source"))
     ones = nodes.select("node", F.lit(1.0).alias("value"))
-    flow = Flow(weighted.select("source", "target", share.alias("share")), ones)
+    with closing(Flow(weighted.select("source", "target", share.alias("share")), ones)) as flow:
+        return _converged(flow, nodes, ones, damping, tolerance)
 
+
+def _converged(
+    flow: Flow, nodes: DataFrame, ones: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
     # Start from the total mass that the fixed point must have, or it would take long to build up.
     first_run = flow.advance(ones, _STEPS_PER_WRITE - 1)
     lost = F.col("value") * F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)

@@ -17,6 +17,9 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _WORD_BYTES = 8
 
+# About the most facts that a task of a repeated join holds.
+_PINNED_ROWS = 2**21
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured uncompressed, are small enough to send to every executor."""
@@ -47,7 +50,7 @@ class Lookup:
 
     def __init__(self, facts: DataFrame, keys: Sequence[str], like: DataFrame):
         self._facts, self._keys = facts, list(keys)
-        self._hot_keys = None if fits_broadcast(like) else self._find_hot_keys()
+        self._hot_keys = None if fits_broadcast(like) else _find_hot_keys(facts, keys)
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join as ``inner``, ``left``, ``semi`` or ``anti``."""
@@ -56,11 +59,34 @@ class Lookup:
         facts, copies = _salted(self._facts, table, self._keys, self._hot_keys)
         return facts.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
-    def _find_hot_keys(self) -> DataFrame:
-        sampled = skew.sample(self._facts, self._facts.columns).select(skew.group_hash(self._keys))
-        hottest = skew.large_groups(sampled).orderBy(F.desc("slices")).limit(skew.MAX_SLICES)
-        salts = F.least("slices", F.lit(skew.MAX_SLICES))
-        return materialize(hottest.select(skew.GROUP, salts.alias("_salts")))
+
+class PinnedLookup:
+    """An inner ``Lookup`` for a loop that joins the same facts to a new table at every step.
+
+    Broadcasts are collected on one machine, and those of a loop add up even if each one fits. So
+    the facts are salted, partitioned and sorted once, and stay on the executors until ``close``.
+    Only the tables are shuffled. The facts are read three times, so materialize costly ones.
+    """
+
+    def __init__(self, facts: DataFrame, keys: Sequence[str]):
+        spark, count = facts.sparkSession, facts.count()
+        cores = min(spark.sparkContext.defaultParallelism, count // skew.slice_rows(spark) + 1)
+        self._tasks = max(cores, math.ceil(count / _PINNED_ROWS))
+        self._keys, self._hot_keys = list(keys), _find_hot_keys(facts, keys)
+        self._facts = self._dealt(_with_own_salt(facts, keys, self._hot_keys)).persist()
+        # Spark relies on a cache's partitioning and order only once it is filled.
+        self._facts.count()
+
+    def join(self, table: DataFrame) -> DataFrame:
+        copies = self._dealt(_with_every_salt(table, self._keys, self._hot_keys))
+        return self._facts.join(copies.hint("merge"), [*self._keys, "_salt"]).drop("_salt")
+
+    def close(self) -> None:
+        self._facts.unpersist()
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        keys = [*self._keys, "_salt"]
+        return rows.repartition(self._tasks, *keys).sortWithinPartitions(*keys)
 
 
 def lookup(
@@ -95,17 +121,32 @@ def _salted(
     split: DataFrame, copied: DataFrame, keys: Sequence[str], hot_keys: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row of ``split`` one ``_salt`` of its key, and each row of ``copied`` them all."""
+    return _with_own_salt(split, keys, hot_keys), _with_every_salt(copied, keys, hot_keys)
+
+
+def _with_own_salt(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    salt = F.pmod(F.hash(*rows.columns), "_salts")
+    return _with_salt_count(rows, keys, hot_keys).select(*rows.columns, salt.alias("_salt"))
+
+
+def _with_every_salt(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    return _with_salt_count(rows, keys, hot_keys).select(*rows.columns, salt.alias("_salt"))
+
+
+def _with_salt_count(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
+    return (
+        rows.select("*", skew.group_hash(keys))
+        .join(F.broadcast(hot_keys), skew.GROUP, "left")
+        .withColumn("_salts", F.coalesce("_salts", F.lit(1)))
+    )
 
-    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        return (
-            rows.select("*", skew.group_hash(keys))
-            .join(F.broadcast(hot_keys), skew.GROUP, "left")
-            .select(*rows.columns, salt.alias("_salt"))
-        )
 
-    salts = F.coalesce("_salts", F.lit(1))
-    every = F.explode(F.sequence(F.lit(0), salts - 1))
-    return with_salt(split, F.pmod(F.hash(*split.columns), salts)), with_salt(copied, every)
+def _find_hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sampled = skew.sample(facts, facts.columns).select(skew.group_hash(keys))
+    hottest = skew.large_groups(sampled).orderBy(F.desc("slices")).limit(skew.MAX_SLICES)
+    salts = F.least("slices", F.lit(skew.MAX_SLICES))
+    return materialize(hottest.select(skew.GROUP, salts.alias("_salts")))
 
 
 def with_nearest_time(
