@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.shop import department, last_known, usable_price
 from shoptide.operators.joins import lookup
-from shoptide.sources.workspace import materialize
+from shoptide.session import bounded_tasks
+from shoptide.sources.workspace import materialize, work_scope
 
 
 def predict_departments(events: DataFrame) -> DataFrame:
@@ -15,8 +16,13 @@ def predict_departments(events: DataFrame) -> DataFrame:
     labelled products in it. A product's own label is taken out of the counts before it is scored,
     so each is predicted by the model of all the others, and accuracy on known products is honest.
     """
-    label = last_known(F.when(F.col("category_code") != "", department())).alias("known_department")
     with_product = events.dropna(subset=["product_id"])
+    with bounded_tasks(events.sparkSession, with_product.count()), work_scope() as keep:
+        return keep(_with_predictions(with_product))
+
+
+def _with_predictions(with_product: DataFrame) -> DataFrame:
+    label = last_known(F.when(F.col("category_code") != "", department())).alias("known_department")
     products = materialize(with_product.groupBy("product_id").agg(label))
     found = with_product.select("product_id", F.inline(_clues())).dropna().distinct()
     clues = materialize(lookup(found, products, ["product_id"]))

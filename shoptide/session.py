@@ -1,5 +1,6 @@
 """Spark sessions and their settings."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -7,6 +8,9 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+TASK_ROWS_SETTING = "spark.shoptide.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The default timestamp encoding has no statistics, so time filters could not skip row groups.
@@ -52,3 +56,21 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Divide the scans and shuffles that run inside a block by the number of input ``rows``.
+
+    Spark sizes tasks by compressed bytes and makes no more of them than it has shuffle partitions.
+    Narrow rows that a join multiplies then fill a task's memory, and more so as the input grows.
+    """
+    needed = math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    settings = {
+        SHUFFLE_PARTITIONS: tasks,
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, settings if needed > 1 else {}):
+        yield
