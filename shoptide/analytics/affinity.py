Size the tasks of products_viewed_together by its pairs

Symptom: products_viewed_together spills on large inputs, because each task holds more product pairs as the events grow.
Evidence: On 2.45 million events, the two stages that count 11 million pairs ran in the session's 12 partitions and held 101 and 105 MB in a task.
Fix: The pass that finds long sessions now also adds up the pairs, and counting gets a task per 500,000 rows and pairs. Pairs are still combined before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 863 -> 698 s, shuffle 3.70 -> 3.39 GB, spill 0.87 -> 0.00 GB, read 2.45 -> 1.83 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 772 -> 233 MB; at 6 GB of input CPU 4178 -> 3931 s, shuffle 34.35 -> 35.58 GB, spill 9.49 -> 0.00 GB, read 19.34 -> 15.63 GB, longest task 126 -> 16 s, peak JVM execution memory of a task 772 -> 369 MB; with hot keys, at 1 GB of input CPU 691 -> 705 s, shuffle 3.48 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 1.76 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 671 -> 201 MB.

@@ -13,8 +13,12 @@ from shoptide.operators.itemsets import frequent_itemsets
 from shoptide.operators.joins import lookup
 from shoptide.operators.ordered import following, running_sum, with_running
 from shoptide.operators.ranking import top_per_group
+from shoptide.session import bounded_tasks, task_count
 from shoptide.sources.workspace import materialize
 
+# A pair of ids is narrow, so a task takes this many of them in place of one event.
+_PAIRS_PER_EVENT = 2
+
 
 def session_products(events: DataFrame, event_type: str) -> DataFrame:
     """The distinct sessions (``group``) and products (``item``) of one type's events."""
@@ -32,10 +36,13 @@ def viewed_together(events: DataFrame, partners: int = 5, min_sessions: int = 2)
     members = session_products(events, VIEW)
     items = _common_items(members, min_sessions)
     groups = Groups.of(lookup(members, items, ["item"], "semi"))
-    pairs = shared_counts(groups, min_sessions, top=partners)
-    best = top_per_group(pairs, ["item"], [F.desc("shared"), "other"], partners, "partner_rank")
+    spark, order = events.sparkSession, [F.desc("shared"), "other"]
+    # A task holds all the pairs that it counts, and there may be a hundred for every view.
+    with bounded_tasks(spark, groups.expanded_rows // _PAIRS_PER_EVENT, task_count(spark)):
+        pairs = shared_counts(groups, min_sessions, top=partners)
+        best = materialize(top_per_group(pairs, ["item"], order, partners, "partner_rank"))
 
-    own = lookup(materialize(best), items, ["item"])
+    own = lookup(best, items, ["item"])
     all_sessions = members.agg(F.count_distinct("group").cast("double")).scalar()
     by_chance = F.col("sessions") / all_sessions * F.col("other_sessions")
     return lookup(own, items.toDF("other", "other_sessions"), ["other"]).select(

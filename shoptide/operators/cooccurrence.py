@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.functions.columns import sum_or_zero
 from shoptide.operators import skew
 from shoptide.operators.joins import Lookup, lookup
 from shoptide.operators.tile_product import TileProduct
@@ -37,22 +38,36 @@ _PAIR_SCHEMA = "item bigint, other bigint, shared bigint"
 
 @dataclass(frozen=True)
 class Groups:
-    """Distinct ``(group, item)`` rows, parted by the length of their group. Items are integers."""
+    """Distinct ``(group, item)`` rows, parted by the length of their group. Items are integers.
+
+    ``expanded_rows`` counts those rows together with the pairs that the short groups make.
+    """
 
     short: DataFrame
     long: DataFrame | None
+    expanded_rows: int
 
     @classmethod
     def of(cls, members: DataFrame) -> "Groups":
         """Part the members, which are read more than once."""
         limit = members.sparkSession.conf.get(SHORT_GROUP_SETTING, str(DEFAULT_SHORT_GROUP_ITEMS))
-        sizes = members.groupBy("group").count()
-        long_groups = materialize(sizes.where(F.col("count") > int(limit)).select("group"))
+        size = F.col("count")
+        is_long = size > int(limit)
+        pairs = F.when(is_long, 0).otherwise(size * (size - 1) / 2).cast("bigint")
+        # A row for each long group, and one without a group for all the short ones.
+        tally = materialize(
+            members.groupBy("group")
+            .count()
+            .groupBy(F.when(is_long, F.col("group")).alias("group"))
+            .agg(F.sum(size + pairs).alias("rows"))
+        )
+        expanded_rows = tally.agg(sum_or_zero("rows")).first()[0]
+        long_groups = tally.select("group").dropna()
         if long_groups.isEmpty():
-            return cls(members, None)
+            return cls(members, None, expanded_rows)
         by_group = Lookup(members, ["group"], long_groups)
         in_long = materialize(by_group.join(long_groups, "semi"))
-        return cls(by_group.join(long_groups, "anti"), in_long)
+        return cls(by_group.join(long_groups, "anti"), in_long, expanded_rows)
 
     def short_pairs(self) -> DataFrame:
         """``(group, item, other)`` with ``item < other``, for the short groups."""

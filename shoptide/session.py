@@ -59,14 +59,14 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> I
 
 
 @contextmanager
-def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+def bounded_tasks(spark: SparkSession, rows: int, min_tasks: int = 1) -> Iterator[None]:
     """Divide the scans and shuffles that run inside a block by the number of input ``rows``.
 
     Spark sizes tasks by compressed bytes and makes no more of them than it has shuffle partitions.
     Narrow rows that a join multiplies then fill a task's memory, and more so as the input grows.
     """
     needed = math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
-    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    tasks = max(needed, min_tasks, spark.sparkContext.defaultParallelism)
     settings = {
         SHUFFLE_PARTITIONS: tasks,
         "spark.sql.files.minPartitionNum": tasks,

@@ -1,10 +1,18 @@
 """More input is met with more tasks, not with larger ones."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from shoptide.analytics.affinity import viewed_together
 from shoptide.models.departments import predict_departments
-from shoptide.session import SHUFFLE_PARTITIONS, TASK_ROWS_SETTING, temporary_settings
-from tests.support import rows, task_metrics
+from shoptide.session import (
+    SHUFFLE_PARTITIONS,
+    TASK_ROWS_SETTING,
+    bounded_tasks,
+    task_count,
+    temporary_settings,
+)
+from tests.support import event, history_of, rows, task_metrics
 
 
 def browsing(spark, count):
@@ -31,3 +39,37 @@ def test_the_largest_task_of_predicting_departments_does_not_grow(spark, tmp_pat
     assert 0 < max(largest) < 10 * 1000
     assert found == rows(predict_departments(browsing(spark, count)))
     assert spark.conf.get(SHUFFLE_PARTITIONS) == partitions
+
+
+def test_the_largest_task_of_counting_pairs_does_not_grow(spark, tmp_path):
+    for count in (1_000, 4_000):
+        session = F.floor(F.col("seq") / 50).cast("string")
+        views = browsing(spark, count).withColumns(
+            {"event_type": F.lit("view"), "user_session": session}
+        )
+        small_tasks = temporary_settings(spark, {TASK_ROWS_SETTING: 2000})
+        with small_tasks, task_metrics(spark, tmp_path / str(count)) as tasks:
+            found = rows(viewed_together(views))
+        assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 5000
+    assert found == rows(viewed_together(views))
+
+
+@pytest.mark.usefixtures("any_size")
+def test_small_tasks_count_the_pairs_of_odd_sessions_alike(spark):
+    seen = {"": [1, 2, 2, None], "long": range(1, 7), "a": [3, 4], "b": [5, 6], None: [1, 2]}
+    views = [
+        event("10:00", user_session=session, product_id=product)
+        for session, products in {**seen, "rare": [9], "blank": [None]}.items()
+        for product in products
+    ]
+    with temporary_settings(spark, {TASK_ROWS_SETTING: 1}):
+        assert rows(viewed_together(history_of(spark, views))) == [
+            (item, 1, other, 2, 2.5)
+            for item, other in [(1, 2), (2, 1), (3, 4), (4, 3), (5, 6), (6, 5)]
+        ]
+        assert rows(viewed_together(history_of(spark, []))) == []
+
+
+def test_bounding_tasks_can_keep_the_ones_already_asked_for(spark):
+    with bounded_tasks(spark, 1_000_000, min_tasks=5000):
+        assert task_count(spark) == 5000
