Shuffle the events of session_summary once

Symptom: session_summary shuffled 278 MB for 0.05 GB of input.
Evidence: Counting distinct products made Spark shuffle a whole summary per session and product (1.83 million rows, 150 MB), and then shuffle the summaries again (1.33 million rows, 127 MB).
Fix: The needed columns are shuffled once, by session, and summarised there. A thin sample finds sessions too large for a task, which are still combined first and spread by product.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 429 -> 338 s, shuffle 3.21 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.65 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 1646 -> 1153 s, shuffle 21.12 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 3.94 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 397 -> 344 s, shuffle 3.16 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.65 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -36,6 +36,7 @@ from shoptide.functions.times import (
 from shoptide.operators.joins import lookup
 from shoptide.operators.ordered import following, previous, running_sum, with_running
 from shoptide.operators.ranking import exact_median
+from shoptide.operators.skew import split_by_group_size
 from shoptide.sources.workspace import materialize
 
 
@@ -44,21 +45,32 @@ def _time_of(*event_types: str) -> Column:
 
 
 def summarise_sessions(events: DataFrame) -> DataFrame:
-    """One row per session: its last known user, its span, its entry and exit, and its activity."""
-    return (
-        events.dropna(subset=["user_session"])
-        .groupBy("user_session")
-        .agg(
-            last_known("user_id").alias("user_id"),
-            F.min("event_ts").alias("started_at"),
-            F.max("event_ts").alias("ended_at"),
-            first_known("product_id").alias("entry_product"),
-            last_known("product_id").alias("exit_product"),
-            event_count(),
-            *type_counts(*FUNNEL_TYPES),
-            F.count_distinct("product_id").alias("products"),
-            revenue(),
-        )
+    """One row per session: its last known user, its span, its entry and exit, and its activity.
+
+    To count distinct products, Spark shuffles a whole summary per session and product, and then
+    shuffles the summaries again. That spreads a crawler's session over many tasks, but for any
+    other it is far cheaper to shuffle the bare events once.
+    """
+    paid = F.when(is_type(PURCHASE), F.col("price")).alias("price")
+    in_sessions = events.dropna(subset=["user_session"]).select(
+        *EVENT_ORDER, "product_id", paid, "event_type", "user_id", "user_session"
+    )
+    ordinary, large = split_by_group_size(in_sessions, ["user_session"], ["seq"])
+    summaries = _session_summaries(ordinary.repartition("user_session"))
+    return summaries if large is None else summaries.union(_session_summaries(large))
+
+
+def _session_summaries(events: DataFrame) -> DataFrame:
+    return events.groupBy("user_session").agg(
+        last_known("user_id").alias("user_id"),
+        F.min("event_ts").alias("started_at"),
+        F.max("event_ts").alias("ended_at"),
+        first_known("product_id").alias("entry_product"),
+        last_known("product_id").alias("exit_product"),
+        event_count(),
+        *type_counts(*FUNNEL_TYPES),
+        F.count_distinct("product_id").alias("products"),
+        revenue(),
     )
 
 

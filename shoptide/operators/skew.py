@@ -54,3 +54,20 @@ def large_groups(sampled: DataFrame) -> DataFrame:
     """``GROUP`` and the number of ``slices`` that it needs, for groups that need several."""
     slices = F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("slices")
     return sampled.groupBy(GROUP).agg(slices).where(F.col("slices") > 1)
+
+
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], identity: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that a task can take whole, and those of the large ones, if any.
+
+    The rows are read for the sample and again for each part. ``identity`` tells them apart.
+    """
+    if is_small_input(rows):
+        return rows, None
+    sizes = large_groups(sample(rows, identity).select(group_hash(keys)))
+    largest = sizes.orderBy(F.desc("slices")).limit(MAX_SLICES).collect()
+    if not largest:
+        return rows, None
+    is_large = group_hash(keys).isin([group[GROUP] for group in largest])
+    return rows.where(~is_large), rows.where(is_large)

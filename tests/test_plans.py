@@ -21,6 +21,7 @@ QUERIES = all_queries()
         ("changelog_scan", 0),
         ("windowed_event_counts", 1),
         ("dedupe_events", 1),
+        ("session_summary", 1),
         ("lane_reconciliation", 1),
         ("recent_windows", 1),
         ("totals_by_type", 2),

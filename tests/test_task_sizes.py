@@ -1,9 +1,12 @@
 """More input is met with more tasks, not with larger ones."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from shoptide.analytics.affinity import viewed_together
+from shoptide.analytics.journeys import summarise_sessions
 from shoptide.models.departments import predict_departments
 from shoptide.session import (
     SHUFFLE_PARTITIONS,
@@ -12,7 +15,9 @@ from shoptide.session import (
     task_count,
     temporary_settings,
 )
-from tests.support import event, history_of, rows, task_metrics
+from tests.support import at, event, history_of, rows, task_metrics
+
+MANY_TASKS = {SHUFFLE_PARTITIONS: 16, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def browsing(spark, count):
@@ -73,3 +78,35 @@ def test_small_tasks_count_the_pairs_of_odd_sessions_alike(spark):
 def test_bounding_tasks_can_keep_the_ones_already_asked_for(spark):
     with bounded_tasks(spark, 1_000_000, min_tasks=5000):
         assert task_count(spark) == 5000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_no_task_summarises_all_of_a_crawlers_session(spark, tmp_path):
+    session = F.when(F.col("seq") % 2 == 0, "crawler").otherwise(F.col("user_session"))
+    events = browsing(spark, 8_000).withColumns(
+        {"event_type": F.lit("view"), "user_id": F.lit(1), "user_session": session}
+    )
+    with temporary_settings(spark, MANY_TASKS), task_metrics(spark, tmp_path / "log") as tasks:
+        summaries = rows(summarise_sessions(events))
+    assert len(summaries) == 8_000 // 5 + 1
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 1000
+
+
+@pytest.mark.usefixtures("any_size")
+@pytest.mark.parametrize("repeats", [1, 50])
+def test_odd_sessions_are_summarised_alike_at_any_length(spark, repeats):
+    visit = [
+        event("10:05", "purchase", product_id=2, price=2.5, user_id=8),
+        event("10:05", "cart", product_id=3, price=9.0),
+        event("10:01", product_id=2, price=9.0, user_id=7),
+        event("10:00", "purchase", price=math.nan),
+        event("10:09", "Purchase", price=4.0),
+        event("10:30", None, product_id=4),
+    ]
+    events = [{**fields, "user_session": "a"} for fields in visit] * repeats
+    events += [event("11:00", user_session=""), event("11:00", product_id=1)]
+    counts = (5 * repeats, repeats, repeats, 2 * repeats)
+    assert rows(summarise_sessions(history_of(spark, events))) == [
+        ("", None, at("11:00"), at("11:00"), None, None, 1, 1, 0, 0, 0, 0.0),
+        ("a", 8, at("10:00"), at("10:09"), 2, 3, *counts, 2, 2.5 * repeats),
+    ]
