Keep a visit's rows together in the shuffle of dedupe_events

Symptom: dedupe_events shuffled 197 MB for 0.05 GB of input.
Evidence: Combining before the shuffle held 117 MB in a task and still sent 2.41 of 2.45 million rows. Hashing all nine fields scattered each session, so its repeated values did not compress.
Fix: Rows are shuffled by session and user, and copies are found by sorting them there. A thin sample finds crawlers and floods of copies, which are still combined first. No table is broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 315 -> 314 s, shuffle 2.26 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.72 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 268 MB; at 6 GB of input CPU 1496 -> 1201 s, shuffle 13.79 -> 8.12 GB, spill 10.10 -> 0.00 GB, read 2.91 -> 7.23 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 885 -> 201 MB; with hot keys, at 1 GB of input CPU 328 -> 270 s, shuffle 2.26 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.71 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -1,12 +1,13 @@
 """Making typed events fit for use. All but ``collapse_copies`` work on streams too."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions.columns import evaluated_once
 from shoptide.functions.times import parse_time
+from shoptide.operators.skew import split_by_group_size
 from shoptide.schemas import DETAIL_FIELDS, EVENT_FIELDS
 
 # What spreadsheets and data frame libraries write in a cell that has no value.
@@ -67,7 +68,35 @@ def event_digest() -> Column:
 
 
 def collapse_copies(events: DataFrame) -> DataFrame:
-    """One row per set of events equal in all fields, with the lowest ``seq`` and its ``copies``."""
+    """One row per set of events equal in all fields, with the lowest ``seq`` and its ``copies``.
+
+    Copies share their session and user, so rows are shuffled by just those. The rows of a visit
+    then travel side by side, and the values that they repeat compress. A visit that is too large
+    for one task, such as a flood of copies, is combined first and spread by all fields instead.
+    """
+    visit = ["user_session", "user_id"]
+    ordinary, large = split_by_group_size(events, visit, ["seq"])
+    collapsed = _first_copies(ordinary, visit)
+    return collapsed if large is None else collapsed.union(_combined_copies(large))
+
+
+def _first_copies(events: DataFrame, shuffle_by: Sequence[str]) -> DataFrame:
+    # After an explicit shuffle, an aggregate would hold the rows in two hash tables. A window
+    # sorts them once.
+    others = [name for name in EVENT_FIELDS if name not in shuffle_by]
+    alike = Window.partitionBy(*shuffle_by, *others).orderBy(F.asc_nulls_last("seq"))
+    whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        events.repartition(*shuffle_by)
+        .withColumns({"copies": F.count("*").over(whole), "_place": F.row_number().over(alike)})
+        .where(F.col("_place") == 1)
+        # Grouping spells -0.0 as 0.0, and so does this sum.
+        .withColumn("price", F.col("price") + 0.0)
+        .select("seq", *EVENT_FIELDS, "copies")
+    )
+
+
+def _combined_copies(events: DataFrame) -> DataFrame:
     return (
         events.groupBy(*EVENT_FIELDS)
         .agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))

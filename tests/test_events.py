@@ -3,6 +3,7 @@
 import json
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoptide.events.cleaning import collapse_copies, null_missing_values
@@ -148,6 +149,30 @@ def test_copies_treat_nulls_and_nan_as_equal(spark):
     assert rows(collapsed.select("seq", "copies")) == [(3, 3), (4, 1)]
 
 
+@pytest.mark.usefixtures("any_size")
+@pytest.mark.parametrize("repeats", [1, 50])
+def test_odd_copies_collapse_alike_however_many(spark, repeats):
+    records = [
+        {"seq": 1, "price": -0.0},
+        {"seq": 2, "price": 0.0},
+        {"seq": None, "price": math.nan},
+        {"seq": 3, "price": math.nan},
+        {"seq": 4},
+        {"seq": 5, "user_session": ""},
+        {"seq": 6, "event_time": "2024-03-01 10:00:00 UTC"},
+        {"seq": 7, "event_time": "2024-03-01 10:00:00Z"},
+    ]
+    lone = {"seq": 8, "user_session": "a", "event_time": "soon"}
+    collapsed = collapse_copies(frame(spark, "shop_events", [*records * repeats, lone]))
+    assert rows(collapsed.select("seq", F.col("price").cast("string"), "copies")) == [
+        (1, "0.0", 2 * repeats),
+        (3, "NaN", 2 * repeats),
+        *((seq, None, repeats) for seq in (4, 5, 6, 7)),
+        (8, None, 1),
+    ]
+    assert rows(collapse_copies(frame(spark, "shop_events", []))) == []
+
+
 def test_windows_exclude_their_end_and_types_compare_exactly(spark):
     events = [event("10:00"), event("10:59:59"), event("11:00"), event("10:30", "View")]
     assert rows(count_by_window(history_of(spark, [*events, event("10:30", None)]), HOUR)) == [

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptide.analytics.affinity import viewed_together
 from shoptide.analytics.journeys import summarise_sessions
+from shoptide.events.cleaning import collapse_copies
 from shoptide.models.departments import predict_departments
+from shoptide.schemas import EVENT_FIELDS
 from shoptide.session import (
     SHUFFLE_PARTITIONS,
     TASK_ROWS_SETTING,
@@ -110,3 +112,33 @@ def test_odd_sessions_are_summarised_alike_at_any_length(spark, repeats):
         ("", None, at("11:00"), at("11:00"), None, None, 1, 1, 0, 0, 0, 0.0),
         ("a", 8, at("10:00"), at("10:09"), 2, 3, *counts, 2, 2.5 * repeats),
     ]
+
+
+def raw_browsing(spark, count):
+    rest = {
+        "event_time": F.col("event_ts").cast("string"),
+        "event_type": F.lit("view"),
+        "category_id": F.col("product_id") % 7,
+        "user_id": F.xxhash64("user_session"),
+        "user_session": F.md5("user_session"),
+    }
+    return browsing(spark, count).withColumns(rest).select("seq", *EVENT_FIELDS)
+
+
+def test_collapsing_copies_shuffles_less_than_scattering_the_rows(spark, tmp_path):
+    events, written = raw_browsing(spark, 40_000), []
+    for run, result in enumerate([collapse_copies(events), events.repartition(*EVENT_FIELDS)]):
+        with temporary_settings(spark, MANY_TASKS), task_metrics(spark, tmp_path / str(run)) as log:
+            assert len(rows(result)) == 40_000
+        written.append(sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in log))
+    assert written[0] < 0.75 * written[1]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_no_task_receives_a_whole_flood_of_copies(spark, tmp_path):
+    flood = spark.range(4_000, 8_000).toDF("seq")
+    events = raw_browsing(spark, 4_000).unionByName(flood, allowMissingColumns=True)
+    with temporary_settings(spark, MANY_TASKS), task_metrics(spark, tmp_path / "log") as tasks:
+        found = rows(collapse_copies(events).select("seq", "copies"))
+    assert found == [*((seq, 1) for seq in range(4_000)), (4_000, 4_000)]
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 1000
