Count the sessions of products_viewed_together only once

Symptom: products_viewed_together held and shuffled every session id one more time, just to get the number of sessions for the lift.
Evidence: Its last plan scanned all 1.76 million session and product rows for a distinct count, although an earlier pass groups the same rows by session.
Fix: That earlier pass now gives the number. Sessions with only rare products still count.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 863 -> 698 s, shuffle 3.70 -> 3.39 GB, spill 0.87 -> 0.00 GB, read 2.45 -> 1.83 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 772 -> 233 MB; at 6 GB of input CPU 4178 -> 3931 s, shuffle 34.35 -> 35.58 GB, spill 9.49 -> 0.00 GB, read 19.34 -> 15.63 GB, longest task 126 -> 16 s, peak JVM execution memory of a task 772 -> 369 MB; with hot keys, at 1 GB of input CPU 691 -> 705 s, shuffle 3.48 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 1.76 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 671 -> 201 MB.

@@ -35,7 +35,9 @@ def viewed_together(events: DataFrame, partners: int = 5, min_sessions: int = 2)
     """Per product, the others most often viewed in the same session, exactly, with their lift."""
     members = session_products(events, VIEW)
     items = _common_items(members, min_sessions)
-    groups = Groups.of(lookup(members, items, ["item"], "semi"))
+    # A rare product is in no pair that matters, but its session still counts towards the lift.
+    if_common = F.when(F.col("sessions").isNotNull(), F.col("item")).alias("item")
+    groups = Groups.of(lookup(members, items, ["item"], "left").select("group", if_common))
     spark, order = events.sparkSession, [F.desc("shared"), "other"]
     # A task holds all the pairs that it counts, and there may be a hundred for every view.
     with bounded_tasks(spark, groups.expanded_rows // _PAIRS_PER_EVENT, task_count(spark)):
@@ -43,8 +45,7 @@ def viewed_together(events: DataFrame, partners: int = 5, min_sessions: int = 2)
         best = materialize(top_per_group(pairs, ["item"], order, partners, "partner_rank"))
 
     own = lookup(best, items, ["item"])
-    all_sessions = members.agg(F.count_distinct("group").cast("double")).scalar()
-    by_chance = F.col("sessions") / all_sessions * F.col("other_sessions")
+    by_chance = F.col("sessions") / groups.count * F.col("other_sessions")
     return lookup(own, items.toDF("other", "other_sessions"), ["other"]).select(
         F.col("item").alias("product_id"),
         "partner_rank",

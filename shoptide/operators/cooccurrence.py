@@ -40,34 +40,36 @@ _PAIR_SCHEMA = "item bigint, other bigint, shared bigint"
 class Groups:
     """Distinct ``(group, item)`` rows, parted by the length of their group. Items are integers.
 
-    ``expanded_rows`` counts those rows together with the pairs that the short groups make.
+    ``count`` is the number of groups. ``expanded_rows`` counts their rows together with the pairs
+    that the short groups make.
     """
 
     short: DataFrame
     long: DataFrame | None
+    count: int
     expanded_rows: int
 
     @classmethod
     def of(cls, members: DataFrame) -> "Groups":
-        """Part the members, which are read more than once."""
+        """Part the members, which are read more than once. A null item only counts its group."""
         limit = members.sparkSession.conf.get(SHORT_GROUP_SETTING, str(DEFAULT_SHORT_GROUP_ITEMS))
-        size = F.col("count")
+        size = F.col("size")
         is_long = size > int(limit)
         pairs = F.when(is_long, 0).otherwise(size * (size - 1) / 2).cast("bigint")
         # A row for each long group, and one without a group for all the short ones.
         tally = materialize(
             members.groupBy("group")
-            .count()
+            .agg(F.count("item").alias("size"))
             .groupBy(F.when(is_long, F.col("group")).alias("group"))
-            .agg(F.sum(size + pairs).alias("rows"))
+            .agg(F.count("*").alias("groups"), F.sum(size + pairs).alias("rows"))
         )
-        expanded_rows = tally.agg(sum_or_zero("rows")).first()[0]
-        long_groups = tally.select("group").dropna()
+        count, expanded_rows = tally.agg(sum_or_zero("groups"), sum_or_zero("rows")).first()
+        members, long_groups = members.dropna(subset=["item"]), tally.select("group").dropna()
         if long_groups.isEmpty():
-            return cls(members, None, expanded_rows)
+            return cls(members, None, count, expanded_rows)
         by_group = Lookup(members, ["group"], long_groups)
         in_long = materialize(by_group.join(long_groups, "semi"))
-        return cls(by_group.join(long_groups, "anti"), in_long, expanded_rows)
+        return cls(by_group.join(long_groups, "anti"), in_long, count, expanded_rows)
 
     def short_pairs(self) -> DataFrame:
         """``(group, item, other)`` with ``item < other``, for the short groups."""

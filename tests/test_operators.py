@@ -207,6 +207,13 @@ def test_shared_groups_are_counted_exactly(spark, min_shared, top):
     assert rows(counts.select("item", "other", "shared")) == sorted(expected)
 
 
+@pytest.mark.usefixtures("any_size")
+def test_null_items_count_their_group_and_are_in_no_pair(spark):
+    groups = Groups.of(members_of(spark, [[None, None], [1, 2, None], [None, *range(6)]]))
+    assert groups.count == 3
+    assert rows(shared_counts(groups, min_shared=2)) == [(1, 2, 2), (2, 1, 2)]
+
+
 @pytest.mark.parametrize("dense_cells", [0, 2**24])
 @pytest.mark.parametrize(("min_shared", "top"), [(1, None), (2, 3), (3, None)])
 def test_a_tile_is_multiplied_in_bounded_chunks(monkeypatch, dense_cells, min_shared, top):

@@ -47,6 +47,10 @@ def test_a_filter_on_the_type_passes_the_time_parse(spark, data_dir):
     assert "Partial" in re.findall(r"WindowGroupLimit .*, (\w+)", plan)
 
 
+def test_the_lift_needs_no_further_pass_over_the_sessions(spark, data_dir):
+    assert "group#" not in plan_of(QUERIES["products_viewed_together"](spark, data_dir))
+
+
 @pytest.mark.parametrize(
     ("name", "parser"),
     [
